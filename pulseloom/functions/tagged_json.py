@@ -99,6 +99,11 @@ def number_of(value: Column) -> Column:
     return F.when(value.rlike("^[-0-9NI]"), F.substring_index(value, "|", 1))
 
 
+def is_number_list(value: Column) -> Column:
+    """Whether a value is a list of nothing but numbers and nulls."""
+    return value.startswith("[") & value.endswith("|")
+
+
 def number_list_of(value: Column) -> Column:
     """A list of numbers and nulls exactly as it was written; null for other values."""
-    return F.when(value.startswith("[") & value.endswith("|"), F.substring_index(value, "|", 1))
+    return F.when(is_number_list(value), F.substring_index(value, "|", 1))

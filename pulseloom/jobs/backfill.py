@@ -11,8 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from pulseloom.linking.matching import match_frames
-from pulseloom.linking.visibility import match_as_received
+from pulseloom.linking.visibility import matcher_for
 from pulseloom.operators.frames import parse_messages
 from pulseloom.operators.records import export_records
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
@@ -24,12 +23,6 @@ from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import cached
 
 
-def route(parsed: DataFrame, hospital: Hospital, options: ExportOptions) -> DataFrame:
-    """Match parsed messages as ``options`` say. Those left with ``status`` ``ok`` get exported."""
-    match = match_as_received if options.as_received else match_frames
-    return match(parsed, hospital, options.lookback)
-
-
 def export_csv_dataset(
     messages: DataFrame,
     hospital: Hospital,
@@ -83,8 +76,8 @@ def quarantine_messages(
     messages: DataFrame, hospital: Hospital, output: str, options: ExportOptions = DEFAULT_OPTIONS
 ) -> Table:
     """Store only the messages that an export would reject."""
-    rejected = route(parse_messages(messages), hospital, options).where("status != 'ok'")
-    return message_quarantine(messages.sparkSession, output).write(rejected)
+    routed = matcher_for(hospital, options).match(parse_messages(messages))
+    return message_quarantine(messages.sparkSession, output).write(routed.where("status != 'ok'"))
 
 
 @contextmanager
@@ -92,8 +85,8 @@ def _records_and_rejects(
     messages: DataFrame, hospital: Hospital, options: ExportOptions
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Decode and match once for both outputs, keeping a line or a body per message, never both."""
-    routed = export_records(route(parse_messages(messages), hospital, options), options.time_zone)
-    outcomes = routed.selectExpr(
+    routed = matcher_for(hospital, options).match(parse_messages(messages))
+    outcomes = export_records(routed, options.time_zone).selectExpr(
         "message_id",
         "received_at",
         "gateway",

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.csv_text import csv_record
-from pulseloom.linking.matching import matched_frames, with_latest_visit, with_lookback_window
+from pulseloom.linking.matching import Matcher
 from pulseloom.operators.frames import parse_messages
 from pulseloom.operators.records import with_destination
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
-from pulseloom.sinks.export_log import ExportLog, ExportState, log_lines
+from pulseloom.sinks.export_log import LINE_COLUMNS, ExportLog, ExportState, log_entries
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
 
@@ -28,7 +28,8 @@ def replay_quarantine(
     ``final_status`` and, if that is ``ok``, its visit and file.
     """
     export = log.current()
-    added = export.revise(materialize(_recovered(export, hospital, options)), rewrite=False)
+    recovered = _recovered(export, Matcher.of(hospital, options.lookback), options.time_zone)
+    added = export.revise(materialize(recovered), rewrite=False)
     return (
         export.quarantine()
         .join(added, "message_id", "left")
@@ -51,23 +52,21 @@ def reattribute(
     frame that no longer matches anything stays where it is.
     """
     export = log.current()
-    columns = [*log.revision_lines.table.columns, "old_visit_id", "old_file_name"]
-    moved = _moved(export, hospital, options).select(*columns)
-    changed = moved.union(_recovered(export, hospital, options).select(*columns))
+    matcher, zone = Matcher.of(hospital, options.lookback), options.time_zone
+    changed = _moved(export, matcher, zone).union(_recovered(export, matcher, zone))
     return export.revise(materialize(changed), rewrite=True)
 
 
-def _recovered(export: ExportState, hospital: Hospital, options: ExportOptions) -> DataFrame:
-    frames = parse_messages(export.quarantine().drop("status"))
-    lines = log_lines(matched_frames(frames, hospital, options.lookback), options.time_zone)
-    return lines.selectExpr(
-        *export.log.revision_lines.table.columns,
+def _recovered(export: ExportState, matcher: Matcher, time_zone: str) -> DataFrame:
+    matched = matcher.matched(parse_messages(export.quarantine().drop("status")))
+    return log_entries(matched, time_zone).selectExpr(
+        *LINE_COLUMNS,
         "CAST(NULL AS bigint) AS old_visit_id",
         "CAST(NULL AS string) AS old_file_name",
     )
 
 
-def _moved(export: ExportState, hospital: Hospital, options: ExportOptions) -> DataFrame:
+def _moved(export: ExportState, matcher: Matcher, time_zone: str) -> DataFrame:
     # Only the first two fields of a line depend on the visit, so its samples are not read again.
     identity = csv_record("csn", "mrn")
     anonymous = (
@@ -76,7 +75,9 @@ def _moved(export: ExportState, hospital: Hospital, options: ExportOptions) -> D
         .withColumnsRenamed({"hospital_visit_id": "old_visit_id", "file_name": "old_file_name"})
         .drop("csn", "mrn")
     )
-    rematched = with_latest_visit(with_lookback_window(anonymous, options.lookback), hospital)
-    moved = rematched.where("hospital_visit_id != old_visit_id")
-    line = F.concat(identity, F.expr("substr(line, identity_length + 1)"))
-    return with_destination(moved, options.time_zone).withColumn("line", line)
+    moved = matcher.with_winner(anonymous).where("hospital_visit_id != old_visit_id")
+    return (
+        with_destination(moved, time_zone)
+        .withColumn("line", F.concat(identity, F.expr("substr(line, identity_length + 1)")))
+        .selectExpr(*LINE_COLUMNS, "old_visit_id", "old_file_name")
+    )

@@ -25,7 +25,7 @@ TYPED_LINE_SCHEMA = """
 def load_exports(lines: DataFrame, output: str) -> tuple[Table, Table]:
     """Store the good lines as a typed table by day. Returns that table and the bad lines' table."""
     spark = lines.sparkSession
-    typed = Table(spark, output, "frames", TYPED_LINE_SCHEMA, day="observed_day")
+    typed = Table(spark, output, "frames", TYPED_LINE_SCHEMA, partition_by=("observed_day",))
     with cached(parse_export_lines(lines)) as parsed:
         day = calendar_day(from_epoch_seconds(parsed["observation_time"]))
         typed.write(parsed.where("status = 'ok'").withColumn("observed_day", day))

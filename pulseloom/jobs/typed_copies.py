@@ -20,7 +20,7 @@ RESEARCH_SCHEMA = """
 
 def store_export_rows(matched: DataFrame, output: str, time_zone: str = "UTC") -> Table:
     """Write the six exported fields to ``<output>/rows``, by day."""
-    table = Table(matched.sparkSession, output, "rows", ROW_SCHEMA, day="export_day")
+    table = Table(matched.sparkSession, output, "rows", ROW_SCHEMA, partition_by=("export_day",))
     return table.write(with_destination(matched, time_zone))
 
 
@@ -33,5 +33,5 @@ def store_research_copy(matched: DataFrame, output: str, secret: str) -> Table:
     spark = matched.sparkSession
     pseudonyms = Pseudonymiser(spark, secret)
     tokens = {f"{kind}_token": pseudonyms.token(matched[kind], kind) for kind in ("csn", "mrn")}
-    table = Table(spark, output, "research", RESEARCH_SCHEMA, day="export_day")
+    table = Table(spark, output, "research", RESEARCH_SCHEMA, partition_by=("export_day",))
     return table.write(with_destination(matched).withColumns(tokens))

@@ -43,7 +43,7 @@ def visit_candidates(requests: DataFrame, hospital: Hospital) -> DataFrame:
     bounded = timeline.lookup(bounded, "window_end", "end_place AS beyond").fillna(0, "lowest")
 
     shelves = explode_range(
-        bounded.where("lowest < beyond"),
+        bounded.where("eve IS NOT NULL AND lowest < beyond"),
         f"lowest DIV {_ROWS_PER_SHELF}",
         f"(beyond - 1) DIV {_ROWS_PER_SHELF}",
         "shelf",

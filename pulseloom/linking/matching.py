@@ -8,7 +8,9 @@ therefore be attributed to the wrong patient.** ``linking.occupancy`` offers the
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +26,7 @@ PATIENT_COLUMNS = ("mrn_id", "mrn", "nhs_number", "csn")
 # In this order, the greatest of several such structs is the visit that wins.
 WINNER_COLUMNS = ("valid_from", "hospital_visit_id", *PATIENT_COLUMNS)
 
-
-def visit_timeline(hospital: Hospital) -> Timeline:
-    """Which visit is the newest at each bed from when.
-
-    Every listed bed opens with a period that has no visit, so one lookup also tells a bed without
-    visits from a name that the hospital does not know.
-    """
-    listed = hospital.locations.select("location_string").where("location_string IS NOT NULL")
-    rows = candidate_visits(hospital).unionByName(listed, allowMissingColumns=True)
-    changes = break_ties(rows, *PATIENT_COLUMNS, "visible_from")
-    return Timeline(OrderedGroups.of(changes, ["location_string"], ["valid_from"]))
+IS_UNMATCHED = "status IN ('unknown_location', 'no_visit')"
 
 
 def with_lookback_window(frames: DataFrame, lookback: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
@@ -43,48 +35,78 @@ def with_lookback_window(frames: DataFrame, lookback: timedelta = DEFAULT_LOOKBA
     return ended.withColumn("window_start", shift_instant("window_end", -micros(lookback)))
 
 
-def with_latest_visit(requests: DataFrame, hospital: Hospital) -> DataFrame:
-    """Add the newest visit at ``location_string`` from ``window_start`` to ``window_end``.
-
-    Both bounds are inclusive, and a tie goes to the highest ``hospital_visit_id``. Without such a
-    visit the :data:`WINNER_COLUMNS` are null. These are added too:
+@dataclass(frozen=True)
+class Matcher:
+    """The hospital tables at one moment, prepared for any number of lookups.
 
-    * ``is_listed``: whether the hospital knows the bed.
-    * ``visible_from``: when the last of the winner's stays at the bed was recorded.
-    * ``previous_valid_from``: the last start before the window, if there is no winner.
-    * ``next_valid_from``: the first start after the window.
+    Attributes:
+        candidates: the bed history rows that can match.
+        timeline: which of them is the newest at each bed from when.
     """
-    # Only the newest visit up to the window's end can win. If it is too old, so are the others.
-    details = ("true AS is_listed", "visible_from", "until AS next_valid_from")
-    newest = visit_timeline(hospital).lookup(requests, "window_end", *WINNER_COLUMNS, *details)
-    columns = {
-        **{name: f"IF(valid_from >= window_start, {name}, NULL)" for name in WINNER_COLUMNS},
-        "previous_valid_from": "IF(valid_from < window_start, valid_from, NULL)",
-        "is_listed": "is_listed IS NOT NULL",
-    }
-    return newest.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-
-
-def match_frames(
-    frames: DataFrame, hospital: Hospital, lookback: timedelta = DEFAULT_LOOKBACK
-) -> DataFrame:
-    """Add each frame's winning visit, keeping exactly one row per input row.
-
-    A valid frame without a winner gets the ``status`` ``unknown_location`` or ``no_visit``. Invalid
-    messages keep theirs. So ``ok`` now means matched, even if the winner's numbers are null.
-    ``frames`` may be a stream; it is then matched against the tables as they are now.
-    """
-    status = """
-        CASE WHEN status != 'ok' OR hospital_visit_id IS NOT NULL THEN status
-             WHEN is_listed THEN 'no_visit'
-             ELSE 'unknown_location' END
-    """
-    matched = with_latest_visit(with_lookback_window(frames, lookback), hospital)
-    return matched.withColumn("status", F.expr(status)).drop("is_listed")
-
 
-def matched_frames(
-    frames: DataFrame, hospital: Hospital, lookback: timedelta = DEFAULT_LOOKBACK
-) -> DataFrame:
-    """Only the frames for which :func:`match_frames` finds a visit."""
-    return match_frames(frames, hospital, lookback).where("status = 'ok'")
+    candidates: DataFrame
+    timeline: Timeline
+    lookback: timedelta
+
+    @classmethod
+    def of(cls, hospital: Hospital, lookback: timedelta = DEFAULT_LOOKBACK) -> Self:
+        """Read and prepare the tables now."""
+        return cls._prepare(candidate_visits(hospital), hospital.locations, lookback)
+
+    @classmethod
+    def _prepare(cls, candidates: DataFrame, locations: DataFrame, lookback: timedelta) -> Self:
+        # Every listed bed opens with a period that has no visit, so the same lookup also tells a
+        # bed without visits from a name that the hospital does not know.
+        listed = locations.select("location_string").where("location_string IS NOT NULL")
+        rows = candidates.unionByName(listed, allowMissingColumns=True)
+        changes = break_ties(rows, *PATIENT_COLUMNS, "visible_from")
+        timeline = Timeline(OrderedGroups.of(changes, ["location_string"], ["valid_from"]))
+        return cls(candidates, timeline, lookback)
+
+    def narrowed_to(self, frames: DataFrame) -> Self:
+        """A matcher for just these frames, which it may read. See ``Timeline.narrowed_to``."""
+        return replace(self, timeline=self.timeline.narrowed_to(frames))
+
+    def with_latest_visit(self, requests: DataFrame) -> DataFrame:
+        """Add the newest visit at ``location_string`` from ``window_start`` to ``window_end``.
+
+        Both bounds are inclusive, and a tie goes to the highest ``hospital_visit_id``. Without
+        such a visit the :data:`WINNER_COLUMNS` are null. These are added too:
+
+        * ``is_listed``: whether the hospital knows the bed.
+        * ``visible_from``: when the last of the winner's stays at the bed was recorded.
+        * ``previous_valid_from``: the last start before the window, if there is no winner.
+        * ``next_valid_from``: the first start after the window.
+        """
+        details = ("true AS is_listed", "visible_from", "until AS next_valid_from")
+        newest = self.timeline.lookup(requests, "window_end", *WINNER_COLUMNS, *details)
+        # Only the newest visit up to the window's end can win. If it is too old, so are the rest.
+        return newest.selectExpr(
+            *requests.columns,
+            *(f"IF(valid_from >= window_start, {name}, NULL) AS {name}" for name in WINNER_COLUMNS),
+            "is_listed IS NOT NULL AS is_listed",
+            "visible_from",
+            "IF(valid_from < window_start, valid_from, NULL) AS previous_valid_from",
+            "next_valid_from",
+        )
+
+    def with_winner(self, frames: DataFrame) -> DataFrame:
+        """Add the lookback window of each frame, and the latest visit in it."""
+        return self.with_latest_visit(with_lookback_window(frames, self.lookback))
+
+    def match(self, parsed: DataFrame) -> DataFrame:
+        """Add the winner to parsed messages and update their ``status``, keeping one row for each.
+
+        A valid frame without a winner becomes ``unknown_location`` or ``no_visit``. So ``ok`` now
+        means matched, even if the winner's numbers are null. ``parsed`` may be a stream.
+        """
+        status = """
+            CASE WHEN status != 'ok' OR hospital_visit_id IS NOT NULL THEN status
+                 WHEN is_listed THEN 'no_visit'
+                 ELSE 'unknown_location' END
+        """
+        return self.with_winner(parsed).withColumn("status", F.expr(status))
+
+    def matched(self, parsed: DataFrame) -> DataFrame:
+        """Only the frames for which :meth:`match` finds a visit."""
+        return self.match(parsed).where("status = 'ok'")

@@ -9,103 +9,108 @@ times, the visit's start and its recording, and are answered per block of start
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.instants import SECOND
+from pulseloom.functions.instants import SECOND, micros
 from pulseloom.linking.history import candidate_visits
-from pulseloom.linking.matching import WINNER_COLUMNS, match_frames
+from pulseloom.linking.matching import WINNER_COLUMNS, Matcher, with_lookback_window
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.ordered import OrderedGroups, max_before
 from pulseloom.operators.ranges import BLOCK, blocks_of_points, blocks_of_ranges
-from pulseloom.options import DEFAULT_LOOKBACK
+from pulseloom.options import DEFAULT_LOOKBACK, ExportOptions
 from pulseloom.sources.hospital import Hospital
+from pulseloom.storage import materialize
 
 _BED_BLOCK = ["location_string", *BLOCK]
 _WINDOW = ["location_string", "window_start", "window_end"]
 _VISIT = f"struct({', '.join(WINNER_COLUMNS)})"
 
 
-def match_as_received(
-    frames: DataFrame, hospital: Hospital, lookback: timedelta = DEFAULT_LOOKBACK
-) -> DataFrame:
-    """Like ``match_frames``, using only history that was recorded by each frame's ``received_at``.
+def matcher_for(hospital: Hospital, options: ExportOptions) -> Matcher:
+    """The kind of matcher that ``options`` ask for."""
+    return (AsReceivedMatcher if options.as_received else Matcher).of(hospital, options.lookback)
 
-    ``frames`` is read more than once, so pass rows that are stored or cached.
-    """
-    matched = match_frames(frames, hospital, lookback)
-    matched = matched.drop("previous_valid_from", "next_valid_from")
-    # Nearly always the overall winner was known in time, and then it is the answer.
-    is_premature = "coalesce(status = 'ok' AND visible_from > received_at, false)"
-    premature = matched.where(is_premature).drop(*WINNER_COLUMNS)
-    question = [*_WINDOW, "received_at"]
-    answers = _newest_visible(premature.select(*question).distinct(), hospital, lookback)
-    rematched = (
-        premature.join(answers, question, "left")
-        .selectExpr("*", "visit.*")
-        .withColumn("status", F.expr("IF(visit IS NULL, 'no_visit', 'ok')"))
-        .drop("visit")
-    )
-    return matched.where(f"NOT {is_premature}").unionByName(rematched).drop("visible_from")
-
-
-def with_first_visible_visit(
-    frames: DataFrame, hospital: Hospital, lookback: timedelta = DEFAULT_LOOKBACK
-) -> DataFrame:
-    """Add when a visit in each frame's lookback window first became known, and the winner then.
-
-    The columns added are ``visible_from`` (null if the visit was always known) and the winner's,
-    which are all null if the window holds no visit. ``frames`` is read more than once.
+
+class AsReceivedMatcher(Matcher):
+    """Uses only the history that had been recorded by each frame's ``received_at``.
+
+    Its methods read their input more than once, so pass rows that are stored or cached.
     """
-    # Structs sort nulls first, and a later start and a higher id must sort earlier here.
-    urgency = "struct(visible_from, -unix_micros(valid_from), ~hospital_visit_id)"
-    per_block = summarize(
-        _visit_blocks(hospital, lookback),
-        _BED_BLOCK,
-        first=f"min(struct({urgency} AS urgency, visible_from, {_VISIT} AS visit))",
-    )
-    windows = _window_blocks(frames.select(*_WINDOW).distinct(), lookback)
-    answers = summarize(windows.join(per_block, _BED_BLOCK), _WINDOW, first="min(first)")
-    return frames.join(
-        answers.selectExpr(*_WINDOW, "first.visible_from", "first.visit.*"), _WINDOW, "left"
-    )
-
-
-def _newest_visible(questions: DataFrame, hospital: Hospital, lookback: timedelta) -> DataFrame:
-    """For each window and ``received_at``, the winning ``visit`` among those known by then."""
-    asked = _window_blocks(questions, lookback)
-    visits = _visit_blocks(hospital, lookback)
-    recorded = summarize(
-        visits.join(asked.select(*_BED_BLOCK).distinct(), _BED_BLOCK, "left_semi"),
-        [*_BED_BLOCK, "visible_from"],
-        recorded=f"max({_VISIT})",
-    )
-    events = recorded.selectExpr("*", "visible_from AS at", "false AS is_question").unionByName(
-        asked.selectExpr("*", "received_at AS at", "true AS is_question"), allowMissingColumns=True
-    )
-    in_order = OrderedGroups.of(events, _BED_BLOCK, ["at", "is_question"])
-    known = in_order.scan(known=max_before("recorded")).rows.where("is_question")
-    return summarize(known, questions.columns, visit="max(known)")
-
-
-# Window bounds are whole seconds, so half-second ticks place a start exactly enough: an even tick
-# is a whole second, and an odd tick is everything between two of them.
-def _window_ticks(lookback: timedelta) -> int:
-    return 2 * (lookback // timedelta(seconds=1)) + 1
-
-
-def _visit_blocks(hospital: Hospital, lookback: timedelta) -> DataFrame:
-    tick = f"2 * unix_seconds(valid_from) + IF(unix_micros(valid_from) % {SECOND} = 0, 0, 1)"
-    visits = candidate_visits(hospital).selectExpr("*", f"{tick} AS tick")
-    return blocks_of_points(visits, "tick", _window_ticks(lookback))
-
-
-def _window_blocks(windows: DataFrame, lookback: timedelta) -> DataFrame:
-    ticks = windows.selectExpr(
-        "*",
-        "2 * unix_seconds(window_start) AS start_tick",
-        "2 * unix_seconds(window_end) + 1 AS end_tick",
-    )
-    blocks = blocks_of_ranges(ticks, "start_tick", "end_tick", _window_ticks(lookback))
-    return blocks.drop("start_tick", "end_tick")
+
+    @classmethod
+    def of(cls, hospital: Hospital, lookback: timedelta = DEFAULT_LOOKBACK) -> Self:
+        return cls._prepare(materialize(candidate_visits(hospital)), hospital.locations, lookback)
+
+    def match(self, parsed: DataFrame) -> DataFrame:
+        matched = super().match(parsed).drop("previous_valid_from", "next_valid_from")
+        # Nearly always the overall winner was known in time, and then it is the answer.
+        is_premature = "coalesce(status = 'ok' AND visible_from > received_at, false)"
+        premature = matched.where(is_premature).drop(*WINNER_COLUMNS)
+        questions = materialize(premature.select(*_WINDOW, "received_at").distinct())
+        if questions.isEmpty():
+            return matched
+        rematched = (
+            premature.join(self._newest_visible(questions), questions.columns, "left")
+            .selectExpr("*", "visit.*")
+            .withColumn("status", F.expr("IF(visit IS NULL, 'no_visit', 'ok')"))
+            .drop("visit")
+        )
+        return matched.where(f"NOT {is_premature}").unionByName(rematched)
+
+    def with_first_visible_visit(self, frames: DataFrame) -> DataFrame:
+        """Add when a visit in each frame's lookback window first became known, and the winner then.
+
+        The columns added are ``visible_from`` (null if the visit was always known) and the
+        winner's, which are all null if the window holds no visit.
+        """
+        frames = with_lookback_window(frames, self.lookback)
+        windows = materialize(frames.select(*_WINDOW).distinct())
+        # Structs sort nulls first, and a later start and a higher id must sort earlier here.
+        urgency = "struct(visible_from, -unix_micros(valid_from), ~hospital_visit_id)"
+        per_block = summarize(
+            self._visit_blocks(windows),
+            _BED_BLOCK,
+            first=f"min(struct({urgency} AS urgency, visible_from, {_VISIT} AS visit))",
+        )
+        found = self._window_blocks(windows).join(per_block, _BED_BLOCK)
+        answers = summarize(found, _WINDOW, first="min(first)")
+        return frames.join(
+            answers.selectExpr(*_WINDOW, "first.visible_from", "first.visit.*"), _WINDOW, "left"
+        )
+
+    def _newest_visible(self, questions: DataFrame) -> DataFrame:
+        """For each window and ``received_at``, the winning ``visit`` among those known by then."""
+        recorded = summarize(
+            self._visit_blocks(questions), [*_BED_BLOCK, "visible_from"], visit=f"max({_VISIT})"
+        ).selectExpr("*", "visible_from AS at", "false AS is_question")
+        asked = self._window_blocks(questions).selectExpr(
+            "*", "received_at AS at", "true AS is_question"
+        )
+        events = recorded.unionByName(asked, allowMissingColumns=True)
+        in_order = OrderedGroups.of(events, _BED_BLOCK, ["at", "is_question"])
+        known = in_order.scan(known=max_before("visit")).rows.where("is_question")
+        return summarize(known, questions.columns, visit="max(known)")
+
+    # Window bounds are whole seconds, so half-second ticks place a start exactly enough: an even
+    # tick is a whole second, and an odd tick is everything between two of them.
+    @property
+    def _window_ticks(self) -> int:
+        return 2 * (micros(self.lookback) // SECOND) + 1
+
+    def _visit_blocks(self, windows: DataFrame) -> DataFrame:
+        beds = windows.select("location_string").distinct()
+        tick = f"2 * unix_seconds(valid_from) + IF(unix_micros(valid_from) % {SECOND} = 0, 0, 1)"
+        visits = self.candidates.join(beds, "location_string", "left_semi")
+        return blocks_of_points(visits.withColumn("tick", F.expr(tick)), "tick", self._window_ticks)
+
+    def _window_blocks(self, windows: DataFrame) -> DataFrame:
+        ticks = windows.selectExpr(
+            "*",
+            "2 * unix_seconds(window_start) AS start_tick",
+            "2 * unix_seconds(window_end) + 1 AS end_tick",
+        )
+        blocks = blocks_of_ranges(ticks, "start_tick", "end_tick", self._window_ticks)
+        return blocks.drop("start_tick", "end_tick")

@@ -53,7 +53,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     members, values, judged, derived = _decoding_steps()
     parsed = with_columns_once(messages.withColumns(members).withColumns(values), judged)
-    return parsed.drop(*members, *values).withColumns(derived)
+    return parsed.withColumns(derived).drop(*members, *values)
 
 
 def valid_frames(messages: DataFrame) -> DataFrame:
@@ -61,13 +61,13 @@ def valid_frames(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where("status = 'ok'")
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """Of messages with identical bodies, keep the one that arrived first.
+def first_copies(messages: DataFrame, body: str = "body") -> DataFrame:
+    """Of messages that agree in the column ``body``, keep the one that arrived first.
 
     Spark applies this rank limit before the shuffle too, so a flood of copies of one body leaves
     each input split as a single row. The hash only makes sorting cheap; the body decides.
     """
-    copies = Window.partitionBy(F.xxhash64("body"), "body").orderBy("message_id")
+    copies = Window.partitionBy(F.xxhash64(body), body).orderBy("message_id")
     return messages.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
@@ -94,11 +94,12 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
         "observed_at": from_epoch_seconds(seconds),
         "time_json": F.col("_time"),
         "rate_json": F.col("_rate"),
-        "samples_json": tagged.number_list_of(F.col("_samples")),
     }
+    samples_json = tagged.number_list_of(F.col("_samples"))
     derived = {
-        "samples": F.from_json("samples_json", "array<double>"),
-        "sample_count": number_list_length(F.col("samples_json")),
+        "samples_json": samples_json,
+        "samples": F.from_json(samples_json, "array<double>"),
+        "sample_count": number_list_length(samples_json),
     }
     return members, values, judged, derived
 
@@ -114,7 +115,7 @@ def _is_given(value: Column) -> Column:
 def _status(seconds: Column) -> Column:
     wrapper, samples = _member(PAYLOAD_KEY), F.col("_samples")
     bad_wrapper = ~wrapper.startswith("{") & (wrapper != tagged.EMPTY_STRING)
-    bad_samples = _is_given(samples) & tagged.number_list_of(samples).isNull()
+    bad_samples = _is_given(samples) & ~tagged.is_number_list(samples)
     bad_rate = _is_given(_member(RATE_KEY)) & F.col("_rate").isNull()
     return (
         F.when(F.col("_members").isNull(), "malformed_json")

@@ -38,6 +38,18 @@ class Timeline:
         self._page_rows = max(2, int(conf.get(PAGE_ROWS_SETTING, str(DEFAULT_PAGE_ROWS))))
         self._broadcast_bytes = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
+    def narrowed_to(self, probes: DataFrame) -> Timeline:
+        """If the timeline is too large to broadcast, only the part for the keys of ``probes``.
+
+        This takes a pass over the probes, so it pays where they are cached or few.
+        """
+        changes = self._changes
+        if changes.size_bytes <= self._broadcast_bytes:
+            return self
+        keys = list(changes.keys)
+        needed = changes.rows.join(probes.select(keys).distinct(), keys, "left_semi")
+        return Timeline(OrderedGroups.of(needed, keys, changes.order))
+
     def lookup(self, probes: DataFrame, at: str, *columns: str) -> DataFrame:
         """Add ``columns`` of the period that holds at ``at`` to every probe, or nulls if none does.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.functions.csv_text import EXPORT_FIELDS
 from pulseloom.jobs import backfill, earlier_exports, typed_copies
-from pulseloom.linking.matching import match_frames
+from pulseloom.linking.matching import Matcher
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.frames import parse_messages
 from pulseloom.operators.records import with_destination, with_line, with_line_numbers
@@ -107,7 +107,8 @@ def mixed_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every message, by day received and gateway."""
     inputs = Inputs(spark, data_dir)
-    return exports.reconciliation(match_frames(parse_messages(inputs.messages), inputs.hospital))
+    routed = Matcher.of(inputs.hospital).match(parse_messages(inputs.messages))
+    return exports.reconciliation(routed)
 
 
 def encounter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pulseloom.functions.instants import micros, shift_instant
 from pulseloom.jobs.bed_intervals import BedIntervals
 from pulseloom.jobs.hospital_snapshot import profile_hospital, snapshot_hospital
 from pulseloom.linking import history, lookups
-from pulseloom.linking.matching import with_latest_visit
+from pulseloom.linking.matching import Matcher
 from pulseloom.options import DEFAULT_LOOKBACK
 from pulseloom.plans.inputs import Inputs
 from pulseloom.reports.hospital import integrity
@@ -75,7 +75,7 @@ def visit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent visit that answers each request, or nulls."""
     inputs = Inputs(spark, data_dir)
-    answered = with_latest_visit(inputs.table(BED_LOOKUPS), inputs.hospital)
+    answered = Matcher.of(inputs.hospital).with_latest_visit(inputs.table(BED_LOOKUPS))
     return answered.select("lookup_id", *_ANSWER)
 
 

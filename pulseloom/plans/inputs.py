@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.linking.matching import matched_frames
+from pulseloom.linking.matching import Matcher
 from pulseloom.operators.frames import valid_frames
 from pulseloom.operators.records import with_destination
 from pulseloom.signals.series import timed_frames
@@ -46,7 +46,7 @@ class Inputs:
     @property
     def matched(self) -> DataFrame:
         """The frames that match a visit."""
-        return matched_frames(self.frames, self.hospital)
+        return Matcher.of(self.hospital).matched(self.frames)
 
     @property
     def filed(self) -> DataFrame:

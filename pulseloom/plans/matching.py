@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.linking.matching import match_frames
+from pulseloom.linking.matching import Matcher
 from pulseloom.linking.occupancy import Occupancy
 from pulseloom.plans.inputs import Inputs
 from pulseloom.reports import attribution, bed_names, hospital, identity
@@ -18,7 +18,7 @@ def frame_match_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid frame with the most recent visit linked to its bed, or nulls."""
     inputs = Inputs(spark, data_dir)
     winner = ("hospital_visit_id", "valid_from", "mrn", "nhs_number", "csn")
-    matched = match_frames(inputs.frames, inputs.hospital)
+    matched = Matcher.of(inputs.hospital).match(inputs.frames)
     return matched.select(*_FRAME, "window_start", "window_end", *winner)
 
 
@@ -26,7 +26,8 @@ def frames_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid frames without a visit, with the reason and the nearest starts on either side."""
     inputs = Inputs(spark, data_dir)
     return (
-        match_frames(inputs.frames, inputs.hospital)
+        Matcher.of(inputs.hospital)
+        .match(inputs.frames)
         .where("status != 'ok'")
         .selectExpr(*_FRAME, "status AS reason", "previous_valid_from", "next_valid_from")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.jobs import corrections
+from pulseloom.linking.matching import IS_UNMATCHED
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.records import with_line_numbers
 from pulseloom.options import ExportOptions
@@ -19,17 +20,22 @@ from pulseloom.streaming import monitors
 from pulseloom.streaming.archive import MessageArchive
 from pulseloom.streaming.export import DeduplicatingExport, LiveExport
 from pulseloom.streaming.holding import HoldingExport
-from pulseloom.streaming.replay import replay, replay_with_crash
+from pulseloom.streaming.replay import DEFAULT_DELIVERIES, replay, replay_with_crash
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table(FRAME_MESSAGES)
 
 
-def _live_export(spark: SparkSession, data_dir: str, as_received: bool = False) -> ExportLog:
+def _live_export(
+    spark: SparkSession,
+    data_dir: str,
+    as_received: bool = False,
+    deliveries: int = DEFAULT_DELIVERIES,
+) -> ExportLog:
     options = ExportOptions(as_received=as_received)
     job = LiveExport(spark, data_dir, scratch_folder(spark, "live"), options)
-    replay(job, _messages(spark, data_dir))
+    replay(job, _messages(spark, data_dir), deliveries)
     return job.log
 
 
@@ -65,19 +71,19 @@ def stream_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     exported = export.lines().selectExpr(
         "message_id", "'ok' AS status", "hospital_visit_id", "mrn", "csn", "file_name"
     )
-    unmatched = export.quarantine().where("status IN ('unknown_location', 'no_visit')")
+    unmatched = export.quarantine().where(IS_UNMATCHED)
     return exported.unionByName(unmatched.select("message_id", "status"), allowMissingColumns=True)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed a live export's quarantine back in once the hospital tables are complete."""
-    log = _live_export(spark, data_dir, as_received=True)
+    log = _live_export(spark, data_dir, as_received=True, deliveries=1)
     return corrections.replay_quarantine(log, Hospital.read(spark, data_dir))
 
 
 def export_reattribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a live export once the hospital tables are complete, and return each change."""
-    log = _live_export(spark, data_dir, as_received=True)
+    log = _live_export(spark, data_dir, as_received=True, deliveries=1)
     return corrections.reattribute(log, Hospital.read(spark, data_dir))
 
 

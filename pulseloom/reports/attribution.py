@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import DAY, MINUTE, floor_instant, micros_between
 from pulseloom.linking.history import candidate_visits
-from pulseloom.linking.matching import match_frames
+from pulseloom.linking.matching import Matcher
 from pulseloom.linking.occupancy import Occupancy
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.ordered import OrderedGroups, previous
@@ -74,7 +74,7 @@ def lookback_sensitivity(
     """
     frames = materialize(frames.select("status", "location_string", "observed_at"))
     hospital = hospital.at_beds(frames)
-    matched = match_frames(frames, hospital, timedelta(days=max(lookback_days)))
+    matched = Matcher.of(hospital, timedelta(days=max(lookback_days))).match(frames)
     age = F.ceil(micros_between("valid_from", "window_end") / DAY)
     tallies = summarize(
         Occupancy(hospital).with_presence(matched).withColumn("age_days", age),

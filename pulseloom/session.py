@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream checkpoints small tables in every batch; let Spark reclaim those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # It also repeats the same plans, whose compiled code outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

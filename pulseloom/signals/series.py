@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import LAST_MICROSECOND, MINUTE, SECOND, floor_instant, micros
 from pulseloom.functions.numbers import is_finite
-from pulseloom.linking.matching import matched_frames
+from pulseloom.linking.matching import Matcher
 from pulseloom.operators.columns import join_null_safe, summarize
 from pulseloom.operators.frames import first_copies, valid_frames
 from pulseloom.operators.ordered import OrderedGroups, total_before
@@ -35,8 +35,9 @@ def timed_frames(
     They need a finite rate above zero and at least one sample. A resent body counts once.
     """
     usable = is_finite(F.col("sampling_rate")) & F.expr("sampling_rate > 0 AND sample_count > 0")
-    frames = matched_frames(valid_frames(first_copies(messages)).where(usable), hospital, lookback)
-    return frames.withColumn("frame_end", _sample_instant("sample_count"))
+    frames = valid_frames(first_copies(messages)).where(usable)
+    matched = Matcher.of(hospital, lookback).matched(frames)
+    return matched.withColumn("frame_end", _sample_instant("sample_count"))
 
 
 def _sample_instant(index: str) -> Column:

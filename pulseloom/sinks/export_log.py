@@ -1,9 +1,13 @@
 """The store of a live export: every message is in it once, as a CSV line or in quarantine.
 
 Each batch appends its lines to their destinations in a few large files per day, instead of touching
-thousands of small ones. A batch counts only once both its lines and its quarantine are written, and
-never changes after that. Corrections are added as revisions, which also count only when whole, so
-readers never see a half-made change and earlier states stay available for audit.
+thousands of small ones. Lines and quarantine are two folders of one write, so they always agree:
+
+    messages/batch=7/outcome=exported/export_day=2024-10-24/
+    messages/batch=7/outcome=quarantined/
+
+A finished batch never changes. Corrections are added as revisions, which count only once they are
+whole, so readers never see a half-made change and earlier states stay available for audit.
 """
 
 from __future__ import annotations
@@ -15,8 +19,8 @@ from pyspark.sql import functions as F
 
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.records import export_records
-from pulseloom.sinks.quarantine import message_quarantine
-from pulseloom.sinks.tables import BatchTable, Table
+from pulseloom.sinks.tables import BatchTable, Table, column_names
+from pulseloom.sources.messages import MESSAGE_COLUMNS
 
 # Beside each line lies what is needed to match it again without its message.
 LINE_SCHEMA = """
@@ -24,45 +28,54 @@ LINE_SCHEMA = """
     location_string string, source_system string, unit string, observed_at timestamp,
     hospital_visit_id bigint, mrn string, csn string, export_day date
 """
+LINE_COLUMNS = column_names(LINE_SCHEMA)
+ENTRY_SCHEMA = f"{LINE_SCHEMA}, gateway string, body string, status string, outcome string"
+IS_EXPORTED = "outcome = 'exported'"
 CHANGE_SCHEMA = """
     message_id bigint, action string, old_visit_id bigint, new_visit_id bigint,
     old_file_name string, new_file_name string, rewritten_through bigint
 """
 
 
-def log_lines(matched: DataFrame, time_zone: str) -> DataFrame:
-    """Add to matched frames all that the log stores about a line."""
-    return export_records(matched, time_zone).selectExpr(
-        "*", "unhex(sha2(body, 256)) AS body_digest"
-    )
+def log_entries(routed: DataFrame, time_zone: str) -> DataFrame:
+    """What the log stores about each message, given its matching ``status``: a line or its body."""
+    is_exported = F.expr("status = 'ok'")
+    by_outcome = {
+        "outcome": F.when(is_exported, "exported").otherwise("quarantined"),
+        **{name: F.when(is_exported, F.col(name)) for name in ("export_day", "file_name", "line")},
+        "body_digest": F.unhex(F.sha2("body", 256)),
+        "body": F.when(~is_exported, F.col("body")),
+    }
+    entries = export_records(routed, time_zone).withColumns(by_outcome)
+    return entries.selectExpr(*column_names(ENTRY_SCHEMA))
 
 
 class ExportLog:
-    """The lines, quarantine and revisions stored under ``folder``."""
+    """The batches and revisions stored under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        def line_table(name: str) -> BatchTable:
-            order = ("file_name", "message_id")
-            return BatchTable(Table(spark, folder, name, LINE_SCHEMA, "export_day", order))
-
-        self.batch_lines = line_table("lines")
-        self.batch_quarantine = BatchTable(message_quarantine(spark, folder))
-        self.revision_lines = line_table("revised_lines")
-        self.revision_changes = BatchTable(Table(spark, folder, "changes", CHANGE_SCHEMA))
+        day, order = ("export_day",), ("file_name", "message_id")
+        messages = Table(spark, folder, "messages", ENTRY_SCHEMA, ("outcome", *day), order)
+        self.batches = BatchTable(messages)
+        self.revised_lines = BatchTable(Table(spark, folder, "revised", LINE_SCHEMA, day, order))
+        self.changes = BatchTable(Table(spark, folder, "changes", CHANGE_SCHEMA))
 
     def has_batch(self, batch: int) -> bool:
         """Whether a batch was stored completely."""
-        return self.batch_quarantine.batch(batch).is_complete()
+        return self.batches.batch(batch).is_complete()
+
+    def append(self, batch: int, entries: DataFrame) -> None:
+        """Store one batch of :func:`log_entries`, replacing what an unfinished attempt left."""
+        self.batches.batch(batch).write(entries)
 
-    def append(self, batch: int, lines: DataFrame, rejected: DataFrame) -> None:
-        """Store one batch, replacing whatever an unfinished attempt at it left."""
-        self.batch_lines.batch(batch).write(lines)
-        self.batch_quarantine.batch(batch).write(rejected)
+    def lines_of_batch(self, batch: int) -> DataFrame:
+        """The lines that one batch appended."""
+        return self.batches.batch(batch).read().where(IS_EXPORTED)
 
     def current(self) -> ExportState:
         """The export as it stands. Batches that arrive later do not show in the result."""
-        revision = self.revision_changes.last_complete()
-        return ExportState(self, self.batch_quarantine.last_complete(), revision)
+        revision = self.changes.last_complete()
+        return ExportState(self, self.batches.last_complete(), revision)
 
 
 @dataclass(frozen=True)
@@ -75,9 +88,9 @@ class ExportState:
 
     def lines(self) -> DataFrame:
         """The exported lines. Within a ``file_name`` their order is that of ``message_id``."""
-        live = self.log.batch_lines.read(self.batch)
+        live = self.log.batches.read(self.batch).where(IS_EXPORTED)
         if self.revision < 0:
-            return live.drop("batch")
+            return live.selectExpr(*LINE_COLUMNS)
         rewritten = summarize(
             _touched_files(self.changes().where("rewritten_through IS NOT NULL")),
             ["file_name"],
@@ -87,23 +100,24 @@ class ExportState:
 
         def surviving(lines: DataFrame, is_newer: str) -> DataFrame:
             joined = lines.join(rewritten, "file_name", "left")
-            return joined.where(f"coalesce({is_newer}, true)").select(*live.drop("batch").columns)
+            return joined.where(f"coalesce({is_newer}, true)").selectExpr(*LINE_COLUMNS)
 
-        revised = self.log.revision_lines.read(self.revision)
+        revised = self.log.revised_lines.read(self.revision)
         return surviving(live, "batch > last_batch").union(
             surviving(revised, "batch >= last_revision")
         )
 
     def quarantine(self) -> DataFrame:
         """The messages that are not exported, with their ``status``."""
-        rejected = self.log.batch_quarantine.read(self.batch).drop("batch")
+        entries = self.log.batches.read(self.batch).where(f"NOT {IS_EXPORTED}")
+        rejected = entries.selectExpr(*MESSAGE_COLUMNS, "status")
         if self.revision < 0:
             return rejected
         return rejected.join(self.changes().where("action = 'added'"), "message_id", "left_anti")
 
     def changes(self) -> DataFrame:
         """Every frame that a correction has added or moved, with the ``revision`` that did it."""
-        return self.log.revision_changes.read(self.revision).withColumnRenamed("batch", "revision")
+        return self.log.changes.read(self.revision).withColumnRenamed("batch", "revision")
 
     def revise(self, changed: DataFrame, rewrite: bool) -> DataFrame:
         """Store changed lines as the next revision, and return what it logged about them.
@@ -124,14 +138,14 @@ class ExportState:
         )
         if changed.isEmpty():
             return changes
-        lines = changed.select(*self.log.revision_lines.table.columns)
+        lines = changed.selectExpr(*LINE_COLUMNS)
         if rewrite:
             touched = _touched_files(changes).select("file_name").distinct()
             neighbours = self.lines().join(touched, "file_name", "left_semi")
             lines = lines.unionByName(neighbours.join(changed, "message_id", "left_anti"))
         through = F.lit(self.batch if rewrite else None).cast("long")
-        self.log.revision_lines.batch(self.revision + 1).write(lines)
-        logged = self.log.revision_changes.batch(self.revision + 1)
+        self.log.revised_lines.batch(self.revision + 1).write(lines)
+        logged = self.log.changes.batch(self.revision + 1)
         logged.write(changes.withColumn("rewritten_through", through))
         return logged.read().drop("rewritten_through")
 

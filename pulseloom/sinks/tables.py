@@ -11,13 +11,18 @@ from pulseloom import storage
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a list of ``name type`` pairs separated by commas."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table stored at ``<folder>/<name>`` that each write replaces as a whole.
 
     Attributes:
         schema: the stored columns, as ``name type`` pairs separated by commas.
-        day: a date column that names subfolders, so that one day can be read alone.
+        partition_by: columns that name subfolders, so that each value can be read alone.
         sort_by: the order of rows within each file, which lets readers skip most of it.
     """
 
@@ -25,7 +30,7 @@ class Table:
     folder: str
     name: str
     schema: str
-    day: str | None = None
+    partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -33,27 +38,21 @@ class Table:
         """Where the table's files are."""
         return f"{self.folder}/{self.name}"
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of the stored columns."""
-        return [column.split()[0] for column in self.schema.split(",")]
-
     def write(self, rows: DataFrame) -> Table:
         """Store the table's columns of ``rows`` in place of what was there."""
-        days = [self.day] if self.day else []
         # Rebalancing merges quiet days into few files and splits busy ones over many tasks.
-        arranged = rows.selectExpr(*self.columns).hint("rebalance", *days)
+        arranged = rows.selectExpr(*column_names(self.schema)).hint("rebalance", *self.partition_by)
         if self.sort_by:
-            arranged = arranged.sortWithinPartitions(*days, *self.sort_by)
+            arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = arranged.write.options(partitionOverwriteMode="static", **{_MARK_SUCCESS: "true"})
-        writer.parquet(self.path, mode="overwrite", partitionBy=days)
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
         return self
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
         if not storage.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.columns)
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*column_names(self.schema))
 
     def is_complete(self) -> bool:
         """Whether the last write ran to its end."""

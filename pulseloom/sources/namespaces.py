@@ -27,7 +27,14 @@ class Namespace(ABC):
 
     def read(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
         """The table as it is now, with exactly the columns and types of ``schema``."""
-        return self._read(spark, self.table_names.get(schema.name, schema.name), schema)
+        return self._read(spark, self._name(schema), schema)
+
+    def version(self, spark: SparkSession, schema: TableSchema) -> object | None:
+        """A value that differs once the table has changed, or None if that cannot be told."""
+        return None
+
+    def _name(self, schema: TableSchema) -> str:
+        return self.table_names.get(schema.name, schema.name)
 
     @abstractmethod
     def _read(self, spark: SparkSession, name: str, schema: TableSchema) -> DataFrame: ...
@@ -39,8 +46,15 @@ class ParquetFolder(Namespace):
 
     folder: str
 
+    def version(self, spark: SparkSession, schema: TableSchema) -> object:
+        files = frozenset(self.read(spark, schema).inputFiles())
+        return files, storage.modified_at(spark, self._path(self._name(schema)))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, spark: SparkSession, name: str, schema: TableSchema) -> DataFrame:
-        return read_parquet(spark, f"{self.folder}/{name}.parquet", schema)
+        return read_parquet(spark, self._path(name), schema)
 
 
 @dataclass(frozen=True)

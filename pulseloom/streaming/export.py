@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulseloom.jobs.backfill import route
 from pulseloom.operators.frames import first_copies, parse_messages
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
-from pulseloom.sinks.export_log import ExportLog, log_lines
+from pulseloom.sinks.export_log import IS_EXPORTED, ExportLog, log_entries
 from pulseloom.sinks.named_files import FileAppender, NamedFiles
-from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.messages import spread
 from pulseloom.sources.namespaces import Namespace
 from pulseloom.storage import cached
 from pulseloom.streaming.job import BatchwiseJob
+from pulseloom.streaming.refresh import FreshMatchers
 
 
 class LiveExport(BatchwiseJob):
     """Appends each matched frame's line to its destination, and quarantines other messages.
 
-    The hospital tables are read afresh for every batch, so new admissions are seen without a
+    The hospital tables are checked before every batch, so new admissions are seen without a
     restart. Earlier output is never revised here; ``jobs.corrections`` does that on request.
 
     Args:
@@ -39,32 +38,30 @@ class LiveExport(BatchwiseJob):
         deliver_to: str | None = None,
     ) -> None:
         super().__init__(spark, output)
-        self.hospital = hospital
         self.options = options
         self.log = ExportLog(spark, output)
+        self._matchers = FreshMatchers(spark, hospital, options)
         self._appender = (
             FileAppender(NamedFiles(spark, deliver_to), f"{output}/journal") if deliver_to else None
         )
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         # A missing table should stop the start, not the first batch some time later.
-        Hospital.read(self.spark, self.hospital)
+        self._matchers.current()
         return super().sink(messages)
 
     def process(self, batch: DataFrame, number: int) -> None:
         if not self.log.has_batch(number):
             with cached(parse_messages(spread(batch)).drop("samples", "sample_count")) as parsed:
-                hospital = Hospital.read(batch.sparkSession, self.hospital).at_beds(parsed)
-                self._store(route(parsed, hospital, self.options), number)
+                self._store(self._matchers.current().narrowed_to(parsed).match(parsed), number)
         self._deliver(number)
 
     def _store(self, routed: DataFrame, number: int) -> None:
-        lines = log_lines(routed.where("status = 'ok'"), self.options.time_zone)
-        self.log.append(number, lines, routed.where("status != 'ok'"))
+        self.log.append(number, log_entries(routed, self.options.time_zone))
 
     def _deliver(self, number: int) -> None:
         if self._appender is not None:
-            self._appender.append(self.log.batch_lines.batch(number).read())
+            self._appender.append(self.log.lines_of_batch(number))
 
 
 class DeduplicatingExport(LiveExport):
@@ -75,9 +72,9 @@ class DeduplicatingExport(LiveExport):
     """
 
     def _store(self, routed: DataFrame, number: int) -> None:
-        firsts = log_lines(first_copies(routed.where("status = 'ok'")), self.options.time_zone)
-        with cached(firsts.select(*self.log.batch_lines.table.columns)) as lines:
-            (days,) = lines.select(F.collect_set("export_day")).first()
+        with cached(log_entries(routed, self.options.time_zone)) as entries:
+            (days,) = entries.select(F.collect_set("export_day")).first()
             written = self.log.current().lines().where(F.col("export_day").isin(days))
-            fresh = lines.join(written.select("body_digest"), "body_digest", "left_anti")
-            self.log.append(number, fresh, routed.where("status != 'ok'"))
+            firsts = first_copies(entries.where(IS_EXPORTED), "body_digest")
+            fresh = firsts.join(written.select("body_digest"), "body_digest", "left_anti")
+            self.log.append(number, entries.where(f"NOT {IS_EXPORTED}").unionByName(fresh))

@@ -8,13 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import micros, shift_instant
-from pulseloom.linking.matching import with_lookback_window
-from pulseloom.linking.visibility import with_first_visible_visit
+from pulseloom.linking.matching import IS_UNMATCHED
 from pulseloom.operators.frames import parse_messages
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
-from pulseloom.sinks.export_log import log_lines
 from pulseloom.sinks.tables import BatchTable, StateTable, Table
-from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.messages import MESSAGE_COLUMNS, feed_span
 from pulseloom.sources.namespaces import Namespace
 from pulseloom.sources.schemas import FRAME_MESSAGES
@@ -31,7 +28,7 @@ _HELD_SCHEMA = f"""
     outcome string, decided_at timestamp, hospital_visit_id bigint, mrn string, csn string
 """
 _FRAME_COLUMNS = (*MESSAGE_COLUMNS, "status", "location_string", "observed_at")
-_IS_UNMATCHED = "status IN ('unknown_location', 'no_visit')"
+_VISIT_COLUMNS = ("hospital_visit_id", "mrn", "csn")
 
 # Stream batches are numbered this far apart in the log, leaving room for settlements between them.
 _BATCH_STRIDE = 1_000_000
@@ -73,8 +70,8 @@ class HoldingExport(LiveExport):
         if last < 0:
             return
         self._deliver(last)
-        released, expired = self._decide(self.waiting(), F.lit(now).cast("timestamp"), last + 1)
-        self.log.append(last + 1, log_lines(released, self.options.time_zone), expired)
+        decided = self._decide(self.waiting(), F.lit(now).cast("timestamp"), last + 1)
+        super()._store(decided, last + 1)
         self._deliver(last + 1)
 
     def waiting(self) -> DataFrame:
@@ -88,21 +85,15 @@ class HoldingExport(LiveExport):
 
     def _store(self, routed: DataFrame, number: int) -> None:
         with cached(routed):
-            pending = routed.where(_IS_UNMATCHED).select(*_FRAME_COLUMNS).union(self.waiting())
+            pending = routed.where(IS_UNMATCHED).selectExpr(*_FRAME_COLUMNS).union(self.waiting())
             _, latest_arrival = feed_span(routed)
-            now = F.coalesce(latest_arrival, F.col("received_at"))
-            released, expired = self._decide(pending, now, number)
-            matched = routed.where("status = 'ok'").select(*released.columns).union(released)
-            invalid = routed.where(f"status != 'ok' AND NOT {_IS_UNMATCHED}")
-            rejected = invalid.select(*expired.columns).union(expired)
-            self.log.append(number, log_lines(matched, self.options.time_zone), rejected)
-
-    def _decide(self, pending: DataFrame, now: Column, number: int) -> tuple[DataFrame, DataFrame]:
-        """Store what becomes of the pending frames; return those released and those expired."""
-        lookback = self.options.lookback
-        hospital = Hospital.read(pending.sparkSession, self.hospital).at_beds(pending)
-        found = with_first_visible_visit(with_lookback_window(pending, lookback), hospital, lookback)
+            decided = self._decide(pending, F.coalesce(latest_arrival, "received_at"), number)
+            unheld = routed.where(f"NOT {IS_UNMATCHED}").selectExpr(*decided.columns)
+            super()._store(unheld.union(decided), number)
 
+    def _decide(self, pending: DataFrame, now: Column, number: int) -> DataFrame:
+        """Store what becomes of the pending frames, and return those that wait no longer."""
+        found = self._matchers.current().with_first_visible_visit(pending)
         deadline = shift_instant("received_at", micros(self.patience))
         known_at = F.greatest("visible_from", "received_at")
         in_time = F.col("hospital_visit_id").isNotNull() & (known_at <= deadline)
@@ -111,12 +102,13 @@ class HoldingExport(LiveExport):
         verdict = {
             "outcome": F.when(is_due & in_time, "matched").when(is_due, "expired"),
             "decided_at": F.when(is_due, decided_at),
-            **{name: F.when(in_time, F.col(name)) for name in ("hospital_visit_id", "mrn", "csn")},
+            **{name: F.when(in_time, F.col(name)) for name in _VISIT_COLUMNS},
         }
         held = self._held.write(found.withColumns(verdict), number).read()
-        self._decisions.batch(number).write(held.where("outcome IS NOT NULL"))
+        decided = held.where("outcome IS NOT NULL")
+        self._decisions.batch(number).write(decided)
 
-        released = held.where("outcome = 'matched'")
-        released = parse_messages(released.select(*MESSAGE_COLUMNS, "hospital_visit_id", "mrn", "csn"))
-        expired = held.where("outcome = 'expired'").select(*MESSAGE_COLUMNS, "status")
-        return released.drop("samples", "sample_count"), expired
+        status = "IF(outcome = 'matched', 'ok', status) AS final_status"
+        frames = parse_messages(decided.selectExpr(*MESSAGE_COLUMNS, *_VISIT_COLUMNS, status))
+        frames = frames.drop("status", "samples", "sample_count")
+        return frames.withColumnRenamed("final_status", "status")

@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulseloom.functions.instants import floor_instant, micros, micros_between
-from pulseloom.linking.matching import with_latest_visit, with_lookback_window
 from pulseloom.operators.columns import join_null_safe, summarize
 from pulseloom.operators.frames import parse_messages, valid_frames
 from pulseloom.operators.ordered import OrderedGroups, following
 from pulseloom.operators.spans import merge_spans
-from pulseloom.options import DEFAULT_LOOKBACK
+from pulseloom.options import DEFAULT_LOOKBACK, ExportOptions
 from pulseloom.sinks.tables import BatchTable, StateTable, Table
-from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.messages import spread
 from pulseloom.sources.namespaces import Namespace
 from pulseloom.storage import cached
 from pulseloom.streaming.job import BatchwiseJob, StreamJob
+from pulseloom.streaming.refresh import FreshMatchers
 
 
 def _frames_with_bed(messages: DataFrame) -> DataFrame:
@@ -140,13 +139,12 @@ class BedState(StreamJob):
         max_lead: timedelta = timedelta(minutes=5),
     ) -> None:
         super().__init__(spark, output)
-        self.hospital = hospital
-        self.lookback = lookback
         self.max_lead = max_lead
+        self._matchers = FreshMatchers(spark, hospital, ExportOptions(lookback))
         self._state = StateTable(Table(spark, output, "state", self._SCHEMA))
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        Hospital.read(self.spark, self.hospital)
+        self._matchers.current()
         is_plausible = micros_between("received_at", "observed_at") <= micros(self.max_lead)
         newest = summarize(
             _frames_with_bed(messages).where(is_plausible),
@@ -162,8 +160,7 @@ class BedState(StreamJob):
 
     def _upsert(self, changed: DataFrame, number: int) -> None:
         with cached(changed):
-            hospital = Hospital.read(changed.sparkSession, self.hospital).at_beds(changed)
-            updated = with_latest_visit(with_lookback_window(changed, self.lookback), hospital)
+            updated = self._matchers.current().narrowed_to(changed).with_winner(changed)
             stored = self._state.read(before=number)
             unchanged = join_null_safe(stored, changed, self._SIGNAL, "left_anti")
             self._state.write(updated.select(*stored.columns).union(unchanged), number)

@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.sources.messages import stream_messages
+from pulseloom.sources.messages import spread, stream_messages
 from pulseloom.streaming.job import BatchwiseJob, StreamJob
 
-DEFAULT_DELIVERIES = 3
+DEFAULT_DELIVERIES = 2
 
 
 def consecutive_shares(rows: DataFrame, order: str, count: int) -> list[Column]:
@@ -50,7 +50,8 @@ def _deliver(messages: DataFrame, job: StreamJob, deliveries: int) -> Iterator[D
     """Land one more run of messages each time, and yield the stream that they arrive on."""
     landing = f"{job.output}/landing"
     for index, share in enumerate(consecutive_shares(messages, "message_id", deliveries)):
-        messages.where(share).write.parquet(landing, mode="append" if index else "errorifexists")
+        delivery = spread(messages.where(share))
+        delivery.write.parquet(landing, mode="append" if index else "errorifexists")
         yield stream_messages(job.spark, landing)
 
 

@@ -1,0 +1,43 @@
+"""Every query with an exact answer returns what its brute-force version does."""
+
+import inspect
+from importlib import import_module
+
+import pytest
+
+from tests.support import assert_rows
+
+MODULES = ("frames", "hospital", "matching", "exports", "streams", "signals")
+# Sums of doubles depend on their order.
+TOLERANCE = {"signal_minute_trends": 1e-10, "signal_resample": 1e-10}
+
+
+def _cases():
+    for module in MODULES:
+        plans = import_module(f"pulseloom.plans.{module}")
+        brute_force = import_module(f"tests.brute_force.{module}")
+        for name, query in inspect.getmembers(plans, inspect.isfunction):
+            if query.__module__ == plans.__name__ and hasattr(brute_force, name):
+                yield pytest.param(query, getattr(brute_force, name), id=name)
+
+
+every_query = pytest.mark.parametrize(("query", "expected"), list(_cases()))
+
+
+def _check(spark, model, query, expected):
+    assert_rows(query(spark, model.folder), expected(model), TOLERANCE.get(query.__name__, 0.0))
+
+
+@every_query
+def test_on_awkward_rows(spark, awkward, either_scale, query, expected):
+    _check(spark, awkward, query, expected)
+
+
+@every_query
+def test_on_sample_data(spark, sample, query, expected):
+    _check(spark, sample, query, expected)
+
+
+@every_query
+def test_on_empty_tables(spark, empty, query, expected):
+    _check(spark, empty, query, expected)
