@@ -7,10 +7,15 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulseloom.functions.evaluation import let
+
+# Numbers that print as they are written. Up to 15 digits always survive the trip through a double.
+SHORTEST_NUMBER = r"(?:-?[1-9]\d{0,6}+|0|-0(?=\.))(?:\.(?!0000)\d{1,8}+(?<!\d0))?"
+
 _TRAILING_ZEROS = r"(\.\d+?)0+(?![\deE])"
-# Up to 15 digits always survive the trip through a double, so they are already the shortest form.
-_SHORT_DECIMAL = r"^-?(?!0\.0000)(?=[\d.]{3,16}0*$)\d{1,14}\.\d+$"
 _NEEDS_ITEMWISE_PRINTING = r"[eENI\t\n\r]|\d{8}"
+# Below this size, no two numbers with six decimals are read as the same double.
+_MILLIONTHS_ARE_DISTINCT = 2.0**33
 
 
 def is_finite(value: Column) -> Column:
@@ -42,11 +47,17 @@ def double_text(value: Column) -> Column:
 
     # Fifteen digits with their zeros removed cover all shorter forms, except for subnormals.
     decimals_to_try = F.sequence(F.when(size < sys.float_info.min, 0).otherwise(14), F.lit(16))
+    millionths = value.try_cast("decimal(16,6)")
+    is_everyday = (size >= 1e-4) & (size < _MILLIONTHS_ARE_DISTINCT)
     return (
         F.when(F.isnan(value), "nan")
         .when(value == float("inf"), "inf")
         .when(value == float("-inf"), "-inf")
         .when(value == 0, value.cast("string"))
+        .when(
+            is_everyday & (millionths.cast("double") == value),
+            _without_trailing_zeros(millionths.cast("string")),
+        )
         .otherwise(F.aggregate(decimals_to_try, F.lit(None).cast("string"), first_exact, laid_out))
     )
 
@@ -55,12 +66,16 @@ def number_text(written: Column) -> Column:
     """Print one JSON number: ``300`` stays, ``2.50`` gives ``2.5`` and ``1e2`` gives ``100.0``."""
     return (
         F.when(written == "-0", "0")
-        .when(written.rlike(r"^-?\d+$"), written)
-        .when(written.rlike(_SHORT_DECIMAL), _without_trailing_zeros(written))
-        .when(written != "null", double_text(written.try_cast("double")))
+        .when(written.rlike(rf"^(?:-?\d+|{SHORTEST_NUMBER})$"), written)
+        .when(written != "null", let(written.try_cast("double"), double_text))
     )
 
 
+def respaced(written: Column) -> Column:
+    """A list on one line, with a space after each comma and nowhere else."""
+    return F.replace(F.replace(written, F.lit(" ")), F.lit(","), F.lit(", "))
+
+
 def number_list_text(written: Column) -> Column:
     """Print a JSON list of numbers and nulls as ``[1, 2.5, None]``.
 
@@ -76,15 +91,14 @@ def number_list_text(written: Column) -> Column:
     )
     items = F.regexp_extract_all(written, F.lit(r"[-+.\w]+"), 0)
     itemwise = F.array_join(F.transform(items, number_text), ", ", "None")
-    tight = _without_trailing_zeros(F.replace(written, F.lit(" ")))
-    at_once = F.replace(F.replace(tight, F.lit(","), F.lit(", ")), F.lit("null"), F.lit("None"))
+    at_once = F.replace(respaced(_without_trailing_zeros(written)), F.lit("null"), F.lit("None"))
     return F.when(has_rarity, F.concat(F.lit("["), itemwise, F.lit("]"))).otherwise(at_once)
 
 
 def number_list_length(written: Column) -> Column:
     """Count the items of a JSON list of numbers without converting them; 0 for a null list."""
-    commas = F.octet_length(written) - F.octet_length(F.replace(written, F.lit(",")))
-    return F.when(written.rlike(r"\w"), commas + 1).otherwise(0).cast("long")
+    place_after_last = F.find_in_set(F.lit("end"), F.concat(written, F.lit(",end")))
+    return F.when(written.rlike(r"\w"), place_after_last - 1).otherwise(0).cast("long")
 
 
 def parse_number_list_text(text: Column) -> Column:

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulseloom.functions.evaluation import let
+
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 _STRING = r'"((?:[^"\\\x00-\x1f]+|\\.)*+)"'
@@ -50,11 +52,7 @@ def _read_whole(text: Column, object_type: str) -> Column:
         F.lit(',"end":""}]'),
     )
     parts = F.from_json(document, f"array<{object_type}>", _READ_OPTIONS)
-
-    def sole_object(read: Column) -> Column:
-        return F.when(F.get(read, 1)["end"].isNotNull(), F.get(read, 0))
-
-    return F.get(F.transform(F.array(parts), sole_object), 0)
+    return let(parts, lambda read: F.when(F.get(read, 1)["end"].isNotNull(), F.get(read, 0)))
 
 
 def read_object(text: Column, keys: Sequence[str]) -> Column:

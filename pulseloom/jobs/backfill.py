@@ -28,7 +28,7 @@ def export_csv_dataset(
     hospital: Hospital,
     output: str,
     options: ExportOptions = DEFAULT_OPTIONS,
-    key_digits: int = 1,
+    key_digits: int | None = None,
 ) -> CsvDataset:
     """Write the export as a :class:`CsvDataset`. A rerun replaces it and its quarantine."""
     spark = messages.sparkSession
@@ -65,7 +65,7 @@ def append_to_named_files(
     appender = FileAppender(files, f"{output}/journal")
     quarantine = StateTable(message_quarantine(messages.sparkSession, output))
     with _records_and_rejects(messages, hospital, options) as (records, rejected):
-        appender.append(records)
+        appender.append_new(records)
         earlier = quarantine.read().join(messages, "message_id", "left_anti")
         waiting = earlier.unionByName(rejected.select(*earlier.columns))
         quarantine.write(waiting, quarantine.version() + 1)
@@ -76,7 +76,7 @@ def quarantine_messages(
     messages: DataFrame, hospital: Hospital, output: str, options: ExportOptions = DEFAULT_OPTIONS
 ) -> Table:
     """Store only the messages that an export would reject."""
-    routed = matcher_for(hospital, options).match(parse_messages(messages))
+    routed = matcher_for(hospital, options).match_table(parse_messages(messages))
     return message_quarantine(messages.sparkSession, output).write(routed.where("status != 'ok'"))
 
 
@@ -85,7 +85,7 @@ def _records_and_rejects(
     messages: DataFrame, hospital: Hospital, options: ExportOptions
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Decode and match once for both outputs, keeping a line or a body per message, never both."""
-    routed = matcher_for(hospital, options).match(parse_messages(messages))
+    routed = matcher_for(hospital, options).match_table(parse_messages(messages))
     outcomes = export_records(routed, options.time_zone).selectExpr(
         "message_id",
         "received_at",

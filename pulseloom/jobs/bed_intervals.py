@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulseloom.linking.history import break_ties, candidate_visits
+from pulseloom.linking.history import candidate_visits
+from pulseloom.operators.columns import summarize
 from pulseloom.operators.ordered import OrderedGroups, following
 from pulseloom.sinks.tables import BatchTable, StateTable, Table
 from pulseloom.sources.hospital import Hospital
@@ -53,8 +59,24 @@ class BedIntervals:
         )
         beds = arrived.select("location_string").distinct()
         affected = stored.join(beds, "location_string", "left_semi").select(*columns)
-        starts = break_ties(affected.union(arrived), "mrn", "csn")
+        starts = summarize(
+            affected.union(arrived),
+            ["location_string", "valid_from"],
+            visit="max(struct(hospital_visit_id, mrn, csn))",
+        ).select("location_string", "valid_from", "visit.*")
         periods = OrderedGroups.of(starts, ["location_string"], ["valid_from"])
         redone = periods.scan(next_from=following("valid_from")).rows
         untouched = stored.join(beds, "location_string", "left_anti")
         self._intervals.write(untouched.unionByName(redone), done + 1)
+
+
+def in_recorded_order(hospital: Hospital, count: int) -> Iterator[Hospital]:
+    """Cut visits and stays into about equal increments by ``stored_from``, nulls in the first."""
+    recorded = F.coalesce(F.unix_seconds("stored_from").cast("double"), F.lit(-math.inf))
+    times = hospital.visits.select(recorded.alias("at")).union(hospital.stays.select(recorded))
+    cuts = times.approxQuantile("at", [index / count for index in range(1, count + 1)], 0.001)
+    bounds = [-math.inf, *cuts[:-1], math.inf]
+    for start, end in pairwise(bounds):
+        share = (recorded >= start) & (recorded < end)
+        visits, stays = hospital.visits.where(share), hospital.stays.where(share)
+        yield hospital._replace(visits=visits, stays=stays)

@@ -28,7 +28,7 @@ def replay_quarantine(
     ``final_status`` and, if that is ``ok``, its visit and file.
     """
     export = log.current()
-    recovered = _recovered(export, Matcher.of(hospital, options.lookback), options.time_zone)
+    recovered = _recovered(export, Matcher(hospital, options.lookback), options.time_zone)
     added = export.revise(materialize(recovered), rewrite=False)
     return (
         export.quarantine()
@@ -52,13 +52,13 @@ def reattribute(
     frame that no longer matches anything stays where it is.
     """
     export = log.current()
-    matcher, zone = Matcher.of(hospital, options.lookback), options.time_zone
+    matcher, zone = Matcher(hospital, options.lookback), options.time_zone
     changed = _moved(export, matcher, zone).union(_recovered(export, matcher, zone))
     return export.revise(materialize(changed), rewrite=True)
 
 
 def _recovered(export: ExportState, matcher: Matcher, time_zone: str) -> DataFrame:
-    matched = matcher.matched(parse_messages(export.quarantine().drop("status")))
+    matched = matcher.matched_frames(parse_messages(export.quarantine().drop("status")))
     return log_entries(matched, time_zone).selectExpr(
         *LINE_COLUMNS,
         "CAST(NULL AS bigint) AS old_visit_id",
@@ -75,7 +75,8 @@ def _moved(export: ExportState, matcher: Matcher, time_zone: str) -> DataFrame:
         .withColumnsRenamed({"hospital_visit_id": "old_visit_id", "file_name": "old_file_name"})
         .drop("csn", "mrn")
     )
-    moved = matcher.with_winner(anonymous).where("hospital_visit_id != old_visit_id")
+    rematched = matcher.narrowed_to(anonymous).with_winner(anonymous)
+    moved = rematched.where("hospital_visit_id != old_visit_id")
     return (
         with_destination(moved, time_zone)
         .withColumn("line", F.concat(identity, F.expr("substr(line, identity_length + 1)")))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pulseloom.functions.instants import calendar_day
 from pulseloom.functions.pseudonyms import Pseudonymiser
-from pulseloom.operators.records import with_destination
 from pulseloom.sinks.tables import Table
 
 ROW_SCHEMA = """
@@ -21,7 +21,7 @@ RESEARCH_SCHEMA = """
 def store_export_rows(matched: DataFrame, output: str, time_zone: str = "UTC") -> Table:
     """Write the six exported fields to ``<output>/rows``, by day."""
     table = Table(matched.sparkSession, output, "rows", ROW_SCHEMA, partition_by=("export_day",))
-    return table.write(with_destination(matched, time_zone))
+    return table.write(matched.withColumn("export_day", calendar_day("observed_at", time_zone)))
 
 
 def store_research_copy(matched: DataFrame, output: str, secret: str) -> Table:
@@ -34,4 +34,4 @@ def store_research_copy(matched: DataFrame, output: str, secret: str) -> Table:
     pseudonyms = Pseudonymiser(spark, secret)
     tokens = {f"{kind}_token": pseudonyms.token(matched[kind], kind) for kind in ("csn", "mrn")}
     table = Table(spark, output, "research", RESEARCH_SCHEMA, partition_by=("export_day",))
-    return table.write(with_destination(matched).withColumns(tokens))
+    return table.write(matched.withColumns({**tokens, "export_day": calendar_day("observed_at")}))

@@ -34,7 +34,7 @@ def rate_quality(messages: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def _shaped_frames(messages: DataFrame) -> DataFrame:
-    frames = with_shape(valid_frames(first_copies(messages)))
+    frames = first_copies(with_shape(valid_frames(messages)))
     return frames.select("message_id", "source_system", "unit", "shape")
 
 
@@ -50,7 +50,8 @@ def _learn_and_label(
     examples = frames.where("role = 'train'")
     predicted = f"predicted_{label}"
     if examples.isEmpty():
-        labelled = frames.selectExpr("*", f"string(NULL) AS {predicted}", "double(NULL) AS confidence")
+        nothing = (f"string(NULL) AS {predicted}", "double(NULL) AS confidence")
+        labelled = frames.selectExpr("*", *nothing)
     else:
         labelled = FrameClassifier.train(examples, label, inputs).predict(frames, predicted)
     return labelled.select("message_id", "role", label, predicted, "confidence")

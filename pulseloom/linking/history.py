@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pulseloom.operators.columns import summarize
 from pulseloom.sources.hospital import Hospital
 
 
 def patient_visits(hospital: Hospital) -> DataFrame:
     """Each visit with its patient's numbers. ``csn`` is the visit's contact serial number."""
-    names = {"encounter": "csn", "stored_from": "visit_stored_from"}
-    return hospital.visits.withColumnsRenamed(names).join(hospital.patients, "mrn_id")
+    return _visits(hospital).join(hospital.patients, "mrn_id")
 
 
 def visit_stays(hospital: Hospital) -> DataFrame:
@@ -20,7 +18,8 @@ def visit_stays(hospital: Hospital) -> DataFrame:
     ``visible_from`` is when both the stay and its visit had been recorded; null if always.
     """
     return (
-        hospital.stays.join(patient_visits(hospital), "hospital_visit_id")
+        hospital.stays.join(_visits(hospital), "hospital_visit_id")
+        .join(hospital.patients, "mrn_id")
         .selectExpr("*", "greatest(stored_from, visit_stored_from) AS visible_from")
         .drop("stored_from", "visit_stored_from")
     )
@@ -41,8 +40,6 @@ def candidate_visits(hospital: Hospital) -> DataFrame:
     return bed_history(hospital).where("location_string IS NOT NULL AND valid_from IS NOT NULL")
 
 
-def break_ties(candidates: DataFrame, *columns: str) -> DataFrame:
-    """One row per bed and ``valid_from``: the highest ``hospital_visit_id``, with ``columns``."""
-    chosen = f"max(struct({', '.join(['hospital_visit_id', *columns])}))"
-    keys = ["location_string", "valid_from"]
-    return summarize(candidates, keys, visit=chosen).selectExpr(*keys, "visit.*")
+def _visits(hospital: Hospital) -> DataFrame:
+    names = {"encounter": "csn", "stored_from": "visit_stored_from"}
+    return hospital.visits.withColumnsRenamed(names)

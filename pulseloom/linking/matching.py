@@ -8,25 +8,33 @@ therefore be attributed to the wrong patient.** ``linking.occupancy`` offers the
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.instants import SECOND, floor_instant, micros, shift_instant
-from pulseloom.linking.history import break_ties, candidate_visits
+from pulseloom.functions.instants import DAY, SECOND, floor_instant, micros, shift_instant
+from pulseloom.linking.history import candidate_visits
+from pulseloom.operators.columns import summarize
 from pulseloom.operators.ordered import OrderedGroups
+from pulseloom.operators.sizes import Measured
 from pulseloom.operators.timeline import Timeline
 from pulseloom.options import DEFAULT_LOOKBACK
 from pulseloom.sources.hospital import Hospital
+from pulseloom.storage import materialize
+from pulseloom.tuning import WHOLE_HISTORY_STAYS
 
-PATIENT_COLUMNS = ("mrn_id", "mrn", "nhs_number", "csn")
+# What matching needs to know about a parsed message.
+PROBE_COLUMNS = ("status", "location_string", "observed_at")
 # In this order, the greatest of several such structs is the visit that wins.
-WINNER_COLUMNS = ("valid_from", "hospital_visit_id", *PATIENT_COLUMNS)
+WINNER_COLUMNS = ("valid_from", "hospital_visit_id", "mrn_id", "mrn", "nhs_number", "csn")
 
 IS_UNMATCHED = "status IN ('unknown_location', 'no_visit')"
+IS_VALID = f"(status = 'ok' OR {IS_UNMATCHED})"
+
+_BULKY_COLUMNS = frozenset({"body", "samples", "samples_json"})
 
 
 def with_lookback_window(frames: DataFrame, lookback: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
@@ -35,37 +43,40 @@ def with_lookback_window(frames: DataFrame, lookback: timedelta = DEFAULT_LOOKBA
     return ended.withColumn("window_start", shift_instant("window_end", -micros(lookback)))
 
 
-@dataclass(frozen=True)
 class Matcher:
-    """The hospital tables at one moment, prepared for any number of lookups.
+    """The hospital tables, prepared on first use for any number of lookups.
 
-    Attributes:
-        candidates: the bed history rows that can match.
-        timeline: which of them is the newest at each bed from when.
+    Frames outweigh the history by far, so the aim is to broadcast the history and never shuffle a
+    frame. A history too large for that is first cut down by :meth:`narrowed_to`.
     """
 
-    candidates: DataFrame
-    timeline: Timeline
-    lookback: timedelta
-
-    @classmethod
-    def of(cls, hospital: Hospital, lookback: timedelta = DEFAULT_LOOKBACK) -> Self:
-        """Read and prepare the tables now."""
-        return cls._prepare(candidate_visits(hospital), hospital.locations, lookback)
-
-    @classmethod
-    def _prepare(cls, candidates: DataFrame, locations: DataFrame, lookback: timedelta) -> Self:
-        # Every listed bed opens with a period that has no visit, so the same lookup also tells a
-        # bed without visits from a name that the hospital does not know.
-        listed = locations.select("location_string").where("location_string IS NOT NULL")
-        rows = candidates.unionByName(listed, allowMissingColumns=True)
-        changes = break_ties(rows, *PATIENT_COLUMNS, "visible_from")
-        timeline = Timeline(OrderedGroups.of(changes, ["location_string"], ["valid_from"]))
-        return cls(candidates, timeline, lookback)
-
-    def narrowed_to(self, frames: DataFrame) -> Self:
-        """A matcher for just these frames, which it may read. See ``Timeline.narrowed_to``."""
-        return replace(self, timeline=self.timeline.narrowed_to(frames))
+    def __init__(
+        self,
+        hospital: Hospital,
+        lookback: timedelta = DEFAULT_LOOKBACK,
+        *,
+        asked_days: DataFrame | None = None,
+    ) -> None:
+        self.hospital = hospital
+        self.lookback = lookback
+        self._asked_days = asked_days
+
+    @property
+    def rereads_frames(self) -> bool:
+        """Whether narrowing and matching together read the frames more than once."""
+        return self._is_large
+
+    def narrowed_to(self, probes: DataFrame, at: str = "observed_at") -> Self:
+        """A matcher that is right for the beds and instants of ``probes``, and maybe no others.
+
+        If the history is large, the probes are read once to learn which beds they ask about on
+        which days. Few beds have a monitor, and the feed covers few days of the history.
+        """
+        if not self._is_large:
+            return self
+        days = probes.select("location_string", floor_instant(at, DAY).alias("day")).distinct()
+        asked = Measured.of(days).join_side
+        return type(self)(self.hospital.at_beds(asked), self.lookback, asked_days=asked)
 
     def with_latest_visit(self, requests: DataFrame) -> DataFrame:
         """Add the newest visit at ``location_string`` from ``window_start`` to ``window_end``.
@@ -79,7 +90,7 @@ class Matcher:
         * ``next_valid_from``: the first start after the window.
         """
         details = ("true AS is_listed", "visible_from", "until AS next_valid_from")
-        newest = self.timeline.lookup(requests, "window_end", *WINNER_COLUMNS, *details)
+        newest = self._timeline.lookup(requests, "window_end", *WINNER_COLUMNS, *details)
         # Only the newest visit up to the window's end can win. If it is too old, so are the rest.
         return newest.selectExpr(
             *requests.columns,
@@ -107,6 +118,51 @@ class Matcher:
         """
         return self.with_winner(parsed).withColumn("status", F.expr(status))
 
-    def matched(self, parsed: DataFrame) -> DataFrame:
-        """Only the frames for which :meth:`match` finds a visit."""
-        return self.match(parsed).where("status = 'ok'")
+    def match_table(self, parsed: DataFrame) -> DataFrame:
+        """:meth:`match` for stored messages, narrowing the history to them first if that pays.
+
+        Select the columns that you need beforehand. Frames without their samples are small enough
+        to be kept between readings. Others are decoded again, which is cheaper than storing them.
+        """
+        if self.rereads_frames and _BULKY_COLUMNS.isdisjoint(parsed.columns):
+            parsed = materialize(parsed)
+        return self.narrowed_to(parsed).match(parsed)
+
+    def matched_frames(self, parsed: DataFrame) -> DataFrame:
+        """Only the frames for which :meth:`match_table` finds a visit."""
+        return self.match_table(parsed).where("status = 'ok'")
+
+    @cached_property
+    def _is_large(self) -> bool:
+        stays = self.hospital.stays
+        limit = WHOLE_HISTORY_STAYS.of(stays.sparkSession)
+        return self._asked_days is None and stays.count() > limit
+
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        return candidate_visits(self.hospital)
+
+    @cached_property
+    def _timeline(self) -> Timeline:
+        """Which visit is the newest at each bed from when."""
+        # Every listed bed opens with a period that has no visit, so the same lookup also tells a
+        # bed without visits from a name that the hospital does not know.
+        listed = self.hospital.locations.select("location_string").dropna()
+        changes = summarize(
+            self._with_period(self._candidates).unionByName(listed, allowMissingColumns=True),
+            ["location_string", "period"],
+            since="min(valid_from)",
+            visit=f"max(struct({', '.join(WINNER_COLUMNS)}, visible_from))",
+        ).selectExpr("location_string", "since", "visit.*")
+        return Timeline(OrderedGroups.of(changes, ["location_string"], ["since"]))
+
+    def _with_period(self, visits: DataFrame) -> DataFrame:
+        """Add ``period``: each start has its own, but a day that nobody asks about needs just one."""
+        if self._asked_days is None:
+            return visits.selectExpr("*", "valid_from AS period")
+        asked = self._asked_days.selectExpr("*", "true AS is_asked")
+        return (
+            visits.withColumn("day", floor_instant("valid_from", DAY))
+            .join(asked, ["location_string", "day"], "left")
+            .selectExpr("*", "IF(is_asked, valid_from, day) AS period")
+        )

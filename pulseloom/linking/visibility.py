@@ -8,8 +8,7 @@ times, the visit's start and its recording, and are answered per block of start
 
 from __future__ import annotations
 
-from datetime import timedelta
-from typing import Self
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,60 +19,59 @@ from pulseloom.linking.matching import WINNER_COLUMNS, Matcher, with_lookback_wi
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.ordered import OrderedGroups, max_before
 from pulseloom.operators.ranges import BLOCK, blocks_of_points, blocks_of_ranges
-from pulseloom.options import DEFAULT_LOOKBACK, ExportOptions
+from pulseloom.operators.sizes import Measured
+from pulseloom.options import ExportOptions
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
 
-_BED_BLOCK = ["location_string", *BLOCK]
-_WINDOW = ["location_string", "window_start", "window_end"]
+_BED = ["location_string"]
+_BED_BLOCK = [*_BED, *BLOCK]
+_WINDOW = [*_BED, "window_start", "window_end"]
+_QUESTION = [*_WINDOW, "received_at"]
 _VISIT = f"struct({', '.join(WINNER_COLUMNS)})"
 
 
 def matcher_for(hospital: Hospital, options: ExportOptions) -> Matcher:
     """The kind of matcher that ``options`` ask for."""
-    return (AsReceivedMatcher if options.as_received else Matcher).of(hospital, options.lookback)
+    return (AsReceivedMatcher if options.as_received else Matcher)(hospital, options.lookback)
 
 
 class AsReceivedMatcher(Matcher):
-    """Uses only the history that had been recorded by each frame's ``received_at``.
+    """Uses only the history that had been recorded by each frame's ``received_at``."""
 
-    Its methods read their input more than once, so pass rows that are stored or cached.
-    """
-
-    @classmethod
-    def of(cls, hospital: Hospital, lookback: timedelta = DEFAULT_LOOKBACK) -> Self:
-        return cls._prepare(materialize(candidate_visits(hospital)), hospital.locations, lookback)
+    @property
+    def rereads_frames(self) -> bool:
+        return True
 
     def match(self, parsed: DataFrame) -> DataFrame:
+        """As for :class:`Matcher`, except that ``parsed`` cannot be a stream."""
         matched = super().match(parsed).drop("previous_valid_from", "next_valid_from")
         # Nearly always the overall winner was known in time, and then it is the answer.
-        is_premature = "coalesce(status = 'ok' AND visible_from > received_at, false)"
-        premature = matched.where(is_premature).drop(*WINNER_COLUMNS)
-        questions = materialize(premature.select(*_WINDOW, "received_at").distinct())
+        is_premature = "status = 'ok' AND visible_from > received_at"
+        questions = materialize(matched.where(is_premature).select(*_QUESTION).distinct())
         if questions.isEmpty():
             return matched
-        rematched = (
-            premature.join(self._newest_visible(questions), questions.columns, "left")
-            .selectExpr("*", "visit.*")
-            .withColumn("status", F.expr("IF(visit IS NULL, 'no_visit', 'ok')"))
-            .drop("visit")
-        )
-        return matched.where(f"NOT {is_premature}").unionByName(rematched)
+        answers = Measured.of(self._newest_visible(questions))
+        revised = {
+            "status": F.expr(f"IF({is_premature} AND visit IS NULL, 'no_visit', status)"),
+            **{name: F.expr(f"IF({is_premature}, visit.{name}, {name})") for name in WINNER_COLUMNS},
+        }
+        return matched.join(answers.join_side, _QUESTION, "left").withColumns(revised).drop("visit")
 
     def with_first_visible_visit(self, frames: DataFrame) -> DataFrame:
         """Add when a visit in each frame's lookback window first became known, and the winner then.
 
         The columns added are ``visible_from`` (null if the visit was always known) and the
-        winner's, which are all null if the window holds no visit.
+        winner's, which are all null if the window holds no visit. ``frames`` is read twice.
         """
         frames = with_lookback_window(frames, self.lookback)
         windows = materialize(frames.select(*_WINDOW).distinct())
         # Structs sort nulls first, and a later start and a higher id must sort earlier here.
         urgency = "struct(visible_from, -unix_micros(valid_from), ~hospital_visit_id)"
         per_block = summarize(
-            self._visit_blocks(windows),
+            self._visit_blocks(self._within_reach(windows)),
             _BED_BLOCK,
-            first=f"min(struct({urgency} AS urgency, visible_from, {_VISIT} AS visit))",
+            first=f"min(struct({urgency} AS urgency, visible_from, visit))",
         )
         found = self._window_blocks(windows).join(per_block, _BED_BLOCK)
         answers = summarize(found, _WINDOW, first="min(first)")
@@ -81,18 +79,43 @@ class AsReceivedMatcher(Matcher):
             answers.selectExpr(*_WINDOW, "first.visible_from", "first.visit.*"), _WINDOW, "left"
         )
 
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        needed = (*_BED, *WINNER_COLUMNS, "visible_from")
+        return materialize(candidate_visits(self.hospital).select(*needed))
+
     def _newest_visible(self, questions: DataFrame) -> DataFrame:
         """For each window and ``received_at``, the winning ``visit`` among those known by then."""
+        # Of the visits begun and known before a bed's first question, only the newest can win.
+        is_old = "valid_from <= first_end AND nvl(visible_from <= first_asked, true)"
+        visits = self._within_reach(
+            questions, first_end="min(window_end)", first_asked="min(received_at)"
+        ).selectExpr(
+            *_BED,
+            "visit",
+            f"IF({is_old}, NULL, valid_from) AS start",
+            f"IF({is_old}, NULL, visible_from) AS at",
+        )
+        contenders = summarize(visits, [*_BED, "start", "at"], visit="max(visit)")
         recorded = summarize(
-            self._visit_blocks(questions), [*_BED_BLOCK, "visible_from"], visit=f"max({_VISIT})"
-        ).selectExpr("*", "visible_from AS at", "false AS is_question")
+            self._visit_blocks(contenders), [*_BED_BLOCK, "at"], visit="max(visit)"
+        ).selectExpr("*", "false AS is_question")
         asked = self._window_blocks(questions).selectExpr(
             "*", "received_at AS at", "true AS is_question"
         )
         events = recorded.unionByName(asked, allowMissingColumns=True)
         in_order = OrderedGroups.of(events, _BED_BLOCK, ["at", "is_question"])
         known = in_order.scan(known=max_before("visit")).rows.where("is_question")
-        return summarize(known, questions.columns, visit="max(known)")
+        return summarize(known, _QUESTION, visit="max(known)")
+
+    def _within_reach(self, windows: DataFrame, **per_bed: str) -> DataFrame:
+        """Each ``visit`` that began in the span of its bed's windows, with aggregates of these."""
+        spans = summarize(windows, _BED, opens="min(window_start)", ends="max(window_end)", **per_bed)
+        return (
+            self._candidates.join(spans, _BED)
+            .where("valid_from BETWEEN opens AND ends")
+            .selectExpr("*", f"{_VISIT} AS visit")
+        )
 
     # Window bounds are whole seconds, so half-second ticks place a start exactly enough: an even
     # tick is a whole second, and an odd tick is everything between two of them.
@@ -100,10 +123,9 @@ class AsReceivedMatcher(Matcher):
     def _window_ticks(self) -> int:
         return 2 * (micros(self.lookback) // SECOND) + 1
 
-    def _visit_blocks(self, windows: DataFrame) -> DataFrame:
-        beds = windows.select("location_string").distinct()
-        tick = f"2 * unix_seconds(valid_from) + IF(unix_micros(valid_from) % {SECOND} = 0, 0, 1)"
-        visits = self.candidates.join(beds, "location_string", "left_semi")
+    def _visit_blocks(self, visits: DataFrame) -> DataFrame:
+        start = "visit.valid_from"
+        tick = f"2 * unix_seconds({start}) + IF(unix_micros({start}) % {SECOND} = 0, 0, 1)"
         return blocks_of_points(visits.withColumn("tick", F.expr(tick)), "tick", self._window_ticks)
 
     def _window_blocks(self, windows: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     Catalyst pushes a filter below a projection by copying the projected expressions into it, once
     for each mention. It cannot do that through a generator, even one that yields a single row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    computed = {f"_once_{name}": column for name, column in columns.items()}
+    fields = ", ".join(f"_once_{name} AS {name}" for name in columns)
+    passed_on = rows.withColumns(computed).selectExpr("*", f"inline(array(struct({fields})))")
+    return passed_on.drop(*computed)
 
 
 def join_null_safe(

@@ -12,25 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions import tagged_json as tagged
+from pulseloom.functions.evaluation import let
 from pulseloom.functions.instants import from_epoch_seconds, is_calendar_time
 from pulseloom.functions.numbers import number_list_length, number_text
+from pulseloom.operators import bodies
 from pulseloom.operators.columns import with_columns_once
 
-# The keys of a message body.
-BED_KEY = "mappedLocationString"
-TIME_KEY = "observationTime"
-SOURCE_KEY = "sourceSystem"
-UNIT_KEY = "unit"
-RATE_KEY = "samplingRate"
-PAYLOAD_KEY = "numericValues"
-SAMPLES_KEY = "value"
-
 # For each text field of a frame: its key, and its value when that key is absent.
 LABELS = {
-    "location_string": (BED_KEY, "unknown"),
-    "source_system": (SOURCE_KEY, None),
-    "unit": (UNIT_KEY, ""),
+    "location_string": (bodies.BED_KEY, "unknown"),
+    "source_system": (bodies.SOURCE_KEY, None),
+    "unit": (bodies.UNIT_KEY, ""),
 }
+WRITTEN_NUMBERS = ("time_json", "rate_json", "samples_json", "samples_are_shortest")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -48,12 +42,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The fields mean something only for ``ok`` rows: ``location_string``, ``source_system``,
     ``unit``, ``sampling_rate``, ``observation_time`` (epoch seconds), ``observed_at``, ``samples``
-    and ``sample_count``. ``time_json``, ``rate_json`` and ``samples_json`` keep the numbers as
-    they were written, for printing. Samples are converted only if a later step uses them.
+    and ``sample_count``. The :data:`WRITTEN_NUMBERS` keep the numbers as they were written, for
+    printing. ``body_digest``, the SHA-256 of any body, tells copies apart from look-alikes.
+    Samples are converted, and bodies hashed, only if a later step uses the result.
     """
-    members, values, judged, derived = _decoding_steps()
-    parsed = with_columns_once(messages.withColumns(members).withColumns(values), judged)
-    return parsed.withColumns(derived).drop(*members, *values)
+    numbers, judged, derived = _decoding_steps()
+    parsed = with_columns_once(bodies.with_body_values(messages).withColumns(numbers), judged)
+    return parsed.withColumns(derived).drop(*bodies.VALUE_COLUMNS, *numbers, "_list")
 
 
 def valid_frames(messages: DataFrame) -> DataFrame:
@@ -61,65 +56,58 @@ def valid_frames(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where("status = 'ok'")
 
 
-def first_copies(messages: DataFrame, body: str = "body") -> DataFrame:
-    """Of messages that agree in the column ``body``, keep the one that arrived first.
+def first_copies(frames: DataFrame) -> DataFrame:
+    """Of frames with the same ``body_digest``, keep the one that arrived first.
 
     Spark applies this rank limit before the shuffle too, so a flood of copies of one body leaves
-    each input split as a single row. The hash only makes sorting cheap; the body decides.
+    each input split as a single row. Call it where the rows are smallest.
     """
-    copies = Window.partitionBy(F.xxhash64(body), body).orderBy("message_id")
-    return messages.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    copies = Window.partitionBy("body_digest").orderBy("message_id")
+    ranked = frames.withColumn("_copy", F.row_number().over(copies))
+    return ranked.where("_copy = 1").drop("_copy")
 
 
 @cache
 def _decoding_steps() -> tuple[dict[str, Column], ...]:
-    # Built once per process, because a stream applies them in every batch.
-    keys = [BED_KEY, TIME_KEY, SOURCE_KEY, UNIT_KEY, RATE_KEY, PAYLOAD_KEY]
-    members = {"_members": tagged.read_object(F.col("body"), keys)}
-    values = {
-        "_labels": _label_texts(),
-        "_time": tagged.number_of(_member(TIME_KEY)),
-        "_rate": tagged.number_of(_member(RATE_KEY)),
-        "_samples": tagged.nested_member(_member(PAYLOAD_KEY), SAMPLES_KEY),
+    numbers = {
+        "_time_json": tagged.number_of(F.col("_time")),
+        "_rate_json": tagged.number_of(F.col("_rate")),
+        "_seconds": tagged.number_of(F.col("_time")).try_cast("double"),
     }
-    seconds = F.col("_time").try_cast("double")
+    time_json, rate_json, seconds = map(F.col, numbers)
     judged = {
-        "status": _status(seconds),
-        **{
-            name: F.when(_member(key).isNull(), default).otherwise(F.col("_labels")[index])
-            for index, (name, (key, default)) in enumerate(LABELS.items())
-        },
-        "sampling_rate": F.col("_rate").try_cast("double"),
+        "status": _status(seconds, rate_json),
+        **{name: _label(key, default) for name, (key, default) in LABELS.items()},
+        "sampling_rate": rate_json.try_cast("double"),
         "observation_time": seconds,
         "observed_at": from_epoch_seconds(seconds),
-        "time_json": F.col("_time"),
-        "rate_json": F.col("_rate"),
+        "time_json": time_json,
+        "rate_json": rate_json,
+        "samples_are_shortest": F.col("_is_shortest"),
+        "_list": F.col("_samples"),
     }
-    samples_json = tagged.number_list_of(F.col("_samples"))
+    samples_json = tagged.number_list_of(F.col("_list"))
     derived = {
         "samples_json": samples_json,
         "samples": F.from_json(samples_json, "array<double>"),
         "sample_count": number_list_length(samples_json),
+        "body_digest": F.unhex(F.sha2("body", 256)),
     }
-    return members, values, judged, derived
-
-
-def _member(key: str) -> Column:
-    return tagged.member(F.col("_members"), key)
+    return numbers, judged, derived
 
 
 def _is_given(value: Column) -> Column:
     return value.isNotNull() & (value != tagged.NULL)
 
 
-def _status(seconds: Column) -> Column:
-    wrapper, samples = _member(PAYLOAD_KEY), F.col("_samples")
+def _status(seconds: Column, rate_json: Column) -> Column:
+    wrapper, samples = F.col("_wrapper"), F.col("_samples")
     bad_wrapper = ~wrapper.startswith("{") & (wrapper != tagged.EMPTY_STRING)
     bad_samples = _is_given(samples) & ~tagged.is_number_list(samples)
-    bad_rate = _is_given(_member(RATE_KEY)) & F.col("_rate").isNull()
+    bad_rate = _is_given(F.col("_rate")) & rate_json.isNull()
     return (
-        F.when(F.col("_members").isNull(), "malformed_json")
-        .when(~_is_given(_member(TIME_KEY)), "missing_time")
+        F.when(~F.col("_is_object"), "malformed_json")
+        .when(~_is_given(F.col("_time")), "missing_time")
         .when(seconds.isNull() | ~is_calendar_time(seconds), "bad_time")
         .when(seconds == 0, "zero_time")
         .when(bad_wrapper | bad_samples | bad_rate, "bad_payload")
@@ -127,18 +115,20 @@ def _status(seconds: Column) -> Column:
     )
 
 
-def _label_texts() -> Column:
-    """The bed, source and unit as text. A value that is no string becomes its compact JSON."""
-    keys = [key for key, _ in LABELS.values()]
-    reprinted = F.array(*(F.from_json("body", f"{key} string")[key] for key in keys))
+def _label(key: str, default: str | None) -> Column:
+    """The bed, source or unit as text. A value that is no string becomes its compact JSON."""
+    value = F.col(bodies.SCALAR_COLUMNS[key])
+    return (
+        F.when(value.isNull(), default)
+        .when(value.startswith(tagged.EMPTY_STRING), tagged.string_of(value))
+        .when(value != tagged.NULL, let(value, lambda other: _as_json(key, other)))
+    )
 
-    def text(value: Column, index: Column) -> Column:
-        written = F.substring_index(value, "|", 1)
-        return F.coalesce(
-            tagged.string_of(value),
-            F.when(value.rlike(r"^-?\d"), number_text(written)),
-            tagged.number_of(value),
-            F.when(_is_given(value), reprinted[index]),
-        )
 
-    return F.transform(F.array(*map(_member, keys)), text)
+def _as_json(key: str, value: Column) -> Column:
+    written = tagged.number_of(value)
+    return F.coalesce(
+        F.when(value.rlike(r"^-?\d"), number_text(written)),
+        written,
+        F.from_json("body", f"{key} string")[key],
+    )

@@ -9,19 +9,19 @@ other slices contribute through one extra row at either end.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from pulseloom.operators.sizes import row_bytes
 from pulseloom.session import shuffle_width
 from pulseloom.storage import materialize
+from pulseloom.tuning import UNSLICED_GROUP_ROWS
 
-SLICE_ROWS_SETTING = "spark.pulseloom.minSlicedGroupRows"
-DEFAULT_SLICE_ROWS = 50_000
 SLICES_PER_TASK = 4
 
 
@@ -106,7 +106,7 @@ class OrderedGroups:
         group = F.xxhash64(*keys)
         # At most `width` groups can exceed a task's fair share, so no more need to be fetched.
         sizes = (
-            rows.select(group.alias("group"), F.expr(f"{_row_bytes(rows.schema)} AS bytes"))
+            rows.select(group.alias("group"), F.expr(f"{row_bytes(rows.schema)} AS bytes"))
             .rollup("group")
             .agg(F.expr("count(*) AS n"), F.expr("sum(bytes) AS bytes"))
             .orderBy(F.desc("n"))
@@ -115,12 +115,11 @@ class OrderedGroups:
         total = max((size.n for size in sizes), default=0)
         size_bytes = max((size.bytes for size in sizes), default=0)
         counts = {size.group: size.n for size in sizes if size.group is not None}
-        floor = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        fair_share = max(floor, total / width)
+        fair_share = max(UNSLICED_GROUP_ROWS.of(spark), total / width)
         oversized = {key: count for key, count in counts.items() if count > fair_share}
         if oversized:
             slices = math.ceil(SLICES_PER_TASK * sum(oversized.values()) / fair_share)
-            rows = _with_slices(rows, group.isin(*oversized), order[0], slices)
+            rows = with_quantile_slices(rows, order[0], slices, "_slice", group.isin(*oversized))
         largest = max(counts.values(), default=0)
         return cls(tuple(keys), tuple(order), largest, size_bytes, rows, bool(oversized))
 
@@ -159,33 +158,21 @@ class OrderedGroups:
         return replace(self, _rows=gathered(padded, window).where("_end = 0").drop("_end"))
 
 
-def _with_slices(rows: DataFrame, is_oversized: Column, order: str, slices: int) -> DataFrame:
-    """Add ``_slice``, which rises with ``order`` in oversized groups and is null in the others."""
-    place = F.coalesce(F.col(order).cast("double"), F.lit(-math.inf))
-    placed = rows.withColumn("_place", place)
+def with_quantile_slices(
+    rows: DataFrame, order: str, slices: int, name: str, among: Column | None = None
+) -> DataFrame:
+    """Add a column that rises with ``order`` from 0 to below ``slices``, with nulls in slice 0.
+
+    The slices hold about equal shares of the rows ``among``, and other rows are in none.
+    """
+    among = F.lit(True) if among is None else among
+    placed = rows.withColumn("_place", F.coalesce(F.col(order).cast("double"), F.lit(-math.inf)))
     shares = [index / slices for index in range(1, slices)]
-    cuts = placed.where(is_oversized).approxQuantile("_place", shares, 0.1 / slices)
-    # The cut at zero guarantees the two buckets that Bucketizer insists on.
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    sliced = Bucketizer(splits=splits, inputCol="_place", outputCol="_slice").transform(placed)
-    return sliced.withColumn("_slice", F.when(is_oversized, F.col("_slice"))).drop("_place")
-
-
-def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for the size of a row in Spark's binary format."""
-    fields = (_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)
-    return " + ".join(["16L", *fields])
-
-
-def _value_bytes(name: str, kind: DataType) -> str:
-    if isinstance(kind, StructType):
-        return _row_bytes(kind, f"{name}.")
-    if isinstance(kind, ArrayType):
-        item = _value_bytes("item", kind.elementType)
-        return f"coalesce(aggregate({name}, 24L, (bytes, item) -> bytes + {item}), 8)"
-    if isinstance(kind, StringType | BinaryType):
-        return f"16 + coalesce(octet_length({name}), 0)"
-    return "8"
+    cuts = placed.where(among).approxQuantile("_place", shares, 0.1 / slices) if shares else []
+    # Nothing lies beyond the largest double. That cut is there because Bucketizer insists on one.
+    splits = sorted({-math.inf, *cuts, sys.float_info.max, math.inf})
+    sliced = Bucketizer(splits=splits, inputCol="_place", outputCol=name).transform(placed)
+    return sliced.withColumn(name, F.when(among, F.col(name).cast("int"))).drop("_place")
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.csv_text import csv_record
+from pulseloom.functions.evaluation import let
 from pulseloom.functions.file_names import export_file_name
 from pulseloom.functions.instants import calendar_day
-from pulseloom.functions.numbers import number_list_text, number_text
+from pulseloom.functions.numbers import number_list_text, number_text, respaced
 from pulseloom.operators.ordered import numbered
 
 
@@ -32,17 +33,27 @@ def with_payload_text(frames: DataFrame) -> DataFrame:
 
 @cache
 def _payload_texts() -> dict[str, Column]:
+    samples = F.col("samples_json")
+    printed = F.when(F.col("samples_are_shortest"), respaced(samples))
     return {
         "time_text": number_text(F.col("time_json")),
         "rate_text": F.coalesce(number_text(F.col("rate_json")), F.lit("")),
-        "samples_text": F.coalesce(number_list_text(F.col("samples_json")), F.lit("")),
+        "samples_text": F.coalesce(printed, let(samples, number_list_text), F.lit("")),
     }
 
 
 def with_line(matched: DataFrame) -> DataFrame:
     """Add ``line``, the frame as a CSV record. The bed and national number are not part of it."""
-    line = csv_record("csn", "mrn", "unit", "rate_text", "time_text", "samples_text")
-    return with_payload_text(matched).withColumn("line", line)
+    return with_payload_text(matched).withColumn("line", _line())
+
+
+@cache
+def _line() -> Column:
+    # Printed numbers hold no quotes, so the long list need not be searched for any.
+    samples = F.col("samples_text")
+    quoted = F.when(samples.contains(","), F.concat(F.lit('"'), samples, F.lit('"')))
+    labels = csv_record("csn", "mrn", "unit")
+    return F.concat_ws(",", labels, "rate_text", "time_text", quoted.otherwise(samples))
 
 
 def export_records(matched: DataFrame, time_zone: str = "UTC") -> DataFrame:

@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.ordered import OrderedGroups, following, rows_before
-
-BROADCAST_BYTES_SETTING = "spark.pulseloom.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-PAGE_ROWS_SETTING = "spark.pulseloom.timelinePageRows"
-DEFAULT_PAGE_ROWS = 256
+from pulseloom.operators.sizes import broadcast_if_small
+from pulseloom.storage import materialize
+from pulseloom.tuning import PAGE_ROWS
 
 
 class Timeline:
@@ -33,22 +31,10 @@ class Timeline:
     def __init__(self, changes: OrderedGroups) -> None:
         (self._since,) = changes.order
         self._changes = changes
-        self.periods = changes.scan(position=rows_before(), until=following(self._since)).rows
-        conf = self.periods.sparkSession.conf
-        self._page_rows = max(2, int(conf.get(PAGE_ROWS_SETTING, str(DEFAULT_PAGE_ROWS))))
-        self._broadcast_bytes = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-    def narrowed_to(self, probes: DataFrame) -> Timeline:
-        """If the timeline is too large to broadcast, only the part for the keys of ``probes``.
-
-        This takes a pass over the probes, so it pays where they are cached or few.
-        """
-        changes = self._changes
-        if changes.size_bytes <= self._broadcast_bytes:
-            return self
-        keys = list(changes.keys)
-        needed = changes.rows.join(probes.select(keys).distinct(), keys, "left_semi")
-        return Timeline(OrderedGroups.of(needed, keys, changes.order))
+        periods = changes.scan(position=rows_before(), until=following(self._since)).rows
+        self._page_rows = max(2, PAGE_ROWS.of(periods.sparkSession))
+        # Each level of pages is derived from the periods, which should not be sorted for each.
+        self.periods = materialize(periods) if self._page_lengths() else periods
 
     def lookup(self, probes: DataFrame, at: str, *columns: str) -> DataFrame:
         """Add ``columns`` of the period that holds at ``at`` to every probe, or nulls if none does.
@@ -91,8 +77,7 @@ class Timeline:
             "_until": "until",
         }
         side = pages.selectExpr(*(f"{sql} AS {name}" for name, sql in helpers.items()), *columns)
-        if self._changes.size_bytes / length <= self._broadcast_bytes:
-            side = F.broadcast(side)
+        side = broadcast_if_small(side, self._changes.size_bytes / length)
         covers = [
             *(f"{key} = _key_{key}" for key in keys),
             "_page = _parent",

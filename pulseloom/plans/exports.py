@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.functions.csv_text import EXPORT_FIELDS
 from pulseloom.jobs import backfill, earlier_exports, typed_copies
-from pulseloom.linking.matching import Matcher
 from pulseloom.operators.columns import summarize
-from pulseloom.operators.frames import parse_messages
-from pulseloom.operators.records import with_destination, with_line, with_line_numbers
+from pulseloom.operators.frames import WRITTEN_NUMBERS
+from pulseloom.operators.records import with_line, with_line_numbers
 from pulseloom.plans.inputs import Inputs
 from pulseloom.reports import exports
 from pulseloom.sinks.named_files import NamedFiles
@@ -20,16 +19,18 @@ from pulseloom.storage import scratch_folder
 
 SECRET_SETTING = "spark.pulseloom.pseudonymSecret"
 _TRIAL_SECRET = "for trials on invented data only"
+_SIGNAL_FIELDS = ("unit", "sampling_rate", "samples")
 
 
 def export_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matched frame's day and destination."""
-    return Inputs(spark, data_dir).filed.select("message_id", "export_day", "file_name")
+    return Inputs(spark, data_dir).filed().select("message_id", "export_day", "file_name")
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matched frame as its line of CSV."""
-    return with_line(Inputs(spark, data_dir).matched).select("message_id", "line")
+    matched = Inputs(spark, data_dir).matched("unit", *WRITTEN_NUMBERS)
+    return with_line(matched).select("message_id", "line")
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def export_append_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = files.write(inputs.table(PRIOR_EXPORTS), "line_id")
     appender = backfill.append_to_named_files(inputs.messages, inputs.hospital, files, output)
     old = summarize(restored, ["file_name"], old_lines="sum(lines)")
-    counts = old.join(appender.appended_lines(), "file_name", "full").fillna(0)
+    new = summarize(appender.pieces(), ["file_name"], new_lines="sum(lines)")
+    counts = old.join(new, "file_name", "full").fillna(0)
     return counts.join(files.measure(counts).drop("line_count"), "file_name")
 
 
@@ -68,7 +70,7 @@ def frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exported fields as a typed table by day, and return it."""
-    matched = Inputs(spark, data_dir).matched
+    matched = Inputs(spark, data_dir).matched("observation_time", *_SIGNAL_FIELDS)
     return typed_copies.store_export_rows(matched, scratch_folder(spark, "rows")).read()
 
 
@@ -81,44 +83,44 @@ def pseudonymous_export(spark: SparkSession, data_dir: str, secret: str | None =
     secret = secret or spark.conf.get(SECRET_SETTING, None)
     if not secret:
         warnings.warn(f"{SECRET_SETTING} is not set; these tokens protect nobody", stacklevel=2)
-    matched, output = Inputs(spark, data_dir).matched, scratch_folder(spark, "research")
+    matched = Inputs(spark, data_dir).matched("source_system", *_SIGNAL_FIELDS)
+    output = scratch_folder(spark, "research")
     copy = typed_copies.store_research_copy(matched, output, secret or _TRIAL_SECRET)
     return copy.read().drop("export_day")
 
 
 def export_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the export: each file's frames, samples and time range."""
-    return exports.manifest(Inputs(spark, data_dir).filed).drop("moved_frames")
+    return exports.manifest(Inputs(spark, data_dir).filed("sample_count")).drop("moved_frames")
 
 
 def export_local_days(
     spark: SparkSession, data_dir: str, time_zone: str = "Europe/London"
 ) -> DataFrame:
     """The manifest of an export whose days end at the hospital's own midnight."""
-    filed = with_destination(Inputs(spark, data_dir).matched, time_zone)
+    filed = Inputs(spark, data_dir).filed("sample_count", time_zone=time_zone)
     return exports.manifest(filed).drop("sample_count")
 
 
 def mixed_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files that hold more than one signal."""
-    return exports.mixed_files(Inputs(spark, data_dir).filed)
+    return exports.mixed_files(Inputs(spark, data_dir).filed("sampling_rate", "body_digest"))
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every message, by day received and gateway."""
-    inputs = Inputs(spark, data_dir)
-    routed = Matcher.of(inputs.hospital).match(parse_messages(inputs.messages))
+    routed = Inputs(spark, data_dir).routed("received_at", "gateway", "body_digest")
     return exports.reconciliation(routed)
 
 
 def encounter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was recorded for each encounter."""
-    return exports.encounter_catalog(Inputs(spark, data_dir).filed)
+    return exports.encounter_catalog(Inputs(spark, data_dir).filed("sample_count"))
 
 
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients, visits, beds and frames, per day and overall."""
-    return exports.daily_distincts(Inputs(spark, data_dir).filed)
+    return exports.daily_distincts(Inputs(spark, data_dir).filed("body_digest"))
 
 
 def export_read_back(spark: SparkSession, data_dir: str) -> DataFrame:

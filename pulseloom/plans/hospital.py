@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import micros, shift_instant
-from pulseloom.jobs.bed_intervals import BedIntervals
+from pulseloom.jobs.bed_intervals import BedIntervals, in_recorded_order
 from pulseloom.jobs.hospital_snapshot import profile_hospital, snapshot_hospital
 from pulseloom.linking import history, lookups
 from pulseloom.linking.matching import Matcher
@@ -17,7 +17,6 @@ from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.messages import feed_span
 from pulseloom.sources.schemas import BED_LOOKUPS, FRAME_MESSAGES
 from pulseloom.storage import scratch_folder
-from pulseloom.streaming.replay import consecutive_shares
 
 _VISIT = ("hospital_visit_id", "valid_from", "csn", "mrn_id", "mrn", "nhs_number")
 _HISTORY = ("location_string", *_VISIT, "admitted_at", "discharged_at")
@@ -75,8 +74,9 @@ def visit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent visit that answers each request, or nulls."""
     inputs = Inputs(spark, data_dir)
-    answered = Matcher.of(inputs.hospital).with_latest_visit(inputs.table(BED_LOOKUPS))
-    return answered.select("lookup_id", *_ANSWER)
+    requests = inputs.table(BED_LOOKUPS)
+    matcher = Matcher(inputs.hospital).narrowed_to(requests, at="window_end")
+    return matcher.with_latest_visit(requests).select("lookup_id", *_ANSWER)
 
 
 def lookup_frame_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +89,8 @@ def lookup_frame_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bed_intervals_upsert(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
-    """Build the table of winning visits by merging hospital rows in the order of their recording."""
-    hospital = Hospital.read(spark, data_dir)
+    """Build the table of winning visits by merging in hospital rows as they were recorded."""
     intervals = BedIntervals(spark, scratch_folder(spark, "intervals"))
-    recorded = hospital.visits.select("stored_from").union(hospital.stays.select("stored_from"))
-    for share in consecutive_shares(recorded, "unix_micros(stored_from)", increments):
-        visits, stays = hospital.visits.where(share), hospital.stays.where(share)
-        intervals.merge(hospital._replace(visits=visits, stays=stays))
+    for increment in in_recorded_order(Hospital.read(spark, data_dir), increments):
+        intervals.merge(increment)
     return intervals.read()

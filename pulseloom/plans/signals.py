@@ -7,51 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseloom.learning import labelling
 from pulseloom.plans.inputs import Inputs
 from pulseloom.signals import channels, cycles, segments, series
-from pulseloom.sources.schemas import FRAME_MESSAGES, FRAME_REVIEWS
+from pulseloom.sources.schemas import FRAME_REVIEWS
 
 
 def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One timestamped row per sample of every matched frame."""
-    samples = series.sample_series(Inputs(spark, data_dir).timed)
+    samples = series.sample_series(Inputs(spark, data_dir).timed("samples"))
     return samples.select("message_id", "sample_index", *series.SIGNAL, "sample_at", "sample_value")
 
 
 def signal_minute_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's signals reduced to one row per minute."""
-    return series.minute_trends(Inputs(spark, data_dir).timed)
+    return series.minute_trends(Inputs(spark, data_dir).timed("samples"))
 
 
 def signal_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signal on one common grid of 20 milliseconds."""
-    return series.resample(Inputs(spark, data_dir).timed)
+    return series.resample(Inputs(spark, data_dir).timed("samples"))
 
 
 def recording_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken recordings of each signal, and the gaps between them."""
-    return segments.recording_segments(Inputs(spark, data_dir).timed)
+    return segments.recording_segments(Inputs(spark, data_dir).timed())
 
 
 def flatline_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of two seconds or more in which a signal sticks at one value."""
-    return segments.flatline_episodes(Inputs(spark, data_dir).timed)
+    return segments.flatline_episodes(Inputs(spark, data_dir).timed("samples"))
 
 
 def cycle_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart and breathing rates per encounter, signal and minute."""
-    return cycles.cycle_rates(Inputs(spark, data_dir).timed)
+    return cycles.cycle_rates(Inputs(spark, data_dir).timed("samples"))
 
 
 def channel_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's channel within its export file, and the file that the channel should get."""
-    return channels.separate_channels(Inputs(spark, data_dir).timed)
+    return channels.separate_channels(Inputs(spark, data_dir).timed("samples"))
 
 
 def unit_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's unit as predicted from its signal."""
-    return labelling.infer_units(Inputs(spark, data_dir).table(FRAME_MESSAGES))
+    return labelling.infer_units(Inputs(spark, data_dir).messages)
 
 
 def frame_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's signal quality as predicted from the frames that have a verdict."""
     inputs = Inputs(spark, data_dir)
-    return labelling.rate_quality(inputs.table(FRAME_MESSAGES), inputs.table(FRAME_REVIEWS))
+    return labelling.rate_quality(inputs.messages, inputs.table(FRAME_REVIEWS))

@@ -12,7 +12,6 @@ from pulseloom.options import ExportOptions
 from pulseloom.plans.inputs import Inputs
 from pulseloom.reports.exports import lateness
 from pulseloom.sinks.export_log import ExportLog
-from pulseloom.sinks.named_files import NamedFiles
 from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.schemas import FRAME_MESSAGES
 from pulseloom.storage import scratch_folder
@@ -20,7 +19,7 @@ from pulseloom.streaming import monitors
 from pulseloom.streaming.archive import MessageArchive
 from pulseloom.streaming.export import DeduplicatingExport, LiveExport
 from pulseloom.streaming.holding import HoldingExport
-from pulseloom.streaming.replay import DEFAULT_DELIVERIES, replay, replay_with_crash
+from pulseloom.streaming.replay import replay, replay_with_crash
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +27,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _live_export(
-    spark: SparkSession,
-    data_dir: str,
-    as_received: bool = False,
-    deliveries: int = DEFAULT_DELIVERIES,
+    spark: SparkSession, data_dir: str, as_received: bool = False, deliveries: int | None = None
 ) -> ExportLog:
     options = ExportOptions(as_received=as_received)
     job = LiveExport(spark, data_dir, scratch_folder(spark, "live"), options)
@@ -39,19 +35,24 @@ def _live_export(
     return job.log
 
 
+def _delivering_export(spark: SparkSession, data_dir: str) -> LiveExport:
+    output = scratch_folder(spark, "live")
+    return LiveExport(spark, data_dir, output, deliver_to=f"{output}/files")
+
+
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live export, and return the lines of every destination."""
-    lines = _live_export(spark, data_dir).current().lines()
-    numbered = with_line_numbers(lines.select("file_name", "message_id", "line"))
-    return numbered.select("file_name", "line_no", "line")
+    """Run the live export into a folder of named CSV files, and return the lines of each file."""
+    job = _delivering_export(spark, data_dir)
+    replay(job, _messages(spark, data_dir))
+    return job.delivery.files.read_records(job.delivery.pieces())
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and restart the live export, and return the records of every destination."""
-    job = LiveExport(spark, data_dir, scratch_folder(spark, "resumed"))
+    job = _delivering_export(spark, data_dir)
     replay_with_crash(job, _messages(spark, data_dir))
-    export, files = job.log.current(), NamedFiles(spark, f"{job.output}/files")
-    exported = files.measure(files.write(export.lines(), "message_id")).selectExpr(
+    export = job.log.current()
+    exported = job.delivery.files.measure(export.lines()).selectExpr(
         "file_name AS destination", "line_count AS records", "content_sha256"
     )
     rejected = export.quarantine().selectExpr("concat('quarantine/', status) AS destination")

@@ -1,6 +1,7 @@
 """How far the most-recent-visit rule can be trusted to name the right patient.
 
-``frames`` are valid frames, and ``matched`` are those with a visit (see ``linking.matching``).
+``frames`` are valid frames, ``matched`` are those with a visit (see ``linking.matching``), and
+``filed`` are matched frames with a ``file_name``.
 """
 
 from __future__ import annotations
@@ -17,21 +18,20 @@ from pulseloom.linking.matching import Matcher
 from pulseloom.linking.occupancy import Occupancy
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.ordered import OrderedGroups, previous
-from pulseloom.operators.records import with_destination
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
 
 LOOKBACK_DAYS = (1, 7, 28, 91, 182, 364, 728)
 
 
-def attribution_audit(matched: DataFrame, hospital: Hospital, time_zone: str = "UTC") -> DataFrame:
+def attribution_audit(filed: DataFrame, hospital: Hospital) -> DataFrame:
     """Per export file, how its frames' visits compare with who was recorded in the bed.
 
     A frame is ``confirmed`` if its visit was the only occupant and ``contested`` if it was one of
     several. Otherwise it counts under ``other_visit``, or ``empty_bed`` if nobody was there.
     """
     needed = ("file_name", "location_string", "observed_at", "hospital_visit_id")
-    frames = materialize(with_destination(matched, time_zone).select(*needed))
+    frames = materialize(filed.select(*needed))
     occupancy = Occupancy(hospital.at_beds(frames))
     return summarize(
         occupancy.with_headcount(occupancy.with_presence(frames)),
@@ -74,7 +74,7 @@ def lookback_sensitivity(
     """
     frames = materialize(frames.select("status", "location_string", "observed_at"))
     hospital = hospital.at_beds(frames)
-    matched = Matcher.of(hospital, timedelta(days=max(lookback_days))).match(frames)
+    matched = Matcher(hospital, timedelta(days=max(lookback_days))).match(frames)
     age = F.ceil(micros_between("valid_from", "window_end") / DAY)
     tallies = summarize(
         Occupancy(hospital).with_presence(matched).withColumn("age_days", age),

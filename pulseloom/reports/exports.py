@@ -14,9 +14,8 @@ from pulseloom.operators.ordered import OrderedGroups, max_before, previous
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
 
-_BODY_DIGEST = "unhex(sha2(body, 256)) AS body_digest"
 # 2**14 registers give a standard error of 0.8% in 8 kB per sketch.
-_SKETCH_PRECISION = 14
+_SKETCH_BITS = 14
 
 
 def manifest(filed: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def mixed_files(filed: DataFrame) -> DataFrame:
     traits = ["hospital_visit_id", "location_string", "source_system", "unit", "rate"]
     rate = F.when(is_finite(F.col("sampling_rate")), F.col("sampling_rate"))
     frames = materialize(
-        filed.withColumn("rate", rate).selectExpr("file_name", "observed_at", _BODY_DIGEST, *traits)
+        filed.withColumn("rate", rate).select("file_name", "observed_at", "body_digest", *traits)
     )
     variety = summarize(
         summarize(frames, ["file_name", *traits], frames="count(*)"),
@@ -81,7 +80,7 @@ def reconciliation(routed: DataFrame) -> DataFrame:
     """
     keys = ["received_day", "gateway"]
     dated = routed.withColumn("received_day", calendar_day("received_at"))
-    messages = materialize(dated.selectExpr(*keys, "message_id", "status", _BODY_DIGEST))
+    messages = materialize(dated.select(*keys, "message_id", "status", "body_digest"))
     outcomes = summarize(
         messages,
         keys,
@@ -141,9 +140,9 @@ def daily_distincts(filed: DataFrame) -> DataFrame:
         "patients": "mrn_id",
         "visits": "hospital_visit_id",
         "beds": "xxhash64(location_string)",
-        "distinct_frames": "xxhash64(body)",
+        "distinct_frames": "body_digest",
     }
-    sketches = {name: f"hll_sketch_agg({sql}, {_SKETCH_PRECISION})" for name, sql in counted.items()}
+    sketches = {name: f"hll_sketch_agg({sql}, {_SKETCH_BITS})" for name, sql in counted.items()}
     days = materialize(summarize(filed, ["export_day"], frames="count(*)", **sketches))
     daily = days.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
     unions = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}

@@ -8,7 +8,6 @@ from pulseloom.linking.occupancy import covering_stays
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.components import connected_components, links_through
 from pulseloom.operators.ordered import OrderedGroups, max_before
-from pulseloom.operators.records import with_destination
 from pulseloom.operators.timeline import Timeline
 from pulseloom.reports.attribution import reigns
 from pulseloom.sources.hospital import Hospital
@@ -35,14 +34,14 @@ def patient_identity_groups(matched: DataFrame, patients: DataFrame) -> DataFram
     return records.join(people, "person_id").select("mrn_id", *people.columns)
 
 
-def mixed_encounter_groups(matched: DataFrame, hospital: Hospital) -> DataFrame:
+def mixed_encounter_groups(filed: DataFrame, hospital: Hospital) -> DataFrame:
     """The visits whose signals may be mixed up with one another, in groups.
 
     Two visits are linked if one won a frame while the other lay in that bed, or if their frames
     share an export file. A group holds all visits joined by chains of links.
     """
     needed = ("message_id", "file_name", "location_string", "observed_at", "hospital_visit_id")
-    frames = materialize(with_destination(matched).select(*needed))
+    frames = materialize(filed.select(*needed))
     files = frames.select("file_name", "hospital_visit_id").distinct()
     links = links_through(files, "hospital_visit_id", ["file_name"])
     members = connected_components(links.union(_bedside_links(frames, hospital))).selectExpr(

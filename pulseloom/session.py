@@ -15,8 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream checkpoints small tables in every batch; let Spark reclaim those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # It also repeats the same plans, whose compiled code outgrows the default cache.
+    # It also repeats the same plans. Keep their compiled code, across restarts of the query too.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.numbers import is_finite
 from pulseloom.operators.columns import join_null_safe, summarize
+from pulseloom.operators.frames import first_copies
 from pulseloom.operators.ordered import OrderedGroups, following, numbered, previous, total_before
 from pulseloom.operators.records import with_destination
+from pulseloom.operators.sizes import Measured
 from pulseloom.signals.series import SIGNAL
 from pulseloom.storage import materialize
 
@@ -35,23 +37,12 @@ MIN_OVERLAP_SHARE = 0.1
 DECISIVE_JUMPS = 4.0
 
 
-def with_lanes(timed: DataFrame) -> DataFrame:
-    """Add ``lane``: 2 for the frames of a recording's second channel, and 1 for all others."""
-    borders = materialize(_compare_neighbours(_outlines(timed)))
-    interleaved = summarize(
-        borders,
-        RECORDING,
-        overlap_count="count_if(is_overlap)",
-        overlap_share="avg(int(is_overlap))",
-        usual_jump="exp(avg(ln(least(jump_if_same, jump_if_other))))",
-        mid_level="avg(level)",
-        mid_spread="avg(spread)",
-    ).where(f"overlap_count >= {MIN_OVERLAPS} AND overlap_share >= {MIN_OVERLAP_SHARE}")
-    chained = _chain(join_null_safe(borders, interleaved, RECORDING))
-    lanes = join_null_safe(chained, _orient_runs(chained), [*RECORDING, "run"]).selectExpr(
-        "message_id", "IF(side = first_side, 1, 2) AS lane"
-    )
-    return timed.join(lanes, "message_id", "left").fillna(1, "lane")
+def with_lanes(frames: DataFrame) -> DataFrame:
+    """Add ``lane``: 2 for the frames of a recording's second channel, and 1 for all others.
+
+    ``frames`` are timed frames without copies, and are read twice.
+    """
+    return _join_lanes(frames, _outlines(frames))
 
 
 def separate_channels(timed: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -61,11 +52,10 @@ def separate_channels(timed: DataFrame, time_zone: str = "UTC") -> DataFrame:
     file end in ``.ch<channel>.csv``.
     """
     filed = with_destination(timed, time_zone)
-    frames = materialize(
-        filed.select("message_id", "file_name", *RECORDING, "observed_at", "frame_end", "samples")
-    )
+    outlines = first_copies(_outlines(filed, "file_name", "body_digest")).drop("body_digest")
+    outlines = materialize(outlines)
     source = ["file_name", *RECORDING, "lane"]
-    laned = materialize(with_lanes(frames).select("message_id", "observed_at", *source))
+    laned = _join_lanes(outlines, outlines.drop("file_name"))
     channels = numbered(laned.select(*source).distinct(), source[:1], source[1:], "channel")
     counts = summarize(channels, ["file_name"], channels="max(channel)")
     split_name = "concat(left(file_name, length(file_name) - 4), '.ch', channel, '.csv')"
@@ -79,13 +69,31 @@ def separate_channels(timed: DataFrame, time_zone: str = "UTC") -> DataFrame:
     )
 
 
-def _outlines(timed: DataFrame) -> DataFrame:
+def _join_lanes(frames: DataFrame, outlines: DataFrame) -> DataFrame:
+    borders = materialize(_compare_neighbours(outlines))
+    interleaved = summarize(
+        borders,
+        RECORDING,
+        overlap_count="count_if(is_overlap)",
+        overlap_share="avg(int(is_overlap))",
+        usual_jump="exp(avg(ln(least(jump_if_same, jump_if_other))))",
+        mid_level="avg(level)",
+        mid_spread="avg(spread)",
+    ).where(f"overlap_count >= {MIN_OVERLAPS} AND overlap_share >= {MIN_OVERLAP_SHARE}")
+    chained = _chain(join_null_safe(borders, interleaved, RECORDING))
+    oriented = join_null_safe(chained, _orient_runs(chained), [*RECORDING, "run"])
+    second = Measured.of(oriented.where("side != first_side").selectExpr("message_id", "2 AS lane"))
+    return frames.join(second.join_side, "message_id", "left").fillna(1, "lane")
+
+
+def _outlines(timed: DataFrame, *kept: str) -> DataFrame:
     """Reduce each frame to its times, its level and spread, and how it enters and leaves."""
     finite = timed.withColumn("v", F.filter("samples", is_finite))
     ranked = finite.selectExpr("*", "size(v) AS n", "sort_array(v) AS ranked")
     low, high = "get(ranked, int(n / 20))", "get(ranked, n - 1 - int(n / 20))"
     return ranked.selectExpr(
         "message_id",
+        *kept,
         *RECORDING,
         "observed_at",
         f"{high} / 2 + {low} / 2 AS level",

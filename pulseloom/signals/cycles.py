@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import MINUTE, SECOND, floor_instant, micros_between
 from pulseloom.operators.columns import summarize, with_columns_once
+from pulseloom.operators.frames import first_copies
 from pulseloom.signals.channels import RECORDING, with_lanes
-from pulseloom.signals.series import SIGNAL, sample_series
+from pulseloom.signals.series import SIGNAL, unpack
 from pulseloom.storage import materialize
 
 # What the cycles of a signal are, by its unit: ECG, arterial pressure and pulse oximetry follow
@@ -50,11 +51,12 @@ def cycle_rates(timed: DataFrame) -> DataFrame:
     cycles are, and ``signal_seconds`` how much of the minute was usable. Where no plausible rhythm
     shows, as in brain signals and very short recordings, the three findings are null.
     """
-    frames = materialize(timed.select("message_id", *RECORDING, "observed_at", "frame_end", "samples"))
+    needed = ("message_id", *RECORDING, "observed_at", "frame_end", "samples")
+    frames = materialize(first_copies(timed).select(*needed))
     is_flat = F.array_min("samples") == F.array_max("samples")
     live = with_columns_once(with_lanes(frames), {"is_flat": is_flat}).where("NOT is_flat")
     samples = (
-        sample_series(live.withColumnRenamed("lane", "channel"))
+        unpack(live.withColumnRenamed("lane", "channel"))
         .where("sample_value IS NOT NULL")
         .withColumn("minute_start", floor_instant("sample_at", MINUTE))
         .withColumn("cell", F.floor(micros_between("minute_start", "sample_at") / _CELL))
@@ -88,7 +90,8 @@ def _estimate(cells: np.ndarray, values: np.ndarray) -> tuple[float, float] | No
         return None
     is_plausible = np.abs(values - (low + high) / 2) <= 3 * (high - low)
     kept = np.clip(values[is_plausible], low, high)
-    likeness = _likeness_by_lag(cells[is_plausible] - cells.min(), (kept - kept.mean()) / (high - low))
+    centred = (kept - kept.mean()) / (high - low)
+    likeness = _likeness_by_lag(cells[is_plausible] - cells.min(), centred)
 
     inner = likeness[1:-1]
     has_dipped = np.minimum.accumulate(np.nan_to_num(inner, nan=1)) < 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.instants import micros, micros_between
 from pulseloom.functions.numbers import is_finite
 from pulseloom.operators.columns import with_columns_once
+from pulseloom.operators.frames import first_copies
 from pulseloom.operators.spans import merge_spans
 from pulseloom.signals.series import SIGNAL
 
@@ -20,7 +21,7 @@ _SPAN = ("observed_at AS span_start", "frame_end AS span_end", "1L AS frames")
 
 def recording_segments(timed: DataFrame, max_gap: timedelta = DEFAULT_MAX_GAP) -> DataFrame:
     """The unbroken recordings of each signal, each with the gap since the one before."""
-    spans = timed.selectExpr(*SIGNAL, *_SPAN, "sample_count")
+    spans = first_copies(timed).selectExpr(*SIGNAL, *_SPAN, "sample_count")
     segments = merge_spans(spans, SIGNAL, micros(max_gap), ["frames", "sample_count"])
     return segments.withColumnsRenamed({"span_start": "segment_start", "span_end": "segment_end"})
 
@@ -35,10 +36,10 @@ def flatline_episodes(
     A frame is flat if it has two or more samples, all finite and equal. Other frames neither join
     nor break an episode, because they may come from a second channel of the same signal.
     """
-    distinct = F.array_distinct(F.transform("samples", lambda value: value + 0.0))
-    frames = with_columns_once(timed.where("sample_count > 1"), {"values": distinct})
-    flat = frames.where((F.size("values") == 1) & is_finite(F.get("values", 0)))
-    spans = flat.selectExpr(*SIGNAL, "values[0] AS flat_value", *_SPAN)
+    only_value = F.expr("IF(size(array_remove(samples, samples[0])) = 0, samples[0] + 0D, NULL)")
+    frames = with_columns_once(timed.where("sample_count > 1"), {"flat_value": only_value})
+    flat = frames.where(is_finite(F.col("flat_value")))
+    spans = first_copies(flat).selectExpr(*SIGNAL, "flat_value", *_SPAN)
     return (
         merge_spans(spans, [*SIGNAL, "flat_value"], micros(max_gap), ["frames"])
         .where(micros_between("span_start", "span_end") >= micros(min_duration))

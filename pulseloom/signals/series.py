@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import LAST_MICROSECOND, MINUTE, SECOND, floor_instant, micros
 from pulseloom.functions.numbers import is_finite
-from pulseloom.linking.matching import Matcher
 from pulseloom.operators.columns import join_null_safe, summarize
-from pulseloom.operators.frames import first_copies, valid_frames
+from pulseloom.operators.frames import first_copies
 from pulseloom.operators.ordered import OrderedGroups, total_before
-from pulseloom.options import DEFAULT_LOOKBACK
-from pulseloom.sources.hospital import Hospital
 
 SIGNAL = ("hospital_visit_id", "source_system", "unit")
+# What timing needs of a matched frame, besides its id, time and visit.
+TIMING_COLUMNS = ("source_system", "unit", "sampling_rate", "sample_count", "body_digest")
 
 # Samples beyond this size are summed apart and scaled down, so that a saturated sensor neither
 # overflows a sum nor wipes out the digits of ordinary values.
@@ -27,17 +26,14 @@ _HUGE = 1e9
 _DOWNSCALE = 2.0**64
 
 
-def timed_frames(
-    messages: DataFrame, hospital: Hospital, lookback: timedelta = DEFAULT_LOOKBACK
-) -> DataFrame:
+def timed_frames(matched: DataFrame) -> DataFrame:
     """The matched frames whose samples can be placed in time, with their ``frame_end``.
 
-    They need a finite rate above zero and at least one sample. A resent body counts once.
+    They need a finite rate above zero and at least one sample. Resent bodies are still among
+    them: every analysis counts those once, at the point where that is cheapest for it.
     """
     usable = is_finite(F.col("sampling_rate")) & F.expr("sampling_rate > 0 AND sample_count > 0")
-    frames = valid_frames(first_copies(messages)).where(usable)
-    matched = Matcher.of(hospital, lookback).matched(frames)
-    return matched.withColumn("frame_end", _sample_instant("sample_count"))
+    return matched.where(usable).withColumn("frame_end", _sample_instant("sample_count"))
 
 
 def _sample_instant(index: str) -> Column:
@@ -48,16 +44,19 @@ def _sample_instant(index: str) -> Column:
 
 
 def sample_series(timed: DataFrame) -> DataFrame:
+    """One row per sample of each distinct body. See :func:`unpack` for the columns added."""
+    return unpack(first_copies(timed))
+
+
+def unpack(timed: DataFrame) -> DataFrame:
     """One row per sample, adding ``sample_index``, ``sample_at`` and ``sample_value``.
 
     The value is null for a null, NaN or infinite sample, which still keeps its place in time.
     """
     # The outer form stops Spark from converting each list twice more just to see if it is empty.
     samples = timed.selectExpr("*", "posexplode_outer(samples) AS (sample_index, sample_value)")
-    value = F.col("sample_value")
-    return samples.withColumns(
-        {"sample_at": _sample_instant("sample_index"), "sample_value": F.when(is_finite(value), value)}
-    )
+    value = F.when(is_finite(F.col("sample_value")), F.col("sample_value"))
+    return samples.withColumns({"sample_at": _sample_instant("sample_index"), "sample_value": value})
 
 
 def _mean(value: str, weight: str = "1") -> str:

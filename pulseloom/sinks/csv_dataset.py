@@ -11,12 +11,15 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.csv_text import EXPORT_FIELDS, csv_field
+from pulseloom.operators.columns import summarize
 
+_FOLDER_BYTES = 2**30
 _FOLDERS = ("export_day", "destination")
 _SCHEMA = ", ".join(
     [
@@ -42,12 +45,14 @@ class CsvDataset:
         """Where the day folders are."""
         return f"{self.folder}/csv"
 
-    def write(self, records: DataFrame, key_digits: int = 1) -> None:
-        """Store export records in place of what was there.
+    def write(self, records: DataFrame, key_digits: int | None = None) -> None:
+        """Store export records, which are read several times, in place of what was there.
 
         A day has at most 16 to the power of ``key_digits`` folders, and 64 digits give every
-        destination its own. A large destination is written by many tasks, as consecutive parts.
+        destination its own. By default there are just enough to keep the average folder below a
+        gigabyte. A large destination is written by many tasks, as consecutive parts.
         """
+        key_digits = key_digits or _digits_needed(records)
         order = (*_FOLDERS, "file_name", "message_id")
         text = F.concat_ws(",", csv_field(F.col("file_name")), "message_id", "line")
         (
@@ -74,3 +79,9 @@ class CsvDataset:
                 & (F.col("file_name") == file_name)
             )
         return records.drop("destination").fillna("", list(EXPORT_FIELDS))
+
+
+def _digits_needed(records: DataFrame) -> int:
+    days = summarize(records, ["export_day"], bytes="sum(octet_length(line))")
+    (largest,) = days.selectExpr("nvl(max(bytes), 0)").first()
+    return next(digits for digits in count(1) if largest <= _FOLDER_BYTES * 16**digits)

@@ -43,7 +43,6 @@ def log_entries(routed: DataFrame, time_zone: str) -> DataFrame:
     by_outcome = {
         "outcome": F.when(is_exported, "exported").otherwise("quarantined"),
         **{name: F.when(is_exported, F.col(name)) for name in ("export_day", "file_name", "line")},
-        "body_digest": F.unhex(F.sha2("body", 256)),
         "body": F.when(~is_exported, F.col("body")),
     }
     entries = export_records(routed, time_zone).withColumns(by_outcome)

@@ -10,11 +10,13 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from itertools import chain, groupby
+from functools import cache
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
@@ -26,6 +28,7 @@ PIECE = pa.schema(
         ("stored_name", pa.string()),
         ("first_sequence", pa.int64()),
         ("lines", pa.int64()),
+        ("spool_folder", pa.string()),
         ("spool", pa.string()),
         ("offset", pa.int64()),
         ("length", pa.int64()),
@@ -75,24 +78,33 @@ class Folder:
             for start in range(offset, end, _BLOCK_BYTES):
                 yield file.read_at(min(_BLOCK_BYTES, end - start), start)
 
-    def publish(self, name: str, blocks: Iterable[bytes], old_bytes: int | None) -> None:
-        """Write a file under a hidden name and give it its own name once it is whole.
-
-        With ``old_bytes``, the file being replaced must have that length, or the new one if an
-        earlier attempt got this far. Any other length means that someone else is writing to it.
-        """
+    def publish(self, name: str, blocks: Iterable[bytes]) -> None:
+        """Write a file under a hidden name and give it its own name once it is whole."""
         unfinished = f".unfinished-{uuid.uuid4().hex}"
         try:
             with self.create(unfinished) as file:
-                new_bytes = sum(file.write(block) for block in blocks)
-            if old_bytes is not None and self.size(name) not in (old_bytes, new_bytes):
-                raise OSError(f"{self._path}/{name} was changed by another writer")
+                file.writelines(blocks)
             self._files.move(f"{self._path}/{unfinished}", f"{self._path}/{name}")
         except OSError:
             with suppress(OSError):
                 self._files.delete_file(f"{self._path}/{unfinished}")
             raise
 
+    def extend(self, name: str, old_bytes: int, new_bytes: int, blocks: Iterable[bytes]) -> None:
+        """Put ``new_bytes`` more bytes after the first ``old_bytes`` of a file.
+
+        They go to a fixed place, so a repeated attempt writes the same bytes over themselves. That
+        takes a mounted file system. Elsewhere the file is replaced by a longer copy.
+        """
+        if not old_bytes <= self.size(name) <= old_bytes + new_bytes:
+            raise OSError(f"{self._path}/{name} was changed by another writer")
+        if old_bytes and isinstance(self._files, fs.LocalFileSystem):
+            with open(f"{self._path}/{name}", "r+b") as file:
+                file.seek(old_bytes)
+                file.writelines(blocks)
+        else:
+            self.publish(name, chain(self.blocks(name, 0, old_bytes), blocks))
+
 
 def spool_lines(batches: Batches, spool_path: str, append_to: str | None) -> Batches:
     """Write a task's sorted lines to one spool file and describe its pieces.
@@ -103,32 +115,35 @@ def spool_lines(batches: Batches, spool_path: str, append_to: str | None) -> Bat
     existing = Folder(append_to) if append_to else None
     with Folder(spool_path).create(spool) as file:
         for batch in batches:
-            pieces = []
-            for stored_name, run in groupby(batch.to_pylist(), itemgetter("stored_name")):
-                rows = list(run)
-                pieces.append(
-                    {
-                        "file_name": rows[0]["file_name"],
-                        "stored_name": stored_name,
-                        "first_sequence": rows[0]["sequence"],
-                        "lines": len(rows),
-                        "spool": spool,
-                        "offset": file.tell(),
-                        "length": file.write(b"".join(row["text"] for row in rows)),
-                        "old_bytes": existing.size(stored_name) if existing else None,
-                    }
+            texts = batch["text"].to_numpy(zero_copy_only=False)
+            bounds = [0, *pc.run_end_encode(batch["file_name"]).run_ends.to_pylist()]
+            pieces = batch.drop_columns("text").take(pa.array(bounds[:-1], pa.int64())).to_pylist()
+            for piece, (start, end) in zip(pieces, pairwise(bounds), strict=True):
+                piece.update(
+                    lines=end - start,
+                    spool_folder=spool_path,
+                    spool=spool,
+                    offset=file.tell(),
+                    length=file.write(b"".join(texts[start:end])),
+                    old_bytes=existing.size(piece["stored_name"]) if existing else None,
                 )
             yield pa.RecordBatch.from_pylist(pieces, PIECE)
 
 
-def join_pieces(batches: Batches, spool_path: str, folder_path: str) -> Batches:
-    """Build each file from its old bytes and its pieces, which arrive sorted. Yields no rows."""
-    spools, folder = Folder(spool_path), Folder(folder_path)
+def join_pieces(batches: Batches, folder_path: str) -> Batches:
+    """Build or extend each file from its pieces, which arrive sorted. Yields no rows."""
+    folder, open_folder = Folder(folder_path), cache(Folder)
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for (name, old_bytes), pieces in groupby(rows, itemgetter("stored_name", "old_bytes")):
-        ranges = (spools.blocks(p["spool"], p["offset"], p["length"]) for p in pieces)
-        content = chain(folder.blocks(name, 0, old_bytes or 0), chain.from_iterable(ranges))
-        folder.publish(name, content, old_bytes)
+    whole_file = itemgetter("stored_name", "old_bytes", "new_bytes")
+    for (name, old_bytes, new_bytes), pieces in groupby(rows, whole_file):
+        blocks = chain.from_iterable(
+            open_folder(p["spool_folder"]).blocks(p["spool"], p["offset"], p["length"])
+            for p in pieces
+        )
+        if old_bytes is None:
+            folder.publish(name, blocks)
+        else:
+            folder.extend(name, old_bytes, new_bytes, blocks)
     yield from ()
 
 

@@ -10,15 +10,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulseloom import storage
 from pulseloom.functions.csv_text import LINE_END, RECORD_PATTERN
 from pulseloom.functions.file_names import stored_file_name
-from pulseloom.operators.columns import summarize
-from pulseloom.operators.ordered import OrderedGroups, total_before
 from pulseloom.session import shuffle_width
 from pulseloom.sinks import file_tasks
 from pulseloom.sinks.tables import BatchTable, Table
@@ -40,16 +38,16 @@ class NamedFiles:
     def write(self, lines: DataFrame, order: str) -> DataFrame:
         """Create or replace one file per ``file_name``, holding its ``line`` values.
 
-        ``order`` names a whole-number column that orders the lines of a file. ``lines`` is read
+        ``order`` names a whole-number column that is unique within a file. ``lines`` is read
         twice. Returns the pieces written, which :meth:`measure` and :meth:`read_records` take.
         """
-        spool = storage.scratch_folder(self.spark, "spool")
-        pieces = storage.materialize(self.spool(lines, order, spool, append=False))
-        self.assemble(pieces, spool)
+        with storage.passing_folder(self.spark, storage.working_root(self.spark)) as spool:
+            pieces = storage.materialize(self.spool(lines, order, spool, append=False))
+            self.assemble(pieces)
         return pieces
 
     def measure(self, files: DataFrame) -> DataFrame:
-        """``line_count``, ``byte_count`` and ``content_sha256`` of each ``file_name``, as stored."""
+        """The stored ``line_count``, ``byte_count`` and ``content_sha256`` of each file named."""
         names = files.select("file_name").distinct().repartition(shuffle_width(self.spark))
         return names.withColumn("stored_name", stored_file_name(F.col("file_name"))).mapInArrow(
             partial(file_tasks.measure_files, folder_path=self.folder),
@@ -57,11 +55,18 @@ class NamedFiles:
         )
 
     def read_records(self, pieces: DataFrame) -> DataFrame:
-        """Read files of well-formed records back, piece by piece, as numbered lines."""
-        ranges = (
-            OrderedGroups.of(pieces, ["file_name"], ["first_sequence"])
-            .scan(offset=total_before("length"), lines_before=total_before("lines"))
-            .rows.select("file_name", "stored_name", "offset", "length", "lines_before")
+        """Read files of well-formed records back, piece by piece, as numbered lines.
+
+        ``pieces`` are all those that the files were made of, by one write or by many appends.
+        """
+        # A large file has one piece per ten thousand lines, so one task can add up their sizes.
+        in_file = Window.partitionBy("file_name").orderBy("old_bytes", "first_sequence")
+        ranges = pieces.select(
+            "file_name",
+            "stored_name",
+            "length",
+            (F.sum("length").over(in_file) - F.col("length")).alias("offset"),
+            (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
         )
         texts = ranges.repartition(shuffle_width(self.spark)).mapInArrow(
             partial(file_tasks.read_ranges, folder_path=self.folder),
@@ -84,18 +89,19 @@ class NamedFiles:
             .select(
                 "file_name",
                 stored_file_name(F.col("file_name")).alias("stored_name"),
-                F.col(order).alias("sequence"),
+                F.col(order).alias("first_sequence"),
                 F.concat("line", F.lit(LINE_END)).cast("binary").alias("text"),
             )
             .mapInArrow(task, _PIECE_SCHEMA)
         )
 
-    def assemble(self, pieces: DataFrame, spool: str) -> None:
+    def assemble(self, pieces: DataFrame) -> None:
         """The second step of a write: put the files together from stored pieces."""
         storage.make_folder(self.spark, self.folder)
-        task = partial(file_tasks.join_pieces, spool_path=spool, folder_path=self.folder)
+        task = partial(file_tasks.join_pieces, folder_path=self.folder)
         (
             pieces.repartition(shuffle_width(self.spark), "stored_name")
+            .withColumn("new_bytes", F.sum("length").over(Window.partitionBy("stored_name")))
             .sortWithinPartitions("stored_name", "first_sequence")
             .mapInArrow(task, "file_name string")
             .write.format("noop")
@@ -105,54 +111,52 @@ class NamedFiles:
 
 
 class FileAppender:
-    """Adds lines to the ends of named files, each message exactly once.
+    """Adds lines to the ends of named files, exactly once however often it is retried.
 
-    An append is first recorded in ``journal``: its message ids, its bytes, and how long each file
-    was before. Carrying out such an entry always gives the same files, so one that a crash cut
-    short is simply carried out again. Only one appender may work on a folder at a time.
+    An append is first recorded as an entry of ``journal``: its bytes, and how long each file was
+    before. Carrying out an entry always gives the same files, so one that a crash cut short is
+    simply carried out again. Only one appender may work on a folder at a time.
     """
 
     def __init__(self, files: NamedFiles, journal: str) -> None:
         spark = files.spark
-        self._files = files
-        self._journal = storage.qualified(spark, journal)
+        self.files = files
+        self._journal = journal
         self._messages = BatchTable(Table(spark, journal, "messages", "message_id bigint"))
         self._pieces = BatchTable(Table(spark, journal, "pieces", _PIECE_SCHEMA.toDDL()))
 
-    def append(self, records: DataFrame) -> None:
-        """Append the ``line`` of each record not appended before, in ``message_id`` order.
+    def append(self, records: DataFrame, entry: int) -> None:
+        """Append the ``line`` of each record in ``message_id`` order, unless ``entry`` was made.
 
-        Files that get no line are not touched. ``records`` is read several times.
+        Entry numbers must rise. Files that get no line are not touched. ``records`` is read twice.
         """
         last = self._pieces.last_complete()
         if last >= 0:
             self._carry_out(last)
-            records = self._not_yet_appended(records, last)
-        with storage.cached(records.select("message_id", "file_name", "line")) as fresh:
-            if fresh.isEmpty():
-                return
-            entry = last + 1
-            self._messages.batch(entry).write(fresh)
-            pieces = self._files.spool(fresh, "message_id", self._spool(entry), append=True)
-            self._pieces.batch(entry).write(storage.materialize(pieces))
-        self._carry_out(entry)
-
-    def appended_lines(self) -> DataFrame:
-        """For each ``file_name``, the number of ``new_lines`` that all appends have added."""
-        return summarize(self._pieces.read(), ["file_name"], new_lines="sum(lines)")
-
-    def _not_yet_appended(self, records: DataFrame, last: int) -> DataFrame:
-        # Ids rise with time, so the range lets Parquet skip nearly all of a long journal.
-        lowest, highest = records.selectExpr("min(message_id)", "max(message_id)").first()
-        appended = self._messages.read(last).where(F.col("message_id").between(lowest, highest))
-        return records.join(appended, "message_id", "left_anti")
-
-    def _spool(self, entry: int) -> str:
-        return f"{self._journal}/spool/{entry}"
+        if entry > last:
+            with storage.passing_folder(self.files.spark, f"{self._journal}/spool") as spool:
+                pieces = self.files.spool(records, "message_id", spool, append=True)
+                self._pieces.batch(entry).write(pieces, rebalance=False)
+                self._carry_out(entry)
+
+    def append_new(self, records: DataFrame) -> None:
+        """Append those records whose ``message_id`` no earlier call of this method appended."""
+        last = self._pieces.last_complete()
+        if last >= 0:
+            # Ids rise with time, so the range lets Parquet skip nearly all of a long journal.
+            lowest, highest = records.selectExpr("min(message_id)", "max(message_id)").first()
+            done = self._messages.read(last).where(F.col("message_id").between(lowest, highest))
+            records = records.join(done, "message_id", "left_anti")
+        self._messages.batch(last + 1).write(records)
+        self.append(records, last + 1)
+
+    def pieces(self) -> DataFrame:
+        """Everything appended so far: runs of ``lines``, each within one ``file_name``."""
+        return self._pieces.read().drop("batch")
 
     def _carry_out(self, entry: int) -> None:
-        spark, pieces = self._files.spark, self._pieces.batch(entry)
+        spark, pieces = self.files.spark, self._pieces.batch(entry)
         marker = f"{pieces.path}/_carried_out"
         if not storage.exists(spark, marker):
-            self._files.assemble(pieces.read(), self._spool(entry))
+            self.files.assemble(pieces.read())
             storage.leave_marker(spark, marker)

@@ -38,10 +38,15 @@ class Table:
         """Where the table's files are."""
         return f"{self.folder}/{self.name}"
 
-    def write(self, rows: DataFrame) -> Table:
-        """Store the table's columns of ``rows`` in place of what was there."""
-        # Rebalancing merges quiet days into few files and splits busy ones over many tasks.
-        arranged = rows.selectExpr(*column_names(self.schema)).hint("rebalance", *self.partition_by)
+    def write(self, rows: DataFrame, rebalance: bool = True) -> Table:
+        """Store the table's columns of ``rows`` in place of what was there.
+
+        Rebalancing is a shuffle that merges quiet days into few files and splits busy ones over
+        many tasks. It is not needed for rows that come straight from a shuffle.
+        """
+        arranged = rows.selectExpr(*column_names(self.schema))
+        if rebalance:
+            arranged = arranged.hint("rebalance", *self.partition_by)
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = arranged.write.options(partitionOverwriteMode="static", **{_MARK_SUCCESS: "true"})
@@ -52,7 +57,8 @@ class Table:
         """The stored rows; none if the table was never written."""
         if not storage.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*column_names(self.schema))
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows.selectExpr(*column_names(self.schema))
 
     def is_complete(self) -> bool:
         """Whether the last write ran to its end."""

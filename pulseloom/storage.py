@@ -42,6 +42,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{working_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside ``parent`` that is removed when the block has succeeded.
+
+    After a failure it stays, because finishing the work may need what is in it.
+    """
+    path = qualified(spark, f"{parent}/{uuid.uuid4().hex}")
+    make_folder(spark, path)
+    yield path
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in shared storage, cutting their lineage."""
     working_root(rows.sparkSession)

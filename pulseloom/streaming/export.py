@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from pulseloom.operators.frames import first_copies, parse_messages
+from pulseloom.operators.frames import LABELS, WRITTEN_NUMBERS, first_copies, parse_messages
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
 from pulseloom.sinks.export_log import IS_EXPORTED, ExportLog, log_entries
 from pulseloom.sinks.named_files import FileAppender, NamedFiles
-from pulseloom.sources.messages import spread
+from pulseloom.sources.messages import MESSAGE_COLUMNS
 from pulseloom.sources.namespaces import Namespace
 from pulseloom.storage import cached
 from pulseloom.streaming.job import BatchwiseJob
 from pulseloom.streaming.refresh import FreshMatchers
 
+# The columns of a parsed message that the export is made from.
+EXPORT_INPUT = (*MESSAGE_COLUMNS, "body_digest", "status", *LABELS, "observed_at", *WRITTEN_NUMBERS)
+
 
 class LiveExport(BatchwiseJob):
     """Appends each matched frame's line to its destination, and quarantines other messages.
@@ -41,27 +45,28 @@ class LiveExport(BatchwiseJob):
         self.options = options
         self.log = ExportLog(spark, output)
         self._matchers = FreshMatchers(spark, hospital, options)
-        self._appender = (
+        self.delivery = (
             FileAppender(NamedFiles(spark, deliver_to), f"{output}/journal") if deliver_to else None
         )
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         # A missing table should stop the start, not the first batch some time later.
         self._matchers.current()
-        return super().sink(messages)
+        return parse_messages(messages).select(*EXPORT_INPUT)
 
     def process(self, batch: DataFrame, number: int) -> None:
         if not self.log.has_batch(number):
-            with cached(parse_messages(spread(batch)).drop("samples", "sample_count")) as parsed:
-                self._store(self._matchers.current().narrowed_to(parsed).match(parsed), number)
+            matcher = self._matchers.current()
+            with cached(batch) if matcher.rereads_frames else nullcontext():
+                self._store(matcher.narrowed_to(batch).match(batch), number)
         self._deliver(number)
 
     def _store(self, routed: DataFrame, number: int) -> None:
         self.log.append(number, log_entries(routed, self.options.time_zone))
 
     def _deliver(self, number: int) -> None:
-        if self._appender is not None:
-            self._appender.append(self.log.lines_of_batch(number))
+        if self.delivery is not None:
+            self.delivery.append(self.log.lines_of_batch(number), number)
 
 
 class DeduplicatingExport(LiveExport):
@@ -73,8 +78,12 @@ class DeduplicatingExport(LiveExport):
 
     def _store(self, routed: DataFrame, number: int) -> None:
         with cached(log_entries(routed, self.options.time_zone)) as entries:
-            (days,) = entries.select(F.collect_set("export_day")).first()
-            written = self.log.current().lines().where(F.col("export_day").isin(days))
-            firsts = first_copies(entries.where(IS_EXPORTED), "body_digest")
-            fresh = firsts.join(written.select("body_digest"), "body_digest", "left_anti")
+            exported = entries.where(IS_EXPORTED)
+            fresh = first_copies(exported).join(self._written(exported), "body_digest", "left_anti")
             self.log.append(number, entries.where(f"NOT {IS_EXPORTED}").unionByName(fresh))
+
+    def _written(self, exported: DataFrame) -> DataFrame:
+        """The digests among ``exported`` that earlier batches have written."""
+        (days,) = exported.select(F.collect_set(F.unix_date("export_day"))).first()
+        same_days = self.log.current().lines().where(F.unix_date("export_day").isin(days))
+        return same_days.select("body_digest").join(exported, "body_digest", "left_semi")

@@ -16,7 +16,7 @@ from pulseloom.sources.messages import MESSAGE_COLUMNS, feed_span
 from pulseloom.sources.namespaces import Namespace
 from pulseloom.sources.schemas import FRAME_MESSAGES
 from pulseloom.storage import cached
-from pulseloom.streaming.export import LiveExport
+from pulseloom.streaming.export import EXPORT_INPUT, LiveExport
 
 DEFAULT_PATIENCE = timedelta(hours=24)
 
@@ -93,7 +93,7 @@ class HoldingExport(LiveExport):
 
     def _decide(self, pending: DataFrame, now: Column, number: int) -> DataFrame:
         """Store what becomes of the pending frames, and return those that wait no longer."""
-        found = self._matchers.current().with_first_visible_visit(pending)
+        found = self._matchers.current().narrowed_to(pending).with_first_visible_visit(pending)
         deadline = shift_instant("received_at", micros(self.patience))
         known_at = F.greatest("visible_from", "received_at")
         in_time = F.col("hospital_visit_id").isNotNull() & (known_at <= deadline)
@@ -106,9 +106,9 @@ class HoldingExport(LiveExport):
         }
         held = self._held.write(found.withColumns(verdict), number).read()
         decided = held.where("outcome IS NOT NULL")
-        self._decisions.batch(number).write(decided)
+        self._decisions.batch(number).write(decided, rebalance=False)
 
         status = "IF(outcome = 'matched', 'ok', status) AS final_status"
         frames = parse_messages(decided.selectExpr(*MESSAGE_COLUMNS, *_VISIT_COLUMNS, status))
-        frames = frames.drop("status", "samples", "sample_count")
-        return frames.withColumnRenamed("final_status", "status")
+        decided_frames = frames.withColumn("status", F.col("final_status"))
+        return decided_frames.select(*EXPORT_INPUT, *_VISIT_COLUMNS)

@@ -42,8 +42,12 @@ class BatchwiseJob(StreamJob):
     """
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.foreachBatch(self.process)
+        return self.prepare(messages).writeStream.outputMode("update").foreachBatch(self.process)
+
+    @abstractmethod
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        """The work that is declared on the stream itself. An aggregate yields its changed rows."""
 
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
-        """Store the results of one batch."""
+        """Store the results of one batch of prepared rows."""

@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from pulseloom.functions.instants import floor_instant, micros, micros_between
 from pulseloom.operators.columns import join_null_safe, summarize
@@ -15,10 +14,9 @@ from pulseloom.operators.ordered import OrderedGroups, following
 from pulseloom.operators.spans import merge_spans
 from pulseloom.options import DEFAULT_LOOKBACK, ExportOptions
 from pulseloom.sinks.tables import BatchTable, StateTable, Table
-from pulseloom.sources.messages import spread
 from pulseloom.sources.namespaces import Namespace
 from pulseloom.storage import cached
-from pulseloom.streaming.job import BatchwiseJob, StreamJob
+from pulseloom.streaming.job import BatchwiseJob
 from pulseloom.streaming.refresh import FreshMatchers
 
 
@@ -45,20 +43,25 @@ class FeedHealth(BatchwiseJob):
         self.window = window
         self._shares = BatchTable(Table(spark, output, "windows", self._SCHEMA))
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return parse_messages(messages).select(
+            "gateway",
+            "status",
+            "sample_count",
+            floor_instant("received_at", micros(self.window)).alias("window_start"),
+            micros_between("observed_at", "received_at").alias("lag"),
+        )
+
     def process(self, batch: DataFrame, number: int) -> None:
-        timing = {
-            "window_start": floor_instant("received_at", micros(self.window)),
-            "lag": micros_between("observed_at", "received_at"),
-        }
         share = summarize(
-            parse_messages(spread(batch)).withColumns(timing),
+            batch,
             ["gateway", "window_start"],
             messages="count(*)",
             invalid="count_if(status != 'ok')",
             sample_count="sum(IF(status = 'ok', sample_count, 0))",
             max_lag_micros="max(IF(status = 'ok', lag, NULL))",
         )
-        self._shares.batch(number).write(share)
+        self._shares.batch(number).write(share, rebalance=False)
 
     def read(self) -> DataFrame:
         """One row per gateway and window, the newest and still open ones included."""
@@ -89,16 +92,19 @@ class BedSessions(BatchwiseJob):
         self.max_silence = max_silence
         self._activity = BatchTable(Table(spark, output, "activity", self._SCHEMA))
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return _frames_with_bed(messages).select("location_string", "observed_at")
+
     def process(self, batch: DataFrame, number: int) -> None:
         window = floor_instant("observed_at", max(1, micros(self.max_silence)))
         activity = summarize(
-            _frames_with_bed(spread(batch)).withColumn("window", window),
+            batch.withColumn("window", window),
             ["location_string", "window"],
             span_start="min(observed_at)",
             span_end="max(observed_at)",
             frames="count(*)",
         )
-        self._activity.batch(number).write(activity)
+        self._activity.batch(number).write(activity, rebalance=False)
 
     def read(self) -> DataFrame:
         """One row per session, with the silence that follows it; null after a bed's last."""
@@ -117,7 +123,7 @@ class BedSessions(BatchwiseJob):
         )
 
 
-class BedState(StreamJob):
+class BedState(BatchwiseJob):
     """The newest frame of every bed, source and unit, with the encounter that it belongs to.
 
     Frames dated more than ``max_lead`` after their arrival show a wrong clock and are left out,
@@ -143,28 +149,27 @@ class BedState(StreamJob):
         self._matchers = FreshMatchers(spark, hospital, ExportOptions(lookback))
         self._state = StateTable(Table(spark, output, "state", self._SCHEMA))
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         self._matchers.current()
         is_plausible = micros_between("received_at", "observed_at") <= micros(self.max_lead)
-        newest = summarize(
+        return summarize(
             _frames_with_bed(messages).where(is_plausible),
             self._SIGNAL,
             frame="max(struct(observed_at, message_id))",
             frames="count(*)",
         ).selectExpr(*self._SIGNAL, "frame.*", "frames")
-        return newest.writeStream.outputMode("update").foreachBatch(self._upsert)
-
-    def read(self) -> DataFrame:
-        """The stored table."""
-        return self._state.read()
 
-    def _upsert(self, changed: DataFrame, number: int) -> None:
-        with cached(changed):
+    def process(self, batch: DataFrame, number: int) -> None:
+        with cached(batch) as changed:
             updated = self._matchers.current().narrowed_to(changed).with_winner(changed)
             stored = self._state.read(before=number)
             unchanged = join_null_safe(stored, changed, self._SIGNAL, "left_anti")
             self._state.write(updated.select(*stored.columns).union(unchanged), number)
 
+    def read(self) -> DataFrame:
+        """The stored table."""
+        return self._state.read()
+
 
 class BusiestBeds(BatchwiseJob):
     """The beds that flood the feed, from a summary of fixed size.
@@ -182,8 +187,11 @@ class BusiestBeds(BatchwiseJob):
         self.counters = counters
         self._summary = StateTable(Table(spark, output, "summary", self._SCHEMA))
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return _frames_with_bed(messages).select("location_string")
+
     def process(self, batch: DataFrame, number: int) -> None:
-        arrived = _frames_with_bed(spread(batch)).selectExpr(
+        arrived = batch.selectExpr(
             "explode(array(location_string, NULL)) AS location_string", "1L AS frames"
         )
         both = arrived.union(self._summary.read(before=number))

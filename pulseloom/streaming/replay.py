@@ -2,57 +2,59 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pulseloom import storage
+from pulseloom.operators.ordered import with_quantile_slices
+from pulseloom.session import task_slots
 from pulseloom.sources.messages import spread, stream_messages
 from pulseloom.streaming.job import BatchwiseJob, StreamJob
 
-DEFAULT_DELIVERIES = 2
+MIN_DELIVERIES = 2
+MESSAGES_PER_TASK = 1_000_000
 
+# A delivery comes from only some of the input's splits. Small row groups let all tasks share it.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
-def consecutive_shares(rows: DataFrame, order: str, count: int) -> list[Column]:
-    """Conditions that cut rows into ``count`` runs of about equal size, nulls in the first.
 
-    ``order`` is SQL for a whole number.
-    """
-    shares = [index / count for index in range(1, count + 1)]
-    (cuts,) = rows.select(F.percentile_approx(F.expr(order), shares)).first()
-    beyond = [F.expr(f"{order} IS NOT NULL AND {order} > {cut}") for cut in cuts or [0] * count]
-    bounds = [F.lit(True), *beyond[:-1], F.lit(False)]
-    return [after_start & ~after_end for after_start, after_end in pairwise(bounds)]
-
-
-def replay(job: StreamJob, messages: DataFrame, deliveries: int = DEFAULT_DELIVERIES) -> None:
+def replay(job: StreamJob, messages: DataFrame, deliveries: int | None = None) -> None:
     """Feed stored messages to a job that has not run before, in ``message_id`` order.
 
-    They are landed in several deliveries, and the job is restarted from its progress for each.
+    They are cut into consecutive deliveries, and the job is restarted from its progress for each.
+    By default there are as many as keep each to about a million messages per task.
     """
     for stream in _deliver(messages, job, deliveries):
         job.catch_up(stream)
 
 
-def replay_with_crash(
-    job: BatchwiseJob, messages: DataFrame, deliveries: int = DEFAULT_DELIVERIES
-) -> None:
-    """Like :func:`replay`, but one batch dies after its write and before its progress is saved."""
-    for index, stream in enumerate(_deliver(messages, job, deliveries)):
-        if index == deliveries // 2:
-            _Doomed(job).run_until_crash(stream)
+def replay_with_crash(job: BatchwiseJob, messages: DataFrame, deliveries: int | None = None) -> None:
+    """Like :func:`replay`, but the last batch dies between its write and the saving of progress."""
+    *earlier, last = _deliver(messages, job, deliveries)
+    for stream in earlier:
         job.catch_up(stream)
-
-
-def _deliver(messages: DataFrame, job: StreamJob, deliveries: int) -> Iterator[DataFrame]:
-    """Land one more run of messages each time, and yield the stream that they arrive on."""
-    landing = f"{job.output}/landing"
-    for index, share in enumerate(consecutive_shares(messages, "message_id", deliveries)):
-        delivery = spread(messages.where(share))
-        delivery.write.parquet(landing, mode="append" if index else "errorifexists")
-        yield stream_messages(job.spark, landing)
+    _Doomed(job).run_until_crash(last)
+    job.catch_up(last)
+
+
+def _deliver(messages: DataFrame, job: StreamJob, deliveries: int | None) -> Iterator[DataFrame]:
+    """Land the messages by delivery, and yield streams that each see one delivery more."""
+    spark, landing = job.spark, f"{job.output}/landing"
+    if deliveries is None:
+        capacity = MESSAGES_PER_TASK * task_slots(spark)
+        deliveries = max(MIN_DELIVERIES, math.ceil(messages.count() / capacity))
+    numbered = with_quantile_slices(messages, "message_id", deliveries, "delivery")
+    writer = spread(numbered).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(landing, partitionBy="delivery")
+    landed = storage.numbered_children(spark, landing, "delivery=")
+    for count in range(1, len(landed) + 1):
+        so_far = ",".join(map(str, landed[:count]))
+        yield stream_messages(spark, f"{landing}/delivery={{{so_far}}}")
+    if not landed:
+        yield stream_messages(spark, landing)
 
 
 class _Doomed(BatchwiseJob):
@@ -63,6 +65,9 @@ class _Doomed(BatchwiseJob):
         self._job = job
         self._crashed = False
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return self._job.prepare(messages)
+
     def process(self, batch: DataFrame, number: int) -> None:
         self._job.process(batch, number)
         self._crashed = True

@@ -15,8 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.operators.ordered import SLICE_ROWS_SETTING
-from pulseloom.operators.timeline import BROADCAST_BYTES_SETTING, PAGE_ROWS_SETTING
+from pulseloom import tuning
 from pulseloom.sources import schemas
 
 SECOND = 1_000_000
@@ -26,9 +25,10 @@ DAY = 24 * HOUR
 
 # Under these limits a few hundred rows take the paths that a huge, skewed input would.
 AS_IF_HUGE = {
-    SLICE_ROWS_SETTING: "2",
-    PAGE_ROWS_SETTING: "5",
-    BROADCAST_BYTES_SETTING: "-1",
+    tuning.BROADCAST_BYTES.key: "-1",
+    tuning.WHOLE_HISTORY_STAYS.key: "0",
+    tuning.UNSLICED_GROUP_ROWS.key: "2",
+    tuning.PAGE_ROWS.key: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
