@@ -35,9 +35,18 @@ def double_text(value: Column) -> Column:
     """
     size = F.abs(value)
 
+    def if_exact(text: Column) -> Column:
+        return F.when(text.try_cast("double") == value, text)
+
+    def nearest_or_next(text: Column) -> Column:
+        # Doubles lie twice as far apart above a power of two, so rounding up may succeed alone.
+        last = F.instr(text, "e") - 1
+        raised = F.translate(F.substring(text, last, 1), "012345678", "123456789")
+        return F.coalesce(if_exact(text), if_exact(F.overlay(text, raised, last)))
+
     def first_exact(found: Column, decimals: Column) -> Column:
-        text = F.printf(F.format_string("%%.%de", decimals), value)
-        return F.coalesce(found, F.when(text.try_cast("double") == value, text))
+        rounded = F.printf(F.format_string("%%.%de", decimals), value)
+        return F.coalesce(found, let(rounded, nearest_or_next))
 
     def laid_out(scientific: Column) -> Column:
         plain = _without_trailing_zeros(scientific.try_cast("decimal(38,21)").cast("string"))

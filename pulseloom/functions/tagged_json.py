@@ -22,7 +22,7 @@ from pulseloom.functions.evaluation import let
 
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
-_STRING = r'"((?:[^"\\\x00-\x1f]+|\\.)*+)"'
+_STRING = r'"((?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+)"'
 # Digits are spelt out because Java tests a class without ranges with a single table lookup.
 _NUMBER_LIST = r"\[(?:[-+.,0123456789eE \t\n\r]+|null|NaN|(?<!\+)Infinity)*+\]"
 _BARE_VALUE = rf"((?>{_NUMBER_LIST}|{JSON_NUMBER}|null|true|false|NaN|-?Infinity))"
@@ -105,3 +105,11 @@ def is_number_list(value: Column) -> Column:
 def number_list_of(value: Column) -> Column:
     """A list of numbers and nulls exactly as it was written; null for other values."""
     return F.when(is_number_list(value), F.substring_index(value, "|", 1))
+
+
+def tokens_of(value: Column) -> Column:
+    """A value that is no string as pieces of plain JSON: strings, numbers and single signs."""
+    rest_of_string = r'(?:[^"\\]+|\\.)*+"'
+    nested = F.regexp_replace(value, rf'(")\|({rest_of_string})|"([^"|]*)\|"', "$1$2$3")
+    plain = F.when(value.endswith("|"), F.substring_index(value, "|", 1)).otherwise(nested)
+    return F.regexp_extract_all(plain, F.lit(rf'"{rest_of_string}|{JSON_NUMBER}|\S'), 0)

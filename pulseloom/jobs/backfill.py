@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.linking.visibility import matcher_for
 from pulseloom.operators.frames import parse_messages
@@ -60,10 +60,9 @@ def append_to_named_files(
     """Continue a folder of export files, adding each message at most once over all runs.
 
     ``output`` holds the journal of appends, which must be kept from run to run, and the quarantine.
-    That keeps the rejects of earlier runs, except those that have been exported since.
     """
     appender = FileAppender(files, f"{output}/journal")
-    quarantine = StateTable(message_quarantine(messages.sparkSession, output))
+    quarantine = append_quarantine(messages.sparkSession, output)
     with _records_and_rejects(messages, hospital, options) as (records, rejected):
         appender.append_new(records)
         earlier = quarantine.read().join(messages, "message_id", "left_anti")
@@ -72,6 +71,11 @@ def append_to_named_files(
     return appender
 
 
+def append_quarantine(spark: SparkSession, output: str) -> StateTable:
+    """The rejects of all appends so far, except those that a later append has exported."""
+    return StateTable(message_quarantine(spark, output))
+
+
 def quarantine_messages(
     messages: DataFrame, hospital: Hospital, output: str, options: ExportOptions = DEFAULT_OPTIONS
 ) -> Table:

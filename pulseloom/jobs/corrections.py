@@ -1,11 +1,13 @@
 """Bring a live export in line with hospital records that arrived after its frames.
 
-Both jobs work from the export log alone, may run while the stream does, and change nothing when
+Corrections work from the export log alone, may run while the stream does, and change nothing when
 run a second time. Run only one correction on a log at a time.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pulseloom.operators.frames import parse_messages
 from pulseloom.operators.records import with_destination
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
 from pulseloom.sinks.export_log import LINE_COLUMNS, ExportLog, ExportState, log_entries
+from pulseloom.sinks.named_files import NamedFiles
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
 
@@ -57,6 +60,18 @@ def reattribute(
     return export.revise(materialize(changed), rewrite=True)
 
 
+def publish(log: ExportLog, files: NamedFiles, day: date | None = None) -> DataFrame:
+    """Write the log's lines, or those of one day, as named files, and return their measurements.
+
+    Corrections leave already delivered files alone, because the stream may be appending to them.
+    Publish to a new folder: it then has no file for a destination that has lost all its lines.
+    """
+    lines = log.current().lines()
+    if day is not None:
+        lines = lines.where(F.col("export_day") == day)
+    return files.measure(files.write(lines, "message_id"))
+
+
 def _recovered(export: ExportState, matcher: Matcher, time_zone: str) -> DataFrame:
     matched = matcher.matched_frames(parse_messages(export.quarantine().drop("status")))
     return log_entries(matched, time_zone).selectExpr(

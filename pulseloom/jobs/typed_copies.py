@@ -24,7 +24,9 @@ def store_export_rows(matched: DataFrame, output: str, time_zone: str = "UTC") -
     return table.write(matched.withColumn("export_day", calendar_day("observed_at", time_zone)))
 
 
-def store_research_copy(matched: DataFrame, output: str, secret: str) -> Table:
+def store_research_copy(
+    matched: DataFrame, output: str, secret: str, time_zone: str = "UTC"
+) -> Table:
     """Write the frames to ``<output>/research``, with tokens for patient and encounter numbers.
 
     The same secret always gives the same tokens, so copies made at different times can be joined.
@@ -34,4 +36,5 @@ def store_research_copy(matched: DataFrame, output: str, secret: str) -> Table:
     pseudonyms = Pseudonymiser(spark, secret)
     tokens = {f"{kind}_token": pseudonyms.token(matched[kind], kind) for kind in ("csn", "mrn")}
     table = Table(spark, output, "research", RESEARCH_SCHEMA, partition_by=("export_day",))
-    return table.write(matched.withColumns({**tokens, "export_day": calendar_day("observed_at")}))
+    day = calendar_day("observed_at", time_zone)
+    return table.write(matched.withColumns({**tokens, "export_day": day}))

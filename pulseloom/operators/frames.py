@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions import tagged_json as tagged
-from pulseloom.functions.evaluation import let
 from pulseloom.functions.instants import from_epoch_seconds, is_calendar_time
 from pulseloom.functions.numbers import number_list_length, number_text
 from pulseloom.operators import bodies
@@ -118,17 +117,13 @@ def _status(seconds: Column, rate_json: Column) -> Column:
 def _label(key: str, default: str | None) -> Column:
     """The bed, source or unit as text. A value that is no string becomes its compact JSON."""
     value = F.col(bodies.SCALAR_COLUMNS[key])
+    compact_json = F.array_join(F.transform(tagged.tokens_of(value), _printed), "")
     return (
         F.when(value.isNull(), default)
         .when(value.startswith(tagged.EMPTY_STRING), tagged.string_of(value))
-        .when(value != tagged.NULL, let(value, lambda other: _as_json(key, other)))
+        .when(value != tagged.NULL, compact_json)
     )
 
 
-def _as_json(key: str, value: Column) -> Column:
-    written = tagged.number_of(value)
-    return F.coalesce(
-        F.when(value.rlike(r"^-?\d"), number_text(written)),
-        written,
-        F.from_json("body", f"{key} string")[key],
-    )
+def _printed(token: Column) -> Column:
+    return F.when(token.rlike(r"^-?\d"), number_text(token)).otherwise(token)

@@ -16,7 +16,7 @@ from pulseloom.sources.schemas import TableSchema
 
 
 class SourceError(LookupError):
-    """An input table, or a column that it must have, is missing."""
+    """Something that a job must read is missing: a table, a column or saved progress."""
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
 from pulseloom.sinks.export_log import IS_EXPORTED, ExportLog, log_entries
 from pulseloom.sinks.named_files import FileAppender, NamedFiles
 from pulseloom.sources.messages import MESSAGE_COLUMNS
-from pulseloom.sources.namespaces import Namespace
-from pulseloom.storage import cached
+from pulseloom.sources.namespaces import Namespace, SourceError
+from pulseloom.storage import cached, exists
 from pulseloom.streaming.job import BatchwiseJob
 from pulseloom.streaming.refresh import FreshMatchers
 
@@ -52,6 +52,8 @@ class LiveExport(BatchwiseJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         # A missing table should stop the start, not the first batch some time later.
         self._matchers.current()
+        if self.log.has_batch(0) and not exists(self.spark, self.progress):
+            raise SourceError(f"The export's saved progress is missing: nothing at {self.progress}")
         return parse_messages(messages).select(*EXPORT_INPUT)
 
     def process(self, batch: DataFrame, number: int) -> None:

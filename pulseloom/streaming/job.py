@@ -17,6 +17,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
+        self.progress = f"{output}/progress"
 
     @abstractmethod
     def sink(self, messages: DataFrame) -> DataStreamWriter:
@@ -31,7 +32,7 @@ class StreamJob(ABC):
         self._writer(messages).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self.sink(messages).option("checkpointLocation", f"{self.output}/progress")
+        return self.sink(messages).option("checkpointLocation", self.progress)
 
 
 class BatchwiseJob(StreamJob):

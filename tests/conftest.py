@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
+            # The jobs here are too short to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -33,9 +35,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_huge(spark):
+    """Forces slicing, paging and shuffle joins on."""
+    with settings(spark, AS_IF_HUGE):
+        yield
+
+
 @pytest.fixture(params=["small", "as_if_huge"])
 def either_scale(request, spark):
-    """Runs a test twice: as it is, and with slicing, paging and shuffle joins forced on."""
+    """Runs a test twice: as it is, and as if its input were huge."""
     with settings(spark, AS_IF_HUGE if request.param == "as_if_huge" else {}):
         yield
 
@@ -61,6 +70,11 @@ def empty(tmp_path_factory) -> Model:
     return Model(write_tables(tmp_path_factory.mktemp("empty")))
 
 
+@pytest.fixture(params=["awkward", "sample", "empty"])
+def any_tables(request) -> Model:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def ward_tables() -> dict[str, list[tuple]]:
     """A made-up ward with beds A to G. Visit n has the serial number 00n and the patient Mn."""

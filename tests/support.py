@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from itertools import zip_longest
 from pathlib import Path
@@ -90,6 +91,22 @@ def messages(spark: SparkSession, bodies: Iterable[str | None], **arrival) -> Da
     return spark.createDataFrame(arrow_table("frame_messages", message_rows(bodies, **arrival)))
 
 
+def land(folder: Path, rows: Iterable[tuple]) -> None:
+    """Let one more file of messages appear in a landing folder, all at once."""
+    folder.mkdir(exist_ok=True)
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table("frame_messages", rows), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
+
+
+def contents(folder: Path) -> dict[str, bytes]:
+    return {file.name: file.read_bytes() for file in folder.iterdir()}
+
+
+def modification_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -103,6 +120,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def plain_records(table: pa.Table) -> list[dict]:
     columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     return pa.table(columns, names=table.column_names).to_pylist()
