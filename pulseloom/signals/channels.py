@@ -90,7 +90,7 @@ def _outlines(timed: DataFrame, *kept: str) -> DataFrame:
     """Reduce each frame to its times, its level and spread, and how it enters and leaves."""
     finite = timed.withColumn("v", F.filter("samples", is_finite))
     ranked = finite.selectExpr("*", "size(v) AS n", "sort_array(v) AS ranked")
-    low, high = "get(ranked, int(n / 20))", "get(ranked, n - 1 - int(n / 20))"
+    low, high = "get(ranked, int(n / 50))", "get(ranked, n - 1 - int(n / 50))"
     return ranked.selectExpr(
         "message_id",
         *kept,

@@ -34,14 +34,16 @@ RHYTHM_BY_UNIT = {
     "cmH2O": "breathing",
     "kPa": "breathing",
 }
-# Cycles per minute. For other units, the rate itself tells the two rhythms apart.
-SLOWEST_RATE = 4
-FASTEST_RATE = 240
+# The slowest and fastest cycles per minute that are looked for.
+RATE_RANGES = {"heart": (25, 240), "breathing": (4, 80), None: (4, 240)}
+# For other units, the rate itself tells the two rhythms apart.
 SLOWEST_ASSUMED_HEART_RATE = 40
 MIN_REGULARITY = 0.5
 
 _CELL = 20_000
 _CELLS_PER_MINUTE = MINUTE // _CELL
+# A slow signal leaves cells empty between its samples. So many in a row are not yet a gap.
+_BRIDGED_CELLS = 10
 
 
 def cycle_rates(timed: DataFrame) -> DataFrame:
@@ -66,9 +68,9 @@ def cycle_rates(timed: DataFrame) -> DataFrame:
     minutes = summarize(cells, keys, points="collect_list(struct(cell, value))")
 
     estimate = F.pandas_udf(_estimate_all, "cycles_per_minute double, regularity double")
-    found = minutes.withColumn("found", estimate("points.cell", "points.value"))
-    rate = F.col("found.cycles_per_minute")
     by_unit = F.create_map(*map(F.lit, chain(*RHYTHM_BY_UNIT.items())))[F.col("unit")]
+    found = minutes.withColumn("found", estimate("points.cell", "points.value", by_unit))
+    rate = F.col("found.cycles_per_minute")
     by_rate = F.when(rate >= SLOWEST_ASSUMED_HEART_RATE, "heart").otherwise("breathing")
     return found.select(
         *keys,
@@ -78,20 +80,27 @@ def cycle_rates(timed: DataFrame) -> DataFrame:
     )
 
 
-def _estimate_all(cells: pd.Series, values: pd.Series) -> pd.DataFrame:
-    found = [_estimate(*minute) or (None, None) for minute in zip(cells, values, strict=True)]
+def _estimate_all(cells: pd.Series, values: pd.Series, rhythms: pd.Series) -> pd.DataFrame:
+    minutes = zip(cells, values, rhythms, strict=True)
+    found = [_estimate(*minute) or (None, None) for minute in minutes]
     return pd.DataFrame(found, columns=["cycles_per_minute", "regularity"], dtype=float).round(3)
 
 
-def _estimate(cells: np.ndarray, values: np.ndarray) -> tuple[float, float] | None:
+def _estimate(
+    cells: np.ndarray, values: np.ndarray, rhythm: str | None
+) -> tuple[float, float] | None:
     """The rate and regularity of one minute, given its filled cells and their values."""
+    slowest, fastest = RATE_RANGES.get(rhythm, RATE_RANGES[None])
     low, high = np.quantile(values, [0.02, 0.98], method="nearest")
     if not 0 < high - low < 1e100:
         return None
-    is_plausible = np.abs(values - (low + high) / 2) <= 3 * (high - low)
-    kept = np.clip(values[is_plausible], low, high)
-    centred = (kept - kept.mean()) / (high - low)
-    likeness = _likeness_by_lag(cells[is_plausible] - cells.min(), centred)
+    scaled = (values - low) / (high - low)
+    is_plausible = np.abs(scaled - 0.5) <= 3
+    signal, present = _on_grid(cells[is_plausible], np.clip(scaled[is_plausible], 0, 1))
+    # Widen narrow spikes, and take away slow swings such as those that breathing adds to a pulse.
+    longest = _CELLS_PER_MINUTE // slowest
+    cycles = _local_mean(signal, present, 5) - _local_mean(signal, present, longest // 3)
+    likeness = _likeness_by_lag(cycles * present, present, longest + 2)
 
     inner = likeness[1:-1]
     has_dipped = np.minimum.accumulate(np.nan_to_num(inner, nan=1)) < 0
@@ -102,16 +111,29 @@ def _estimate(cells: np.ndarray, values: np.ndarray) -> tuple[float, float] | No
     lag = peaks[np.argmax(likeness[peaks] >= 0.75 * likeness[peaks].max())]
     before, top, after = likeness[lag - 1 : lag + 2]
     rate = _CELLS_PER_MINUTE / (lag + (before - after) / (2 * (before - 2 * top + after)))
-    return (rate, top) if SLOWEST_RATE <= rate <= FASTEST_RATE else None
+    return (rate, top) if slowest <= rate <= fastest else None
+
+
+def _on_grid(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of every cell from the first filled one to the last, and 1 outside gaps, else 0."""
+    order = np.argsort(cells)
+    cells, values = cells[order], values[order]
+    grid = np.arange(cells[0], cells[-1] + 1)
+    hole = cells[np.searchsorted(cells, grid)] - cells[np.searchsorted(cells, grid, "right") - 1]
+    return np.interp(grid, cells, values), (hole <= _BRIDGED_CELLS).astype(float)
+
+
+def _local_mean(signal: np.ndarray, present: np.ndarray, width: int) -> np.ndarray:
+    """The mean of the cells present among the ``width`` around each."""
+    centred = slice(width // 2, width // 2 + len(signal))
+    total, count = (np.convolve(x, np.ones(width))[centred] for x in (signal * present, present))
+    return total / np.maximum(count, 1)
 
 
-def _likeness_by_lag(cells: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _likeness_by_lag(signal: np.ndarray, present: np.ndarray, lags: int) -> np.ndarray:
     """How well a signal matches itself at each lag, from -1 to 1; NaN where too little overlaps."""
-    size = 2 ** int(2 * cells.max() + 1).bit_length()
-    signal, present = np.zeros(size), np.zeros(size)
-    signal[cells], present[cells] = values, 1
-    spectrum, mask, power = np.fft.rfft([signal, present, signal**2])
-    lags = min(size // 2, _CELLS_PER_MINUTE // SLOWEST_RATE + 2)
+    size = 2 ** (len(signal) + lags).bit_length()
+    spectrum, mask, power = np.fft.rfft([signal, present, signal**2], size)
     product, overlap, energy = np.fft.irfft(
         [abs(spectrum) ** 2, abs(mask) ** 2, (power * mask.conj()).real], size
     )[:, :lags]

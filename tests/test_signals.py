@@ -15,7 +15,6 @@ from tests.brute_force import signals as brute_force
 from tests.support import assert_rows, body, messages, rows_of
 
 NOON = 1704196800
-RATE = 100
 
 
 def heartbeat(per_minute, height=1.0):
@@ -33,14 +32,14 @@ def breath(per_minute):
     return lambda seconds: math.sin(2 * math.pi * seconds * per_minute / 60)
 
 
-def recording(signal, seconds, unit="mV"):
+def recording(signal, seconds, unit="mV", rate=100):
     """One frame per second, with a little noise."""
     noise = random.Random(unit)
 
     def samples(start):
-        return [round(signal(start + n / RATE) + noise.gauss(0, 0.005), 3) for n in range(RATE)]
+        return [round(signal(start + n / rate) + noise.gauss(0, 0.005), 3) for n in range(rate)]
 
-    return [body("A", NOON + start, samples(start), unit=unit, samplingRate=RATE) for start in seconds]
+    return [body("A", NOON + at, samples(at), unit=unit, samplingRate=rate) for at in seconds]
 
 
 def timed(spark, ward, bodies):
@@ -52,9 +51,11 @@ def test_rates_are_found_across_frames_gaps_and_artefacts(spark, ward):
     bodies = [
         *recording(heartbeat(73), [*range(15), *range(22, 30), *range(36, 60)]),
         *recording(lambda _: 0, range(30, 35)),
-        body("A", NOON + 35, [3.4e38, None, math.nan, 0.1], samplingRate=RATE),
+        body("A", NOON + 35, [3.4e38, None, math.nan, 0.1], samplingRate=100),
         *recording(heartbeat(151, height=40), range(20), "mmHg") * 2,
+        *recording(lambda at: heartbeat(64)(at) + breath(16)(at), range(30), "%"),
         *recording(breath(11.5), range(60), "Ohm"),
+        *recording(breath(17), range(20), "kPa", rate=25),
         *recording(lambda _: chance.random(), range(60), "µV"),
     ]
     rates = cycle_rates(timed(spark, ward, chance.sample(bodies, len(bodies))))
@@ -63,7 +64,9 @@ def test_rates_are_found_across_frames_gaps_and_artefacts(spark, ward):
         [
             ("mV", "heart", 73.0),
             ("mmHg", "heart", 151.0),
+            ("%", "heart", 64.0),
             ("Ohm", "breathing", 11.5),
+            ("kPa", "breathing", 17.0),
             ("µV", None, None),
         ],
         tolerance=0.01,
