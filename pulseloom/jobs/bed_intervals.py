@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.linking.history import candidate_visits
 from pulseloom.operators.columns import summarize
+from pulseloom.operators.joins import salted_join
 from pulseloom.operators.ordered import OrderedGroups, following
 from pulseloom.sinks.tables import BatchTable, StateTable, Table
 from pulseloom.sources.hospital import Hospital
@@ -57,8 +58,9 @@ class BedIntervals:
             .select(*columns)
             .union(candidate_visits(new_visits).select(*columns))
         )
-        beds = arrived.select("location_string").distinct()
-        affected = stored.join(beds, "location_string", "left_semi").select(*columns)
+        beds = arrived.selectExpr("location_string", "true AS is_touched").distinct()
+        marked = salted_join(stored, beds, ["location_string"], "left")
+        affected = marked.where("is_touched").select(*columns)
         starts = summarize(
             affected.union(arrived),
             ["location_string", "valid_from"],
@@ -66,7 +68,7 @@ class BedIntervals:
         ).select("location_string", "valid_from", "visit.*")
         periods = OrderedGroups.of(starts, ["location_string"], ["valid_from"])
         redone = periods.scan(next_from=following("valid_from")).rows
-        untouched = stored.join(beds, "location_string", "left_anti")
+        untouched = marked.where("is_touched IS NULL").drop("is_touched")
         self._intervals.write(untouched.unionByName(redone), done + 1)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pulseloom.functions.instants import calendar_day, from_epoch_seconds
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.export_lines import parse_export_lines
-from pulseloom.operators.ordered import numbered
+from pulseloom.operators.ordered import OrderedGroups
 from pulseloom.sinks.named_files import NamedFiles
 from pulseloom.sinks.quarantine import line_quarantine
 from pulseloom.sinks.tables import Table
@@ -47,6 +47,6 @@ def compact_exports(lines: DataFrame, output: str) -> DataFrame:
             ["file_name", "observation_time", "line"],
             line_id="min(line_id)",
         )
-        ordered = numbered(distinct, ["file_name"], ["observation_time", "line_id"], "line_no")
+        in_order = OrderedGroups.of(distinct, ["file_name"], ["observation_time", "line_id"])
     files = NamedFiles(spark, f"{output}/files")
-    return files.read_records(files.write(ordered, "line_no"))
+    return files.read_records(files.write(in_order.numbered("line_no"), "line_no"))

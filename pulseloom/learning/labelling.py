@@ -25,7 +25,7 @@ def infer_units(messages: DataFrame) -> DataFrame:
 
 
 def rate_quality(messages: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Predict every frame's quality label, learning from the latest verdict on each reviewed one."""
+    """Predict every frame's quality label, learning from the latest verdict where there is one."""
     verdicts = summarize(
         reviews.where("label IS NOT NULL"), ["message_id"], label="max_by(label, review_id)"
     )

@@ -14,11 +14,13 @@ from pulseloom.functions.instants import MINUTE, SECOND, shift_instant
 from pulseloom.linking.history import candidate_visits
 from pulseloom.linking.matching import WINNER_COLUMNS
 from pulseloom.operators.columns import summarize
+from pulseloom.operators.joins import salted_join
 from pulseloom.operators.ordered import OrderedGroups, following, total_before
 from pulseloom.operators.ranges import explode_range
 from pulseloom.operators.timeline import Timeline
 from pulseloom.session import shuffle_width
 from pulseloom.sources.hospital import Hospital
+from pulseloom.storage import materialize
 
 _BED = ["location_string"]
 _ROWS_PER_SHELF = 256
@@ -43,7 +45,7 @@ def visit_candidates(requests: DataFrame, hospital: Hospital) -> DataFrame:
     bounded = timeline.lookup(bounded, "window_end", "end_place AS beyond").fillna(0, "lowest")
 
     shelves = explode_range(
-        bounded.where("eve IS NOT NULL AND lowest < beyond"),
+        materialize(bounded.where("eve IS NOT NULL AND lowest < beyond")),
         f"lowest DIV {_ROWS_PER_SHELF}",
         f"(beyond - 1) DIV {_ROWS_PER_SHELF}",
         "shelf",
@@ -53,7 +55,7 @@ def visit_candidates(requests: DataFrame, hospital: Hospital) -> DataFrame:
     # Each of these small rows fans out to a whole shelf, so their size says little about the work.
     spread = shelves.repartition(shuffle_width(requests.sparkSession), *requests.columns, "shelf")
     return (
-        spread.join(history, [*_BED, "shelf"])
+        salted_join(spread, history, [*_BED, "shelf"])
         .where("place >= lowest AND place < beyond")
         .selectExpr(*requests.columns, "beyond - place AS candidate_no", *WINNER_COLUMNS)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pulseloom.functions.instants import DAY, SECOND, floor_instant, micros, shi
 from pulseloom.linking.history import candidate_visits
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.ordered import OrderedGroups
-from pulseloom.operators.sizes import Measured
+from pulseloom.operators.sizes import GroupSizes, broadcast_if_small
 from pulseloom.operators.timeline import Timeline
 from pulseloom.options import DEFAULT_LOOKBACK
 from pulseloom.sources.hospital import Hospital
@@ -43,6 +43,20 @@ def with_lookback_window(frames: DataFrame, lookback: timedelta = DEFAULT_LOOKBA
     return ended.withColumn("window_start", shift_instant("window_end", -micros(lookback)))
 
 
+class _Demand(NamedTuple):
+    """The beds and days that some probes ask about, and how the probes are spread over the beds."""
+
+    days: DataFrame
+    per_bed: GroupSizes
+
+    @classmethod
+    def of(cls, probes: DataFrame, at: str) -> _Demand:
+        dated = probes.select("location_string", floor_instant(at, DAY).alias("day"))
+        days = materialize(dated.groupBy("location_string", "day").count())
+        per_bed = GroupSizes.of(days, ["location_string"], weight="count")
+        return cls(broadcast_if_small(days.drop("count"), per_bed.size_bytes), per_bed)
+
+
 class Matcher:
     """The hospital tables, prepared on first use for any number of lookups.
 
@@ -55,11 +69,11 @@ class Matcher:
         hospital: Hospital,
         lookback: timedelta = DEFAULT_LOOKBACK,
         *,
-        asked_days: DataFrame | None = None,
+        demand: _Demand | None = None,
     ) -> None:
         self.hospital = hospital
         self.lookback = lookback
-        self._asked_days = asked_days
+        self._demand = demand
 
     @property
     def rereads_frames(self) -> bool:
@@ -74,9 +88,8 @@ class Matcher:
         """
         if not self._is_large:
             return self
-        days = probes.select("location_string", floor_instant(at, DAY).alias("day")).distinct()
-        asked = Measured.of(days).join_side
-        return type(self)(self.hospital.at_beds(asked), self.lookback, asked_days=asked)
+        demand = _Demand.of(probes, at)
+        return type(self)(self.hospital.at_beds(demand.days), self.lookback, demand=demand)
 
     def with_latest_visit(self, requests: DataFrame) -> DataFrame:
         """Add the newest visit at ``location_string`` from ``window_start`` to ``window_end``.
@@ -136,7 +149,7 @@ class Matcher:
     def _is_large(self) -> bool:
         stays = self.hospital.stays
         limit = WHOLE_HISTORY_STAYS.of(stays.sparkSession)
-        return self._asked_days is None and stays.count() > limit
+        return self._demand is None and stays.count() > limit
 
     @cached_property
     def _candidates(self) -> DataFrame:
@@ -154,13 +167,14 @@ class Matcher:
             since="min(valid_from)",
             visit=f"max(struct({', '.join(WINNER_COLUMNS)}, visible_from))",
         ).selectExpr("location_string", "since", "visit.*")
-        return Timeline(OrderedGroups.of(changes, ["location_string"], ["since"]))
+        in_order = OrderedGroups.of(changes, ["location_string"], ["since"])
+        return Timeline(in_order, self._demand.per_bed if self._demand else None)
 
     def _with_period(self, visits: DataFrame) -> DataFrame:
-        """Add ``period``: each start has its own, but a day that nobody asks about needs just one."""
-        if self._asked_days is None:
+        """Add ``period``: each start has its own, but a day that no probe asks about has one."""
+        if self._demand is None:
             return visits.selectExpr("*", "valid_from AS period")
-        asked = self._asked_days.selectExpr("*", "true AS is_asked")
+        asked = self._demand.days.selectExpr("*", "true AS is_asked")
         return (
             visits.withColumn("day", floor_instant("valid_from", DAY))
             .join(asked, ["location_string", "day"], "left")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pulseloom.functions.instants import LAST_MICROSECOND
 from pulseloom.linking.history import bed_history
 from pulseloom.operators.columns import summarize
+from pulseloom.operators.joins import salted_join
 from pulseloom.operators.ordered import OrderedGroups, rows_before, total_before
 from pulseloom.operators.ranges import BLOCK, blocks_of_points, blocks_of_ranges
 from pulseloom.operators.spans import merge_spans
@@ -92,7 +93,7 @@ class Occupancy:
 
     def _latest_arrivals(self) -> DataFrame:
         """The movements, each with the ``arrival`` admitted last among the stays then running."""
-        longest = self._movements.largest
+        longest = self._movements.sizes.largest
         steps = materialize(self._movements.scan(step=rows_before()).rows)
         stays = self._stays.join(
             steps.selectExpr(*_BED, "at AS span_start", "step AS first_step"), [*_BED, "span_start"]
@@ -102,5 +103,6 @@ class Occupancy:
             _BED_BLOCK,
             arrival="max(struct(span_start, hospital_visit_id, mrn, csn))",
         )
-        running = blocks_of_points(steps, "step", longest).join(per_block, _BED_BLOCK, "left")
+        blocks = blocks_of_points(steps, "step", longest)
+        running = salted_join(blocks, per_block, _BED_BLOCK, "left")
         return summarize(running, [*_BED, "at", "occupants"], arrival="max(arrival)")

@@ -17,9 +17,10 @@ from pulseloom.functions.instants import SECOND, micros
 from pulseloom.linking.history import candidate_visits
 from pulseloom.linking.matching import WINNER_COLUMNS, Matcher, with_lookback_window
 from pulseloom.operators.columns import summarize
+from pulseloom.operators.joins import salted_join
 from pulseloom.operators.ordered import OrderedGroups, max_before
 from pulseloom.operators.ranges import BLOCK, blocks_of_points, blocks_of_ranges
-from pulseloom.operators.sizes import Measured
+from pulseloom.operators.sizes import measured_side
 from pulseloom.options import ExportOptions
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
@@ -51,12 +52,10 @@ class AsReceivedMatcher(Matcher):
         questions = materialize(matched.where(is_premature).select(*_QUESTION).distinct())
         if questions.isEmpty():
             return matched
-        answers = Measured.of(self._newest_visible(questions))
-        revised = {
-            "status": F.expr(f"IF({is_premature} AND visit IS NULL, 'no_visit', status)"),
-            **{name: F.expr(f"IF({is_premature}, visit.{name}, {name})") for name in WINNER_COLUMNS},
-        }
-        return matched.join(answers.join_side, _QUESTION, "left").withColumns(revised).drop("visit")
+        answers = measured_side(self._newest_visible(questions))
+        revised = {c: F.expr(f"IF({is_premature}, visit.{c}, {c})") for c in WINNER_COLUMNS}
+        revised["status"] = F.expr(f"IF({is_premature} AND visit IS NULL, 'no_visit', status)")
+        return matched.join(answers, _QUESTION, "left").withColumns(revised).drop("visit")
 
     def with_first_visible_visit(self, frames: DataFrame) -> DataFrame:
         """Add when a visit in each frame's lookback window first became known, and the winner then.
@@ -73,11 +72,10 @@ class AsReceivedMatcher(Matcher):
             _BED_BLOCK,
             first=f"min(struct({urgency} AS urgency, visible_from, visit))",
         )
-        found = self._window_blocks(windows).join(per_block, _BED_BLOCK)
-        answers = summarize(found, _WINDOW, first="min(first)")
-        return frames.join(
-            answers.selectExpr(*_WINDOW, "first.visible_from", "first.visit.*"), _WINDOW, "left"
-        )
+        found = salted_join(self._window_blocks(windows), per_block, _BED_BLOCK)
+        firsts = summarize(found, _WINDOW, first="min(first)")
+        answers = firsts.selectExpr(*_WINDOW, "first.visible_from", "first.visit.*")
+        return salted_join(frames, answers, _WINDOW, "left")
 
     @cached_property
     def _candidates(self) -> DataFrame:
@@ -110,9 +108,9 @@ class AsReceivedMatcher(Matcher):
 
     def _within_reach(self, windows: DataFrame, **per_bed: str) -> DataFrame:
         """Each ``visit`` that began in the span of its bed's windows, with aggregates of these."""
-        spans = summarize(windows, _BED, opens="min(window_start)", ends="max(window_end)", **per_bed)
+        span = {"opens": "min(window_start)", "ends": "max(window_end)"}
         return (
-            self._candidates.join(spans, _BED)
+            salted_join(self._candidates, summarize(windows, _BED, **span, **per_bed), _BED)
             .where("valid_from BETWEEN opens AND ends")
             .selectExpr("*", f"{_VISIT} AS visit")
         )

@@ -20,16 +20,6 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return passed_on.drop(*computed)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on equally named keys for which null is a value of its own, keeping the left's keys."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
-
-
 def summarize(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """``GROUP BY keys`` with one column for each named SQL aggregate."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pulseloom.operators.columns import summarize
+from pulseloom.operators.joins import salted_join
 from pulseloom.storage import materialize
 
 _BATCHES_IN_MEMORY = 100
@@ -28,7 +29,7 @@ def links_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFram
     """
     lowest = summarize(rows, shared, other=f"min({node})", highest=f"max({node})")
     return (
-        rows.join(lowest.where("other < highest"), list(shared))
+        salted_join(rows, lowest.dropna().where("other < highest"), shared)
         .where(f"{node} != other")
         .selectExpr(f"{node} AS node", "other")
     )
@@ -56,12 +57,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "other")
-    return links.join(onward, "other", "left").selectExpr("node", "nvl(lowest, other) AS other")
+    moved = salted_join(links, onward, ["other"], "left")
+    return moved.selectExpr("node", "nvl(lowest, other) AS other")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all of its lower neighbours, to the lowest of them."""
-    return links.join(_lowest_neighbours(links), "node").selectExpr(
+    return salted_join(links, _lowest_neighbours(links), ["node"]).selectExpr(
         "IF(other = lowest, node, other) AS node", "lowest AS other"
     )
 

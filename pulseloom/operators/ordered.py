@@ -17,12 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulseloom.operators.sizes import row_bytes
-from pulseloom.session import shuffle_width
+from pulseloom.operators.sizes import GroupSizes
 from pulseloom.storage import materialize
-from pulseloom.tuning import UNSLICED_GROUP_ROWS
-
-SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -79,49 +75,28 @@ def following(value: str) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` (null is a value of its own) in rising ``order``, nulls first.
-
-    Attributes:
-        largest: an upper bound on the number of rows in one group.
-        size_bytes: the measured size of all rows in memory.
-    """
+    """Rows grouped by ``keys`` (null is a value of its own) in rising ``order``, nulls first."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    largest: int
-    size_bytes: int
+    sizes: GroupSizes
     _rows: DataFrame
-    _is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Compute ``rows`` now, and measure and slice their groups.
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: bool = False
+    ) -> OrderedGroups:
+        """Measure and slice the groups, first storing ``rows`` unless they are ``stored`` already.
 
         The first order column must be a number or a timestamp. Rows that agree in it stay in one
         slice, so aggregate rows that can tie in great numbers before passing them in.
         """
-        spark = rows.sparkSession
-        rows = materialize(rows)
-        width = shuffle_width(spark)
-        group = F.xxhash64(*keys)
-        # At most `width` groups can exceed a task's fair share, so no more need to be fetched.
-        sizes = (
-            rows.select(group.alias("group"), F.expr(f"{row_bytes(rows.schema)} AS bytes"))
-            .rollup("group")
-            .agg(F.expr("count(*) AS n"), F.expr("sum(bytes) AS bytes"))
-            .orderBy(F.desc("n"))
-            .take(width + 1)
-        )
-        total = max((size.n for size in sizes), default=0)
-        size_bytes = max((size.bytes for size in sizes), default=0)
-        counts = {size.group: size.n for size in sizes if size.group is not None}
-        fair_share = max(UNSLICED_GROUP_ROWS.of(spark), total / width)
-        oversized = {key: count for key, count in counts.items() if count > fair_share}
-        if oversized:
-            slices = math.ceil(SLICES_PER_TASK * sum(oversized.values()) / fair_share)
-            rows = with_quantile_slices(rows, order[0], slices, "_slice", group.isin(*oversized))
-        largest = max(counts.values(), default=0)
-        return cls(tuple(keys), tuple(order), largest, size_bytes, rows, bool(oversized))
+        rows = rows if stored else materialize(rows)
+        sizes = GroupSizes.of(rows, keys)
+        if sizes.crowded:
+            slices = sizes.parts_for(sum(sizes.crowded.values()))
+            rows = with_quantile_slices(rows, order[0], slices, "_slice", sizes.is_crowded)
+        return cls(tuple(keys), tuple(order), sizes, rows)
 
     @property
     def rows(self) -> DataFrame:
@@ -140,7 +115,7 @@ class OrderedGroups:
         def gathered(source: DataFrame, window: WindowSpec) -> DataFrame:
             return source.withColumns({name: s.gather(name, window) for name, s in scans.items()})
 
-        if not self._is_sliced:
+        if not self.sizes.crowded:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return replace(self, _rows=gathered(rows, window))
 
@@ -157,6 +132,10 @@ class OrderedGroups:
         window = Window.partitionBy(*self.keys, "_slice").orderBy("_end", *self.order)
         return replace(self, _rows=gathered(padded, window).where("_end = 0").drop("_end"))
 
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with a column that counts them from 1 within each group."""
+        return self.scan(**{name: rows_before()}).derive(**{name: f"{name} + 1"}).rows
+
 
 def with_quantile_slices(
     rows: DataFrame, order: str, slices: int, name: str, among: Column | None = None
@@ -173,9 +152,3 @@ def with_quantile_slices(
     splits = sorted({-math.inf, *cuts, sys.float_info.max, math.inf})
     sliced = Bucketizer(splits=splits, inputCol="_place", outputCol=name).transform(placed)
     return sliced.withColumn(name, F.when(among, F.col(name).cast("int"))).drop("_place")
-
-
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add a column that counts the rows of each group from 1."""
-    groups = OrderedGroups.of(rows, keys, order).scan(**{name: rows_before()})
-    return groups.derive(**{name: f"{name} + 1"}).rows

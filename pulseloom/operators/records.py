@@ -12,7 +12,7 @@ from pulseloom.functions.evaluation import let
 from pulseloom.functions.file_names import export_file_name
 from pulseloom.functions.instants import calendar_day
 from pulseloom.functions.numbers import number_list_text, number_text, respaced
-from pulseloom.operators.ordered import numbered
+from pulseloom.operators.ordered import OrderedGroups
 
 
 def with_destination(matched: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -62,5 +62,5 @@ def export_records(matched: DataFrame, time_zone: str = "UTC") -> DataFrame:
 
 
 def with_line_numbers(records: DataFrame) -> DataFrame:
-    """Add ``line_no``, the place of each record in its file, which is its order of arrival."""
-    return numbered(records, ["file_name"], ["message_id"], "line_no")
+    """Add ``line_no``, the place in its file by order of arrival, to each stored record."""
+    return OrderedGroups.of(records, ["file_name"], ["message_id"], stored=True).numbered("line_no")

@@ -1,40 +1,75 @@
-"""Measure rows, so that a broadcast rests on their real size and not on an estimate."""
+"""Measure rows, so that broadcasts and splits rest on real sizes and not on estimates."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from pulseloom.session import shuffle_width
 from pulseloom.storage import materialize
-from pulseloom.tuning import BROADCAST_BYTES
+from pulseloom.tuning import BROADCAST_BYTES, UNSPLIT_GROUP_ROWS
+
+# Parts are dealt to tasks by hash, so each must be well below a fair share to even out.
+_PARTS_PER_SHARE = 4
 
 
 @dataclass(frozen=True)
-class Measured:
-    """Rows that have been computed and stored, with their size in memory."""
+class GroupSizes:
+    """How rows are spread over the groups that ``keys`` form.
+
+    Attributes:
+        size_bytes: the size of all rows in memory.
+        largest: an upper bound on the number of rows in one group.
+        fair_share: the most rows that one task should be given.
+        crowded: the number of rows in each group that has more, by the hash of its keys.
+    """
 
-    rows: DataFrame
+    keys: tuple[str, ...]
     size_bytes: int
+    largest: int
+    fair_share: float
+    crowded: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Measured:
-        """Compute and measure ``rows`` now."""
-        rows = materialize(rows)
-        (size_bytes,) = rows.selectExpr(f"sum({row_bytes(rows.schema)})").first()
-        return cls(rows, size_bytes or 0)
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: str = "1L") -> GroupSizes:
+        """Read ``rows`` now. ``weight`` is SQL for how many rows each one stands for."""
+        width = shuffle_width(rows.sparkSession)
+        measures = (F.expr(f"{weight} AS n"), F.expr(f"{_row_bytes(rows.schema)} AS bytes"))
+        # At most `width` groups can exceed a task's fair share, so no more need to be fetched.
+        sizes = (
+            rows.select(F.xxhash64(*keys).alias("group"), *measures)
+            .rollup("group")
+            .agg(F.expr("sum(n) AS n"), F.expr("sum(bytes) AS bytes"))
+            .orderBy(F.desc("n"))
+            .take(width + 1)
+        )
+        total = max((size.n for size in sizes), default=0)
+        size_bytes = max((size.bytes for size in sizes), default=0)
+        counts = {size.group: size.n for size in sizes if size.group is not None}
+        fair_share = max(UNSPLIT_GROUP_ROWS.of(rows.sparkSession), total / width)
+        crowded = {group: count for group, count in counts.items() if count > fair_share}
+        return cls(tuple(keys), size_bytes, max(counts.values(), default=0), fair_share, crowded)
 
     @property
-    def is_empty(self) -> bool:
-        """Whether there are no rows."""
-        return self.size_bytes == 0
+    def is_crowded(self) -> Column:
+        """Whether a row belongs to a crowded group."""
+        return F.xxhash64(*self.keys).isin(*self.crowded)
 
-    @property
-    def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small enough."""
-        return broadcast_if_small(self.rows, self.size_bytes)
+    def parts_for(self, rows: int) -> int:
+        """Into how many parts so many rows should be split."""
+        return math.ceil(_PARTS_PER_SHARE * rows / self.fair_share)
+
+
+def measured_side(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join now, and mark it for broadcast if it turns out to be small."""
+    rows = materialize(rows)
+    (size_bytes,) = rows.selectExpr(f"nvl(sum({_row_bytes(rows.schema)}), 0)").first()
+    return broadcast_if_small(rows, size_bytes)
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: float) -> DataFrame:
@@ -42,7 +77,7 @@ def broadcast_if_small(rows: DataFrame, size_bytes: float) -> DataFrame:
     return F.broadcast(rows) if size_bytes <= BROADCAST_BYTES.of(rows.sparkSession) else rows
 
 
-def row_bytes(schema: StructType, prefix: str = "") -> str:
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for the size of a row in Spark's binary format."""
     fields = (_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)
     return " + ".join(["16L", *fields])
@@ -50,7 +85,7 @@ def row_bytes(schema: StructType, prefix: str = "") -> str:
 
 def _value_bytes(name: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        return row_bytes(kind, f"{name}.")
+        return _row_bytes(kind, f"{name}.")
     if isinstance(kind, ArrayType):
         item = _value_bytes("item", kind.elementType)
         return f"coalesce(aggregate({name}, 24L, (bytes, item) -> bytes + {item}), 8)"

@@ -6,7 +6,7 @@ probe first finds its page, by a join against the far smaller table of page boun
 on key and page. So no probe meets more than one page of rows per join, however long the history.
 
 Each side is broadcast only if its measured size is below a limit, in which case the probes are not
-shuffled at all. Otherwise it is a shuffle join, and adaptive execution splits skewed partitions.
+shuffled at all. Otherwise it is a shuffle join, in which pages with many probes are salted.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.operators.columns import summarize
+from pulseloom.operators.joins import with_salt
 from pulseloom.operators.ordered import OrderedGroups, following, rows_before
-from pulseloom.operators.sizes import broadcast_if_small
+from pulseloom.operators.sizes import GroupSizes
 from pulseloom.storage import materialize
-from pulseloom.tuning import PAGE_ROWS
+from pulseloom.tuning import BROADCAST_BYTES, PAGE_ROWS
 
 
 class Timeline:
@@ -26,11 +27,15 @@ class Timeline:
 
     ``changes`` must have one row per key and instant. A null instant means "from the beginning".
     Each row gains ``until``, the next row's instant, and ``position``, counted from 0 in its key.
+
+    ``demand`` says how the probes will be spread over the keys. Without it, a shuffle join reads
+    the probes once more to find out.
     """
 
-    def __init__(self, changes: OrderedGroups) -> None:
+    def __init__(self, changes: OrderedGroups, demand: GroupSizes | None = None) -> None:
         (self._since,) = changes.order
         self._changes = changes
+        self._demand = demand
         periods = changes.scan(position=rows_before(), until=following(self._since)).rows
         self._page_rows = max(2, PAGE_ROWS.of(periods.sparkSession))
         # Each level of pages is derived from the periods, which should not be sorted for each.
@@ -52,7 +57,7 @@ class Timeline:
     def _page_lengths(self) -> list[int]:
         """Periods per page, per page of pages and so on, longest first, as far as needed."""
         lengths, length = [], self._page_rows
-        while length < self._changes.largest:
+        while length < self._changes.sizes.largest:
             lengths.insert(0, length)
             length *= self._page_rows
         return lengths
@@ -69,19 +74,21 @@ class Timeline:
 
     def _join(self, probes: DataFrame, pages: DataFrame, length: int, *columns: str) -> DataFrame:
         """Join each probe to the row of ``pages``, within its current page, that covers it."""
-        keys = self._changes.keys
-        helpers = {
-            **{f"_key_{key}": key for key in keys},
-            "_parent": f"page DIV {self._page_rows}",
-            "_since": self._since,
-            "_until": "until",
-        }
+        keys, sizes = [*self._changes.keys, "_page"], self._changes.sizes
+        pages = pages.selectExpr("*", f"page DIV {self._page_rows} AS _page")
+        if sizes.size_bytes / length <= BROADCAST_BYTES.of(pages.sparkSession):
+            pages = F.broadcast(pages)
+        elif not probes.isStreaming:
+            demand = self._demand or GroupSizes.of(probes.select(*keys), keys)
+            rows_per_key = sizes.largest // length if self._demand else self._page_rows
+            probes, pages = with_salt(probes, pages, demand, rows_per_key)
+            keys.append("_salt")
+
+        helpers = {**{f"_key_{key}": key for key in keys}, "_since": self._since, "_until": "until"}
         side = pages.selectExpr(*(f"{sql} AS {name}" for name, sql in helpers.items()), *columns)
-        side = broadcast_if_small(side, self._changes.size_bytes / length)
         covers = [
             *(f"{key} = _key_{key}" for key in keys),
-            "_page = _parent",
             "coalesce(_since, _at) <= _at",
             "(_until IS NULL OR _at < _until)",
         ]
-        return probes.join(side, F.expr(" AND ".join(covers)), "left").drop(*helpers)
+        return probes.join(side, F.expr(" AND ".join(covers)), "left").drop(*helpers, "_salt")

@@ -24,7 +24,7 @@ STATED_QUERIES = tuple(_QUERIES)
 
 
 def statement(name: str) -> str:
-    """One query as a single statement, with all that it selects from as common table expressions."""
+    """One query as a single statement, with all that it selects from in its ``WITH`` clause."""
     needs, pending = {}, [name]
     while pending:
         current = pending.pop()

@@ -3,7 +3,8 @@ WITH compared AS (
     FROM matched_frames
 )
 SELECT file_name, count(*) AS frames, count(DISTINCT hospital_visit_id) AS visits,
-       count(DISTINCT location_string) AS beds, count(DISTINCT [source_system, unit]) AS label_pairs,
+       count(DISTINCT location_string) AS beds,
+       count(DISTINCT [source_system, unit]) AS label_pairs,
        count(DISTINCT sampling_rate) FILTER (isfinite(sampling_rate)) AS rates,
        count(DISTINCT observed_at) FILTER (clashes) AS clashing_times
 FROM compared

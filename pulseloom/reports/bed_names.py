@@ -18,7 +18,7 @@ def suggest_bed_names(frames: DataFrame, locations: DataFrame) -> DataFrame:
     in code point order is the ``suggestion``.
     """
     listed = locations.select("location_string").distinct()
-    used = summarize(frames.dropna(subset="location_string"), ["location_string"], frames="count(*)")
+    used = summarize(frames, ["location_string"], frames="count(*)").dropna()
     unknown = materialize(
         used.join(listed, "location_string", "left_anti").selectExpr("*", _PLAIN_FORM)
     )

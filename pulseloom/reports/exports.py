@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pulseloom.functions.instants import calendar_day, from_epoch_seconds
 from pulseloom.functions.numbers import is_finite
 from pulseloom.linking.history import patient_visits
-from pulseloom.operators.columns import join_null_safe, summarize
+from pulseloom.operators.columns import summarize
 from pulseloom.operators.export_lines import parse_export_lines
+from pulseloom.operators.joins import join_null_safe, salted_join
 from pulseloom.operators.ordered import OrderedGroups, max_before, previous
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
@@ -31,10 +32,10 @@ def manifest(filed: DataFrame) -> DataFrame:
     )
 
 
-def lateness(filed: DataFrame) -> DataFrame:
-    """Per file, the frames that came after its day was over, and those that came out of order."""
-    arrivals = filed.select("file_name", "export_day", "message_id", "observed_at", "received_at")
-    in_order = OrderedGroups.of(arrivals, ["file_name"], ["message_id"])
+def lateness(lines: DataFrame) -> DataFrame:
+    """Per file of a stored export, the frames that came after its day, and those out of order."""
+    arrivals = lines.select("file_name", "export_day", "message_id", "observed_at", "received_at")
+    in_order = OrderedGroups.of(arrivals, ["file_name"], ["message_id"], stored=True)
     compared = in_order.scan(newest_so_far=max_before("observed_at")).rows
     return summarize(
         compared.withColumn("received_day", calendar_day("received_at")),
@@ -178,7 +179,7 @@ def audit_earlier_files(lines: DataFrame, hospital: Hospital) -> DataFrame:
     in_order = OrderedGroups.of(parsed, ["file_name", "status"], ["line_id"])
     compared = in_order.scan(previous_time=previous("observation_time")).rows
     return summarize(
-        compared.join(known.distinct(), ["csn", "mrn"], "left"),
+        salted_join(compared, known.distinct(), ["csn", "mrn"], "left"),
         ["file_name"],
         line_count="count(*)",
         bad_lines="count_if(status != 'ok')",

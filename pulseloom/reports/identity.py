@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pulseloom.linking.occupancy import covering_stays
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.components import connected_components, links_through
+from pulseloom.operators.joins import salted_join
 from pulseloom.operators.ordered import OrderedGroups, max_before
 from pulseloom.operators.timeline import Timeline
 from pulseloom.reports.attribution import reigns
@@ -31,7 +32,7 @@ def patient_identity_groups(matched: DataFrame, patients: DataFrame) -> DataFram
         .selectExpr("mrn_id", "nvl(component, mrn_id) AS person_id", "nvl(frames, 0) AS frames")
     )
     people = summarize(records, ["person_id"], records="count(*)", person_frames="sum(frames)")
-    return records.join(people, "person_id").select("mrn_id", *people.columns)
+    return salted_join(records, people, ["person_id"]).select("mrn_id", *people.columns)
 
 
 def mixed_encounter_groups(filed: DataFrame, hospital: Hospital) -> DataFrame:
@@ -48,8 +49,9 @@ def mixed_encounter_groups(filed: DataFrame, hospital: Hospital) -> DataFrame:
         "node AS hospital_visit_id", "component AS group_id"
     )
     won = summarize(frames, ["hospital_visit_id"], frames="count(*)")
+    groups = summarize(members, ["group_id"], group_size="count(*)")
     return (
-        members.join(summarize(members, ["group_id"], group_size="count(*)"), "group_id")
+        salted_join(members, groups, ["group_id"])
         .join(won, "hospital_visit_id", "left")
         .selectExpr("hospital_visit_id", "group_id", "group_size", "nvl(frames, 0) AS frames")
     )

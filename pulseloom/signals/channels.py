@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.numbers import is_finite
-from pulseloom.operators.columns import join_null_safe, summarize
+from pulseloom.operators.columns import summarize
 from pulseloom.operators.frames import first_copies
-from pulseloom.operators.ordered import OrderedGroups, following, numbered, previous, total_before
+from pulseloom.operators.joins import salted_join
+from pulseloom.operators.ordered import OrderedGroups, following, previous, total_before
 from pulseloom.operators.records import with_destination
-from pulseloom.operators.sizes import Measured
+from pulseloom.operators.sizes import measured_side
 from pulseloom.signals.series import SIGNAL
 from pulseloom.storage import materialize
 
@@ -56,10 +57,11 @@ def separate_channels(timed: DataFrame, time_zone: str = "UTC") -> DataFrame:
     outlines = materialize(outlines)
     source = ["file_name", *RECORDING, "lane"]
     laned = _join_lanes(outlines, outlines.drop("file_name"))
-    channels = numbered(laned.select(*source).distinct(), source[:1], source[1:], "channel")
+    sources = laned.select(*source).distinct()
+    channels = OrderedGroups.of(sources, source[:1], source[1:]).numbered("channel")
     counts = summarize(channels, ["file_name"], channels="max(channel)")
     split_name = "concat(left(file_name, length(file_name) - 4), '.ch', channel, '.csv')"
-    return join_null_safe(laned, channels.join(counts, "file_name"), source).selectExpr(
+    return salted_join(laned, channels.join(counts, "file_name"), source).selectExpr(
         "message_id",
         "file_name",
         "observed_at",
@@ -80,10 +82,10 @@ def _join_lanes(frames: DataFrame, outlines: DataFrame) -> DataFrame:
         mid_level="avg(level)",
         mid_spread="avg(spread)",
     ).where(f"overlap_count >= {MIN_OVERLAPS} AND overlap_share >= {MIN_OVERLAP_SHARE}")
-    chained = _chain(join_null_safe(borders, interleaved, RECORDING))
-    oriented = join_null_safe(chained, _orient_runs(chained), [*RECORDING, "run"])
-    second = Measured.of(oriented.where("side != first_side").selectExpr("message_id", "2 AS lane"))
-    return frames.join(second.join_side, "message_id", "left").fillna(1, "lane")
+    chained = materialize(_chain(salted_join(borders, interleaved, RECORDING)))
+    oriented = salted_join(chained, _orient_runs(chained), [*RECORDING, "run"])
+    second = oriented.where("side != first_side").selectExpr("message_id", "2 AS lane")
+    return frames.join(measured_side(second), "message_id", "left").fillna(1, "lane")
 
 
 def _outlines(timed: DataFrame, *kept: str) -> DataFrame:
@@ -186,6 +188,6 @@ def _orient_runs(chained: DataFrame) -> DataFrame:
         angle="""atan2(2 * sum(frames * level * spread),
                        sum(frames * (level * level - spread * spread))) / 2""",
     )
-    return join_null_safe(runs, axes, RECORDING).selectExpr(
+    return salted_join(runs, axes, RECORDING).selectExpr(
         *RECORDING, "run", "IF(level * cos(angle) + spread * sin(angle) < 0, 1, 0) AS first_side"
     )

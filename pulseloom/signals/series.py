@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import LAST_MICROSECOND, MINUTE, SECOND, floor_instant, micros
 from pulseloom.functions.numbers import is_finite
-from pulseloom.operators.columns import join_null_safe, summarize
+from pulseloom.operators.columns import summarize
 from pulseloom.operators.frames import first_copies
+from pulseloom.operators.joins import salted_join
 from pulseloom.operators.ordered import OrderedGroups, total_before
 
 SIGNAL = ("hospital_visit_id", "source_system", "unit")
@@ -56,7 +57,8 @@ def unpack(timed: DataFrame) -> DataFrame:
     # The outer form stops Spark from converting each list twice more just to see if it is empty.
     samples = timed.selectExpr("*", "posexplode_outer(samples) AS (sample_index, sample_value)")
     value = F.when(is_finite(F.col("sample_value")), F.col("sample_value"))
-    return samples.withColumns({"sample_at": _sample_instant("sample_index"), "sample_value": value})
+    taken_at = _sample_instant("sample_index")
+    return samples.withColumns({"sample_at": taken_at, "sample_value": value})
 
 
 def _mean(value: str, weight: str = "1") -> str:
@@ -89,7 +91,7 @@ def minute_trends(timed: DataFrame) -> DataFrame:
     # Missing samples sort first. If there are no others, this lands on the last of them.
     middle = "(missing_count + sample_count + 1) DIV 2"
     return (
-        join_null_safe(values.scan(below=total_before("n")).rows, trends, keys)
+        salted_join(values.scan(below=total_before("n")).rows, trends, keys)
         .where(f"{middle} BETWEEN below + 1 AND below + n")
         .selectExpr(*trends.columns, "sample_value AS median_value")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.operators.columns import summarize
+from pulseloom.operators.joins import salted_join
 from pulseloom.operators.records import export_records
 from pulseloom.sinks.tables import BatchTable, Table, column_names
 from pulseloom.sources.messages import MESSAGE_COLUMNS
@@ -98,7 +99,7 @@ class ExportState:
         )
 
         def surviving(lines: DataFrame, is_newer: str) -> DataFrame:
-            joined = lines.join(rewritten, "file_name", "left")
+            joined = salted_join(lines, rewritten, ["file_name"], "left")
             return joined.where(f"coalesce({is_newer}, true)").selectExpr(*LINE_COLUMNS)
 
         revised = self.log.revised_lines.read(self.revision)
@@ -140,7 +141,7 @@ class ExportState:
         lines = changed.selectExpr(*LINE_COLUMNS)
         if rewrite:
             touched = _touched_files(changes).select("file_name").distinct()
-            neighbours = self.lines().join(touched, "file_name", "left_semi")
+            neighbours = salted_join(self.lines(), touched, ["file_name"], "left_semi")
             lines = lines.unionByName(neighbours.join(changed, "message_id", "left_anti"))
         through = F.lit(self.batch if rewrite else None).cast("long")
         self.log.revised_lines.batch(self.revision + 1).write(lines)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import floor_instant, micros, micros_between
-from pulseloom.operators.columns import join_null_safe, summarize
+from pulseloom.operators.columns import summarize
 from pulseloom.operators.frames import parse_messages, valid_frames
+from pulseloom.operators.joins import join_null_safe
 from pulseloom.operators.ordered import OrderedGroups, following
 from pulseloom.operators.spans import merge_spans
 from pulseloom.options import DEFAULT_LOOKBACK, ExportOptions

@@ -31,7 +31,9 @@ def replay(job: StreamJob, messages: DataFrame, deliveries: int | None = None) -
         job.catch_up(stream)
 
 
-def replay_with_crash(job: BatchwiseJob, messages: DataFrame, deliveries: int | None = None) -> None:
+def replay_with_crash(
+    job: BatchwiseJob, messages: DataFrame, deliveries: int | None = None
+) -> None:
     """Like :func:`replay`, but the last batch dies between its write and the saving of progress."""
     *earlier, last = _deliver(messages, job, deliveries)
     for stream in earlier:

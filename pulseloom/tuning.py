@@ -23,7 +23,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.pulseloom.maxBroadcastBytes", 64 * 1024 * 1024)
 # With more stays than this, only the part of the bed history that the frames need is prepared.
 WHOLE_HISTORY_STAYS = Limit("spark.pulseloom.maxWholeHistoryStays", 250_000)
-# A group is sorted by one task if it has no more rows than this, or than a task's fair share.
-UNSLICED_GROUP_ROWS = Limit("spark.pulseloom.maxUnslicedGroupRows", 50_000)
+# A group is left to one task if it has no more rows than this, or than a task's fair share.
+UNSPLIT_GROUP_ROWS = Limit("spark.pulseloom.maxUnsplitGroupRows", 50_000)
 # The most rows that one probe is compared with in one step of an as-of join.
 PAGE_ROWS = Limit("spark.pulseloom.timelinePageRows", 256)

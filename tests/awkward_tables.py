@@ -18,13 +18,20 @@ BEDS = ["W1^BED-01", "W1^BED-02", "w1^bed-02", "W1^BED-11", "W2^BED-3", "unknown
 UNLISTED_BEDS = ["W1^BED-0", " W1^BED-01", "W1^BED-012", "W1^BED-21", "W9^X", "^^", "W1BED02"]
 SOURCES = ["gas", "gas.module", "../up", "a\0b", "x" * 300, "a:b=c%41+"]
 UNITS = ["L/min", "kPa", "module.kPa", "µV", " mv ", '"H2O', "a,b", "a\r\nb\rc\n", "\\", "None", ""]
+VERDICTS = ["clean", "", "flat", None]
+RATES = ["5", "62.5", "300.0", "300", "0", "-1", "1e-300", "0.1"]
 NUMBERS = ["007", "7", "#1", 'a"b', "a,b", "x\r\ny", "", None]
-STRANGE_VALUES = ["null", "true", "7", "7.50", '""', '"300"', "[]", "[1, 2]", '{"a": [1, "b"]}', "NaN"]
+STRANGE_VALUES = [
+    *("null", "true", "7", "7.50", '""', '"300"'),
+    *("[]", "[1, 2]", '{"a": [1, "b"]}', "NaN"),
+]
 STRANGE_SAMPLES = [
     *("null", "NaN", "Infinity", "-Infinity", "-0.0", "-0", "2.50", "1e2", "5E-5", "0.00001"),
     *("3.4028235e38", "1.7e308", "0.30000000000000004", "12345678901234567890", "1e999"),
 ]
 STRANGE_TIMES = ["0", "0.0", "-1", "-0.5", "1e-7", "1729983600000", "-62135596800", "253402300799"]
+EXTRA_KEYS = ['"un\\u0069t": "%"', '"device": {"unit": "x"}', '"Unit": 1', '"note": "[1] \\" |"']
+STRANGE_LIST_FIELDS = ["", "[]", "[5]", '"[None, nan, -inf, 5e-05]"', '"[1,2]"', "[ ]"]
 BROKEN_BODIES = [None, "", " ", "null", "17", "[]", "{bad", "{'observationTime': 5}", "{}"]
 
 
@@ -36,7 +43,8 @@ class _Maker(random.Random):
 
     def moment(self) -> int:
         coarse = self.choice([0, 0, 0, MINUTE, HOUR, 2 * HOUR, DAY, -DAY])
-        return ORIGIN + coarse + self.randrange(8) * SECOND + self.mostly(0, 1, -1, 200_000, 500_000)
+        fine = self.randrange(8) * SECOND + self.mostly(0, 1, -1, 200_000, 500_000)
+        return ORIGIN + coarse + fine
 
     def start(self) -> int | None:
         ago = self.mostly(0, 7 * DAY, 364 * DAY, 364 * DAY, 500 * DAY, chance=0.3)
@@ -67,7 +75,7 @@ class _Maker(random.Random):
             "observationTime": self.mostly(time, *STRANGE_TIMES, chance=0.05),
             "sourceSystem": text(self.mostly("monitor", *SOURCES)),
             "unit": text(self.mostly("mV", *UNITS, chance=0.25)),
-            "samplingRate": self.mostly("10", "5", "62.5", "300.0", "300", "0", "-1", "1e-300", "0.1"),
+            "samplingRate": self.mostly("10", *RATES),
             "numericValues": f'{{"state": {{"value": 1}}, "value": {items}}}',
         }
         members = [
@@ -75,8 +83,7 @@ class _Maker(random.Random):
             for key, value in fields.items()
             if self.random() > 0.03
         ]
-        extras = ['"un\\u0069t": "%"', '"device": {"unit": "x"}', '"Unit": 1', '"note": "[1] \\" |"']
-        members += self.sample(extras, self.mostly(0, 1, 2))
+        members += self.sample(EXTRA_KEYS, self.mostly(0, 1, 2))
         self.shuffle(members)
         whole = "{" + self.choice([",", ", ", ",\n"]).join(members) + "}"
         damaged = [whole[:-9], f"{whole} x", whole * 2, f"[{whole}]", f" {whole}\n"]
@@ -114,7 +121,7 @@ class _Maker(random.Random):
             self.mostly("mV", "", " µV ", '"a\r\nb"', '"a"b'),
             self.mostly("300", "", "62.5", "nan", "-inf", "+5", "05", '"50"', "NaN"),
             self.mostly(f"{self.moment() / SECOND}", "", "0", "-0.0", "1e12", "inf", "1.7299836e9"),
-            self.mostly('"[1, 2.5]"', "", "[]", "[5]", '"[None, nan, -inf, 5e-05]"', '"[1,2]"', "[ ]"),
+            self.mostly('"[1, 2.5]"', *STRANGE_LIST_FIELDS),
         ]
         line = ",".join(fields)
         return self.mostly(line, "", line[:-4], line * 2, f"{line},", f"{line}\n", chance=0.1)
@@ -126,7 +133,7 @@ def write_awkward_tables(folder: Path, seed: int, message_count: int = 700) -> s
     patients, visits = 30, 60
     places = [*BEDS, BEDS[1], None]
     files = [
-        *(f"2024-10-2{day}.{csn:03}.monitor.mV.csv" for day in (6, 7) for csn in range(0, visits, 4)),
+        *(f"2024-10-2{day}.{n:03}.monitor.mV.csv" for day in (6, 7) for n in range(0, visits, 4)),
         *("", "..", "../out.csv", "~x.csv", "y" * 300, "a.gz", "_a:b"),
     ]
     lines = [(make.choice([files[0], make.choice(files)]), make.earlier_line()) for _ in range(250)]
@@ -135,7 +142,11 @@ def write_awkward_tables(folder: Path, seed: int, message_count: int = 700) -> s
         folder,
         frame_messages=messages,
         patient_mrn=[
-            (n, make.mostly(f"M{n}", *NUMBERS, chance=0.4), make.choice([f"M{n // 3}", "7", "", None]))
+            (
+                n,
+                make.mostly(f"M{n}", *NUMBERS, chance=0.4),
+                make.choice([f"M{n // 3}", "7", "", None]),
+            )
             for n in range(patients)
         ],
         hospital_visit=[
@@ -154,9 +165,11 @@ def write_awkward_tables(folder: Path, seed: int, message_count: int = 700) -> s
             (n, make.choice([BEDS[0]] * 5 + places + UNLISTED_BEDS[:2]), make.start(), make.start())
             for n in range(150)
         ],
-        prior_exports=[(n * 1000, *line) for n, line in enumerate(lines + make.choices(lines, k=30))],
+        prior_exports=[
+            (n * 1000, *line) for n, line in enumerate(lines + make.choices(lines, k=30))
+        ],
         frame_reviews=[
-            (n, make.mostly(make.choice(messages)[0], None, 1), make.choice(["clean", "", "flat", None]))
+            (n, make.mostly(make.choice(messages)[0], None, 1), make.choice(VERDICTS))
             for n in range(400)
         ],
     )

@@ -1,6 +1,7 @@
 """Expected results of the queries over the hospital tables."""
 
 from collections import Counter
+from operator import attrgetter
 
 from tests.brute_force.model import groups, newest, pick, sample_total, time_range
 from tests.support import DAY
@@ -74,12 +75,14 @@ def visits_at_location(model):
 def visits_in_range(model):
     arrivals = sorted(message.received_at for message in model.messages)
     dated = [row for row in model.history if arrivals and row.valid_from is not None]
-    return [pick(r, HISTORY) for r in dated if arrivals[0] - 364 * DAY <= r.valid_from <= arrivals[-1]]
+    for row in dated:
+        if arrivals[0] - 364 * DAY <= row.valid_from <= arrivals[-1]:
+            yield pick(row, HISTORY)
 
 
 def visit_candidates(model):
     for request in model.lookups:
-        found = sorted(model.candidates(request), key=lambda r: pick(r, "valid_from hospital_visit_id"))
+        found = sorted(model.candidates(request), key=attrgetter("valid_from", "hospital_visit_id"))
         for number, row in enumerate(reversed(found), 1):
             yield request.lookup_id, number, *pick(row, ANSWER)
 

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise
+from operator import attrgetter
 
 from tests.brute_force.model import NO_VISIT, distinct, groups, newest, pick, time_range
 from tests.support import DAY, MINUTE
@@ -27,8 +28,8 @@ def frames_unmatched(model):
 
 def frame_match_by_stay(model):
     for frame in model.frames:
-        stays = model.covering(frame)
-        latest = max(stays, key=lambda r: pick(r, "admitted_at hospital_visit_id"), default=NO_VISIT)
+        by_arrival = attrgetter("admitted_at", "hospital_visit_id")
+        latest = max(model.covering(frame), key=by_arrival, default=NO_VISIT)
         occupants = len(model.occupants(frame))
         yield *pick(frame, FRAME), occupants, *pick(latest, "hospital_visit_id mrn csn")
 

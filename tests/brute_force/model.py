@@ -75,7 +75,7 @@ def json_object(body: str | None) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def judge(fields: dict | None) -> str:
+def status_of(fields: dict | None) -> str:
     if fields is None:
         return "malformed_json"
     time, wrapper = fields.get("observationTime"), fields.get("numericValues", {})
@@ -96,7 +96,7 @@ def judge(fields: dict | None) -> str:
 
 def decode(message) -> Row:
     fields = json_object(message.body)
-    frame = Row(**vars(message), fields=fields, status=judge(fields))
+    frame = Row(**vars(message), fields=fields, status=status_of(fields))
     if frame.status != "ok":
         return frame
 
@@ -188,7 +188,7 @@ class Model:
     def visit_stays(self) -> list[Row]:
         visits = groups(self.patient_visits, "hospital_visit_id")
         return [
-            Row(**{**vars(stay), **vars(visit)}, stored={stay.stored_from, visit.stored_from} - {None})
+            Row(**(vars(stay) | vars(visit)), stored={stay.stored_from, visit.stored_from} - {None})
             for stay in self.stays
             for visit in visits[stay.hospital_visit_id,]
         ]

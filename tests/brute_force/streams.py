@@ -17,7 +17,8 @@ from tests.support import DAY, MINUTE, sha256
 
 
 def stream_enrich(model):
-    return [(frame.file_name, number, frame.line) for number, frame in numbered_frames(model.matched)]
+    for number, frame in numbered_frames(model.matched):
+        yield frame.file_name, number, frame.line
 
 
 def stream_resume(model):
@@ -46,9 +47,11 @@ def stream_dimension_refresh(model):
 def quarantine_replay(model):
     for message in model.messages:
         first, final = model.outcome(message, "live_visit"), model.outcome(message)
-        if first != "ok":
-            found = pick(message, "visit.hospital_visit_id file_name") if final == "ok" else [None] * 2
+        if first != "ok" and final == "ok":
+            found = pick(message, "visit.hospital_visit_id file_name")
             yield message.message_id, first, final, *found
+        elif first != "ok":
+            yield message.message_id, first, final, None, None
 
 
 def export_reattribution(model):

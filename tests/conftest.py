@@ -19,8 +19,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "pulseloom-tests",
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "6g",
+            "spark.master": "local[8]",
+            "spark.default.parallelism": "4",
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
             # The jobs here are too short to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",

@@ -48,9 +48,9 @@ def test_lookback_and_time_zone_reach_the_job(run, tmp_path):
 
 
 def test_research_copy_from_a_snapshot(spark, run, tmp_path):
-    (tmp_path / "secret").write_text("made up for the test\n")
+    (tmp_path / "key").write_text("made up for the test\n")
     run("snapshot --hospital ~/ward --output ~/copy")
-    run("typed-copy --messages ~/in --hospital ~/copy/hospital --output ~/out --secret-file ~/secret")
+    run("typed-copy --messages ~/in --hospital ~/copy/hospital --output ~/out --secret-file ~/key")
     assert spark.read.parquet(f"{tmp_path}/out/research").select("csn_token").count() == 2
 
 

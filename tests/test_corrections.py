@@ -22,7 +22,7 @@ def live(spark, awkward, tmp_path):
     job = LiveExport(spark, awkward.folder, f"{tmp_path}/out", ExportOptions(as_received=True))
 
     def export(messages):
-        land(tmp_path / "in", [pick(row, "message_id received_at gateway body") for row in messages])
+        land(tmp_path / "in", [pick(m, "message_id received_at gateway body") for m in messages])
         job.catch_up(stream_messages(spark, f"{tmp_path}/in"))
         return job.log
 

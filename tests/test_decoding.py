@@ -98,7 +98,10 @@ def test_repeated_wrappers_are_read_by_the_last(spark):
 
 def test_bodies_with_one_or_two_slips(spark):
     chance = random.Random(5)
-    sound = [body(samples=[0, -10, 0.5, 20.25], extra=True), body(unit="µ\\V", deep={"a": [1, "]"]})]
+    sound = [
+        body(samples=[0, -10, 0.5, 20.25], extra=True),
+        body(unit="µ\\V", deep={"a": [1, "]"]}),
+    ]
 
     def slipped(text):
         place = chance.randrange(len(text))

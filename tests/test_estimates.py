@@ -23,7 +23,8 @@ def assert_quantiles(values, estimates, shares):
 
 
 def test_sample_quantiles(spark, any_tables):
-    result = {row[:2]: row[2:] for row in rows_of(frames.approx_sample_quantiles(spark, any_tables.folder))}
+    rows = rows_of(frames.approx_sample_quantiles(spark, any_tables.folder))
+    result = {row[:2]: row[2:] for row in rows}
     for signal, members in groups(any_tables.frames, "source_system unit").items():
         values = sorted(x for frame in members for x in frame.samples or [] if is_finite(x))
         if values:
@@ -34,7 +35,8 @@ def test_sample_quantiles(spark, any_tables):
 
 
 def test_arrival_lag(spark, any_tables):
-    result = {row[:1]: row[1:] for row in rows_of(frames.approx_arrival_lag(spark, any_tables.folder))}
+    rows = rows_of(frames.approx_arrival_lag(spark, any_tables.folder))
+    result = {row[:1]: row[1:] for row in rows}
     for gateway, members in groups(any_tables.frames, "gateway").items():
         lags = sorted(frame.received_at - frame.observed_at for frame in members)
         count, most, *estimates = result.pop(gateway)

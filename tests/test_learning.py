@@ -43,7 +43,8 @@ def test_every_usable_frame_gets_a_role_and_a_known_label(spark, awkward, query,
 
 
 @pytest.mark.parametrize(
-    ("query", "allowed_share"), [(signals.unit_inference, 1 / 4), (signals.frame_quality_model, 1 / 2)]
+    ("query", "allowed_share"),
+    [(signals.unit_inference, 1 / 4), (signals.frame_quality_model, 1 / 2)],
 )
 def test_models_beat_the_commonest_answer(spark, data_root, query, allowed_share):
     rows = rows_of(query(spark, str(data_root / "sf0.1")))

@@ -1,5 +1,6 @@
 """Every query with an exact answer returns what its brute-force version and its SQL do."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import duckdb
@@ -7,7 +8,7 @@ import pytest
 
 from pulseloom.plans import sql
 from pulseloom.plans.catalog import QUERIES
-from tests.support import TABLES, assert_rows, rows_of
+from tests.support import AS_IF_HUGE, TABLES, assert_rows, rows_of
 
 # Sums of doubles depend on their order.
 TOLERANCE = {"signal_minute_trends": 1e-10, "signal_resample": 1e-10}
@@ -23,16 +24,31 @@ OPEN_ENDED = {
     "pseudonymous_export",
     "unit_inference",
 }
+# For each situation: its tables, and the session settings under which queries read them.
+SITUATIONS = {
+    "sample": ("sample", {}),
+    "awkward": ("awkward", {}),
+    "awkward_as_if_huge": ("awkward", AS_IF_HUGE),
+    "empty": ("empty", {}),
+}
+
 
-every_query = pytest.mark.parametrize("name", [name for name in QUERIES if name not in OPEN_ENDED])
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Runs the selected cases side by side. On so few rows, one alone leaves most cores idle."""
+    sessions = {situation: spark.newSession() for situation in SITUATIONS}
+    for situation, (_, settings) in SITUATIONS.items():
+        for key, value in settings.items():
+            sessions[situation].conf.set(key, value)
 
+    def start(name, situation):
+        folder = request.getfixturevalue(SITUATIONS[situation][0]).folder
+        return pool.submit(lambda: QUERIES[name](sessions[situation], folder).toArrow())
 
-def run_and_check(spark, model, name):
-    query = QUERIES[name]
-    brute_force = import_module(query.__module__.replace("pulseloom.plans", "tests.brute_force"))
-    result = query(spark, model.folder).toArrow()
-    assert_rows(result, getattr(brute_force, name)(model), TOLERANCE.get(name, 0.0))
-    return result
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(case["name"], case["situation"]): start(**case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 def run_sql(folder, name):
@@ -42,20 +58,15 @@ def run_sql(folder, name):
         return database.sql(sql.statement(name)).to_arrow_table()
 
 
-@every_query
-def test_on_awkward_rows(spark, awkward, either_scale, name):
-    run_and_check(spark, awkward, name)
-
+@pytest.mark.parametrize("situation", SITUATIONS)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in OPEN_ENDED])
+def test_query(request, results, name, situation):
+    model = request.getfixturevalue(SITUATIONS[situation][0])
+    module = QUERIES[name].__module__.replace("pulseloom.plans", "tests.brute_force")
+    result = results.pop((name, situation)).result()
+    assert_rows(result, getattr(import_module(module), name)(model), TOLERANCE.get(name, 0.0))
 
-@every_query
-def test_on_sample_data(spark, sample, name):
-    result = run_and_check(spark, sample, name)
-    if name in sql.STATED_QUERIES:
-        stated = run_sql(sample.folder, name)
+    if situation == "sample" and name in sql.STATED_QUERIES:
+        stated = run_sql(model.folder, name)
         assert result.column_names == stated.column_names
         assert_rows(result, rows_of(stated))
-
-
-@every_query
-def test_on_empty_tables(spark, empty, name):
-    run_and_check(spark, empty, name)

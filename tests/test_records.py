@@ -8,6 +8,7 @@ from pulseloom.operators.records import export_records
 from tests.support import assert_rows, body, messages
 
 USUAL_NAME = "2024-01-02.002.monitor.mV.csv"
+NEXT_DAYS_NAME = "2024-01-03.002.monitor.mV.csv"
 USUAL_TAIL = '300,1704196800.5,"[1.0, -2.5]"'
 
 GOLDEN = [
@@ -24,7 +25,7 @@ GOLDEN = [
     (body(unit='a"b'), '2024-01-02.002.monitor.a"b.csv', f'002,M2,"a""b",{USUAL_TAIL}'),
     (body(unit="L/min"), "2024-01-02.002.monitor.L%2Fmin.csv", f"002,M2,L/min,{USUAL_TAIL}"),
     (body(time=1704239999.999, samples=[]), USUAL_NAME, "002,M2,mV,300,1704239999.999,[]"),
-    (body(time=1704240000, samples=[]), "2024-01-03.002.monitor.mV.csv", "002,M2,mV,300,1704240000,[]"),
+    (body(time=1704240000, samples=[]), NEXT_DAYS_NAME, "002,M2,mV,300,1704240000,[]"),
 ]
 
 

@@ -60,19 +60,15 @@ def test_a_time_range_reaches_the_scan(spark, sample):
     assert "GreaterThanOrEqual(valid_from" in plan
 
 
-def test_a_history_beyond_the_limit_is_shuffled_and_its_busy_bed_split(spark, ward):
-    eager_to_split = {
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    busy = messages(spark, [body(time=1704196800 + n) for n in range(3000)]).repartition(8)
-    with settings(spark, {**AS_IF_HUGE, **eager_to_split}):
-        routed = Matcher(ward).match(parse_messages(busy)).select("message_id", "csn")
-        assert {row.csn for row in routed.collect()} == {"002"}
-    assert "skew=true" in plan_of(routed)
-    assert "Broadcast" not in plan_of(routed)
+@pytest.mark.parametrize("match", [Matcher.match, Matcher.match_table])
+def test_a_history_beyond_the_limit_is_shuffled_and_its_busy_bed_split(spark, ward, match):
+    busy = messages(spark, [body()] * 3000).repartition(16)
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "16"}):
+        routed = match(Matcher(ward), parse_messages(busy))
+        result = routed.selectExpr("csn", "spark_partition_id() AS task").toPandas()
+        assert "Broadcast" not in plan_of(routed)
+    assert list(result.csn) == ["002"] * 3000
+    assert result.task.value_counts().max() < 1000
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -13,7 +13,7 @@ from pulseloom.sinks.named_files import FileAppender, NamedFiles
 from pulseloom.sinks.tables import BatchTable, StateTable, Table
 from pulseloom.sources.export_folder import read_export_folder
 from pulseloom.sources.messages import read_messages
-from tests.support import assert_rows, body, contents, messages, rows_of, sha256
+from tests.support import assert_rows, body, contents, messages, sha256
 
 NEXT_DAY = 1704283200
 BODIES = [body(samples=[1]), "{bad", body("D"), body(samples=[2]), body("F"), body(time=NEXT_DAY)]

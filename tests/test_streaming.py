@@ -154,8 +154,8 @@ def test_copies_are_recognised_across_restarts(spark, ward_folder, tmp_path, fee
 
 def test_held_frames_wait_across_restarts(spark, ward_folder, tmp_path, feed, admit_to_empty_bed):
     def start():
-        output, files = f"{tmp_path}/out", f"{tmp_path}/files"
-        return HoldingExport(spark, ward_folder, output, deliver_to=files, patience=timedelta(hours=3))
+        choices = {"deliver_to": f"{tmp_path}/files", "patience": timedelta(hours=3)}
+        return HoldingExport(spark, ward_folder, f"{tmp_path}/out", **choices)
 
     feed(job := start(), message_rows([body("F"), body("E")], received="2024-01-02T12:00:00"))
     assert job.waiting().count() == 2
@@ -205,7 +205,8 @@ def test_monitors_do_not_depend_on_arrival_order(spark, awkward, tmp_path, feed,
 def test_a_replay_delivers_consecutive_runs_of_messages(spark, awkward, tmp_path):
     job = LiveExport(spark, awkward.folder, str(tmp_path))
     replay(job, read_messages(spark, f"{awkward.folder}/frame_messages.parquet"), deliveries=3)
-    batches = [row.batch for row in job.log.batches.read().orderBy("message_id").select("batch").collect()]
+    stored = job.log.batches.read().select("message_id", "batch")
+    batches = [batch for _, batch in rows_of(stored)]
     assert len(batches) == len(awkward.messages)
     assert batches == sorted(batches)
     assert set(batches) == {0, 1, 2}
