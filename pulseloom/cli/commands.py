@@ -14,7 +14,6 @@ from pulseloom.cli.arguments import hospital_of, options_of
 from pulseloom.jobs import backfill, corrections, earlier_exports, typed_copies
 from pulseloom.jobs.hospital_snapshot import snapshot_hospital
 from pulseloom.linking.visibility import matcher_for
-from pulseloom.operators.frames import parse_messages
 from pulseloom.plans.catalog import QUERIES
 from pulseloom.sinks.export_log import ExportLog
 from pulseloom.sinks.named_files import NamedFiles
@@ -60,7 +59,7 @@ def append_to_files(spark: SparkSession, args: Namespace) -> None:
 def store_typed_copy(spark: SparkSession, args: Namespace) -> None:
     """Store the matched frames as a Parquet table by day, with or without pseudonyms."""
     messages, hospital = _stored_inputs(spark, args)
-    matched = matcher_for(hospital, options_of(args)).matched_frames(parse_messages(messages))
+    matched = matcher_for(hospital, options_of(args)).matched_frames(messages)
     if args.secret_file is None:
         typed_copies.store_export_rows(matched, args.output, args.time_zone)
     else:

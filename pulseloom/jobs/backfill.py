@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.linking.visibility import matcher_for
-from pulseloom.operators.frames import parse_messages
 from pulseloom.operators.records import export_records
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
 from pulseloom.sinks.csv_dataset import CsvDataset
@@ -20,6 +19,7 @@ from pulseloom.sinks.named_files import FileAppender, NamedFiles
 from pulseloom.sinks.quarantine import message_quarantine
 from pulseloom.sinks.tables import StateTable, Table
 from pulseloom.sources.hospital import Hospital
+from pulseloom.sources.namespaces import SourceError
 from pulseloom.storage import cached
 
 
@@ -31,10 +31,10 @@ def export_csv_dataset(
     key_digits: int | None = None,
 ) -> CsvDataset:
     """Write the export as a :class:`CsvDataset`. A rerun replaces it and its quarantine."""
-    spark = messages.sparkSession
-    dataset = CsvDataset(spark, output)
+    dataset = CsvDataset(messages.sparkSession, output)
+    quarantine = _replaceable_quarantine(messages, output)
     with _records_and_rejects(messages, hospital, options) as (records, rejected):
-        message_quarantine(spark, output).write(rejected)
+        quarantine.write(rejected)
         dataset.write(records, key_digits)
     return dataset
 
@@ -43,10 +43,10 @@ def export_named_files(
     messages: DataFrame, hospital: Hospital, output: str, options: ExportOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Write one named file per destination into ``<output>/files``; return their measurements."""
-    spark = messages.sparkSession
-    files = NamedFiles(spark, f"{output}/files")
+    files = NamedFiles(messages.sparkSession, f"{output}/files")
+    quarantine = _replaceable_quarantine(messages, output)
     with _records_and_rejects(messages, hospital, options) as (records, rejected):
-        message_quarantine(spark, output).write(rejected)
+        quarantine.write(rejected)
         return files.measure(files.write(records, "message_id"))
 
 
@@ -80,8 +80,16 @@ def quarantine_messages(
     messages: DataFrame, hospital: Hospital, output: str, options: ExportOptions = DEFAULT_OPTIONS
 ) -> Table:
     """Store only the messages that an export would reject."""
-    routed = matcher_for(hospital, options).match_table(parse_messages(messages))
-    return message_quarantine(messages.sparkSession, output).write(routed.where("status != 'ok'"))
+    routed = matcher_for(hospital, options).route(messages)
+    return _replaceable_quarantine(messages, output).write(routed.where("status != 'ok'"))
+
+
+def _replaceable_quarantine(messages: DataFrame, output: str) -> Table:
+    quarantine = message_quarantine(messages.sparkSession, output)
+    earlier_files = set(quarantine.read().inputFiles()) if quarantine.is_complete() else set()
+    if earlier_files and not earlier_files.isdisjoint(messages.inputFiles()):
+        raise SourceError(f"The job would replace its own input, {quarantine.path}")
+    return quarantine
 
 
 @contextmanager
@@ -89,7 +97,7 @@ def _records_and_rejects(
     messages: DataFrame, hospital: Hospital, options: ExportOptions
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Decode and match once for both outputs, keeping a line or a body per message, never both."""
-    routed = matcher_for(hospital, options).match_table(parse_messages(messages))
+    routed = matcher_for(hospital, options).route(messages)
     outcomes = export_records(routed, options.time_zone).selectExpr(
         "message_id",
         "received_at",

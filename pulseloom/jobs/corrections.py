@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.csv_text import csv_record
 from pulseloom.linking.matching import Matcher
-from pulseloom.operators.frames import parse_messages
 from pulseloom.operators.records import with_destination
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
 from pulseloom.sinks.export_log import LINE_COLUMNS, ExportLog, ExportState, log_entries
@@ -73,7 +72,7 @@ def publish(log: ExportLog, files: NamedFiles, day: date | None = None) -> DataF
 
 
 def _recovered(export: ExportState, matcher: Matcher, time_zone: str) -> DataFrame:
-    matched = matcher.matched_frames(parse_messages(export.quarantine().drop("status")))
+    matched = matcher.matched_frames(export.quarantine().drop("status"))
     return log_entries(matched, time_zone).selectExpr(
         *LINE_COLUMNS,
         "CAST(NULL AS bigint) AS old_visit_id",

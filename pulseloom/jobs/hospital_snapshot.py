@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseloom import storage
 from pulseloom.sinks.tables import Table
 from pulseloom.sources.hospital import HOSPITAL_SCHEMAS, Hospital
-from pulseloom.sources.namespaces import Namespace, ParquetFolder, as_namespace
+from pulseloom.sources.namespaces import Namespace, ParquetFolder, SourceError, as_namespace
 from pulseloom.sources.schemas import TableSchema
 
 
@@ -23,7 +23,7 @@ def snapshot_hospital(spark: SparkSession, source: Namespace | str, output: str)
     source = as_namespace(source)
     if isinstance(source, ParquetFolder):
         if storage.qualified(spark, source.folder) == snapshot.folder:
-            raise ValueError(f"The snapshot would replace its own source, {snapshot.folder}")
+            raise SourceError(f"The snapshot would replace its own source, {snapshot.folder}")
     for schema, rows in zip(HOSPITAL_SCHEMAS, Hospital.read(spark, source), strict=True):
         needed = TableSchema(schema.name, schema.required)
         Table(spark, snapshot.folder, f"{schema.name}.parquet", needed.ddl).write(rows)

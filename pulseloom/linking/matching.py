@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.instants import DAY, SECOND, floor_instant, micros, shift_instant
 from pulseloom.linking.history import candidate_visits
 from pulseloom.operators.columns import summarize
+from pulseloom.operators.frames import beds_and_times, parse_messages
 from pulseloom.operators.ordered import OrderedGroups
 from pulseloom.operators.sizes import GroupSizes, broadcast_if_small
 from pulseloom.operators.timeline import Timeline
@@ -26,16 +27,12 @@ from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
 from pulseloom.tuning import WHOLE_HISTORY_STAYS
 
-# What matching needs to know about a parsed message.
-PROBE_COLUMNS = ("status", "location_string", "observed_at")
 # In this order, the greatest of several such structs is the visit that wins.
 WINNER_COLUMNS = ("valid_from", "hospital_visit_id", "mrn_id", "mrn", "nhs_number", "csn")
 
 IS_UNMATCHED = "status IN ('unknown_location', 'no_visit')"
 IS_VALID = f"(status = 'ok' OR {IS_UNMATCHED})"
 
-_BULKY_COLUMNS = frozenset({"body", "samples", "samples_json"})
-
 
 def with_lookback_window(frames: DataFrame, lookback: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Add ``window_end``, the whole second of the observation, and ``window_start`` before it."""
@@ -75,6 +72,14 @@ class Matcher:
         self.lookback = lookback
         self._demand = demand
 
+    def route(self, messages: DataFrame) -> DataFrame:
+        """Decode and :meth:`match` stored messages."""
+        return self.narrowed_to(beds_and_times(messages)).match(parse_messages(messages))
+
+    def matched_frames(self, messages: DataFrame) -> DataFrame:
+        """Only those stored messages for which :meth:`route` finds a visit."""
+        return self.route(messages).where("status = 'ok'")
+
     @property
     def rereads_frames(self) -> bool:
         """Whether narrowing and matching together read the frames more than once."""
@@ -131,20 +136,6 @@ class Matcher:
         """
         return self.with_winner(parsed).withColumn("status", F.expr(status))
 
-    def match_table(self, parsed: DataFrame) -> DataFrame:
-        """:meth:`match` for stored messages, narrowing the history to them first if that pays.
-
-        Select the columns that you need beforehand. Frames without their samples are small enough
-        to be kept between readings. Others are decoded again, which is cheaper than storing them.
-        """
-        if self.rereads_frames and _BULKY_COLUMNS.isdisjoint(parsed.columns):
-            parsed = materialize(parsed)
-        return self.narrowed_to(parsed).match(parsed)
-
-    def matched_frames(self, parsed: DataFrame) -> DataFrame:
-        """Only the frames for which :meth:`match_table` finds a visit."""
-        return self.match_table(parsed).where("status = 'ok'")
-
     @cached_property
     def _is_large(self) -> bool:
         stays = self.hospital.stays

@@ -39,40 +39,48 @@ _KEYS = "|".join([*SCALAR_COLUMNS, WRAPPER_KEY, SAMPLES_KEY])
 _IGNORED = f'"(?!(?:{_KEYS})"){_TEXT}": ?(?:"{_TEXT}"|{_NUMBER}|true|false|null)'
 # The last bracket has a group of its own, which tells that some number may need reprinting.
 _SAMPLES = rf"(\[(?:{SHORTEST_NUMBER}, ?)*+{SHORTEST_NUMBER}\]|\[(?:{_NUMBER}, ?)*+{_NUMBER}(\]))"
-_MEMBER = "|".join(
-    [
-        f'"{BED_KEY}": ?"({_TEXT})"',
-        f'"{TIME_KEY}": ?({_NUMBER})',
-        f'"{SOURCE_KEY}": ?"({_TEXT})"',
-        f'"{UNIT_KEY}": ?"({_TEXT})"',
-        f'"{RATE_KEY}": ?({_NUMBER})',
-        rf'"{WRAPPER_KEY}": ?\{{(?:{_IGNORED}, ?)*+"{SAMPLES_KEY}": ?{_SAMPLES}'
-        rf"(?:, ?{_IGNORED})*+\}}",
-        _IGNORED,
-    ]
-)
-ORDINARY_BODY = rf'\A\{{(?:(?:{_MEMBER})(?:, ?(?=")|(?=\}})))++\}}\z'
+_UNCHECKED_SAMPLES = r"(\[[-+.,0123456789eE ]*(\]))"
 _TAGGED_CAPTURES = "\n".join(["|$1", "$2|", "|$3", "|$4", "$5|", "$6|", "$7"])
 _NOT_CAPTURED = "|"
 
 
-def with_body_values(messages: DataFrame) -> DataFrame:
+def ordinary_body(check_samples: bool = True) -> str:
+    """The pattern of an ordinary body. Its keys may come in any order, and some may be absent."""
+    samples = _SAMPLES if check_samples else _UNCHECKED_SAMPLES
+    wrapper = rf'\{{(?:{_IGNORED}, ?)*+"{SAMPLES_KEY}": ?{samples}(?:, ?{_IGNORED})*+\}}'
+    member = "|".join(
+        [
+            f'"{BED_KEY}": ?"({_TEXT})"',
+            f'"{TIME_KEY}": ?({_NUMBER})',
+            f'"{SOURCE_KEY}": ?"({_TEXT})"',
+            f'"{UNIT_KEY}": ?"({_TEXT})"',
+            f'"{RATE_KEY}": ?({_NUMBER})',
+            f'"{WRAPPER_KEY}": ?{wrapper}',
+            _IGNORED,
+        ]
+    )
+    return rf'\A\{{(?:(?:{member})(?:, ?(?=")|(?=\}})))++\}}\z'
+
+
+def with_body_values(messages: DataFrame, check_samples: bool = True) -> DataFrame:
     """Add the :data:`VALUE_COLUMNS`, which are null where a key is absent.
 
-    ``_is_object`` says whether the body is exactly one JSON object. ``_wrapper`` may also be null
-    for a wrapper that is an object. ``_is_shortest`` is true only if every sample is already
-    written the way the export prints it.
+    ``_is_object`` says whether the body is exactly one JSON object; without ``check_samples`` it
+    may overlook a garbled number among the samples. ``_wrapper`` may also be null for a wrapper
+    that is an object. ``_is_shortest`` is true only if every sample is already written the way the
+    export prints it.
     """
-    for step in _steps():
+    for step in _steps(check_samples):
         messages = messages.withColumns(step)
     return messages.drop("_captures", "_members")
 
 
 @cache
-def _steps() -> tuple[dict[str, Column], ...]:
-    # Built once per process, because a stream applies them in every batch.
+def _steps(check_samples: bool) -> tuple[dict[str, Column], ...]:
+    # Built once per process, because that takes thousands of calls into the JVM.
     body, captures, members = F.col("body"), F.col("_captures"), F.col("_members")
-    captured = F.nullif(F.regexp_replace(body, ORDINARY_BODY, _TAGGED_CAPTURES), body)
+    pattern = ordinary_body(check_samples)
+    captured = F.nullif(F.regexp_replace(body, pattern, _TAGGED_CAPTURES), body)
     unusual = F.when(captures.isNull(), body)
 
     def either(index: int, read_in_full: Column) -> Column:

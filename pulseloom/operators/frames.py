@@ -55,6 +55,17 @@ def valid_frames(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where("status = 'ok'")
 
 
+def beds_and_times(messages: DataFrame) -> DataFrame:
+    """``location_string`` and ``observed_at`` of all valid frames, among those of other messages.
+
+    Nothing else is checked, which makes this far cheaper than :func:`parse_messages`.
+    """
+    values = bodies.with_body_values(messages, check_samples=False)
+    numbers, judged, _ = _decoding_steps()
+    wanted = (judged[name].alias(name) for name in ("location_string", "observed_at"))
+    return values.withColumns(numbers).select(*wanted)
+
+
 def first_copies(frames: DataFrame) -> DataFrame:
     """Of frames with the same ``body_digest``, keep the one that arrived first.
 

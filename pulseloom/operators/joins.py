@@ -46,6 +46,8 @@ def with_salt(
     There are never so many salts that the repeats outnumber the rows that they serve.
     """
     salts = max(1, min(sizes.parts_for(sizes.largest), sizes.largest // max(1, side_rows_per_key)))
+    # Equal keys must hash alike on both sides, which they do only if their types are equal too.
+    side = side.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in sizes.keys})
     last_salt = F.when(sizes.is_crowded, salts - 1).otherwise(0)
     return (
         rows.withColumn("_salt", F.spark_partition_id() % (last_salt + 1)),

@@ -39,7 +39,7 @@ class Timeline:
         periods = changes.scan(position=rows_before(), until=following(self._since)).rows
         self._page_rows = max(2, PAGE_ROWS.of(periods.sparkSession))
         # Each level of pages is derived from the periods, which should not be sorted for each.
-        self.periods = materialize(periods) if self._page_lengths() else periods
+        self._periods = materialize(periods) if self._page_lengths() else periods
 
     def lookup(self, probes: DataFrame, at: str, *columns: str) -> DataFrame:
         """Add ``columns`` of the period that holds at ``at`` to every probe, or nulls if none does.
@@ -51,7 +51,7 @@ class Timeline:
         for length in self._page_lengths():
             probes = self._join(probes, self._page_bounds(length), length, "page")
             probes = probes.withColumn("_page", F.expr("coalesce(page, 0)")).drop("page")
-        periods = self.periods.selectExpr("*", "position AS page")
+        periods = self._periods.selectExpr("*", "position AS page")
         return self._join(probes, periods, 1, *columns).drop("_at", "_page")
 
     def _page_lengths(self) -> list[int]:
@@ -65,7 +65,7 @@ class Timeline:
     def _page_bounds(self, length: int) -> DataFrame:
         # Every key's first page is left out, being where a probe ends up that finds no other. So
         # the many keys with short histories take no room here.
-        later = self.periods.where(f"position >= {length}")
+        later = self._periods.where(f"position >= {length}")
         return summarize(
             later.selectExpr("*", f"position DIV {length} AS page"),
             [*self._changes.keys, "page"],

@@ -7,10 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.linking.matching import PROBE_COLUMNS, Matcher
-from pulseloom.operators.frames import parse_messages, valid_frames
+from pulseloom.linking.matching import Matcher
+from pulseloom.operators.frames import valid_frames
 from pulseloom.operators.records import with_destination
-from pulseloom.signals.series import TIMING_COLUMNS, timed_frames
+from pulseloom.signals.series import timed_frames
 from pulseloom.sources import schemas
 from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.messages import spread
@@ -43,19 +43,22 @@ class Inputs:
         """The valid frames."""
         return valid_frames(self.messages)
 
-    def routed(self, *columns: str) -> DataFrame:
-        """Every message with its matching ``status``, its visit if any, and these of its fields."""
-        parsed = parse_messages(self.messages).select("message_id", *PROBE_COLUMNS, *columns)
-        return Matcher(self.hospital).match_table(parsed)
+    @property
+    def routed(self) -> DataFrame:
+        """Every message with its matching ``status``, and its visit if it has one."""
+        return Matcher(self.hospital).route(self.messages)
 
-    def matched(self, *columns: str) -> DataFrame:
-        """The frames that match a visit, with these of their fields."""
-        return self.routed(*columns).where("status = 'ok'")
+    @property
+    def matched(self) -> DataFrame:
+        """The frames that match a visit."""
+        return Matcher(self.hospital).matched_frames(self.messages)
 
-    def filed(self, *columns: str, time_zone: str = "UTC") -> DataFrame:
-        """The matched frames with their day and file name, and these of their fields."""
-        return with_destination(self.matched("source_system", "unit", *columns), time_zone)
+    @property
+    def filed(self) -> DataFrame:
+        """The matched frames with their UTC day and file name."""
+        return with_destination(self.matched)
 
-    def timed(self, *columns: str) -> DataFrame:
-        """The matched frames whose samples can be placed in time, with these of their fields."""
-        return timed_frames(self.matched(*TIMING_COLUMNS, *columns))
+    @property
+    def timed(self) -> DataFrame:
+        """The matched frames whose samples can be placed in time."""
+        return timed_frames(self.matched)

@@ -17,13 +17,13 @@ _FRAME = ("message_id", "location_string", "observed_at")
 def frame_match_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid frame with the most recent visit linked to its bed, or nulls."""
     winner = ("hospital_visit_id", "valid_from", "mrn", "nhs_number", "csn")
-    frames = Inputs(spark, data_dir).routed().where(IS_VALID)
+    frames = Inputs(spark, data_dir).routed.where(IS_VALID)
     return frames.select(*_FRAME, "window_start", "window_end", *winner)
 
 
 def frames_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid frames without a visit, with the reason and the nearest starts on either side."""
-    frames = Inputs(spark, data_dir).routed().where(IS_UNMATCHED)
+    frames = Inputs(spark, data_dir).routed.where(IS_UNMATCHED)
     return frames.selectExpr(*_FRAME, "status AS reason", "previous_valid_from", "next_valid_from")
 
 
@@ -37,13 +37,13 @@ def frame_match_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file, how many frames the bed's occupancy confirms or contradicts."""
     inputs = Inputs(spark, data_dir)
-    return attribution.attribution_audit(inputs.filed(), inputs.hospital)
+    return attribution.attribution_audit(inputs.filed, inputs.hospital)
 
 
 def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a tie between visits decided who was given frames."""
     inputs = Inputs(spark, data_dir)
-    return attribution.ambiguous_matches(inputs.matched(), inputs.hospital)
+    return attribution.ambiguous_matches(inputs.matched, inputs.hospital)
 
 
 def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,12 @@ def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_bed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which an encounter got signals from several beds."""
-    return attribution.encounter_bed_conflicts(Inputs(spark, data_dir).matched())
+    return attribution.encounter_bed_conflicts(Inputs(spark, data_dir).matched)
 
 
 def bed_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments when a bed's frames pass from one encounter to another."""
-    return attribution.bed_handovers(Inputs(spark, data_dir).matched())
+    return attribution.bed_handovers(Inputs(spark, data_dir).matched)
 
 
 def unknown_location_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +77,10 @@ def stay_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each patient record, with that person's frames."""
     inputs = Inputs(spark, data_dir)
-    return identity.patient_identity_groups(inputs.matched(), inputs.hospital.patients)
+    return identity.patient_identity_groups(inputs.matched, inputs.hospital.patients)
 
 
 def mixed_encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of encounters whose signals may be mixed up with one another."""
     inputs = Inputs(spark, data_dir)
-    return identity.mixed_encounter_groups(inputs.filed(), inputs.hospital)
+    return identity.mixed_encounter_groups(inputs.filed, inputs.hospital)

@@ -27,11 +27,11 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _live_export(
-    spark: SparkSession, data_dir: str, as_received: bool = False, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, as_received: bool = False, min_deliveries: int = 2
 ) -> ExportLog:
     options = ExportOptions(as_received=as_received)
     job = LiveExport(spark, data_dir, scratch_folder(spark, "live"), options)
-    replay(job, _messages(spark, data_dir), deliveries)
+    replay(job, _messages(spark, data_dir), min_deliveries)
     return job.log
 
 
@@ -78,13 +78,13 @@ def stream_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed a live export's quarantine back in once the hospital tables are complete."""
-    log = _live_export(spark, data_dir, as_received=True, deliveries=1)
+    log = _live_export(spark, data_dir, as_received=True, min_deliveries=1)
     return corrections.replay_quarantine(log, Hospital.read(spark, data_dir))
 
 
 def export_reattribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a live export once the hospital tables are complete, and return each change."""
-    log = _live_export(spark, data_dir, as_received=True, deliveries=1)
+    log = _live_export(spark, data_dir, as_received=True, min_deliveries=1)
     return corrections.reattribute(log, Hospital.read(spark, data_dir))
 
 

@@ -47,20 +47,16 @@ def attribution_audit(filed: DataFrame, hospital: Hospital) -> DataFrame:
 def ambiguous_matches(matched: DataFrame, hospital: Hospital) -> DataFrame:
     """The beds and starts at which only the tie-break between visits decided where frames went."""
     keys = ["location_string", "valid_from"]
+    times = {"first_observed_at": "min(observed_at)", "last_observed_at": "max(observed_at)"}
+    decided = materialize(summarize(matched, keys, frames="count(*)", **times))
+    visits = candidate_visits(hospital.at_beds(decided))
     ties = summarize(
-        candidate_visits(hospital).select(*keys, "hospital_visit_id", "mrn_id").distinct(),
+        visits.select(*keys, "hospital_visit_id", "mrn_id").distinct(),
         keys,
         tied_visits="count(*)",
         tied_patients="count(DISTINCT mrn_id)",
         chosen_visit_id="max(hospital_visit_id)",
     )
-    decided = summarize(
-        matched,
-        keys,
-        frames="count(*)",
-        first_observed_at="min(observed_at)",
-        last_observed_at="max(observed_at)",
-    )
     return ties.where("tied_visits > 1").join(decided, keys)
 
 
@@ -73,11 +69,11 @@ def lookback_sensitivity(
     once, with the longest, and the age of the winner settles all the others.
     """
     frames = materialize(frames.select("status", "location_string", "observed_at"))
-    hospital = hospital.at_beds(frames)
-    matched = Matcher(hospital, timedelta(days=max(lookback_days))).match(frames)
+    matcher = Matcher(hospital, timedelta(days=max(lookback_days))).narrowed_to(frames)
+    matched = Occupancy(hospital.at_beds(frames)).with_presence(matcher.match(frames))
     age = F.ceil(micros_between("valid_from", "window_end") / DAY)
     tallies = summarize(
-        Occupancy(hospital).with_presence(matched).withColumn("age_days", age),
+        matched.withColumn("age_days", age),
         ["hospital_visit_id", "age_days"],
         frames="count(*)",
         occupant_frames="count_if(is_occupant)",

@@ -18,8 +18,6 @@ from pulseloom.operators.joins import salted_join
 from pulseloom.operators.ordered import OrderedGroups, total_before
 
 SIGNAL = ("hospital_visit_id", "source_system", "unit")
-# What timing needs of a matched frame, besides its id, time and visit.
-TIMING_COLUMNS = ("source_system", "unit", "sampling_rate", "sample_count", "body_digest")
 
 # Samples beyond this size are summed apart and scaled down, so that a saturated sensor neither
 # overflows a sum nor wipes out the digits of ordinary values.
@@ -38,9 +36,9 @@ def timed_frames(matched: DataFrame) -> DataFrame:
 
 
 def _sample_instant(index: str) -> Column:
-    """When a frame's sample was taken. An absurdly low rate stops at the end of the calendar."""
+    """When the sample at ``index``, which is SQL, was taken; never beyond the calendar's end."""
     start = F.unix_micros("observed_at")
-    offset = F.floor(F.col(index) * float(SECOND) / F.col("sampling_rate"))
+    offset = F.floor(F.expr(index) * float(SECOND) / F.col("sampling_rate"))
     return F.timestamp_micros(start + F.least(offset, LAST_MICROSECOND - start))
 
 
@@ -76,7 +74,11 @@ def minute_trends(timed: DataFrame) -> DataFrame:
     over the distinct values, of which a sensor has few, so a minute's samples are never gathered.
     """
     keys = [*SIGNAL, "minute_start"]
-    samples = sample_series(timed).withColumn("minute_start", floor_instant("sample_at", MINUTE))
+    # While still packed, a minute's frames are brought together, so that equal values meet early.
+    frames = first_copies(timed).withColumn("minute_start", floor_instant("observed_at", MINUTE))
+    samples = unpack(frames.hint("rebalance", *keys)).withColumn(
+        "minute_start", floor_instant("sample_at", MINUTE)
+    )
     histogram = summarize(samples, [*keys, "sample_value"], n="count(*)")
     values = OrderedGroups.of(histogram, keys, ["sample_value"])
     trends = summarize(
@@ -110,7 +112,7 @@ def resample(
     grid, reach = micros(step), micros(max_gap)
     if grid <= 0:
         raise ValueError(f"step must be positive, not {step}")
-    samples = sample_series(timed).where("sample_value IS NOT NULL")
+    samples = sample_series(timed).where("sample_value IS NOT NULL").where(~_is_enclosed(grid))
     points = summarize(
         samples.selectExpr("*", "unix_micros(sample_at) AS at"),
         [*SIGNAL, "at"],
@@ -141,3 +143,12 @@ def resample(
             "IF(tick = at, value, value * (1 - share) + next_value * share) AS grid_value",
         )
     )
+
+
+def _is_enclosed(grid: int) -> Column:
+    """Whether a sample's two neighbours stand between it and every tick, so that none needs it."""
+    before, after = (_sample_instant(f"sample_index {sign} 1") for sign in "-+")
+    is_usable = [is_finite(F.expr(f"get(samples, sample_index {sign} 1)")) for sign in "-+"]
+    is_between = (before < F.col("sample_at")) & (F.col("sample_at") < after)
+    in_one_step = floor_instant(before, grid) == floor_instant(after, grid)
+    return F.coalesce(in_one_step & is_between & is_usable[0] & is_usable[1], F.lit(False))

@@ -15,8 +15,8 @@ from pulseloom import storage
 from pulseloom.sources.schemas import TableSchema
 
 
-class SourceError(LookupError):
-    """Something that a job must read is missing: a table, a column or saved progress."""
+class SourceError(Exception):
+    """A table, column or saved progress that a job needs is missing or would be replaced."""
 
 
 @dataclass(frozen=True)

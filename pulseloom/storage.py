@@ -23,9 +23,10 @@ def working_root(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder that lasts as long as the process.
     A cluster must name a shared one, since a folder on one machine is lost with that machine.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_root(spark))
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if current is None or (shared and not current.startswith(qualified(spark, shared))):
+        context.setCheckpointDir(shared or _local_root(spark))
     return context.getCheckpointDir()
 
 

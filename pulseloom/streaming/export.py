@@ -88,4 +88,5 @@ class DeduplicatingExport(LiveExport):
         """The digests among ``exported`` that earlier batches have written."""
         (days,) = exported.select(F.collect_set(F.unix_date("export_day"))).first()
         same_days = self.log.current().lines().where(F.unix_date("export_day").isin(days))
-        return same_days.select("body_digest").join(exported, "body_digest", "left_semi")
+        arrived = exported.select("body_digest").distinct()
+        return same_days.select("body_digest").join(arrived, "body_digest", "left_semi")

@@ -14,40 +14,36 @@ from pulseloom.session import task_slots
 from pulseloom.sources.messages import spread, stream_messages
 from pulseloom.streaming.job import BatchwiseJob, StreamJob
 
-MIN_DELIVERIES = 2
 MESSAGES_PER_TASK = 1_000_000
 
 # A delivery comes from only some of the input's splits. Small row groups let all tasks share it.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
-def replay(job: StreamJob, messages: DataFrame, deliveries: int | None = None) -> None:
+def replay(job: StreamJob, messages: DataFrame, min_deliveries: int = 2) -> None:
     """Feed stored messages to a job that has not run before, in ``message_id`` order.
 
     They are cut into consecutive deliveries, and the job is restarted from its progress for each.
-    By default there are as many as keep each to about a million messages per task.
+    There are enough to keep each to about a million messages per task.
     """
-    for stream in _deliver(messages, job, deliveries):
+    for stream in _deliver(messages, job, min_deliveries):
         job.catch_up(stream)
 
 
-def replay_with_crash(
-    job: BatchwiseJob, messages: DataFrame, deliveries: int | None = None
-) -> None:
+def replay_with_crash(job: BatchwiseJob, messages: DataFrame, min_deliveries: int = 2) -> None:
     """Like :func:`replay`, but the last batch dies between its write and the saving of progress."""
-    *earlier, last = _deliver(messages, job, deliveries)
+    *earlier, last = _deliver(messages, job, min_deliveries)
     for stream in earlier:
         job.catch_up(stream)
     _Doomed(job).run_until_crash(last)
     job.catch_up(last)
 
 
-def _deliver(messages: DataFrame, job: StreamJob, deliveries: int | None) -> Iterator[DataFrame]:
-    """Land the messages by delivery, and yield streams that each see one delivery more."""
+def _deliver(messages: DataFrame, job: StreamJob, min_deliveries: int) -> Iterator[DataFrame]:
+    """Copy the messages into deliveries, and yield streams that each see one delivery more."""
     spark, landing = job.spark, f"{job.output}/landing"
-    if deliveries is None:
-        capacity = MESSAGES_PER_TASK * task_slots(spark)
-        deliveries = max(MIN_DELIVERIES, math.ceil(messages.count() / capacity))
+    capacity = MESSAGES_PER_TASK * task_slots(spark)
+    deliveries = max(min_deliveries, math.ceil(messages.count() / capacity))
     numbered = with_quantile_slices(messages, "message_id", deliveries, "delivery")
     writer = spread(numbered).write.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(landing, partitionBy="delivery")

@@ -11,8 +11,8 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pulseloom.operators.bodies import ORDINARY_BODY
-from pulseloom.operators.frames import first_copies, parse_messages, valid_frames
+from pulseloom.operators.bodies import ordinary_body
+from pulseloom.operators.frames import beds_and_times, first_copies, parse_messages, valid_frames
 from pulseloom.operators.records import with_payload_text
 from tests.brute_force.model import decode, pick
 from tests.support import assert_rows, body, instant, messages, rows_of
@@ -34,6 +34,8 @@ def assert_decoded_like_python(spark, bodies):
     assert_rows(parsed.select("message_id", "body", "status"), judged)
     valid = [pick(frame, f"message_id {FIELDS}") for frame in expected if frame.status == "ok"]
     assert_rows(parsed.where("status = 'ok'").select("message_id", *FIELDS.split()), valid)
+    glimpsed = set(rows_of(beds_and_times(messages(spark, bodies))))
+    assert glimpsed >= {(f.location_string, f.observed_at) for f in expected if f.status == "ok"}
 
 
 @pytest.mark.parametrize(
@@ -83,7 +85,7 @@ def test_time_rounds_to_the_nearest_microsecond(spark):
 def test_common_spellings_take_the_single_pass(spark):
     frame = json.loads(body(check=5, numericValues={"value": [1, 0.25], "state": "set"}))
     bodies = [body(), body(without=["unit"]), json.dumps(frame, separators=(",", ":"))]
-    assert messages(spark, bodies).where(~F.col("body").rlike(ORDINARY_BODY)).isEmpty()
+    assert messages(spark, bodies).where(~F.col("body").rlike(ordinary_body())).isEmpty()
 
 
 def test_repeated_wrappers_are_read_by_the_last(spark):

@@ -83,7 +83,7 @@ def test_busiest_beds(spark, any_tables):
 def test_a_busy_bed_outlasts_more_names_than_there_are_counters(spark, tmp_path):
     beds = ["busy" if n % 4 == 0 else f"bed {n // 8}" for n in range(1200)]
     monitor = BusiestBeds(spark, str(tmp_path), counters=10)
-    replay(monitor, messages(spark, map(body, beds)), deliveries=3)
+    replay(monitor, messages(spark, map(body, beds)), min_deliveries=3)
     ((bed, estimate, total),) = rows_of(monitor.read(min_share=0.25))
     assert (bed, total) == ("busy", 1200)
     assert 300 - 1200 / 11 <= estimate < 300

@@ -40,7 +40,7 @@ def outcomes(routed):
 
 
 def test_edges_of_the_rule(spark, ward, either_scale):
-    routed = Matcher(ward).match_table(parse_messages(messages(spark, BODIES)))
+    routed = Matcher(ward).route(messages(spark, BODIES))
     assert_rows(outcomes(routed), EXPECTED)
 
 
@@ -54,8 +54,8 @@ def test_a_stream_can_be_matched_directly(spark, ward, tmp_path):
 
 @pytest.mark.parametrize(("hours", "outcome"), [(11, "no_visit"), (12, "006")])
 def test_the_lookback_is_a_parameter(spark, ward, hours, outcome):
-    parsed = parse_messages(messages(spark, [body("D", NOON)]))
-    assert_rows(outcomes(Matcher(ward, timedelta(hours=hours)).match(parsed)), [(0, outcome)])
+    sent = messages(spark, [body("D", NOON)])
+    assert_rows(outcomes(Matcher(ward, timedelta(hours=hours)).route(sent)), [(0, outcome)])
 
 
 def test_as_received_falls_back_to_the_newest_known_visit(spark, tmp_path, ward_tables):
@@ -66,9 +66,9 @@ def test_as_received_falls_back_to_the_newest_known_visit(spark, tmp_path, ward_
     ]
     ward_tables["location_visit"] += [(8, ord("A")), (9, ord("A")), (9, ord("F"))]
     hospital = Hospital.read(spark, write_tables(tmp_path, **ward_tables))
-    parsed = parse_messages(messages(spark, [body("A", NOON + 3), body("F", NOON + 3)]))
-    assert_rows(outcomes(AsReceivedMatcher(hospital).match(parsed)), [(0, "008"), (1, "no_visit")])
-    assert_rows(outcomes(Matcher(hospital).match(parsed)), [(0, "009"), (1, "009")])
+    sent = messages(spark, [body("A", NOON + 3), body("F", NOON + 3)])
+    assert_rows(outcomes(AsReceivedMatcher(hospital).route(sent)), [(0, "008"), (1, "no_visit")])
+    assert_rows(outcomes(Matcher(hospital).route(sent)), [(0, "009"), (1, "009")])
 
 
 @pytest.mark.parametrize("choice", [{"lookback": timedelta(days=-1)}, {"time_zone": "Mars/Base"}])

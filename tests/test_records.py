@@ -3,7 +3,6 @@
 from datetime import date
 
 from pulseloom.linking.matching import Matcher
-from pulseloom.operators.frames import parse_messages
 from pulseloom.operators.records import export_records
 from tests.support import assert_rows, body, messages
 
@@ -30,7 +29,7 @@ GOLDEN = [
 
 
 def matched(spark, ward, bodies):
-    return Matcher(ward).matched_frames(parse_messages(messages(spark, bodies)))
+    return Matcher(ward).matched_frames(messages(spark, bodies))
 
 
 def test_names_and_lines(spark, ward):

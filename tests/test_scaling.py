@@ -60,11 +60,12 @@ def test_a_time_range_reaches_the_scan(spark, sample):
     assert "GreaterThanOrEqual(valid_from" in plan
 
 
-@pytest.mark.parametrize("match", [Matcher.match, Matcher.match_table])
-def test_a_history_beyond_the_limit_is_shuffled_and_its_busy_bed_split(spark, ward, match):
+@pytest.mark.parametrize("narrowed", [False, True])
+def test_a_history_beyond_the_limit_is_shuffled_and_its_busy_bed_split(spark, ward, narrowed):
     busy = messages(spark, [body()] * 3000).repartition(16)
     with settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "16"}):
-        routed = match(Matcher(ward), parse_messages(busy))
+        matcher = Matcher(ward)
+        routed = matcher.route(busy) if narrowed else matcher.match(parse_messages(busy))
         result = routed.selectExpr("csn", "spark_partition_id() AS task").toPandas()
         assert "Broadcast" not in plan_of(routed)
     assert list(result.csn) == ["002"] * 3000

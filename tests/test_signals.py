@@ -6,13 +6,13 @@ import random
 import pytest
 
 from pulseloom.linking.matching import Matcher
-from pulseloom.operators.frames import parse_messages
 from pulseloom.plans import signals
 from pulseloom.signals.channels import separate_channels
 from pulseloom.signals.cycles import cycle_rates
 from pulseloom.signals.series import timed_frames
 from tests.brute_force import signals as brute_force
-from tests.support import assert_rows, body, messages, rows_of
+from tests.brute_force.model import Model
+from tests.support import assert_rows, body, message_rows, messages, rows_of, write_tables
 
 NOON = 1704196800
 
@@ -43,7 +43,21 @@ def recording(signal, seconds, unit="mV", rate=100):
 
 
 def timed(spark, ward, bodies):
-    return timed_frames(Matcher(ward).matched_frames(parse_messages(messages(spark, bodies))))
+    return timed_frames(Matcher(ward).matched_frames(messages(spark, bodies)))
+
+
+def test_resampling_fast_overlapping_frames_with_holes(spark, ward_tables, tmp_path):
+    chance = random.Random(9)
+
+    def frame():
+        samples = [chance.choice([None, math.nan, *range(9)]) for _ in range(40)]
+        start = NOON + 3.5 + chance.randrange(1000) / 1000
+        return body("A", start, samples, samplingRate=chance.choice([250, 1000, 3e6]))
+
+    rows = message_rows([frame() for _ in range(40)])
+    tables = Model(write_tables(tmp_path, frame_messages=rows, **ward_tables))
+    result = signals.signal_resample(spark, tables.folder)
+    assert_rows(result, brute_force.signal_resample(tables), tolerance=1e-10)
 
 
 def test_rates_are_found_across_frames_gaps_and_artefacts(spark, ward):

@@ -7,12 +7,12 @@ import pytest
 
 from pulseloom.jobs import backfill, earlier_exports, typed_copies
 from pulseloom.linking.matching import Matcher
-from pulseloom.operators.frames import parse_messages
 from pulseloom.sinks.file_tasks import Folder
 from pulseloom.sinks.named_files import FileAppender, NamedFiles
 from pulseloom.sinks.tables import BatchTable, StateTable, Table
 from pulseloom.sources.export_folder import read_export_folder
 from pulseloom.sources.messages import read_messages
+from pulseloom.sources.namespaces import SourceError
 from tests.support import assert_rows, body, contents, messages, sha256
 
 NEXT_DAY = 1704283200
@@ -42,6 +42,15 @@ def test_named_files_are_the_same_after_a_rerun(spark, ward, tmp_path):
         assert_rows(quarantine.select("message_id", "body"), [(1, BODIES[1]), (4, BODIES[4])])
 
 
+def test_a_quarantine_can_be_fed_back_in_but_not_over_itself(spark, ward, tmp_path):
+    first = backfill.quarantine_messages(messages(spark, BODIES), ward, f"{tmp_path}/first")
+    rejected = read_messages(spark, first.path)
+    with pytest.raises(SourceError, match="its own input"):
+        backfill.export_named_files(rejected, ward, f"{tmp_path}/first")
+    second = backfill.quarantine_messages(rejected, ward, f"{tmp_path}/second")
+    assert_rows(second.read().select("message_id"), [(1,), (4,)])
+
+
 def test_no_name_leads_out_of_the_folder(spark, tmp_path):
     names = ["../escaped", "..", "", "a/b", "x" * 300, ".hidden"]
     NamedFiles(spark, f"{tmp_path}/files").write(
@@ -126,7 +135,7 @@ def test_the_csv_dataset_is_read_by_day_and_by_destination(spark, ward, tmp_path
 
 
 def test_typed_rows_lie_in_one_folder_per_day(spark, ward, tmp_path):
-    matched = Matcher(ward).matched_frames(parse_messages(messages(spark, BODIES)))
+    matched = Matcher(ward).matched_frames(messages(spark, BODIES))
     for _ in range(2):
         table = typed_copies.store_export_rows(matched, str(tmp_path))
     assert table.read().count() == 4

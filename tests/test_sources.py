@@ -53,7 +53,7 @@ def test_a_snapshot_replaces_the_one_before(spark, ward_folder, tmp_path):
 
 def test_a_snapshot_never_replaces_its_source(spark, tmp_path):
     source = write_tables(tmp_path / "hospital")
-    with pytest.raises(ValueError, match="its own source"):
+    with pytest.raises(SourceError, match="its own source"):
         snapshot_hospital(spark, source, str(tmp_path))
 
 

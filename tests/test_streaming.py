@@ -26,6 +26,7 @@ from tests.support import (
     land,
     message_rows,
     modification_times,
+    rows_of,
 )
 
 NOON = 1704196800
@@ -204,7 +205,7 @@ def test_monitors_do_not_depend_on_arrival_order(spark, awkward, tmp_path, feed,
 
 def test_a_replay_delivers_consecutive_runs_of_messages(spark, awkward, tmp_path):
     job = LiveExport(spark, awkward.folder, str(tmp_path))
-    replay(job, read_messages(spark, f"{awkward.folder}/frame_messages.parquet"), deliveries=3)
+    replay(job, read_messages(spark, f"{awkward.folder}/frame_messages.parquet"), min_deliveries=3)
     stored = job.log.batches.read().select("message_id", "batch")
     batches = [batch for _, batch in rows_of(stored)]
     assert len(batches) == len(awkward.messages)
