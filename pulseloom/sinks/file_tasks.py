@@ -7,6 +7,7 @@ systems instead. Each works on a bounded amount of data at a time and is safe to
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
@@ -47,12 +48,18 @@ MEASUREMENT = pa.schema(
 _BLOCK_BYTES = 8 * 1024 * 1024
 
 
+def is_mounted(location: str) -> bool:
+    """Whether a qualified Hadoop path is on a file system that can write anywhere in a file."""
+    return location.startswith("file:")
+
+
 class Folder:
     """A folder on shared storage, given by a qualified Hadoop path."""
 
     def __init__(self, location: str) -> None:
         scheme, path = location.split(":", 1)
-        if scheme == "file":
+        self.is_mounted = is_mounted(location)
+        if self.is_mounted:
             self._files, self._path = fs.LocalFileSystem(), path
         else:
             uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}"
@@ -93,18 +100,30 @@ class Folder:
     def extend(self, name: str, old_bytes: int, new_bytes: int, blocks: Iterable[bytes]) -> None:
         """Put ``new_bytes`` more bytes after the first ``old_bytes`` of a file.
 
-        They go to a fixed place, so a repeated attempt writes the same bytes over themselves. That
-        takes a mounted file system. Elsewhere the file is replaced by a longer copy.
+        Unless the folder is mounted, this replaces the file by a longer copy.
         """
-        if not old_bytes <= self.size(name) <= old_bytes + new_bytes:
-            raise OSError(f"{self._path}/{name} was changed by another writer")
-        if old_bytes and isinstance(self._files, fs.LocalFileSystem):
-            with open(f"{self._path}/{name}", "r+b") as file:
-                file.seek(old_bytes)
-                file.writelines(blocks)
+        self.require_size(name, old_bytes, old_bytes + new_bytes)
+        if old_bytes and self.is_mounted:
+            self.write_at(name, old_bytes, blocks)
         else:
             self.publish(name, chain(self.blocks(name, 0, old_bytes), blocks))
 
+    def require_size(self, name: str, least: int, most: int) -> None:
+        """Fail unless a file is as long as it can be before, during or after an append."""
+        if not least <= self.size(name) <= most:
+            raise OSError(f"{self._path}/{name} was changed by another writer")
+
+    def write_at(self, name: str, position: int, blocks: Iterable[bytes]) -> None:
+        """Write to a fixed place in a mounted file. A repeated attempt changes nothing."""
+        with open(os.open(f"{self._path}/{name}", os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+            file.seek(position)
+            file.writelines(blocks)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file that is not empty, unless an earlier attempt has done so."""
+        if self.size(name):
+            self._files.move(f"{self._path}/{name}", f"{self._path}/{new_name}")
+
 
 def spool_lines(batches: Batches, spool_path: str, append_to: str | None) -> Batches:
     """Write a task's sorted lines to one spool file and describe its pieces.
@@ -132,14 +151,10 @@ def spool_lines(batches: Batches, spool_path: str, append_to: str | None) -> Bat
 
 def join_pieces(batches: Batches, folder_path: str) -> Batches:
     """Build or extend each file from its pieces, which arrive sorted. Yields no rows."""
-    folder, open_folder = Folder(folder_path), cache(Folder)
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    folder = Folder(folder_path)
     whole_file = itemgetter("stored_name", "old_bytes", "new_bytes")
-    for (name, old_bytes, new_bytes), pieces in groupby(rows, whole_file):
-        blocks = chain.from_iterable(
-            open_folder(p["spool_folder"]).blocks(p["spool"], p["offset"], p["length"])
-            for p in pieces
-        )
+    for (name, old_bytes, new_bytes), pieces in groupby(_pieces(batches), whole_file):
+        blocks = chain.from_iterable(piece["blocks"] for piece in pieces)
         if old_bytes is None:
             folder.publish(name, blocks)
         else:
@@ -147,6 +162,36 @@ def join_pieces(batches: Batches, folder_path: str) -> Batches:
     yield from ()
 
 
+def place_pieces(batches: Batches, folder_path: str) -> Batches:
+    """Write each piece at its ``position`` among the new bytes of ``target``. Yields no rows."""
+    folder = Folder(folder_path)
+    for piece in _pieces(batches):
+        old_bytes = piece["old_bytes"]
+        if old_bytes is not None:
+            folder.require_size(piece["stored_name"], old_bytes, old_bytes + piece["new_bytes"])
+        folder.write_at(piece["target"], (old_bytes or 0) + piece["position"], piece["blocks"])
+    yield from ()
+
+
+def reveal_files(batches: Batches, folder_path: str) -> Batches:
+    """Give each finished ``target`` its ``stored_name``. Yields no rows."""
+    folder = Folder(folder_path)
+    for batch in batches:
+        for file in batch.to_pylist():
+            folder.rename(file["target"], file["stored_name"])
+    yield from ()
+
+
+def _pieces(batches: Batches) -> Iterator[dict]:
+    """Each piece with its ``blocks``, which are read only as they are used."""
+    open_folder = cache(Folder)
+    for batch in batches:
+        for piece in batch.to_pylist():
+            spools = open_folder(piece["spool_folder"])
+            blocks = spools.blocks(piece["spool"], piece["offset"], piece["length"])
+            yield {**piece, "blocks": blocks}
+
+
 def measure_files(batches: Batches, folder_path: str) -> Batches:
     """Read each named file through, counting its records and bytes and hashing them."""
     folder = Folder(folder_path)
@@ -169,9 +214,9 @@ def _measure(folder: Folder, name: str) -> dict[str, int | str]:
 
 
 def read_ranges(batches: Batches, folder_path: str) -> Batches:
-    """Add ``text``, the bytes at ``offset`` and ``length`` of ``stored_name``, to each row."""
+    """Add ``text``, the bytes at ``position`` and ``length`` of ``stored_name``, to each row."""
     folder = Folder(folder_path)
     for batch in batches:
         for index, row in enumerate(batch.to_pylist()):
-            text = b"".join(folder.blocks(row["stored_name"], row["offset"], row["length"]))
+            text = b"".join(folder.blocks(row["stored_name"], row["position"], row["length"]))
             yield batch.slice(index, 1).append_column("text", pa.array([text], pa.binary()))

@@ -3,11 +3,12 @@
 Files are written in two steps, so that a huge destination does not hold up the job. First all lines
 are range-partitioned, sorted and spooled to shared storage, by as many tasks as their size calls
 for. Then only the small descriptions of the spooled pieces are grouped by file, and each file is
-put together by copying byte ranges. That copy is the one part that a single file makes sequential.
+put together by copying byte ranges: by one task, or by many if it is large and its folder mounted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from pulseloom.functions.file_names import stored_file_name
 from pulseloom.session import shuffle_width
 from pulseloom.sinks import file_tasks
 from pulseloom.sinks.tables import BatchTable, Table
+from pulseloom.tuning import UNSPLIT_FILE_BYTES
 
 _PIECE_SCHEMA = from_arrow_schema(file_tasks.PIECE)
 
@@ -59,14 +61,8 @@ class NamedFiles:
 
         ``pieces`` are all those that the files were made of, by one write or by many appends.
         """
-        # A large file has one piece per ten thousand lines, so one task can add up their sizes.
-        in_file = Window.partitionBy("file_name").orderBy("old_bytes", "first_sequence")
-        ranges = pieces.select(
-            "file_name",
-            "stored_name",
-            "length",
-            (F.sum("length").over(in_file) - F.col("length")).alias("offset"),
-            (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
+        ranges = _placed(pieces).select(
+            "file_name", "stored_name", "position", "length", "lines_before"
         )
         texts = ranges.repartition(shuffle_width(self.spark)).mapInArrow(
             partial(file_tasks.read_ranges, folder_path=self.folder),
@@ -98,16 +94,38 @@ class NamedFiles:
     def assemble(self, pieces: DataFrame) -> None:
         """The second step of a write: put the files together from stored pieces."""
         storage.make_folder(self.spark, self.folder)
-        task = partial(file_tasks.join_pieces, folder_path=self.folder)
-        (
-            pieces.repartition(shuffle_width(self.spark), "stored_name")
-            .withColumn("new_bytes", F.sum("length").over(Window.partitionBy("stored_name")))
-            .sortWithinPartitions("stored_name", "first_sequence")
-            .mapInArrow(task, "file_name string")
-            .write.format("noop")
-            .mode("append")
-            .save()
-        )
+        placed = _placed(pieces.repartition(shuffle_width(self.spark), "stored_name"))
+        is_large = F.col("new_bytes") > UNSPLIT_FILE_BYTES.of(self.spark)
+        if file_tasks.is_mounted(self.folder) and not placed.where(is_large).isEmpty():
+            self._assemble_side_by_side(placed.where(is_large))
+            placed = placed.where(~is_large)
+        self._run(file_tasks.join_pieces, placed.sortWithinPartitions("stored_name", "position"))
+
+    def _assemble_side_by_side(self, placed: DataFrame) -> None:
+        """Let many tasks fill in each file, which stays hidden meanwhile if it is new."""
+        hidden = "concat('.unfinished-', sha2(concat(spool_folder, stored_name), 256))"
+        aimed = placed.selectExpr("*", f"IF(old_bytes > 0, stored_name, {hidden}) AS target")
+        width = shuffle_width(self.spark)
+        self._run(file_tasks.place_pieces, aimed.repartition(width, "target", "position"))
+        self._run(file_tasks.reveal_files, aimed.where("position = 0 AND target != stored_name"))
+
+    def _run(self, task: Callable, rows: DataFrame) -> None:
+        done = rows.mapInArrow(partial(task, folder_path=self.folder), "file_name string")
+        done.write.format("noop").mode("append").save()
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    """Add the bytes (``position``) and lines before each piece, and its file's ``new_bytes``."""
+    # A large file has one piece per ten thousand lines, so one task can add up their sizes.
+    whole_file = Window.partitionBy("stored_name")
+    so_far = whole_file.orderBy("old_bytes", "first_sequence")
+    return pieces.withColumns(
+        {
+            "position": F.sum("length").over(so_far) - F.col("length"),
+            "lines_before": F.sum("lines").over(so_far) - F.col("lines"),
+            "new_bytes": F.sum("length").over(whole_file),
+        }
+    )
 
 
 class FileAppender:

@@ -6,6 +6,7 @@ Only names and markers are handled here. Rows are always read and written by tas
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -99,8 +100,10 @@ def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    # A stream leaves thousands of batches, so the names are fetched from the JVM in one call.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)[,}}]", listing)))
 
 
 def leave_marker(spark: SparkSession, path: str) -> None:

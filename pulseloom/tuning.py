@@ -25,5 +25,7 @@ BROADCAST_BYTES = Limit("spark.pulseloom.maxBroadcastBytes", 64 * 1024 * 1024)
 WHOLE_HISTORY_STAYS = Limit("spark.pulseloom.maxWholeHistoryStays", 250_000)
 # A group is left to one task if it has no more rows than this, or than a task's fair share.
 UNSPLIT_GROUP_ROWS = Limit("spark.pulseloom.maxUnsplitGroupRows", 50_000)
+# A named file that gains more than this is written by many tasks, if its folder is mounted.
+UNSPLIT_FILE_BYTES = Limit("spark.pulseloom.maxUnsplitFileBytes", 256 * 1024 * 1024)
 # The most rows that one probe is compared with in one step of an as-of join.
 PAGE_ROWS = Limit("spark.pulseloom.timelinePageRows", 256)

@@ -29,6 +29,7 @@ AS_IF_HUGE = {
     tuning.BROADCAST_BYTES.key: "-1",
     tuning.WHOLE_HISTORY_STAYS.key: "0",
     tuning.UNSPLIT_GROUP_ROWS.key: "2",
+    tuning.UNSPLIT_FILE_BYTES.key: "300",
     tuning.PAGE_ROWS.key: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

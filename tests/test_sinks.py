@@ -60,7 +60,7 @@ def test_no_name_leads_out_of_the_folder(spark, tmp_path):
     assert set(contents(tmp_path / "files")) == {f"~{sha256(n.encode())}.csv" for n in names}
 
 
-def test_a_large_file_is_sorted_by_many_tasks(spark, tmp_path, as_if_huge):
+def test_a_large_file_is_written_by_many_tasks(spark, tmp_path, as_if_huge):
     rows = [(n, "one.csv", str(n)) for n in reversed(range(500))]
     pieces = NamedFiles(spark, str(tmp_path)).write(records(spark, rows), "message_id")
     assert pieces.select("spool").distinct().count() > 1
@@ -107,15 +107,15 @@ def test_appending_adds_each_message_once_and_touches_no_other_file(spark, ward,
 
 
 @pytest.mark.parametrize("step", ["sinks.named_files.NamedFiles.assemble", "storage.leave_marker"])
-def test_an_append_cut_short_is_finished_by_the_next(spark, tmp_path, monkeypatch, step):
+def test_an_append_cut_short_is_finished_later(spark, tmp_path, monkeypatch, either_scale, step):
     appender = FileAppender(NamedFiles(spark, f"{tmp_path}/files"), f"{tmp_path}/journal")
-    rows = [(n, "a.csv", str(n)) for n in range(3)]
-    appender.append_new(records(spark, rows[:1]))
+    rows = [(n, "a.csv", str(n)) for n in range(600)]
+    appender.append_new(records(spark, rows[:200]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         patch.setattr(f"pulseloom.{step}", crash)
-        appender.append_new(records(spark, rows[:2]))
+        appender.append_new(records(spark, rows[:400]))
     appender.append_new(records(spark, rows))
-    assert contents(tmp_path / "files") == {"a.csv": b"0\r\n1\r\n2\r\n"}
+    assert contents(tmp_path / "files") == {"a.csv": b"".join(b"%d\r\n" % n for n in range(600))}
 
 
 @pytest.mark.parametrize("key_digits", [None, 64])
