@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pulseloom.functions.evaluation import let
 
 # Numbers that print as they are written. Up to 15 digits always survive the trip through a double.
-SHORTEST_NUMBER = r"(?:-?[1-9]\d{0,6}+|0|-0(?=\.))(?:\.(?!0000)\d{1,8}+(?<!\d0))?"
+_SHORTEST = r"(?:-?[1-9]\d{0,6}+|0|-0(?=\.))(?:\.(?!0000)\d{1,8}+(?<!\d0))?"
 
 _TRAILING_ZEROS = r"(\.\d+?)0+(?![\deE])"
 _NEEDS_ITEMWISE_PRINTING = r"[eENI\t\n\r]|\d{8}"
 # Below this size, no two numbers with six decimals are read as the same double.
 _MILLIONTHS_ARE_DISTINCT = 2.0**33
+_EPOCH_MICROSECONDS = r"^[1-7]\d{9}\.\d{1,6}0*$"
 
 
 def is_finite(value: Column) -> Column:
@@ -75,22 +76,34 @@ def number_text(written: Column) -> Column:
     """Print one JSON number: ``300`` stays, ``2.50`` gives ``2.5`` and ``1e2`` gives ``100.0``."""
     return (
         F.when(written == "-0", "0")
-        .when(written.rlike(rf"^(?:-?\d+|{SHORTEST_NUMBER})$"), written)
+        .when(written.rlike(rf"^(?:-?\d+|{_SHORTEST})$"), written)
+        .when(written.rlike(_EPOCH_MICROSECONDS), _without_trailing_zeros(written))
         .when(written != "null", let(written.try_cast("double"), double_text))
     )
 
 
-def respaced(written: Column) -> Column:
-    """A list on one line, with a space after each comma and nowhere else."""
-    return F.replace(F.replace(written, F.lit(" ")), F.lit(","), F.lit(", "))
-
-
 def number_list_text(written: Column) -> Column:
     """Print a JSON list of numbers and nulls as ``[1, 2.5, None]``.
 
-    Monitors send short decimals, and such a list is rewritten as one string. Only lists with an
-    exponent, a long or tiny number or another rarity are split and printed item by item.
+    Monitors send short decimals, so most lists need spaces at most, and most others only lose
+    trailing zeros. A list with an exponent or another rarity is printed item by item.
     """
+
+    def is_shortest(separator: str) -> Column:
+        return written.rlike(rf"\A\[(?:{_SHORTEST}{separator})*+{_SHORTEST}\]")
+
+    return (
+        F.when(is_shortest(", "), written)
+        .when(is_shortest(","), _spaced(written))
+        .when(written.isNotNull(), let(written, _reprinted_list))
+    )
+
+
+def _spaced(tight: Column) -> Column:
+    return F.replace(tight, F.lit(","), F.lit(", "))
+
+
+def _reprinted_list(written: Column) -> Column:
     has_rarity = (
         written.rlike(_NEEDS_ITEMWISE_PRINTING)
         | written.contains("0.0000")
@@ -100,7 +113,8 @@ def number_list_text(written: Column) -> Column:
     )
     items = F.regexp_extract_all(written, F.lit(r"[-+.\w]+"), 0)
     itemwise = F.array_join(F.transform(items, number_text), ", ", "None")
-    at_once = F.replace(respaced(_without_trailing_zeros(written)), F.lit("null"), F.lit("None"))
+    tight = _without_trailing_zeros(F.replace(written, F.lit(" ")))
+    at_once = F.replace(_spaced(tight), F.lit("null"), F.lit("None"))
     return F.when(has_rarity, F.concat(F.lit("["), itemwise, F.lit("]"))).otherwise(at_once)
 
 

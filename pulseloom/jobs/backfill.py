@@ -20,7 +20,7 @@ from pulseloom.sinks.quarantine import message_quarantine
 from pulseloom.sinks.tables import StateTable, Table
 from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.namespaces import SourceError
-from pulseloom.storage import cached
+from pulseloom.storage import staged
 
 
 def export_csv_dataset(
@@ -108,5 +108,5 @@ def _records_and_rejects(
         "IF(status = 'ok', line, NULL) AS line",
         "IF(status = 'ok', NULL, body) AS body",
     )
-    with cached(outcomes):
-        yield outcomes.where("status = 'ok'"), outcomes.where("status != 'ok'")
+    with staged(outcomes) as stored:
+        yield stored.where("status = 'ok'"), stored.where("status != 'ok'")

@@ -14,7 +14,7 @@ from pulseloom.operators.ordered import OrderedGroups
 from pulseloom.sinks.named_files import NamedFiles
 from pulseloom.sinks.quarantine import line_quarantine
 from pulseloom.sinks.tables import Table
-from pulseloom.storage import cached
+from pulseloom.storage import staged
 
 TYPED_LINE_SCHEMA = """
     line_id bigint, file_name string, csn string, mrn string, unit string, sampling_rate double,
@@ -26,7 +26,7 @@ def load_exports(lines: DataFrame, output: str) -> tuple[Table, Table]:
     """Store the good lines as a typed table by day. Returns that table and the bad lines' table."""
     spark = lines.sparkSession
     typed = Table(spark, output, "frames", TYPED_LINE_SCHEMA, partition_by=("observed_day",))
-    with cached(parse_export_lines(lines)) as parsed:
+    with staged(parse_export_lines(lines)) as parsed:
         day = calendar_day(from_epoch_seconds(parsed["observation_time"]))
         typed.write(parsed.where("status = 'ok'").withColumn("observed_day", day))
         return typed, line_quarantine(spark, output).write(parsed.where("status != 'ok'"))
@@ -39,8 +39,8 @@ def compact_exports(lines: DataFrame, output: str) -> DataFrame:
     files as read back: ``file_name``, ``line_no`` and ``line``.
     """
     spark = lines.sparkSession
-    judged = parse_export_lines(lines).select(*lines.columns, "status", "observation_time")
-    with cached(judged):
+    needed = (*lines.columns, "status", "observation_time")
+    with staged(parse_export_lines(lines).select(*needed)) as judged:
         line_quarantine(spark, output).write(judged.where("status != 'ok'"))
         distinct = summarize(
             judged.where("status = 'ok'"),

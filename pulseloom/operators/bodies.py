@@ -1,8 +1,8 @@
-"""Find the values that matter in a message body, each as a tagged value (see ``tagged_json``).
+"""Find the values that matter in a message body, as tagged values (see ``tagged_json``).
 
 Nearly every body is ordinary: a flat object of plain strings and numbers around one list of
-samples. One pattern checks and captures such a body in a single pass, at less than half the cost
-of reading it as general JSON. Any other body is read in full, with the same outcome.
+samples. One pattern captures such a body, and counting the list's items checks their syntax. That
+costs half as much as reading general JSON. Any other body is read in full, with the same outcome.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions import tagged_json as tagged
-from pulseloom.functions.numbers import SHORTEST_NUMBER
+from pulseloom.functions.numbers import number_list_length
 
 # The keys of a message body.
 BED_KEY = "mappedLocationString"
@@ -31,74 +31,69 @@ SCALAR_COLUMNS = {
     UNIT_KEY: "_unit",
     RATE_KEY: "_rate",
 }
-VALUE_COLUMNS = (*SCALAR_COLUMNS.values(), "_wrapper", "_samples", "_is_object", "_is_shortest")
+VALUE_COLUMNS = (*SCALAR_COLUMNS.values(), "_wrapper", "_samples", "_list", "_length", "_is_object")
 
 _TEXT = r'[^"\\\x00-\x1f]+'
 _NUMBER = f"(?>{tagged.JSON_NUMBER})"
 _KEYS = "|".join([*SCALAR_COLUMNS, WRAPPER_KEY, SAMPLES_KEY])
 _IGNORED = f'"(?!(?:{_KEYS})"){_TEXT}": ?(?:"{_TEXT}"|{_NUMBER}|true|false|null)'
-# The last bracket has a group of its own, which tells that some number may need reprinting.
-_SAMPLES = rf"(\[(?:{SHORTEST_NUMBER}, ?)*+{SHORTEST_NUMBER}\]|\[(?:{_NUMBER}, ?)*+{_NUMBER}(\]))"
-_UNCHECKED_SAMPLES = r"(\[[-+.,0123456789eE ]*(\]))"
-_TAGGED_CAPTURES = "\n".join(["|$1", "$2|", "|$3", "|$4", "$5|", "$6|", "$7"])
+_SAMPLES = rf'"{SAMPLES_KEY}": ?(\[[-+.,0123456789eE ]*\])'
+_MEMBER = "|".join(
+    [
+        f'"{BED_KEY}": ?"({_TEXT})"',
+        f'"{TIME_KEY}": ?({_NUMBER})',
+        f'"{SOURCE_KEY}": ?"({_TEXT})"',
+        f'"{UNIT_KEY}": ?"({_TEXT})"',
+        f'"{RATE_KEY}": ?({_NUMBER})',
+        rf'"{WRAPPER_KEY}": ?\{{(?:{_IGNORED}, ?)*+{_SAMPLES}(?:, ?{_IGNORED})*+\}}',
+        _IGNORED,
+    ]
+)
+# The members may come in any order, and some may be absent.
+ORDINARY_BODY = rf'\A\{{(?:(?:{_MEMBER})(?:, ?(?=")|(?=\}})))++\}}\z'
+# What an ordinary body is rewritten to: its five scalars, tagged, and its list, one to a line.
+_CAPTURES = "\n".join(["|$1", "$2|", "|$3", "|$4", "$5|", "$6"])
 _NOT_CAPTURED = "|"
 
 
-def ordinary_body(check_samples: bool = True) -> str:
-    """The pattern of an ordinary body. Its keys may come in any order, and some may be absent."""
-    samples = _SAMPLES if check_samples else _UNCHECKED_SAMPLES
-    wrapper = rf'\{{(?:{_IGNORED}, ?)*+"{SAMPLES_KEY}": ?{samples}(?:, ?{_IGNORED})*+\}}'
-    member = "|".join(
-        [
-            f'"{BED_KEY}": ?"({_TEXT})"',
-            f'"{TIME_KEY}": ?({_NUMBER})',
-            f'"{SOURCE_KEY}": ?"({_TEXT})"',
-            f'"{UNIT_KEY}": ?"({_TEXT})"',
-            f'"{RATE_KEY}": ?({_NUMBER})',
-            f'"{WRAPPER_KEY}": ?{wrapper}',
-            _IGNORED,
-        ]
-    )
-    return rf'\A\{{(?:(?:{member})(?:, ?(?=")|(?=\}})))++\}}\z'
+def with_body_values(messages: DataFrame) -> DataFrame:
+    """Add the :data:`VALUE_COLUMNS`.
 
-
-def with_body_values(messages: DataFrame, check_samples: bool = True) -> DataFrame:
-    """Add the :data:`VALUE_COLUMNS`, which are null where a key is absent.
-
-    ``_is_object`` says whether the body is exactly one JSON object; without ``check_samples`` it
-    may overlook a garbled number among the samples. ``_wrapper`` may also be null for a wrapper
-    that is an object. ``_is_shortest`` is true only if every sample is already written the way the
-    export prints it.
+    * The :data:`SCALAR_COLUMNS` are tagged values, null where the key is absent.
+    * ``_wrapper`` and ``_samples`` are too, except that they may be null if nothing is amiss.
+    * ``_list`` is the list of samples as it was written, and ``_length`` its number of items.
+    * ``_is_object`` says whether the body is exactly one JSON object.
     """
-    for step in _steps(check_samples):
+    for step in _steps():
         messages = messages.withColumns(step)
-    return messages.drop("_captures", "_members")
+    return messages.drop("_captures", "_counted", "_members")
 
 
 @cache
-def _steps(check_samples: bool) -> tuple[dict[str, Column], ...]:
+def _steps() -> tuple[dict[str, Column], ...]:
     # Built once per process, because that takes thousands of calls into the JVM.
-    body, captures, members = F.col("body"), F.col("_captures"), F.col("_members")
-    pattern = ordinary_body(check_samples)
-    captured = F.nullif(F.regexp_replace(body, pattern, _TAGGED_CAPTURES), body)
-    unusual = F.when(captures.isNull(), body)
+    body, captures, counted, members = map(F.col, ("body", "_captures", "_counted", "_members"))
+    rewritten = F.nullif(F.regexp_replace(body, ORDINARY_BODY, _CAPTURES), body)
+    last_capture = F.element_at(captures, -1)
+    captured_list = F.when(last_capture != "", last_capture)
+    keys = [*SCALAR_COLUMNS, WRAPPER_KEY]
+    checks = {
+        "_counted": F.json_array_length(captured_list),
+        "_members": tagged.read_object(F.when(captures.isNull(), body), keys),
+    }
 
-    def either(index: int, read_in_full: Column) -> Column:
-        return F.when(captures[index] != _NOT_CAPTURED, captures[index]).otherwise(read_in_full)
+    def scalar(index: int, key: str) -> Column:
+        captured = F.when(captures[index] != _NOT_CAPTURED, captures[index])
+        return captured.otherwise(tagged.member(members, key))
 
     wrapper = tagged.member(members, WRAPPER_KEY)
+    samples = tagged.nested_member(wrapper, SAMPLES_KEY)
     values = {
-        **{
-            name: either(index, tagged.member(members, key))
-            for index, (key, name) in enumerate(SCALAR_COLUMNS.items())
-        },
+        **{name: scalar(index, key) for index, (key, name) in enumerate(SCALAR_COLUMNS.items())},
         "_wrapper": wrapper,
-        "_samples": either(len(SCALAR_COLUMNS), tagged.nested_member(wrapper, SAMPLES_KEY)),
-        "_is_object": captures.isNotNull() | members.isNotNull(),
-        "_is_shortest": F.element_at(captures, -1).eqNullSafe(""),
+        "_samples": samples,
+        "_list": F.coalesce(captured_list, tagged.number_list_of(samples)),
+        "_is_object": counted.isNotNull() | last_capture.eqNullSafe("") | members.isNotNull(),
     }
-    return (
-        {"_captures": F.split(captured, "\n")},
-        {"_members": tagged.read_object(unusual, [*SCALAR_COLUMNS, WRAPPER_KEY])},
-        values,
-    )
+    length = F.coalesce(counted, number_list_length(F.col("_list")))
+    return {"_captures": F.split(rewritten, "\n")}, checks, values, {"_length": length}

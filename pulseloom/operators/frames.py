@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions import tagged_json as tagged
 from pulseloom.functions.instants import from_epoch_seconds, is_calendar_time
-from pulseloom.functions.numbers import number_list_length, number_text
+from pulseloom.functions.numbers import number_text
 from pulseloom.operators import bodies
 from pulseloom.operators.columns import with_columns_once
 
@@ -23,7 +23,7 @@ LABELS = {
     "source_system": (bodies.SOURCE_KEY, None),
     "unit": (bodies.UNIT_KEY, ""),
 }
-WRITTEN_NUMBERS = ("time_json", "rate_json", "samples_json", "samples_are_shortest")
+WRITTEN_NUMBERS = ("time_json", "rate_json", "samples_json")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     numbers, judged, derived = _decoding_steps()
     parsed = with_columns_once(bodies.with_body_values(messages).withColumns(numbers), judged)
-    return parsed.withColumns(derived).drop(*bodies.VALUE_COLUMNS, *numbers, "_list")
+    return parsed.withColumns(derived).drop(*bodies.VALUE_COLUMNS, *numbers)
 
 
 def valid_frames(messages: DataFrame) -> DataFrame:
@@ -58,9 +58,9 @@ def valid_frames(messages: DataFrame) -> DataFrame:
 def beds_and_times(messages: DataFrame) -> DataFrame:
     """``location_string`` and ``observed_at`` of all valid frames, among those of other messages.
 
-    Nothing else is checked, which makes this far cheaper than :func:`parse_messages`.
+    Nothing else is checked, which makes this cheaper than :func:`parse_messages`.
     """
-    values = bodies.with_body_values(messages, check_samples=False)
+    values = bodies.with_body_values(messages)
     numbers, judged, _ = _decoding_steps()
     wanted = (judged[name].alias(name) for name in ("location_string", "observed_at"))
     return values.withColumns(numbers).select(*wanted)
@@ -93,14 +93,11 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
         "observed_at": from_epoch_seconds(seconds),
         "time_json": time_json,
         "rate_json": rate_json,
-        "samples_are_shortest": F.col("_is_shortest"),
-        "_list": F.col("_samples"),
+        "samples_json": F.col("_list"),
+        "sample_count": F.col("_length"),
     }
-    samples_json = tagged.number_list_of(F.col("_list"))
     derived = {
-        "samples_json": samples_json,
-        "samples": F.from_json(samples_json, "array<double>"),
-        "sample_count": number_list_length(samples_json),
+        "samples": F.from_json("samples_json", "array<double>"),
         "body_digest": F.unhex(F.sha2("body", 256)),
     }
     return numbers, judged, derived

@@ -63,9 +63,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep any number of ``rows`` in shared storage for the block, readable column by column."""
+    spark = rows.sparkSession
+    with passing_folder(spark, working_root(spark)) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the writes inside the block. Lost parts are computed again."""
+    """Keep one batch of ``rows`` on the executors for the block. Lost parts are computed again."""
     try:
         yield rows.persist()
     finally:
