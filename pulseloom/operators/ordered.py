@@ -49,6 +49,18 @@ def total_before(value: str) -> Scan:
     )
 
 
+def total_after(value: str) -> Scan:
+    """The sum of ``value``, which is never null, over all later rows; 0 for the last."""
+
+    def gather(name: str, window: WindowSpec) -> Column:
+        # Spark would add up a frame that shrinks from scratch for every row.
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(name).over(whole) - F.sum(name).over(so_far)
+
+    return Scan(value, gather, lambda name, order: F.sum(name))
+
+
 def rows_before() -> Scan:
     """The row's position in its group, counted from 0."""
     return total_before("1L")

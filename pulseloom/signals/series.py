@@ -14,8 +14,7 @@ from pulseloom.functions.instants import LAST_MICROSECOND, MINUTE, SECOND, floor
 from pulseloom.functions.numbers import is_finite
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.frames import first_copies
-from pulseloom.operators.joins import salted_join
-from pulseloom.operators.ordered import OrderedGroups, total_before
+from pulseloom.operators.ordered import OrderedGroups, total_after, total_before
 
 SIGNAL = ("hospital_visit_id", "source_system", "unit")
 
@@ -80,22 +79,20 @@ def minute_trends(timed: DataFrame) -> DataFrame:
         "minute_start", floor_instant("sample_at", MINUTE)
     )
     histogram = summarize(samples, [*keys, "sample_value"], n="count(*)")
-    values = OrderedGroups.of(histogram, keys, ["sample_value"])
-    trends = summarize(
-        values.rows,
+    ranked = (
+        OrderedGroups.of(histogram, keys, ["sample_value"])
+        .derive(present="IF(sample_value IS NULL, 0, n)")
+        .scan(below=total_before("present"), above=total_after("present"))
+    )
+    return summarize(
+        ranked.rows,
         keys,
         sample_count="sum(n)",
-        missing_count="sum(IF(sample_value IS NULL, n, 0))",
+        missing_count="sum(n - present)",
         min_value="min(sample_value)",
         max_value="max(sample_value)",
         mean_value=_mean("sample_value", "n"),
-    )
-    # Missing samples sort first. If there are no others, this lands on the last of them.
-    middle = "(missing_count + sample_count + 1) DIV 2"
-    return (
-        salted_join(values.scan(below=total_before("n")).rows, trends, keys)
-        .where(f"{middle} BETWEEN below + 1 AND below + n")
-        .selectExpr(*trends.columns, "sample_value AS median_value")
+        median_value="min(IF(below + present >= above, sample_value, NULL))",
     )
 
 
