@@ -74,7 +74,8 @@ class Matcher:
 
     def route(self, messages: DataFrame) -> DataFrame:
         """Decode and :meth:`match` stored messages."""
-        return self.narrowed_to(beds_and_times(messages)).match(parse_messages(messages))
+        matcher = self.narrowed_to(beds_and_times(messages)) if self._is_large else self
+        return matcher.match(parse_messages(messages))
 
     def matched_frames(self, messages: DataFrame) -> DataFrame:
         """Only those stored messages for which :meth:`route` finds a visit."""
