@@ -28,6 +28,20 @@ def _without_trailing_zeros(text: Column) -> Column:
     return F.regexp_replace(text, _TRAILING_ZEROS, "$1")
 
 
+def _scientific(value: Column, decimals: Column) -> Column:
+    """A double in the form ``1.5e+17``, rounded to at most 16 decimals."""
+    # Java rounds large whole numbers twice, so their last digits are worked out from the integer.
+    size, base = F.abs(value), 2**62
+    high, low = (part.cast("long").cast("decimal(19,0)") for part in (size / base, size % base))
+    whole = (high * base + low).cast("string")
+    with_spare_digit = F.left(F.concat(whole, F.lit("0")), decimals + 2).cast("long")
+    digits = F.left((with_spare_digit + 5).cast("string"), decimals + 1)
+    sign, mantissa = F.when(value < 0, "-").otherwise(""), F.overlay(digits, F.lit("."), 2, 0)
+    exact = F.format_string("%s%se+%d", sign, mantissa, F.length(whole) - 1)
+    usual = F.printf(F.format_string("%%.%de", decimals), value)
+    return F.when(size.between(1e16, 1e37) & (decimals > 14), exact).otherwise(usual)
+
+
 def double_text(value: Column) -> Column:
     """Print a double with the fewest digits that read back the same.
 
@@ -46,8 +60,7 @@ def double_text(value: Column) -> Column:
         return F.coalesce(if_exact(text), if_exact(F.overlay(text, raised, last)))
 
     def first_exact(found: Column, decimals: Column) -> Column:
-        rounded = F.printf(F.format_string("%%.%de", decimals), value)
-        return F.coalesce(found, let(rounded, nearest_or_next))
+        return F.coalesce(found, let(_scientific(value, decimals), nearest_or_next))
 
     def laid_out(scientific: Column) -> Column:
         plain = _without_trailing_zeros(scientific.try_cast("decimal(38,21)").cast("string"))

@@ -117,6 +117,7 @@ def test_bodies_with_one_or_two_slips(spark):
 def test_numbers_print_as_in_python(spark):
     chance = random.Random(6)
     doubles = [struct.unpack("d", chance.randbytes(8))[0] for _ in range(1000)]
+    doubles += [9.892985009487028e17, -8.440514697406185e18, 3.0617315596860196e25]
     doubles += [2.0**power for power in range(-1074, 1024)]
     doubles += [float(f"{digit}e{power}") for digit in (1, 2, 9.5) for power in range(-8, 25)]
     doubles += [chance.uniform(-1, 1) * 10 ** chance.randrange(-6, 18) for _ in range(1000)]
