@@ -9,7 +9,7 @@ every task also resolves the links that it happens to hold, which saves most of
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.joins import salted_join
 from pulseloom.storage import materialize
-
-_BATCHES_IN_MEMORY = 100
+from pulseloom.tuning import LINKS_PER_TASK
 
 
 def links_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -75,19 +74,32 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _resolve_within_tasks(links: DataFrame) -> DataFrame:
-    return materialize(links.distinct().mapInArrow(_to_stars, "node bigint, other bigint"))
-
-
-def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a bounded number of links at a time by stars that connect the same nodes."""
-    while held := list(islice(batches, _BATCHES_IN_MEMORY)):
-        table = pa.Table.from_batches(held)
-        ids, ends = np.unique([column.to_numpy() for column in table.columns], return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        is_leaf = ids != ids[root]
-        yield pa.record_batch({"node": ids[is_leaf], "other": ids[root][is_leaf]})
+    """The more links a task sees, the more it can resolve, so each is given all it may hold."""
+    most = LINKS_PER_TASK.of(links.sparkSession)
+    links = materialize(links.distinct())
+    gathered = links.coalesce(links.count() // most + 1)
+    return materialize(gathered.mapInArrow(partial(_in_lots, most), "node bigint, other bigint"))
+
+
+def _in_lots(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= most:
+            yield _to_stars(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _to_stars(pa.Table.from_batches(held))
+
+
+def _to_stars(links: pa.Table) -> pa.RecordBatch:
+    """Stars that connect the same nodes as ``links``."""
+    ids, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(ids))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    is_leaf = ids != ids[root]
+    return pa.record_batch({"node": ids[is_leaf], "other": ids[root][is_leaf]})

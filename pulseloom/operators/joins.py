@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.operators.sizes import GroupSizes
+from pulseloom.operators.sizes import GroupSizes, size_in_bytes
+from pulseloom.storage import materialize
+from pulseloom.tuning import BROADCAST_BYTES
 
 
 def join_null_safe(
@@ -38,6 +40,16 @@ def salted_join(
     return join_null_safe(*with_salt(rows, side, sizes), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Compute and measure ``side`` now, then broadcast it if small or use :func:`salted_join`."""
+    side = materialize(side)
+    if size_in_bytes(side) <= BROADCAST_BYTES.of(rows.sparkSession):
+        return join_null_safe(rows, F.broadcast(side), keys, how)
+    return salted_join(rows, side, keys, how)
+
+
 def with_salt(
     rows: DataFrame, side: DataFrame, sizes: GroupSizes, side_rows_per_key: int = 1
 ) -> tuple[DataFrame, DataFrame]:

@@ -68,8 +68,12 @@ class GroupSizes:
 def measured_side(rows: DataFrame) -> DataFrame:
     """Compute one side of a join now, and mark it for broadcast if it turns out to be small."""
     rows = materialize(rows)
-    (size_bytes,) = rows.selectExpr(f"nvl(sum({_row_bytes(rows.schema)}), 0)").first()
-    return broadcast_if_small(rows, size_bytes)
+    return broadcast_if_small(rows, size_in_bytes(rows))
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Read ``rows`` now and add up their size in memory."""
+    return rows.selectExpr(f"nvl(sum({_row_bytes(rows.schema)}), 0)").first()[0]
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: float) -> DataFrame:

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def working_root(spark: SparkSession) -> str:
@@ -63,6 +64,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as a new Parquet table, and free the disk that their shuffles took.
+
+    Spark otherwise keeps shuffle files until the JVM happens to collect its garbage, so that a job
+    of several large steps needs room for all of them at once.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep any number of ``rows`` in shared storage for the block, readable column by column."""

@@ -29,3 +29,5 @@ UNSPLIT_GROUP_ROWS = Limit("spark.pulseloom.maxUnsplitGroupRows", 50_000)
 UNSPLIT_FILE_BYTES = Limit("spark.pulseloom.maxUnsplitFileBytes", 256 * 1024 * 1024)
 # The most rows that one probe is compared with in one step of an as-of join.
 PAGE_ROWS = Limit("spark.pulseloom.timelinePageRows", 256)
+# The most links that one task holds in memory while it resolves connected components.
+LINKS_PER_TASK = Limit("spark.pulseloom.maxLinksPerTask", 1_000_000)

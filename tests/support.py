@@ -31,6 +31,7 @@ AS_IF_HUGE = {
     tuning.UNSPLIT_GROUP_ROWS.key: "2",
     tuning.UNSPLIT_FILE_BYTES.key: "300",
     tuning.PAGE_ROWS.key: "5",
+    tuning.LINKS_PER_TASK.key: "50",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
