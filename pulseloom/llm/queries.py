@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm.columns import text_or_empty, word_count
 from pulseloom.llm.contamination import find_contamination
+from pulseloom.llm.embeddings import embedding_groups
+from pulseloom.llm.languages import identify_languages, train_language_identifier
 from pulseloom.llm.mixing import Mix, plan_mixes, repeating_weights
+from pulseloom.llm.personal_data import KINDS, find_personal_data, train_personal_data_tagger
 from pulseloom.llm.secret_scan import find_secrets
 from pulseloom.llm.sharding import assign_shards, stored_size
 from pulseloom.llm.simhash import near_duplicate_groups
+from pulseloom.llm.substrings import remove_repeated_passages
+from pulseloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from pulseloom.storage import materialize
 
 SHARDS = 16
@@ -36,6 +41,12 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
 
 
+def production_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that the folder's labels give, without those of the held-out fold."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return train_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
 def production_mix(documents: DataFrame, size: Column | None = None) -> Mix:
     """Sources weigh 3, 1 and 2 in turn and share 150% of all words, with two epochs at most."""
     weights = repeating_weights(documents, SOURCE_WEIGHTS)
@@ -58,18 +69,61 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and the spans that it rests on."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return score_toxicity(documents, production_toxicity_model(spark, folder)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "toxicity.score",
+        F.expr("int(toxicity.score >= 0.5) AS predicted"),
+        "toxicity.spans",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95."""
+    return embedding_groups(read_table(spark, folder, "embeddings"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and its group at a distance of two bits."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier one has."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _span_report(find_personal_data(documents, train_personal_data_tagger(documents)), KINDS)
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document."""
     scanned = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
     return _span_report(scanned, ("assign", "access", "hex"))
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's most likely language, and whether even that one fits too badly."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    identifier = train_language_identifier(documents.where(~is_held_out()))
+    return identify_languages(documents, identifier).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        "language.cross_entropy",
+        "language.rejected",
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the production mix takes of each document."""
     documents = read_table(spark, folder, "documents")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pulseloom.llm.columns import chance, text_or_empty
@@ -18,23 +18,27 @@ class SampleBound:
     text_bytes: int
 
 
-def sample_texts(documents: DataFrame, bound: SampleBound, seed: int = 0) -> list[str]:
-    """Whole texts of a uniform sample within ``bound``, however the input is partitioned.
+def sample_rows(documents: DataFrame, bound: SampleBound, *columns: str) -> list[Row]:
+    """The whole ``text`` and the ``columns`` of a uniform sample, however the input is partitioned.
 
     Empty texts, and those that would fill a quarter of the sample alone, are not drawn.
     """
     size = F.octet_length(text_or_empty())
     eligible = documents.where(size.between(1, bound.text_bytes // 4)).select(
-        "text", size.alias("size"), chance("doc_id", "text", seed=seed).alias("chance")
+        "text", *columns, size.alias("size"), chance("doc_id", "text").alias("chance")
     )
     count, total_bytes = eligible.agg(F.count("*"), F.sum("size")).first()
     if not count:
         return []
     rate = min(bound.documents / count, bound.text_bytes / total_bytes)
-    drawn = eligible.where(F.col("chance") <= rate).distinct()
-    texts, room = [], bound.text_bytes
-    for row in drawn.orderBy("chance").take(bound.documents):
+    rows, room = [], bound.text_bytes
+    for row in eligible.where(F.col("chance") <= rate).orderBy("chance").take(bound.documents):
         if row.size <= room:
-            texts.append(row.text)
+            rows.append(row)
             room -= row.size
-    return texts
+    return rows
+
+
+def sample_texts(documents: DataFrame, bound: SampleBound) -> list[str]:
+    """Just the texts of :func:`sample_rows`."""
+    return [row.text for row in sample_rows(documents, bound)]
