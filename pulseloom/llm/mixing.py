@@ -143,7 +143,7 @@ def _size_per_weight(sources: DataFrame, budget: float) -> float:
 def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source and budget, the draw below which the sizes come nearest to ``wanted``."""
     sized = sized.where("size > 0")
-    boundaries = targets.selectExpr("source", "budget", "0L AS bucket", "wanted")
+    boundaries = targets.where("wanted > 0").selectExpr("source", "budget", "0L AS bucket", "wanted")
     for shift in range(DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         boundaries = materialize(_refined(sized, boundaries, shift))
         if not boundaries.where("lowest < highest").count():
