@@ -29,7 +29,8 @@ from pulseloom.storage import materialize
 
 VERDICT_TYPE = "score double, spans array<struct<start: int, end: int, probability: double>>"
 _TABLE_BITS = 22
-# A cue is a feature that is this much more likely to keep to toxic documents than to be anywhere.
+# A cue is a feature of several toxic texts that is far likelier to keep to those than to be anywhere.
+_CUE_TEXTS = 3
 _CUE_LOG_ODDS = 8.0
 _CUE_PURITY = 0.9
 _FIELD_PENALTY = 0.3
@@ -191,8 +192,12 @@ def _label_tokens(tokens: Tokens, is_toxic_text: np.ndarray) -> np.ndarray:
     has_cue = np.zeros(len(in_toxic_text), bool)
     for row in tokens.features:
         values, value_of_use = np.unique(row[uses], return_inverse=True)
-        has_cue |= np.isin(row, values[np.bincount(value_of_use, evidence) >= _CUE_LOG_ODDS])
-    return has_cue & in_toxic_text
+        telling = values[np.bincount(value_of_use, evidence) >= _CUE_LOG_ODDS]
+        holders = np.flatnonzero(np.isin(row, telling) & in_toxic_text)
+        sightings = np.unique([row[holders], tokens.text[holders].astype(np.uint64)], axis=1)
+        telling, texts = np.unique(sightings[0], return_counts=True)
+        has_cue[holders] |= np.isin(row[holders], telling[texts >= _CUE_TEXTS])
+    return has_cue
 
 
 def _without_near_copies(texts: Sequence[str]) -> list[str]:
