@@ -43,9 +43,13 @@ class Network:
         weights = (embedding, cells, output, np.zeros((tags, tags)))
         return cls(*(array.astype(np.float32) for array in weights))
 
+    def scores(self, symbols: np.ndarray) -> np.ndarray:
+        """The score of every tag at each position."""
+        return self._tag_scores(self._run(symbols))
+
     def decode(self, symbols: np.ndarray) -> np.ndarray:
         """The best tagging of each sequence."""
-        scores = self._scores(self._run(symbols))
+        scores = self.scores(symbols)
         tags = np.zeros(symbols.shape, np.int8)
         is_open = _may_hold_other_tags(scores, self.transitions)
         if is_open.any():
@@ -76,7 +80,7 @@ class Network:
         """
         size, trace = self.embedding.shape[1], []
         states = self._run(symbols, trace)
-        scores = self._scores(states)
+        scores = self._tag_scores(states)
         loss, d_scores, d_transitions = _chain_loss(scores, self.transitions, tags)
         lone_loss, d_lone_scores, _ = _chain_loss(scores, np.zeros_like(self.transitions), tags)
         loss, d_scores = loss + lone_loss, d_scores + d_lone_scores
@@ -114,7 +118,7 @@ class Network:
                 trace.append((gates, earlier, cell))
         return states
 
-    def _scores(self, states: np.ndarray) -> np.ndarray:
+    def _tag_scores(self, states: np.ndarray) -> np.ndarray:
         each_way = self.output @ states[1:, :, self.embedding.shape[1] :]
         return each_way[:, 0] + each_way[::-1, 1]
 
