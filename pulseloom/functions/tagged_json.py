@@ -23,13 +23,26 @@ from pulseloom.functions.evaluation import let
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 _STRING = r'"((?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+)"'
-# Digits are spelt out because Java tests a class without ranges with a single table lookup.
-_NUMBER_LIST = r"\[(?:[-+.,0123456789eE \t\n\r]+|null|NaN|(?<!\+)Infinity)*+\]"
+_SPACE = r"[ \t\n\r]*+"
+_ITEM = rf"{_SPACE}(?>{JSON_NUMBER}|null|NaN|-?Infinity){_SPACE}"
+_NUMBER_LIST = rf"\[(?:{_ITEM}(?:,{_ITEM})*+|{_SPACE})\]"
 _BARE_VALUE = rf"((?>{_NUMBER_LIST}|{JSON_NUMBER}|null|true|false|NaN|-?Infinity))"
 # A quote that opens no proper string swallows the rest, which leaves the document unfinished.
 _TOKEN = rf'(?s){_STRING}|{_BARE_VALUE}|".*'
 
-_READ_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "true"}
+_UNLIMITED = str(2**31 - 1)
+READ_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowUnquotedControlChars": "true",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
+# The parser's limit on the length of keys has no option. Text that it refuses for this reason is
+# read again with its long keys cut short.
+_LONGEST_KEY_BYTES = 50_000
+_CHARACTER = r'(?>[^"\\]|\\u.{4}|\\.)'
+_LONG_KEY = rf'(?<!\\)("\|{_CHARACTER}{{8000}}+){_CHARACTER}*+(?="{_SPACE}:)'
 
 NULL = "null|"
 EMPTY_STRING = "|"
@@ -41,18 +54,19 @@ def _members_type(keys: Sequence[str], *more_fields: str) -> str:
 
 
 def _read_whole(text: Column, object_type: str) -> Column:
-    # The document read is [<tagged text>, {"text": <text>, "end": ""}]. The untagged copy has its
-    # number syntax checked in passing. No tagged key can spell "end", so finding it in second
-    # place proves that the text held one object and nothing else.
-    document = F.concat(
-        F.lit("["),
-        F.regexp_replace(text, _TOKEN, '"$2|$1"'),
-        F.lit(',{"text":'),
-        text,
-        F.lit(',"end":""}]'),
-    )
-    parts = F.from_json(document, f"array<{object_type}>", _READ_OPTIONS)
-    return let(parts, lambda read: F.when(F.get(read, 1)["end"].isNotNull(), F.get(read, 0)))
+    # The document read is [<tagged text>, {"text": <tagged text>, "end": ""}]. The parser forgives
+    # some slips in the members that it converts, but none in the copy that it skips. No tagged key
+    # can spell "end", so finding it in second place proves that there was one object and no more.
+    def read(tagged: Column) -> Column:
+        document = F.concat(F.lit("["), tagged, F.lit(',{"text":'), tagged, F.lit(',"end":""}]'))
+        parts = F.from_json(document, f"array<{object_type}>", READ_OPTIONS)
+        return let(parts, lambda part: F.when(F.get(part, 1)["end"].isNotNull(), F.get(part, 0)))
+
+    def read_at_any_length(tagged: Column) -> Column:
+        if_long = F.when(F.octet_length(tagged) > _LONGEST_KEY_BYTES, tagged)
+        return F.coalesce(read(tagged), read(F.regexp_replace(if_long, _LONG_KEY, "$1")))
+
+    return let(F.regexp_replace(text, _TOKEN, '"$2|$1"'), read_at_any_length)
 
 
 def read_object(text: Column, keys: Sequence[str]) -> Column:
@@ -72,7 +86,8 @@ def member(members: Column, key: str) -> Column:
 
 def nested_member(value: Column, key: str) -> Column:
     """The tagged value under ``key`` inside a tagged object; null for other values."""
-    return member(F.from_json(F.when(value.startswith("{"), value), _members_type([key])), key)
+    inner = F.when(value.startswith("{"), value)
+    return member(F.from_json(inner, _members_type([key]), READ_OPTIONS), key)
 
 
 def json_type(value: Column) -> Column:
@@ -112,4 +127,6 @@ def tokens_of(value: Column) -> Column:
     rest_of_string = r'(?:[^"\\]+|\\.)*+"'
     nested = F.regexp_replace(value, rf'(")\|({rest_of_string})|"([^"|]*)\|"', "$1$2$3")
     plain = F.when(value.endswith("|"), F.substring_index(value, "|", 1)).otherwise(nested)
-    return F.regexp_extract_all(plain, F.lit(rf'"{rest_of_string}|{JSON_NUMBER}|\S'), 0)
+    # A nested list of numbers travelled as a string, so the white space in it came back escaped.
+    tokens = F.regexp_extract_all(plain, F.lit(rf'\\[nrt]|("{rest_of_string}|{JSON_NUMBER}|\S)'), 1)
+    return F.array_remove(tokens, "")

@@ -38,6 +38,7 @@ _NUMBER = f"(?>{tagged.JSON_NUMBER})"
 _KEYS = "|".join([*SCALAR_COLUMNS, WRAPPER_KEY, SAMPLES_KEY])
 _IGNORED = f'"(?!(?:{_KEYS})"){_TEXT}": ?(?:"{_TEXT}"|{_NUMBER}|true|false|null)'
 _SAMPLES = rf'"{SAMPLES_KEY}": ?(\[[-+.,0123456789eE ]*\])'
+_WRAPPER = rf"\{{(?:{_IGNORED}, ?)*+{_SAMPLES}(?:, ?{_IGNORED})*+\}}"
 _MEMBER = "|".join(
     [
         f'"{BED_KEY}": ?"({_TEXT})"',
@@ -45,7 +46,8 @@ _MEMBER = "|".join(
         f'"{SOURCE_KEY}": ?"({_TEXT})"',
         f'"{UNIT_KEY}": ?"({_TEXT})"',
         f'"{RATE_KEY}": ?({_NUMBER})',
-        rf'"{WRAPPER_KEY}": ?\{{(?:{_IGNORED}, ?)*+{_SAMPLES}(?:, ?{_IGNORED})*+\}}',
+        # Only one list has its syntax checked, so a body with a second wrapper is not ordinary.
+        rf'"{WRAPPER_KEY}": ?{_WRAPPER}(?!(?s:.*?)"{WRAPPER_KEY}")',
         _IGNORED,
     ]
 )
@@ -77,10 +79,13 @@ def _steps() -> tuple[dict[str, Column], ...]:
     last_capture = F.element_at(captures, -1)
     captured_list = F.when(last_capture != "", last_capture)
     keys = [*SCALAR_COLUMNS, WRAPPER_KEY]
-    checks = {
-        "_counted": F.json_array_length(captured_list),
-        "_members": tagged.read_object(F.when(captures.isNull(), body), keys),
-    }
+    # A list that cannot be counted may only be beyond that parser's limits, so it is read in full.
+    is_ordinary = counted.isNotNull() | last_capture.eqNullSafe("")
+    first_look = (
+        {"_captures": F.split(rewritten, "\n")},
+        {"_counted": F.json_array_length(captured_list)},
+        {"_members": tagged.read_object(F.when(~is_ordinary, body), keys)},
+    )
 
     def scalar(index: int, key: str) -> Column:
         captured = F.when(captures[index] != _NOT_CAPTURED, captures[index])
@@ -93,7 +98,7 @@ def _steps() -> tuple[dict[str, Column], ...]:
         "_wrapper": wrapper,
         "_samples": samples,
         "_list": F.coalesce(captured_list, tagged.number_list_of(samples)),
-        "_is_object": counted.isNotNull() | last_capture.eqNullSafe("") | members.isNotNull(),
+        "_is_object": is_ordinary | members.isNotNull(),
     }
     length = F.coalesce(counted, number_list_length(F.col("_list")))
-    return {"_captures": F.split(rewritten, "\n")}, checks, values, {"_length": length}
+    return *first_look, values, {"_length": length}

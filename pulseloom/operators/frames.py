@@ -97,7 +97,7 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
         "sample_count": F.col("_length"),
     }
     derived = {
-        "samples": F.from_json("samples_json", "array<double>"),
+        "samples": F.from_json("samples_json", "array<double>", tagged.READ_OPTIONS),
         "body_digest": F.unhex(F.sha2("body", 256)),
     }
     return numbers, judged, derived

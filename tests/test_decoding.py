@@ -142,6 +142,31 @@ def test_very_long_bodies(spark):
     assert_decoded_like_python(spark, bodies[:4])
 
 
+def test_white_space_in_nested_lists_and_repeated_wrappers(spark):
+    wrapper = '"numericValues":{"value":%s}'
+    bodies = [f'{{"observationTime":1,"unit":{{"a":[1,{space}2],"b":"\\n"}}}}' for space in "\n\t\r"]
+    bodies += [
+        f'{{"observationTime":1,{wrapper % first},{wrapper % last}}}'
+        for first, last in [("[1,,2]", "[1]"), ("[1]", "[1,,2]"), ("[1,2]", "[3]"), ("[1]", "null")]
+    ]
+    assert_decoded_like_python(spark, bodies)
+
+
+def test_validity_does_not_depend_on_the_size_of_a_number_a_key_or_a_nest(spark):
+    long_number = "0." + "1" * 3000
+    members = [
+        f'"n": {long_number}',
+        f'"numericValues": {{"value": [{long_number}, 1]}}',
+        f'"{"k" * 60_000}": 1',
+        f'"{"é" * 30_000}\\u00e9\\"": {{"{"k" * 60_000}": []}}',
+        f'"nest": {"[" * 1500}"x"{"]" * 1500}',
+    ]
+    bodies = [f"{body(unit=unit)[:-1]}, {member}}}" for member in members for unit in ("mV", None)]
+    statuses = parse_messages(messages(spark, bodies)).select("message_id", "status")
+    assert_rows(statuses, [(number, "ok") for number in range(len(bodies))])
+    assert_decoded_like_python(spark, bodies[:4])
+
+
 # JSON allows several spellings of other characters, so only these have one compact form.
 _PLAIN_TEXT = st.text(st.characters(min_codepoint=0x20, max_codepoint=0xD7FF), max_size=4)
 _SCALARS = st.none() | st.booleans() | st.integers() | st.floats() | _PLAIN_TEXT
@@ -159,7 +184,7 @@ _FRAMES = st.fixed_dictionaries(
 
 
 @settings(
-    max_examples=8,
+    max_examples=30,
     deadline=None,
     derandomize=True,
     phases=[Phase.generate],
