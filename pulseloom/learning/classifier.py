@@ -1,83 +1,90 @@
-"""A random forest that predicts a text label from a frame's ``shape`` and some text columns."""
+"""Predict a text label from a frame's ``shape`` and some text columns, with any number of labels.
+
+The model is a forest of extremely randomised trees (Geurts et al., 2006). A leaf holds one label
+rather than a count for each, so neither training nor the model grows with the number of labels.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseloom.learning.trees import Tree
+from pulseloom.operators.columns import summarize
+from pulseloom.operators.joins import lookup_join
 from pulseloom.storage import materialize
 
-# Free text has no bound on its distinct values, but a model must have one. Rarer values of an
-# input share one code, and rarer labels share one class, which is never predicted.
-MAX_VOCABULARY = 64
-
+DEFAULT_MAX_EXAMPLES = 100_000
 _TREES = 15
-_DEPTH = 9
-_MIN_TRAINING_TASKS = 8
-_EXAMPLES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class FrameClassifier:
-    """A trained model, with the values of the label and of each input that it has codes for."""
+    """A trained forest, the labels that its leaves number, and the text columns that it reads."""
 
-    forest: RandomForestClassificationModel
-    labels: Sequence[str]
-    vocabularies: Mapping[str, Sequence[str]]
+    trees: Sequence[Tree]
+    labels: pa.Array
+    inputs: Sequence[str]
 
     @classmethod
-    def train(cls, examples: DataFrame, label: str, inputs: Sequence[str]) -> FrameClassifier:
-        """Learn the column ``label`` from one or more examples, which are read several times.
-
-        The same examples give the same model, however they are partitioned.
+    def train(
+        cls,
+        examples: DataFrame,
+        label: str,
+        inputs: Sequence[str],
+        max_examples: int = DEFAULT_MAX_EXAMPLES,
+    ) -> FrameClassifier:
+        """Learn the column ``label`` from one or more examples, which are read twice.
+
+        It is fitted on at most ``max_examples`` of them, an equal allowance for every label. The
+        same examples give the same model, however they are partitioned.
         """
-        labels = _commonest(examples, label)
-        vocabularies = {name: _commonest(examples, name) for name in inputs}
-        # The forest draws its samples per task, so the layout must follow from the data alone.
-        tasks = max(_MIN_TRAINING_TASKS, examples.count() // _EXAMPLES_PER_TASK)
-        encoded = (
-            examples.repartition(tasks, "message_id")
-            .sortWithinPartitions("message_id")
-            .select(_features(vocabularies), _code(label, labels).alias("class"))
-        )
-        learner = RandomForestClassifier(
-            labelCol="class",
-            numTrees=_TREES,
-            maxDepth=_DEPTH,
-            minInstancesPerNode=2,
-            featureSubsetStrategy="0.4",
-            seed=0,
-        )
-        return cls(learner.fit(materialize(encoded)), labels, vocabularies)
+        drawn = _sample_per_label(examples, label, max_examples)
+        sample = drawn.select(label, _features(inputs).alias("features")).toArrow()
+        labels = sample[label].combine_chunks().dictionary_encode()
+        features, random = _as_matrix(sample["features"]), np.random.default_rng(0)
+        trees = [Tree.grow(features, labels.indices.to_numpy(), random) for _ in range(_TREES)]
+        return cls(trees, labels.dictionary, inputs)
 
     def predict(self, frames: DataFrame, name: str) -> DataFrame:
-        """Add the likeliest label as the column ``name``, and its probability as ``confidence``."""
-        scored = self.forest.transform(frames.select("*", _features(self.vocabularies)))
-        chances = F.slice(vector_to_array("probability"), 2, len(self.labels))
-        best = F.expr("int(array_position(chances, array_max(chances)))")
-        return scored.withColumn("chances", chances).select(
-            *frames.columns,
-            F.element_at(F.lit(list(self.labels)), best).alias(name),
-            F.array_max("chances").alias("confidence"),
-        )
+        """Add the label that most trees give as ``name``, and their share as ``confidence``."""
+
+        @F.arrow_udf(f"{name} string, confidence double")
+        def vote(lists: pa.Array) -> pa.Array:
+            features = _as_matrix(lists)
+            votes = np.array([tree.predict(features) for tree in self.trees])
+            support = (votes[:, None] == votes).mean(axis=1)
+            winners = votes[support.argmax(axis=0), np.arange(len(features))]
+            columns = [self.labels.take(winners), support.max(axis=0)]
+            return pa.StructArray.from_arrays(columns, [name, "confidence"])
+
+        voted = frames.withColumn("_vote", vote(_features(self.inputs)))
+        return voted.select(*frames.columns, "_vote.*")
 
 
-def _commonest(rows: DataFrame, column: str) -> list[str]:
-    counts = rows.dropna(subset=column).groupBy(column).count()
-    return [row[0] for row in counts.orderBy(F.desc("count"), column).take(MAX_VOCABULARY)]
+def _sample_per_label(examples: DataFrame, label: str, max_examples: int) -> DataFrame:
+    counts = materialize(summarize(examples, [label], available="count(*)"))
+    allowance = max(1, max_examples // counts.count())
+    # Thinning first keeps a common label from being ranked in one task. Enough rows remain.
+    thinned = (
+        lookup_join(examples, counts, [label])
+        .withColumn("luck", F.expr("xxhash64(message_id) / pow(2, 64) + 0.5"))
+        .where(f"luck * available <= {2 * allowance + 30}")
+    )
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("luck", "message_id"))
+    ranked = thinned.withColumn("rank", rank).where(f"rank <= {allowance}")
+    return ranked.orderBy(F.desc("available"), label, "rank").limit(max_examples)
 
 
-def _code(column: str, vocabulary: Sequence[str]) -> Column:
-    """A value's place in the vocabulary, counted from 1, or 0 for any other value."""
-    known = F.lit(list(vocabulary)).cast("array<string>")
-    return F.coalesce(F.array_position(known, F.col(column)), F.lit(0)).cast("double")
+def _features(inputs: Sequence[str]) -> Column:
+    return F.concat("shape", F.array(*(F.xxhash64(name).cast("double") for name in inputs)))
 
 
-def _features(vocabularies: Mapping[str, Sequence[str]]) -> Column:
-    codes = F.array(*(_code(name, vocabulary) for name, vocabulary in vocabularies.items()))
-    return array_to_vector(F.concat("shape", codes)).alias("features")
+def _as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

@@ -2,6 +2,7 @@
 
 Both jobs take each distinct body once, so that no copy of a training frame can flatter the test.
 Each result row has a ``role``: ``train``, ``test`` (labelled but held out) or ``unlabelled``.
+``max_examples`` bounds the training frames that a model is fitted on; all frames are labelled.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pulseloom.learning.classifier import FrameClassifier
+from pulseloom.learning.classifier import DEFAULT_MAX_EXAMPLES, FrameClassifier
 from pulseloom.learning.features import with_shape
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.frames import first_copies, valid_frames
@@ -19,18 +20,22 @@ from pulseloom.storage import materialize
 HOLD_OUT_ONE_IN = 5
 
 
-def infer_units(messages: DataFrame) -> DataFrame:
+def infer_units(messages: DataFrame, max_examples: int = DEFAULT_MAX_EXAMPLES) -> DataFrame:
     """Predict every frame's unit from its samples, rate and source."""
-    return _learn_and_label(_shaped_frames(messages), "unit", "unit != ''", ["source_system"])
+    frames = _shaped_frames(messages)
+    return _learn_and_label(frames, "unit", "unit != ''", ["source_system"], max_examples)
 
 
-def rate_quality(messages: DataFrame, reviews: DataFrame) -> DataFrame:
+def rate_quality(
+    messages: DataFrame, reviews: DataFrame, max_examples: int = DEFAULT_MAX_EXAMPLES
+) -> DataFrame:
     """Predict every frame's quality label, learning from the latest verdict where there is one."""
     verdicts = summarize(
         reviews.where("label IS NOT NULL"), ["message_id"], label="max_by(label, review_id)"
     )
     reviewed = _shaped_frames(messages).join(verdicts, "message_id", "left")
-    return _learn_and_label(reviewed, "label", "label IS NOT NULL", ["source_system", "unit"])
+    inputs = ["source_system", "unit"]
+    return _learn_and_label(reviewed, "label", "label IS NOT NULL", inputs, max_examples)
 
 
 def _shaped_frames(messages: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def _shaped_frames(messages: DataFrame) -> DataFrame:
 
 
 def _learn_and_label(
-    frames: DataFrame, label: str, is_labelled: str, inputs: Sequence[str]
+    frames: DataFrame, label: str, is_labelled: str, inputs: Sequence[str], max_examples: int
 ) -> DataFrame:
     role = f"""
         CASE WHEN ({is_labelled}) IS NOT TRUE THEN 'unlabelled'
@@ -53,5 +58,6 @@ def _learn_and_label(
         nothing = (f"string(NULL) AS {predicted}", "double(NULL) AS confidence")
         labelled = frames.selectExpr("*", *nothing)
     else:
-        labelled = FrameClassifier.train(examples, label, inputs).predict(frames, predicted)
+        model = FrameClassifier.train(examples, label, inputs, max_examples)
+        labelled = model.predict(frames, predicted)
     return labelled.select("message_id", "role", label, predicted, "confidence")

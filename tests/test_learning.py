@@ -1,5 +1,6 @@
 """The two models, judged on frames that they were not trained on."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from pulseloom.plans import signals
 from pulseloom.plans.inputs import Inputs
 from pulseloom.sources.schemas import FRAME_REVIEWS
 from tests.brute_force.model import is_finite
-from tests.support import assert_rows, body, messages, rows_of
+from tests.support import arrow_table, assert_rows, body, messages, rows_of
 
 
 def own_units(model):
@@ -47,7 +48,28 @@ def test_every_usable_frame_gets_a_role_and_a_known_label(spark, awkward, query,
     [(signals.unit_inference, 1 / 4), (signals.frame_quality_model, 1 / 2)],
 )
 def test_models_beat_the_commonest_answer(spark, data_root, query, allowed_share):
-    rows = rows_of(query(spark, str(data_root / "sf0.1")))
+    assert_few_errors(rows_of(query(spark, str(data_root / "sf0.1"))), allowed_share)
+
+
+@pytest.mark.parametrize("max_examples", [2000, 100_000])
+def test_hundreds_of_labels_are_all_learned(spark, max_examples):
+    chance, kinds = random.Random(0), [n // 20 for n in range(6000)]
+    bodies = [
+        body(samples=[10 * kind + chance.random() for _ in range(8)], unit=f"unit{kind}")
+        for kind in kinds
+    ]
+    verdicts = [(n, n, f"verdict{kind}") for n, kind in enumerate(kinds)]
+    reviews = spark.createDataFrame(arrow_table("frame_reviews", verdicts))
+    for result in (
+        infer_units(messages(spark, bodies), max_examples),
+        rate_quality(messages(spark, bodies), reviews, max_examples),
+    ):
+        rows = rows_of(result)
+        assert len({guess for *_, guess, _ in rows}) == 300
+        assert_few_errors(rows, 0.05)
+
+
+def assert_few_errors(rows, allowed_share):
     ((commonest, _),) = Counter(row[2] for row in rows if row[1] == "train").most_common(1)
     held_out = [(label, guess) for _, role, label, guess, _ in rows if role == "test"]
     errors = sum(label != guess for label, guess in held_out)
