@@ -34,6 +34,12 @@ def hospital(parser: ArgumentParser) -> None:
         "--hospital", required=True, help="a folder of Parquet tables, catalog:DATABASE or jdbc:URL"
     )
     parser.add_argument("--db-schema", default="public", help="the JDBC schema (%(default)s)")
+    parser.add_argument(
+        "--db-partitions",
+        type=int,
+        default=namespaces.DEFAULT_JDBC_PARTITIONS,
+        help="the ranges of ids, and so the connections, to read a JDBC table in (%(default)s)",
+    )
     parser.add_argument(
         "--table",
         type=_renaming,
@@ -90,7 +96,9 @@ def hospital_of(args: Namespace) -> namespaces.Namespace:
         return namespaces.CatalogDatabase(rest, table_names=names)
     if kind == "jdbc":
         login = {key: os.environ[v] for key, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
-        return namespaces.JdbcSchema(args.hospital, args.db_schema, login, table_names=names)
+        return namespaces.JdbcSchema(
+            args.hospital, args.db_schema, login, partitions=args.db_partitions, table_names=names
+        )
     return namespaces.ParquetFolder(args.hospital, table_names=names)
 
 

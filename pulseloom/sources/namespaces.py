@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseloom import storage
 from pulseloom.sources.schemas import TableSchema
 
+DEFAULT_JDBC_PARTITIONS = 16
+
 
 class SourceError(Exception):
-    """A table, column or saved progress that a job needs is missing or would be replaced."""
+    """A table, column, setting or saved progress that a job needs is missing or at risk."""
 
 
 @dataclass(frozen=True)
@@ -76,24 +78,49 @@ class CatalogDatabase(Namespace):
 class JdbcSchema(Namespace):
     """Tables of one schema in a relational database.
 
+    Each table is read in ``partitions`` ranges of its first id column, over as many connections.
     ``options`` go to Spark's JDBC source for every table (user, password), and ``table_options``
-    for single tables, such as the bounds of a partitioned read.
+    for single tables, where they override the generated ones.
     """
 
     url: str = field(repr=False)
     schema_name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
+    partitions: int = DEFAULT_JDBC_PARTITIONS
 
     def _read(self, spark: SparkSession, name: str, schema: TableSchema) -> DataFrame:
         place = f"{_quoted(self.schema_name)}.{_quoted(name)}"
-        options = {"fetchsize": "10000", **self.options, **self.table_options.get(schema.name, {})}
+        own = self.table_options.get(schema.name, {})
         try:
-            table = spark.read.format("jdbc").options(url=self.url, dbtable=place, **options).load()
+            ranges = {} if "partitionColumn" in own else self._ranges(spark, place, schema)
+            table = self._load(spark, {"dbtable": place, **ranges, **own})
         except (Py4JJavaError, PySparkException) as error:
             raise SourceError(f"Table {schema.name} cannot be read from {place}") from error
         return _conform(table, schema, place)
 
+    def _ranges(self, spark: SparkSession, place: str, schema: TableSchema) -> dict[str, str]:
+        """Options that split the read. Spark still reads null ids and those beyond the bounds."""
+        if self.partitions <= 1:
+            return {}
+        stored = self._load(spark, {"dbtable": place}).columns
+        _require_columns(stored, schema, place)
+        key = next(name for name in stored if name.lower() == next(iter(schema.required)))
+        extremes = f"SELECT MIN({_quoted(key)}) AS low, MAX({_quoted(key)}) AS high FROM {place}"
+        low, high = self._load(spark, {"query": extremes}).first()
+        if low is None:
+            return {}
+        return {
+            "partitionColumn": key,
+            "lowerBound": str(int(low)),
+            "upperBound": str(int(high)),
+            "numPartitions": str(self.partitions),
+        }
+
+    def _load(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        chosen = {"url": self.url, "fetchsize": "10000", **self.options, **options}
+        return spark.read.format("jdbc").options(**chosen).load()
+
 
 def as_namespace(place: Namespace | str) -> Namespace:
     """Take a plain path to mean a folder of Parquet tables."""

@@ -43,6 +43,29 @@ def test_an_unreachable_database_is_reported_without_its_password(spark):
     assert "made-up" not in f"{failure.value} {place}"
 
 
+def test_database_tables_are_read_in_ranges_of_their_ids(spark, ward, monkeypatch):
+    tables, reads = dict(zip((schema.name for schema in HOSPITAL_SCHEMAS), ward)), {}
+
+    def stand_in_for_the_database(_, __, options):
+        name = options.get("dbtable", options.get("query")).split('"')[-2]
+        if "query" in options:
+            key = options["query"].split('"')[1]
+            return tables[name].selectExpr(f"min({key})", f"max({key})")
+        reads[name] = options
+        return tables[name].toDF(*map(str.upper, tables[name].columns))
+
+    monkeypatch.setattr(JdbcSchema, "_load", stand_in_for_the_database)
+    fewer = {"bed_location": {"numPartitions": "2"}}
+    read = Hospital.read(spark, JdbcSchema("jdbc:nothing:", "ward", {}, fewer, partitions=4))
+    assert_rows(bed_history(read), rows_of(bed_history(ward)))
+    assert {name: list(options.values())[1:] for name, options in reads.items()} == {
+        "patient_mrn": ["MRN_ID", "1", "9", "4"],
+        "hospital_visit": ["HOSPITAL_VISIT_ID", "1", "7", "4"],
+        "location_visit": ["HOSPITAL_VISIT_ID", "1", "7", "4"],
+        "bed_location": ["LOCATION_ID", "65", "71", "2"],
+    }
+
+
 def test_a_snapshot_replaces_the_one_before(spark, ward_folder, tmp_path):
     snapshot_hospital(spark, ward_folder, f"{tmp_path}/copy")
     smaller = write_tables(tmp_path / "smaller", bed_location=[(1, "Z")])
