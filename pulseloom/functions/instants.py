@@ -15,7 +15,8 @@ DAY = 86_400 * SECOND
 CALENDAR_START = -62_135_596_800
 CALENDAR_END = 253_402_300_800
 
-LAST_MICROSECOND = CALENDAR_END * SECOND - 1
+# Later than any instant of the calendar, in epoch microseconds.
+NEVER = CALENDAR_END * SECOND
 
 
 def micros(duration: timedelta) -> int:

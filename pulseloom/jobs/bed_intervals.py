@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +49,8 @@ class BedIntervals:
         done = self._intervals.version()
         visits = self._visits.batch(done + 1).write(increment.visits).read()
         stays = self._stays.batch(done + 1).write(increment.stays).read()
-        new_stays = increment._replace(stays=stays, visits=self._visits.read(done + 1))
-        new_visits = increment._replace(stays=self._stays.read(done), visits=visits)
+        new_stays = replace(increment, stays=stays, visits=self._visits.read(done + 1))
+        new_visits = replace(increment, stays=self._stays.read(done), visits=visits)
 
         stored = self.read()
         columns = stored.drop("next_from").columns
@@ -81,4 +82,4 @@ def in_recorded_order(hospital: Hospital, count: int) -> Iterator[Hospital]:
     for start, end in pairwise(bounds):
         share = (recorded >= start) & (recorded < end)
         visits, stays = hospital.visits.where(share), hospital.stays.where(share)
-        yield hospital._replace(visits=visits, stays=stays)
+        yield replace(hospital, visits=visits, stays=stays)

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
+from pulseloom.operators.joins import lookup_join, salted_join
 from pulseloom.sources.hospital import Hospital
+from pulseloom.storage import materialize
+
+# In this order, the greatest of several such structs is the visit that wins.
+WINNER_COLUMNS = ("valid_from", "hospital_visit_id", "mrn_id", "mrn", "nhs_number", "csn")
 
 
 def patient_visits(hospital: Hospital) -> DataFrame:
     """Each visit with its patient's numbers. ``csn`` is the visit's contact serial number."""
-    return _visits(hospital).join(hospital.patients, "mrn_id")
+    names = {"encounter": "csn", "stored_from": "visit_stored_from"}
+    return _join_on(hospital, hospital.visits.withColumnsRenamed(names), hospital.patients, "mrn_id")
 
 
 def visit_stays(hospital: Hospital) -> DataFrame:
@@ -17,12 +26,7 @@ def visit_stays(hospital: Hospital) -> DataFrame:
 
     ``visible_from`` is when both the stay and its visit had been recorded; null if always.
     """
-    return (
-        hospital.stays.join(_visits(hospital), "hospital_visit_id")
-        .join(hospital.patients, "mrn_id")
-        .selectExpr("*", "greatest(stored_from, visit_stored_from) AS visible_from")
-        .drop("stored_from", "visit_stored_from")
-    )
+    return _with_visits(hospital, hospital.stays)
 
 
 def bed_history(hospital: Hospital) -> DataFrame:
@@ -31,8 +35,8 @@ def bed_history(hospital: Hospital) -> DataFrame:
     Rows with a null or unknown id drop out, repeated stays stay repeated, and no time is checked.
     """
     # Beds are joined first: after Hospital.at_beds this discards most stays.
-    named_stays = hospital.stays.join(hospital.locations, "location_id")
-    return visit_stays(hospital._replace(stays=named_stays))
+    named = _join_on(hospital, hospital.stays, hospital.locations, "location_id", lookup_join)
+    return _with_visits(hospital, named)
 
 
 def candidate_visits(hospital: Hospital) -> DataFrame:
@@ -40,6 +44,56 @@ def candidate_visits(hospital: Hospital) -> DataFrame:
     return bed_history(hospital).where("location_string IS NOT NULL AND valid_from IS NOT NULL")
 
 
-def _visits(hospital: Hospital) -> DataFrame:
-    names = {"encounter": "csn", "stored_from": "visit_stored_from"}
-    return hospital.visits.withColumnsRenamed(names)
+class History:
+    """Supplies what matching needs of the candidate visits, joining the tables when asked."""
+
+    def __init__(self, hospital: Hospital) -> None:
+        self._hospital = hospital
+
+    def candidates(self, beds: DataFrame | None) -> DataFrame:
+        """Those of all beds, or at least those of each ``location_string`` in ``beds``."""
+        tables = self._hospital if beds is None else self._hospital.at_beds(beds)
+        return candidate_visits(tables).select("location_string", *WINNER_COLUMNS, "visible_from")
+
+
+class KeptHistory(History):
+    """For a stream: joins the tables once, and keeps the part at the beds that send frames apart.
+
+    A batch then reads only that part, unless a listed bed sends for the first time.
+    """
+
+    def __init__(self, hospital: Hospital) -> None:
+        super().__init__(hospital)
+        self._beds = hospital.locations.select("location_string").limit(0)
+        self._at_beds: DataFrame | None = None
+
+    def candidates(self, beds: DataFrame | None) -> DataFrame:
+        if beds is None:
+            return super().candidates(None)
+        listed = self._hospital.at_beds(beds).locations.select("location_string")
+        new_beds = listed.subtract(self._beds)
+        if self._at_beds is None or not new_beds.isEmpty():
+            self._beds = materialize(self._beds.union(new_beds))
+            self._at_beds = materialize(lookup_join(self._whole, self._beds, ["location_string"]))
+        return self._at_beds
+
+    @cached_property
+    def _whole(self) -> DataFrame:
+        return materialize(super().candidates(None))
+
+
+def _with_visits(hospital: Hospital, stays: DataFrame) -> DataFrame:
+    return (
+        _join_on(hospital, stays, patient_visits(hospital), "hospital_visit_id")
+        .selectExpr("*", "greatest(stored_from, visit_stored_from) AS visible_from")
+        .drop("stored_from", "visit_stored_from")
+    )
+
+
+def _join_on(
+    hospital: Hospital, rows: DataFrame, side: DataFrame, key: str, if_large: Callable = salted_join
+) -> DataFrame:
+    """In a large hospital, one waiting area or placeholder patient can have a third of all rows."""
+    if hospital.is_large:
+        return if_large(rows.dropna(subset=key), side, [key])
+    return rows.join(side, key)

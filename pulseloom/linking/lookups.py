@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import MINUTE, SECOND, shift_instant
-from pulseloom.linking.history import candidate_visits
-from pulseloom.linking.matching import WINNER_COLUMNS
+from pulseloom.linking.history import WINNER_COLUMNS, candidate_visits
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.joins import salted_join
 from pulseloom.operators.ordered import OrderedGroups, following, total_before

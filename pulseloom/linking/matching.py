@@ -16,19 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import DAY, SECOND, floor_instant, micros, shift_instant
-from pulseloom.linking.history import candidate_visits
+from pulseloom.linking.history import WINNER_COLUMNS, History
 from pulseloom.operators.columns import summarize
-from pulseloom.operators.frames import beds_and_times, parse_messages
+from pulseloom.operators.frames import LABELS, beds_and_times, parse_messages
 from pulseloom.operators.ordered import OrderedGroups
 from pulseloom.operators.sizes import GroupSizes, broadcast_if_small
 from pulseloom.operators.timeline import Timeline
 from pulseloom.options import DEFAULT_LOOKBACK
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
-from pulseloom.tuning import WHOLE_HISTORY_STAYS
 
-# In this order, the greatest of several such structs is the visit that wins.
-WINNER_COLUMNS = ("valid_from", "hospital_visit_id", "mrn_id", "mrn", "nhs_number", "csn")
+# All that is known of a message once its body and samples are left behind.
+HEADER_COLUMNS = (
+    *("message_id", "received_at", "gateway", "body_digest", "status", *LABELS),
+    *("sampling_rate", "observation_time", "observed_at", "sample_count"),
+)
 
 IS_UNMATCHED = "status IN ('unknown_location', 'no_visit')"
 IS_VALID = f"(status = 'ok' OR {IS_UNMATCHED})"
@@ -65,18 +67,30 @@ class Matcher:
         self,
         hospital: Hospital,
         lookback: timedelta = DEFAULT_LOOKBACK,
+        history: History | None = None,
         *,
         demand: _Demand | None = None,
     ) -> None:
         self.hospital = hospital
         self.lookback = lookback
+        self._history = history or History(hospital)
         self._demand = demand
 
     def route(self, messages: DataFrame) -> DataFrame:
-        """Decode and :meth:`match` stored messages."""
+        """Decode and :meth:`match` stored messages.
+
+        To narrow a large history, a cheap pass over the bodies comes first. That costs less than
+        storing their samples would. Where those are not needed, use :meth:`route_headers`.
+        """
         matcher = self.narrowed_to(beds_and_times(messages)) if self._is_large else self
         return matcher.match(parse_messages(messages))
 
+    def route_headers(self, messages: DataFrame) -> DataFrame:
+        """:meth:`route` with only the :data:`HEADER_COLUMNS`, which reads each body just once."""
+        headers = parse_messages(messages).select(*HEADER_COLUMNS)
+        headers = materialize(headers) if self.rereads_frames else headers
+        return self.narrowed_to(headers).match(headers)
+
     def matched_frames(self, messages: DataFrame) -> DataFrame:
         """Only those stored messages for which :meth:`route` finds a visit."""
         return self.route(messages).where("status = 'ok'")
@@ -95,7 +109,8 @@ class Matcher:
         if not self._is_large:
             return self
         demand = _Demand.of(probes, at)
-        return type(self)(self.hospital.at_beds(demand.days), self.lookback, demand=demand)
+        at_beds = self.hospital.at_beds(demand.days)
+        return type(self)(at_beds, self.lookback, self._history, demand=demand)
 
     def with_latest_visit(self, requests: DataFrame) -> DataFrame:
         """Add the newest visit at ``location_string`` from ``window_start`` to ``window_end``.
@@ -137,15 +152,13 @@ class Matcher:
         """
         return self.with_winner(parsed).withColumn("status", F.expr(status))
 
-    @cached_property
+    @property
     def _is_large(self) -> bool:
-        stays = self.hospital.stays
-        limit = WHOLE_HISTORY_STAYS.of(stays.sparkSession)
-        return self._demand is None and stays.count() > limit
+        return self._demand is None and self.hospital.is_large
 
     @cached_property
     def _candidates(self) -> DataFrame:
-        return candidate_visits(self.hospital)
+        return self._history.candidates(self._demand and self._demand.days)
 
     @cached_property
     def _timeline(self) -> Timeline:

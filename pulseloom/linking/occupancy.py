@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from pulseloom.functions.instants import LAST_MICROSECOND
+from pulseloom.functions.instants import NEVER
 from pulseloom.linking.history import bed_history
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.joins import salted_join
@@ -36,7 +36,7 @@ def covering_stays(hospital: Hospital) -> DataFrame:
             "mrn",
             "csn",
             "admitted_at AS span_start",
-            f"coalesce(discharged_at, timestamp_micros({LAST_MICROSECOND + 1})) AS span_end",
+            f"coalesce(discharged_at, timestamp_micros({NEVER})) AS span_end",
         )
         .where("location_string IS NOT NULL AND span_start < span_end")
     )
@@ -95,9 +95,11 @@ class Occupancy:
         """The movements, each with the ``arrival`` admitted last among the stays then running."""
         longest = self._movements.sizes.largest
         steps = materialize(self._movements.scan(step=rows_before()).rows)
-        stays = self._stays.join(
-            steps.selectExpr(*_BED, "at AS span_start", "step AS first_step"), [*_BED, "span_start"]
-        ).join(steps.selectExpr(*_BED, "at AS span_end", "step AS end_step"), [*_BED, "span_end"])
+        starts = steps.selectExpr(*_BED, "at AS span_start", "step AS first_step")
+        ends = steps.selectExpr(*_BED, "at AS span_end", "step AS end_step")
+        # All open stays of a bed end at the same instant.
+        begun = salted_join(self._stays, starts, [*_BED, "span_start"])
+        stays = salted_join(begun, ends, [*_BED, "span_end"])
         per_block = summarize(
             blocks_of_ranges(stays, "first_step", "end_step", longest),
             _BED_BLOCK,

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import SECOND, micros
-from pulseloom.linking.history import candidate_visits
-from pulseloom.linking.matching import WINNER_COLUMNS, Matcher, with_lookback_window
+from pulseloom.linking.history import WINNER_COLUMNS, History
+from pulseloom.linking.matching import Matcher, with_lookback_window
 from pulseloom.operators.columns import summarize
-from pulseloom.operators.joins import salted_join
+from pulseloom.operators.joins import lookup_join, salted_join
 from pulseloom.operators.ordered import OrderedGroups, max_before
 from pulseloom.operators.ranges import BLOCK, blocks_of_points, blocks_of_ranges
-from pulseloom.operators.sizes import measured_side
 from pulseloom.options import ExportOptions
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
@@ -32,9 +31,12 @@ _QUESTION = [*_WINDOW, "received_at"]
 _VISIT = f"struct({', '.join(WINNER_COLUMNS)})"
 
 
-def matcher_for(hospital: Hospital, options: ExportOptions) -> Matcher:
+def matcher_for(
+    hospital: Hospital, options: ExportOptions, history: History | None = None
+) -> Matcher:
     """The kind of matcher that ``options`` ask for."""
-    return (AsReceivedMatcher if options.as_received else Matcher)(hospital, options.lookback)
+    kind = AsReceivedMatcher if options.as_received else Matcher
+    return kind(hospital, options.lookback, history)
 
 
 class AsReceivedMatcher(Matcher):
@@ -52,10 +54,10 @@ class AsReceivedMatcher(Matcher):
         questions = materialize(matched.where(is_premature).select(*_QUESTION).distinct())
         if questions.isEmpty():
             return matched
-        answers = measured_side(self._newest_visible(questions))
+        answered = lookup_join(matched, self._newest_visible(questions), _QUESTION, "left")
         revised = {c: F.expr(f"IF({is_premature}, visit.{c}, {c})") for c in WINNER_COLUMNS}
         revised["status"] = F.expr(f"IF({is_premature} AND visit IS NULL, 'no_visit', status)")
-        return matched.join(answers, _QUESTION, "left").withColumns(revised).drop("visit")
+        return answered.withColumns(revised).drop("visit")
 
     def with_first_visible_visit(self, frames: DataFrame) -> DataFrame:
         """Add when a visit in each frame's lookback window first became known, and the winner then.
@@ -79,8 +81,7 @@ class AsReceivedMatcher(Matcher):
 
     @cached_property
     def _candidates(self) -> DataFrame:
-        needed = (*_BED, *WINNER_COLUMNS, "visible_from")
-        return materialize(candidate_visits(self.hospital).select(*needed))
+        return materialize(self._history.candidates(self._demand and self._demand.days))
 
     def _newest_visible(self, questions: DataFrame) -> DataFrame:
         """For each window and ``received_at``, the winning ``visit`` among those known by then."""

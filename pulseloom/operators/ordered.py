@@ -16,10 +16,13 @@ from dataclasses import dataclass, replace
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pulseloom.operators.sizes import GroupSizes
 from pulseloom.storage import materialize
 
+_SAMPLES_PER_SLICE = 16
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -100,14 +103,12 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Measure and slice the groups, first storing ``rows`` unless they are ``stored`` already.
 
-        The first order column must be a number or a timestamp. Rows that agree in it stay in one
-        slice, so aggregate rows that can tie in great numbers before passing them in.
+        Rows that agree in every order column stay in one slice.
         """
         rows = rows if stored else materialize(rows)
         sizes = GroupSizes.of(rows, keys)
         if sizes.crowded:
-            slices = sizes.parts_for(sum(sizes.crowded.values()))
-            rows = with_quantile_slices(rows, order[0], slices, "_slice", sizes.is_crowded)
+            rows = _sliced(rows, [*keys, *order], sizes)
         return cls(tuple(keys), tuple(order), sizes, rows)
 
     @property
@@ -149,18 +150,40 @@ class OrderedGroups:
         return self.scan(**{name: rows_before()}).derive(**{name: f"{name} + 1"}).rows
 
 
-def with_quantile_slices(
-    rows: DataFrame, order: str, slices: int, name: str, among: Column | None = None
-) -> DataFrame:
-    """Add a column that rises with ``order`` from 0 to below ``slices``, with nulls in slice 0.
+def _sliced(rows: DataFrame, order: Sequence[str], sizes: GroupSizes) -> DataFrame:
+    """Give the rows of crowded groups a ``_slice``, cutting at rows of a sorted sample."""
+    crowded_rows = sum(sizes.crowded.values())
+    share = min(1.0, _SAMPLES_PER_SLICE * sizes.parts_for(crowded_rows) / crowded_rows)
+    kinds = dict(rows.dtypes)
+    exact = (F.unix_micros(c).alias(c) if kinds[c] == "timestamp" else F.col(c) for c in order)
+    placed = rows.withColumn("_place", F.struct(*exact))
+    sample = placed.where(sizes.is_crowded).sample(share, seed=0).orderBy("_place")
+    cuts = [cut for (cut,) in sample.select(F.to_json("_place")).collect()[::_SAMPLES_PER_SLICE]]
+    slice_number = F.when(sizes.is_crowded, cuts_passed(placed, "_place", cuts))
+    return placed.withColumn("_slice", slice_number).drop("_place")
+
+
+def cuts_passed(rows: DataFrame, name: str, cuts: Sequence[str]) -> Column:
+    """How many of the rising ``cuts``, given as JSON, the struct column ``name`` has reached."""
+    values = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema[name].dataType))
+    halvings = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_reached = F.get(values, passed + step - 1) <= F.col(name)
+        return F.when(is_reached, passed + step).otherwise(passed)
+
+    return F.aggregate(halvings, F.lit(0), advance)
+
+
+def with_quantile_slices(rows: DataFrame, order: str, slices: int, name: str) -> DataFrame:
+    """Add a column that rises with the number ``order`` from 0 to below ``slices``.
 
-    The slices hold about equal shares of the rows ``among``, and other rows are in none.
+    The slices hold about equal shares of the rows, with nulls in slice 0.
     """
-    among = F.lit(True) if among is None else among
     placed = rows.withColumn("_place", F.coalesce(F.col(order).cast("double"), F.lit(-math.inf)))
     shares = [index / slices for index in range(1, slices)]
-    cuts = placed.where(among).approxQuantile("_place", shares, 0.1 / slices) if shares else []
+    cuts = placed.approxQuantile("_place", shares, 0.1 / slices) if shares else []
     # Nothing lies beyond the largest double. That cut is there because Bucketizer insists on one.
     splits = sorted({-math.inf, *cuts, sys.float_info.max, math.inf})
     sliced = Bucketizer(splits=splits, inputCol="_place", outputCol=name).transform(placed)
-    return sliced.withColumn(name, F.when(among, F.col(name).cast("int"))).drop("_place")
+    return sliced.withColumn(name, F.col(name).cast("int")).drop("_place")

@@ -45,18 +45,18 @@ class Inputs:
 
     @property
     def routed(self) -> DataFrame:
-        """Every message with its matching ``status``, and its visit if it has one."""
-        return Matcher(self.hospital).route(self.messages)
+        """Every message's header with its matching ``status``, and its visit if it has one."""
+        return Matcher(self.hospital).route_headers(self.messages)
 
     @property
-    def matched(self) -> DataFrame:
-        """The frames that match a visit."""
-        return Matcher(self.hospital).matched_frames(self.messages)
+    def filed(self) -> DataFrame:
+        """The headers of the matched frames with their UTC day and file name."""
+        return with_destination(self.routed.where("status = 'ok'"))
 
     @property
-    def filed(self) -> DataFrame:
-        """The matched frames with their UTC day and file name."""
-        return with_destination(self.matched)
+    def matched(self) -> DataFrame:
+        """The frames that match a visit, samples included."""
+        return Matcher(self.hospital).matched_frames(self.messages)
 
     @property
     def timed(self) -> DataFrame:

@@ -43,7 +43,7 @@ def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a tie between visits decided who was given frames."""
     inputs = Inputs(spark, data_dir)
-    return attribution.ambiguous_matches(inputs.matched, inputs.hospital)
+    return attribution.ambiguous_matches(inputs.filed, inputs.hospital)
 
 
 def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,12 @@ def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_bed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which an encounter got signals from several beds."""
-    return attribution.encounter_bed_conflicts(Inputs(spark, data_dir).matched)
+    return attribution.encounter_bed_conflicts(Inputs(spark, data_dir).filed)
 
 
 def bed_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments when a bed's frames pass from one encounter to another."""
-    return attribution.bed_handovers(Inputs(spark, data_dir).matched)
+    return attribution.bed_handovers(Inputs(spark, data_dir).filed)
 
 
 def unknown_location_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stay_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each patient record, with that person's frames."""
     inputs = Inputs(spark, data_dir)
-    return identity.patient_identity_groups(inputs.matched, inputs.hospital.patients)
+    return identity.patient_identity_groups(inputs.filed, inputs.hospital.patients)
 
 
 def mixed_encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseloom.jobs.channel_files import split_by_channel
 from pulseloom.learning import labelling
 from pulseloom.plans.inputs import Inputs
-from pulseloom.signals import channels, cycles, segments, series
+from pulseloom.signals import cycles, segments, series
 from pulseloom.sources.schemas import FRAME_REVIEWS
+from pulseloom.storage import scratch_folder
 
 
 def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +44,8 @@ def cycle_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each frame's channel within its export file, and the file that the channel should get."""
-    return channels.separate_channels(Inputs(spark, data_dir).timed)
+    """Write the export with one file per channel, and return where each frame went."""
+    return split_by_channel(Inputs(spark, data_dir).matched, scratch_folder(spark, "channels"))
 
 
 def unit_inference(spark: SparkSession, data_dir: str) -> DataFrame:

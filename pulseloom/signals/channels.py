@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 from pulseloom.functions.numbers import is_finite
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.frames import first_copies
-from pulseloom.operators.joins import salted_join
+from pulseloom.operators.joins import lookup_join, salted_join
 from pulseloom.operators.ordered import OrderedGroups, following, previous, total_before
-from pulseloom.operators.records import with_destination
-from pulseloom.operators.sizes import measured_side
-from pulseloom.signals.series import SIGNAL
+from pulseloom.signals.series import SIGNAL, is_timed, sample_instant
 from pulseloom.storage import materialize
 
 # Frames that differ in any of these are on different channels anyway.
 RECORDING = (*SIGNAL, "location_string", "sampling_rate")
+_OUTLINE = ("message_id", "body_digest", *RECORDING, "observed_at", "level", "spread", "this")
 
 # A recording has two channels if at least so many of its frames, and so large a share of them,
 # overlap the one before. Fewer overlaps are put down to faulty clocks.
@@ -41,38 +40,35 @@ DECISIVE_JUMPS = 4.0
 def with_lanes(frames: DataFrame) -> DataFrame:
     """Add ``lane``: 2 for the frames of a recording's second channel, and 1 for all others.
 
-    ``frames`` are timed frames without copies, and are read twice.
+    ``frames`` are timed frames, and are read more than once. Copies get their original's lane.
     """
-    return _join_lanes(frames, _outlines(frames))
+    return _join_lanes(frames, outline(frames))
 
 
-def separate_channels(timed: DataFrame, time_zone: str = "UTC") -> DataFrame:
-    """Give each timed frame a ``channel`` within its export file, and a file for that channel.
+def separate_channels(outlines: DataFrame) -> DataFrame:
+    """Add ``channel``, the number of ``channels`` in the file, and ``channel_file_name``.
 
-    Channels are numbered from 1. A file with a single one keeps its name, and the parts of a split
-    file end in ``.ch<channel>.csv``.
+    ``outlines`` come from :func:`outline`, have a ``file_name``, and are read more than once.
+    Channels are numbered from 1. A frame that cannot be placed in time belongs to none of them and
+    gets 0. A file with at most one channel keeps its name, and the parts of a split file end in
+    ``.ch<channel>.csv``.
     """
-    filed = with_destination(timed, time_zone)
-    outlines = first_copies(_outlines(filed, "file_name", "body_digest")).drop("body_digest")
-    outlines = materialize(outlines)
-    source = ["file_name", *RECORDING, "lane"]
-    laned = _join_lanes(outlines, outlines.drop("file_name"))
-    sources = laned.select(*source).distinct()
-    channels = OrderedGroups.of(sources, source[:1], source[1:]).numbered("channel")
-    counts = summarize(channels, ["file_name"], channels="max(channel)")
+    source = ["file_name", "is_timed", *RECORDING, "lane"]
+    laned = _join_lanes(outlines, outlines)
+    sources = laned.where("is_timed").select(*source).distinct()
+    numbers = OrderedGroups.of(sources, source[:1], source[1:]).numbered("channel")
+    counts = summarize(numbers, ["file_name"], channels="max(channel)")
     split_name = "concat(left(file_name, length(file_name) - 4), '.ch', channel, '.csv')"
-    return salted_join(laned, channels.join(counts, "file_name"), source).selectExpr(
-        "message_id",
-        "file_name",
-        "observed_at",
-        "channel",
-        "channels",
-        f"IF(channels > 1, {split_name}, file_name) AS channel_file_name",
+    return (
+        lookup_join(lookup_join(laned, numbers, source, "left"), counts, ["file_name"], "left")
+        .fillna(0, ["channel", "channels"])
+        .withColumn("channel_file_name", F.expr(f"IF(channels > 1, {split_name}, file_name)"))
     )
 
 
 def _join_lanes(frames: DataFrame, outlines: DataFrame) -> DataFrame:
-    borders = materialize(_compare_neighbours(outlines))
+    distinct = first_copies(outlines.where("is_timed").select(*_OUTLINE))
+    borders = materialize(_compare_neighbours(distinct))
     interleaved = summarize(
         borders,
         RECORDING,
@@ -84,17 +80,22 @@ def _join_lanes(frames: DataFrame, outlines: DataFrame) -> DataFrame:
     ).where(f"overlap_count >= {MIN_OVERLAPS} AND overlap_share >= {MIN_OVERLAP_SHARE}")
     chained = materialize(_chain(salted_join(borders, interleaved, RECORDING)))
     oriented = salted_join(chained, _orient_runs(chained), [*RECORDING, "run"])
-    second = oriented.where("side != first_side").selectExpr("message_id", "2 AS lane")
-    return frames.join(measured_side(second), "message_id", "left").fillna(1, "lane")
+    second = oriented.where("side != first_side").selectExpr("body_digest", "2 AS lane")
+    return lookup_join(frames, second, ["body_digest"], "left").fillna(1, "lane")
 
 
-def _outlines(timed: DataFrame, *kept: str) -> DataFrame:
+def outline(matched: DataFrame, *kept: str) -> DataFrame:
     """Reduce each frame to its times, its level and spread, and how it enters and leaves."""
-    finite = timed.withColumn("v", F.filter("samples", is_finite))
+    end = F.when(is_timed(), sample_instant("sample_count"))
+    finite = matched.withColumns(
+        {"is_timed": is_timed(), "frame_end": end, "v": F.filter("samples", is_finite)}
+    )
     ranked = finite.selectExpr("*", "size(v) AS n", "sort_array(v) AS ranked")
     low, high = "get(ranked, int(n / 50))", "get(ranked, n - 1 - int(n / 50))"
     return ranked.selectExpr(
         "message_id",
+        "body_digest",
+        "is_timed",
         *kept,
         *RECORDING,
         "observed_at",

@@ -15,11 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.instants import MINUTE, SECOND, floor_instant, micros_between
-from pulseloom.operators.columns import summarize, with_columns_once
-from pulseloom.operators.frames import first_copies
-from pulseloom.signals.channels import RECORDING, with_lanes
-from pulseloom.signals.series import SIGNAL, unpack
+from pulseloom.functions.instants import MINUTE, SECOND
+from pulseloom.operators.columns import summarize
+from pulseloom.signals.channels import with_lanes
+from pulseloom.signals.series import PACKED, SIGNAL, by_stretch
 from pulseloom.storage import materialize
 
 # What the cycles of a signal are, by its unit: ECG, arterial pressure and pulse oximetry follow
@@ -40,6 +39,7 @@ RATE_RANGES = {"heart": (25, 240), "breathing": (4, 80), None: (4, 240)}
 SLOWEST_ASSUMED_HEART_RATE = 40
 MIN_REGULARITY = 0.5
 
+_CHANNEL = (*SIGNAL, "location_string", "channel")
 _CELL = 20_000
 _CELLS_PER_MINUTE = MINUTE // _CELL
 # A slow signal leaves cells empty between its samples. So many in a row are not yet a gap.
@@ -53,19 +53,10 @@ def cycle_rates(timed: DataFrame) -> DataFrame:
     cycles are, and ``signal_seconds`` how much of the minute was usable. Where no plausible rhythm
     shows, as in brain signals and very short recordings, the three findings are null.
     """
-    needed = ("message_id", *RECORDING, "observed_at", "frame_end", "samples")
-    frames = materialize(first_copies(timed).select(*needed))
-    is_flat = F.array_min("samples") == F.array_max("samples")
-    live = with_columns_once(with_lanes(frames), {"is_flat": is_flat}).where("NOT is_flat")
-    samples = (
-        unpack(live.withColumnRenamed("lane", "channel"))
-        .where("sample_value IS NOT NULL")
-        .withColumn("minute_start", floor_instant("sample_at", MINUTE))
-        .withColumn("cell", F.floor(micros_between("minute_start", "sample_at") / _CELL))
-    )
-    keys = [*SIGNAL, "location_string", "channel", "minute_start"]
-    cells = summarize(samples, [*keys, "cell"], value="avg(sample_value)")
-    minutes = summarize(cells, keys, points="collect_list(struct(cell, value))")
+    frames = materialize(timed.select(*SIGNAL, "location_string", "sample_count", *PACKED))
+    laned = with_lanes(frames).withColumnRenamed("lane", "channel")
+    live = laned.where(F.array_min("samples") != F.array_max("samples"))
+    minutes = by_stretch(live, _CHANNEL, MINUTE, 0, _cells_by_minute)
 
     estimate = F.pandas_udf(_estimate_all, "cycles_per_minute double, regularity double")
     by_unit = F.create_map(*map(F.lit, chain(*RHYTHM_BY_UNIT.items())))[F.col("unit")]
@@ -73,13 +64,21 @@ def cycle_rates(timed: DataFrame) -> DataFrame:
     rate = F.col("found.cycles_per_minute")
     by_rate = F.when(rate >= SLOWEST_ASSUMED_HEART_RATE, "heart").otherwise("breathing")
     return found.select(
-        *keys,
+        *_CHANNEL,
+        F.timestamp_micros("stretch").alias("minute_start"),
         F.when(rate.isNotNull(), F.coalesce(by_unit, by_rate)).alias("rhythm"),
         "found.*",
         (F.size("points") * (_CELL / SECOND)).alias("signal_seconds"),
     )
 
 
+def _cells_by_minute(samples: DataFrame) -> DataFrame:
+    keys = [*_CHANNEL, "stretch"]
+    placed = samples.selectExpr("*", f"(unix_micros(sample_at) - stretch) DIV {_CELL} AS cell")
+    cells = summarize(placed, [*keys, "cell"], value="avg(sample_value)")
+    return summarize(cells, keys, points="collect_list(struct(cell, value))")
+
+
 def _estimate_all(cells: pd.Series, values: pd.Series, rhythms: pd.Series) -> pd.DataFrame:
     minutes = zip(cells, values, rhythms, strict=True)
     found = [_estimate(*minute) or (None, None) for minute in minutes]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.instants import micros, micros_between
+from pulseloom.functions.instants import NEVER, micros, micros_between
 from pulseloom.functions.numbers import is_finite
 from pulseloom.operators.columns import with_columns_once
 from pulseloom.operators.frames import first_copies
@@ -16,13 +17,15 @@ from pulseloom.signals.series import SIGNAL
 
 DEFAULT_MAX_GAP = timedelta(milliseconds=100)
 
-_SPAN = ("observed_at AS span_start", "frame_end AS span_end", "1L AS frames")
+# An end beyond the calendar is null, and counts as later than all others.
+_NEVER = f"timestamp_micros({NEVER})"
+_SPAN = ("observed_at AS span_start", f"nvl(frame_end, {_NEVER}) AS span_end", "1L AS frames")
 
 
 def recording_segments(timed: DataFrame, max_gap: timedelta = DEFAULT_MAX_GAP) -> DataFrame:
     """The unbroken recordings of each signal, each with the gap since the one before."""
     spans = first_copies(timed).selectExpr(*SIGNAL, *_SPAN, "sample_count")
-    segments = merge_spans(spans, SIGNAL, micros(max_gap), ["frames", "sample_count"])
+    segments = _merged(spans, SIGNAL, max_gap, "frames", "sample_count")
     return segments.withColumnsRenamed({"span_start": "segment_start", "span_end": "segment_end"})
 
 
@@ -40,9 +43,15 @@ def flatline_episodes(
     frames = with_columns_once(timed.where("sample_count > 1"), {"flat_value": only_value})
     flat = frames.where(is_finite(F.col("flat_value")))
     spans = first_copies(flat).selectExpr(*SIGNAL, "flat_value", *_SPAN)
+    is_long = micros_between("span_start", "span_end") >= micros(min_duration)
     return (
-        merge_spans(spans, [*SIGNAL, "flat_value"], micros(max_gap), ["frames"])
-        .where(micros_between("span_start", "span_end") >= micros(min_duration))
+        _merged(spans, [*SIGNAL, "flat_value"], max_gap, "frames")
+        .where(F.col("span_end").isNull() | is_long)
         .withColumnsRenamed({"span_start": "episode_start", "span_end": "episode_end"})
         .drop("gap_micros")
     )
+
+
+def _merged(spans: DataFrame, keys: Sequence[str], max_gap: timedelta, *totals: str) -> DataFrame:
+    merged = merge_spans(spans, keys, micros(max_gap), totals)
+    return merged.withColumn("span_end", F.expr(f"nullif(span_end, {_NEVER})"))

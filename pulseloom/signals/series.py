@@ -5,18 +5,24 @@ A signal is a visit's frames of one source and unit, null being a value of its o
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseloom.functions.instants import LAST_MICROSECOND, MINUTE, SECOND, floor_instant, micros
+from pulseloom.functions.instants import MINUTE, NEVER, SECOND, floor_instant, micros
 from pulseloom.functions.numbers import is_finite
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.frames import first_copies
 from pulseloom.operators.ordered import OrderedGroups, total_after, total_before
+from pulseloom.operators.sizes import GroupSizes
+from pulseloom.storage import materialize
 
 SIGNAL = ("hospital_visit_id", "source_system", "unit")
+# What it takes to place a frame's samples in time, and to count each body once.
+PACKED = ("message_id", "body_digest", "observed_at", "sampling_rate", "samples")
 
 # Samples beyond this size are summed apart and scaled down, so that a saturated sensor neither
 # overflows a sum nor wipes out the digits of ordinary values.
@@ -24,21 +30,29 @@ _HUGE = 1e9
 _DOWNSCALE = 2.0**64
 
 
+def is_timed() -> Column:
+    """Whether a frame's samples can be placed in time: it has some, and a finite, positive rate."""
+    usable = is_finite(F.col("sampling_rate")) & F.expr("sampling_rate > 0 AND sample_count > 0")
+    return F.coalesce(usable, F.lit(False))
+
+
 def timed_frames(matched: DataFrame) -> DataFrame:
-    """The matched frames whose samples can be placed in time, with their ``frame_end``.
+    """The matched frames for which :func:`is_timed` holds, with their ``frame_end``.
 
-    They need a finite rate above zero and at least one sample. Resent bodies are still among
-    them: every analysis counts those once, at the point where that is cheapest for it.
+    Resent bodies are still among them: every analysis counts those once, at the point where that
+    is cheapest for it.
     """
-    usable = is_finite(F.col("sampling_rate")) & F.expr("sampling_rate > 0 AND sample_count > 0")
-    return matched.where(usable).withColumn("frame_end", _sample_instant("sample_count"))
+    return matched.where(is_timed()).withColumn("frame_end", sample_instant("sample_count"))
+
+
+def sample_instant(index: str) -> Column:
+    """When the sample at ``index``, which is SQL, was taken; null after the year 9999."""
+    return F.timestamp_micros(F.nullif(_sample_micros(F.expr(index)), F.lit(NEVER)))
 
 
-def _sample_instant(index: str) -> Column:
-    """When the sample at ``index``, which is SQL, was taken; never beyond the calendar's end."""
+def _sample_micros(index: Column) -> Column:
     start = F.unix_micros("observed_at")
-    offset = F.floor(F.expr(index) * float(SECOND) / F.col("sampling_rate"))
-    return F.timestamp_micros(start + F.least(offset, LAST_MICROSECOND - start))
+    return start + F.least(F.floor(index * float(SECOND) / F.col("sampling_rate")), NEVER - start)
 
 
 def sample_series(timed: DataFrame) -> DataFrame:
@@ -46,18 +60,72 @@ def sample_series(timed: DataFrame) -> DataFrame:
     return unpack(first_copies(timed))
 
 
-def unpack(timed: DataFrame) -> DataFrame:
+def unpack(timed: DataFrame, skipped: str = "0") -> DataFrame:
     """One row per sample, adding ``sample_index``, ``sample_at`` and ``sample_value``.
 
     The value is null for a null, NaN or infinite sample, which still keeps its place in time.
+    ``skipped`` is SQL for how many samples of the frame come before those in the list.
     """
     # The outer form stops Spark from converting each list twice more just to see if it is empty.
     samples = timed.selectExpr("*", "posexplode_outer(samples) AS (sample_index, sample_value)")
     value = F.when(is_finite(F.col("sample_value")), F.col("sample_value"))
-    taken_at = _sample_instant("sample_index")
+    taken_at = sample_instant(f"{skipped} + sample_index")
     return samples.withColumns({"sample_at": taken_at, "sample_value": value})
 
 
+def by_stretch(
+    stored: DataFrame,
+    keys: Sequence[str],
+    length: int,
+    overlap: int,
+    reduce: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``reduce`` to the usable samples of distinct bodies, grouped by ``keys`` and ``stretch``.
+
+    A stretch begins at a multiple of ``length`` microseconds, and also gets the samples of the
+    ``overlap`` after it. Lists are cut at the borders and shuffled while still packed, and ``reduce``
+    can then group and sort within a stretch without moving any sample. Only a stretch too crowded
+    for one task, as a stuck clock makes, is left to the shuffles of ``reduce`` itself.
+
+    ``stored`` has timed frames with the :data:`PACKED` columns, and is read more than once.
+    """
+    keys = [*keys, "stretch"]
+    slices = _slices(stored, length, overlap)
+    sizes = GroupSizes.of(slices.select(*keys), keys)
+
+    def reduced(chosen: DataFrame) -> DataFrame:
+        copies = Window.partitionBy(*keys, "body_digest").orderBy("message_id")
+        distinct = chosen.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+        is_inside = f"unix_micros(sample_at) - stretch BETWEEN 0 AND {length + overlap - 1}"
+        return reduce(unpack(distinct, "skipped").where(f"sample_value IS NOT NULL AND {is_inside}"))
+
+    ordinary = reduced(slices.where(~sizes.is_crowded).repartition(*keys))
+    return ordinary.union(reduced(slices.where(sizes.is_crowded))) if sizes.crowded else ordinary
+
+
+def _slices(timed: DataFrame, length: int, overlap: int) -> DataFrame:
+    """For each frame and ``stretch``, the samples that can fall in it and how many are ``skipped``."""
+    count, rate = F.size("samples"), F.col("sampling_rate")
+
+    def stretches(first: Column, last: Column) -> Column:
+        start, end = _sample_micros(first) - overlap, _sample_micros(last)
+        return F.sequence(start - F.pmod(start, length), end, F.lit(length).cast("bigint"))
+
+    def index_at(offset: int, margin: int) -> Column:
+        index = (F.col("stretch") + offset - F.unix_micros("observed_at")) / SECOND * rate
+        return F.greatest(F.least(index + margin, count), F.lit(0)).cast("int")
+
+    # Very slow samples skip stretches, which must not all be listed.
+    of_each_sample = F.flatten(F.transform("samples", lambda _, index: stretches(index, index)))
+    touched = F.when(rate * length >= SECOND, stretches(F.lit(0), count - 1))
+    kept = index_at(length + overlap, 2) - F.col("skipped")
+    return (
+        timed.withColumn("stretch", F.explode(touched.otherwise(F.array_distinct(of_each_sample))))
+        .withColumn("skipped", index_at(0, -1))
+        .withColumn("samples", F.slice("samples", F.col("skipped") + 1, kept))
+    )
+
+
 def _mean(value: str, weight: str = "1") -> str:
     is_huge = f"abs({value}) > {_HUGE}D"
     count = f"sum(IF({value} IS NULL, NULL, {weight}))"
@@ -75,8 +143,10 @@ def minute_trends(timed: DataFrame) -> DataFrame:
     keys = [*SIGNAL, "minute_start"]
     # While still packed, a minute's frames are brought together, so that equal values meet early.
     frames = first_copies(timed).withColumn("minute_start", floor_instant("observed_at", MINUTE))
-    samples = unpack(frames.hint("rebalance", *keys)).withColumn(
-        "minute_start", floor_instant("sample_at", MINUTE)
+    samples = (
+        unpack(frames.hint("rebalance", *keys))
+        .where("sample_at IS NOT NULL")
+        .withColumn("minute_start", floor_instant("sample_at", MINUTE))
     )
     histogram = summarize(samples, [*keys, "sample_value"], n="count(*)")
     ranked = (
@@ -109,27 +179,27 @@ def resample(
     grid, reach = micros(step), micros(max_gap)
     if grid <= 0:
         raise ValueError(f"step must be positive, not {step}")
-    samples = sample_series(timed).where("sample_value IS NOT NULL").where(~_is_enclosed(grid))
+    # Stretches overlap, so that every point finds its successor without leaving its own.
+    length = max(10 * SECOND, 10 * reach)
+    frames = materialize(timed.select(*SIGNAL, *PACKED))
+    return by_stretch(frames, SIGNAL, length, reach, partial(_interpolate, grid, reach, length))
+
+
+def _interpolate(grid: int, reach: int, length: int, samples: DataFrame) -> DataFrame:
     points = summarize(
-        samples.selectExpr("*", "unix_micros(sample_at) AS at"),
-        [*SIGNAL, "at"],
+        samples.where(~_is_enclosed(grid)).selectExpr("*", "unix_micros(sample_at) AS at"),
+        [*SIGNAL, "stretch", "at"],
         value=_mean("sample_value"),
     )
-    # A signal is sorted in short stretches. Points near the start of one are lent to the one
-    # before, so that every point finds its successor without leaving its stretch.
-    length = max(4 * SECOND, 10 * reach)
-    own = f"(at - pmod(at, {length}))"
-    stretches = f"IF(at - {own} < {reach}, array({own}, {own} - {length}), array({own}))"
     in_stretch = Window.partitionBy("stretch", *SIGNAL).orderBy("at")
     lines = (
-        points.selectExpr("*", f"explode({stretches}) AS stretch")
-        .withColumns({f"next_{name}": F.lead(name).over(in_stretch) for name in ("at", "value")})
+        points.withColumns({f"next_{c}": F.lead(c).over(in_stretch) for c in ("at", "value")})
         .selectExpr(
             "*",
             f"at + pmod(-at, {grid}) AS first_tick",
             f"IF(next_at - at <= {reach}, next_at - 1, at) AS line_end",
         )
-        .where(f"stretch = {own} AND first_tick <= line_end")
+        .where(f"at - stretch < {length} AND first_tick <= line_end")
     )
     return (
         lines.selectExpr("*", f"explode(sequence(first_tick, line_end, {grid})) AS tick")
@@ -144,7 +214,7 @@ def resample(
 
 def _is_enclosed(grid: int) -> Column:
     """Whether a sample's two neighbours stand between it and every tick, so that none needs it."""
-    before, after = (_sample_instant(f"sample_index {sign} 1") for sign in "-+")
+    before, after = (sample_instant(f"skipped + sample_index {sign} 1") for sign in "-+")
     is_usable = [is_finite(F.expr(f"get(samples, sample_index {sign} 1)")) for sign in "-+"]
     is_between = (before < F.col("sample_at")) & (F.col("sample_at") < after)
     in_one_step = floor_instant(before, grid) == floor_instant(after, grid)

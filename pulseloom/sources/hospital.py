@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.sources import schemas
 from pulseloom.sources.namespaces import Namespace, as_namespace
+from pulseloom.tuning import WHOLE_HISTORY_STAYS
 
 HOSPITAL_SCHEMAS = (
     schemas.PATIENT_MRN,
@@ -17,7 +20,8 @@ HOSPITAL_SCHEMAS = (
 )
 
 
-class Hospital(NamedTuple):
+@dataclass(frozen=True)
+class Hospital:
     """Patients, their visits, the stays of those visits and the locations stayed in."""
 
     patients: DataFrame
@@ -31,7 +35,16 @@ class Hospital(NamedTuple):
         namespace = as_namespace(place)
         return cls(*(namespace.read(spark, schema) for schema in HOSPITAL_SCHEMAS))
 
+    def __iter__(self) -> Iterator[DataFrame]:
+        """The tables in the order of :data:`HOSPITAL_SCHEMAS`."""
+        return iter((self.patients, self.visits, self.stays, self.locations))
+
+    @cached_property
+    def is_large(self) -> bool:
+        """Whether the history is too long to be joined and prepared without precautions."""
+        return self.stays.count() > WHOLE_HISTORY_STAYS.of(self.stays.sparkSession)
+
     def at_beds(self, rows: DataFrame) -> Hospital:
         """Keep only the locations that ``rows`` name. Few beds of a hospital have a monitor."""
         beds = rows.select("location_string").distinct()
-        return self._replace(locations=self.locations.join(beds, "location_string", "left_semi"))
+        return replace(self, locations=self.locations.join(beds, "location_string", "left_semi"))

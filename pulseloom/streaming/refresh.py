@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from pulseloom.linking.history import KeptHistory
 from pulseloom.linking.matching import Matcher
 from pulseloom.linking.visibility import matcher_for
 from pulseloom.options import ExportOptions
@@ -28,6 +29,7 @@ class FreshMatchers:
         """Raises ``SourceError`` if a table is missing."""
         versions = [self._namespace.version(self._spark, schema) for schema in HOSPITAL_SCHEMAS]
         if self._matcher is None or None in versions or versions != self._versions:
-            self._matcher = matcher_for(Hospital.read(self._spark, self._namespace), self._options)
+            hospital = Hospital.read(self._spark, self._namespace)
+            self._matcher = matcher_for(hospital, self._options, KeptHistory(hospital))
             self._versions = versions
         return self._matcher

@@ -10,7 +10,7 @@ from tests.support import MINUTE, SECOND
 SIGNAL = "visit.hospital_visit_id source_system unit"
 STEP = 20_000
 MAX_GAP = 100_000
-END_OF_CALENDAR = 253_402_300_800 * SECOND - 1
+END_OF_CALENDAR = 253_402_300_800 * SECOND
 
 
 def timed_frames(model):
@@ -22,8 +22,16 @@ def timed_frames(model):
 
 
 def _instant(frame, index):
-    offset = min(index * 1e6 / frame.sampling_rate, END_OF_CALENDAR - frame.observed_at)
-    return frame.observed_at + math.floor(offset)
+    instant = frame.observed_at + math.floor(min(index * 1e6 / frame.sampling_rate, 1e18))
+    return instant if instant < END_OF_CALENDAR else math.inf
+
+
+def _shown(instant):
+    return None if instant == math.inf else instant
+
+
+def _placed_samples(model):
+    return [row for row in sample_series(model) if row[5] is not None]
 
 
 def sample_series(model):
@@ -31,11 +39,11 @@ def sample_series(model):
         signal = pick(frame, SIGNAL)
         for index, value in enumerate(frame.samples):
             value = value if is_finite(value) else None
-            yield frame.message_id, index, *signal, _instant(frame, index), value
+            yield frame.message_id, index, *signal, _shown(_instant(frame, index)), value
 
 
 def signal_minute_trends(model):
-    minutes = groups(sample_series(model), lambda row: (*row[2:5], row[5] // MINUTE * MINUTE))
+    minutes = groups(_placed_samples(model), lambda row: (*row[2:5], row[5] // MINUTE * MINUTE))
     for key, rows in minutes.items():
         values = [value for *_, value in rows if value is not None]
         figures = (f(values) if values else None for f in (min, max, mean, median_low))
@@ -43,7 +51,7 @@ def signal_minute_trends(model):
 
 
 def signal_resample(model):
-    present = (row for row in sample_series(model) if row[6] is not None)
+    present = (row for row in _placed_samples(model) if row[6] is not None)
     for signal, rows in groups(present, lambda row: row[2:5]).items():
         points = sorted(
             (at, mean(row[6] for row in same) if same[1:] else same[0][6])
@@ -74,7 +82,7 @@ def recording_segments(model):
         last_end = None
         for start, end, members in _stitch(frames):
             gap = None if last_end is None else start - last_end
-            yield *signal, start, end, len(members), sample_total(members), gap
+            yield *signal, start, _shown(end), len(members), sample_total(members), gap
             last_end = end
 
 
@@ -87,4 +95,4 @@ def flatline_episodes(model):
     for key, frames in groups(flat, lambda frame: (*pick(frame, SIGNAL), frame.samples[0])).items():
         for start, end, members in _stitch(frames):
             if end - start >= 2 * SECOND:
-                yield *key, start, end, len(members)
+                yield *key, start, _shown(end), len(members)

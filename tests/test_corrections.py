@@ -1,5 +1,6 @@
 """Jobs that revise what is already stored."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -68,5 +69,5 @@ def test_intervals_do_not_depend_on_order_or_repeats_of_increments(spark, awkwar
     for parity in (0, 1, 0):
         visits = tables.visits.where(f"hospital_visit_id % 2 = {parity}")
         stays = tables.stays.where(f"pmod(hash(admitted_at), 2) = {parity}")
-        intervals.merge(tables._replace(visits=visits, stays=stays))
+        intervals.merge(replace(tables, visits=visits, stays=stays))
     assert_rows(intervals.read(), hospital.bed_intervals_upsert(awkward))

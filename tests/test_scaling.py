@@ -1,13 +1,19 @@
 """The properties of the plans that let them grow with the data."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from pulseloom import storage, tuning
+from pulseloom.linking import history
 from pulseloom.linking.matching import Matcher
 from pulseloom.operators.frames import parse_messages
+from pulseloom.operators.ordered import OrderedGroups
+from pulseloom.options import DEFAULT_OPTIONS
 from pulseloom.plans import exports, frames, hospital, matching, signals
+from pulseloom.sources.hospital import Hospital
+from pulseloom.streaming.refresh import FreshMatchers
 from tests.support import AS_IF_HUGE, body, messages, plan_of, settings
 
 # This text occurs once for each time that a plan decodes the bodies.
@@ -72,6 +78,65 @@ def test_a_history_beyond_the_limit_is_shuffled_and_its_busy_bed_split(spark, wa
     assert result.task.value_counts().max() < 1000
 
 
+def test_matching_against_a_large_history_reads_each_body_once(spark, ward, as_if_huge):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    plain = messages(spark, [body()] * 30)
+    routed = Matcher(ward).route_headers(plain.mapInArrow(counted, plain.schema))
+    assert [row.csn for row in routed.collect()] == ["002"] * 30
+    assert reads.value == 30
+
+
+def test_a_stream_joins_an_unchanged_history_once(spark, ward_folder, monkeypatch, as_if_huge):
+    joins, join = [], history.candidate_visits
+    monkeypatch.setattr(history, "candidate_visits", lambda of: joins.append(of) or join(of))
+    matchers = FreshMatchers(spark, ward_folder, DEFAULT_OPTIONS)
+    for bed, csn in [("A", "002"), ("unlisted", None), ("D", "006"), ("A", "002")]:
+        batch = parse_messages(messages(spark, [body(bed)]))
+        assert matchers.current().narrowed_to(batch).match(batch).first().csn == csn
+    assert len(joins) == 1
+
+
+@pytest.fixture
+def sixteen_tasks(spark):
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "16"}):
+        yield
+
+
+def assert_spread_out(rows, count):
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist()
+    assert len(tasks) == count
+    assert max(Counter(tasks).values()) < count / 5
+
+
+def test_a_stuck_clock_does_not_send_a_group_to_one_task(spark, sixteen_tasks):
+    rows = spark.range(6000).selectExpr(
+        "id", "'bed' AS bed", "timestamp_micros(IF(id < 2000, 1, id)) AS at"
+    )
+    numbered = OrderedGroups.of(rows, ["bed"], ["at", "id"]).numbered("number")
+    assert numbered.where("number != id + 1").isEmpty()
+    assert_spread_out(numbered, 6000)
+
+
+def test_ids_with_a_third_of_all_stays_are_shared_out(spark, sixteen_tasks):
+    ids = spark.range(6000, numPartitions=16).selectExpr(
+        "id", "IF(id % 3 = 0, 0, id) AS hot", "string(id) AS name", "timestamp(NULL) AS stored_from"
+    )
+    tables = Hospital(
+        patients=ids.selectExpr("id AS mrn_id"),
+        visits=ids.selectExpr("id AS hospital_visit_id", "hot AS mrn_id", "stored_from"),
+        stays=ids.selectExpr("hot AS hospital_visit_id", "hot AS location_id", "stored_from"),
+        locations=ids.selectExpr("id AS location_id", "name AS location_string"),
+    )
+    assert_spread_out(history.patient_visits(tables), 6000)
+    assert_spread_out(history.bed_history(tables), 6000)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = storage.qualified(spark, spark.conf.get("spark.checkpoint.dir"))
     assert storage.scratch_folder(spark, "trial").startswith(shared)

@@ -5,14 +5,25 @@ import random
 
 import pytest
 
+from pulseloom.jobs.channel_files import split_by_channel
 from pulseloom.linking.matching import Matcher
 from pulseloom.plans import signals
-from pulseloom.signals.channels import separate_channels
+from pulseloom.plans.inputs import Inputs
 from pulseloom.signals.cycles import cycle_rates
-from pulseloom.signals.series import timed_frames
+from pulseloom.signals.segments import flatline_episodes, recording_segments
+from pulseloom.signals.series import resample, sample_series, timed_frames
 from tests.brute_force import signals as brute_force
 from tests.brute_force.model import Model
-from tests.support import assert_rows, body, message_rows, messages, rows_of, write_tables
+from tests.support import (
+    assert_rows,
+    body,
+    contents,
+    message_rows,
+    messages,
+    plan_of,
+    rows_of,
+    write_tables,
+)
 
 NOON = 1704196800
 
@@ -51,7 +62,7 @@ def test_resampling_fast_overlapping_frames_with_holes(spark, ward_tables, tmp_p
 
     def frame():
         samples = [chance.choice([None, math.nan, *range(9)]) for _ in range(40)]
-        start = NOON + 3.5 + chance.randrange(1000) / 1000
+        start = NOON + 9.5 + chance.randrange(1000) / 1000
         return body("A", start, samples, samplingRate=chance.choice([250, 1000, 3e6]))
 
     rows = message_rows([frame() for _ in range(40)])
@@ -88,7 +99,7 @@ def test_rates_are_found_across_frames_gaps_and_artefacts(spark, ward):
 
 
 @pytest.mark.parametrize("second_height", [0.6, -1.0])
-def test_interleaved_channels_are_told_apart(spark, ward, second_height):
+def test_interleaved_channels_are_told_apart(spark, ward, tmp_path, second_height):
     chance = random.Random(8)
     leads = [
         (lead, text)
@@ -98,7 +109,8 @@ def test_interleaved_channels_are_told_apart(spark, ward, second_height):
     ]
     chance.shuffle(leads)
     bodies = [text for _, text in leads] + recording(breath(12), range(20), "Ohm")
-    result = separate_channels(timed(spark, ward, bodies)).toPandas().sort_values("message_id")
+    matched = Matcher(ward).matched_frames(messages(spark, bodies))
+    result = split_by_channel(matched, str(tmp_path)).toPandas().sort_values("message_id")
 
     found = set(zip((lead for lead, _ in leads), result.channel_file_name, strict=False))
     assert len(found) == 2
@@ -106,10 +118,34 @@ def test_interleaved_channels_are_told_apart(spark, ward, second_height):
     assert set(result.channel_file_name[len(leads) :]) == {"2024-01-02.002.monitor.Ohm.csv"}
 
 
-def test_every_timed_frame_gets_one_channel(spark, any_tables):
-    result = signals.channel_separation(spark, any_tables.folder)
-    expected = [(f.message_id, f.file_name, True) for f in brute_force.timed_frames(any_tables)]
-    assert_rows(result.selectExpr("message_id", "file_name", "channel <= channels"), expected)
+def test_the_split_files_hold_exactly_the_exported_lines(spark, any_tables, tmp_path):
+    result = split_by_channel(Inputs(spark, any_tables.folder).matched, str(tmp_path))
+    placed = {row.message_id: row for row in result.drop("observed_at").collect()}
+    assert len(placed) == result.count() == len(any_tables.matched)
+    originals = {f.body: placed[f.message_id].channel for f in brute_force.timed_frames(any_tables)}
+    files = {}
+    for frame in any_tables.matched:
+        row = placed[frame.message_id]
+        assert row.file_name == frame.file_name
+        assert row.channels >= row.channel == originals.get(frame.body, 0)
+        files.setdefault(row.channel_file_name, []).append(f"{frame.line}\r\n".encode())
+    assert 0 not in originals.values()
+    assert sorted(contents(tmp_path / "files").values()) == sorted(map(b"".join, files.values()))
+
+
+def test_no_instant_is_invented_beyond_the_calendar(spark, ward):
+    frames = timed(spark, ward, [body(time=NOON, samples=[1, 1, 1], samplingRate=1e-12)])
+    instants = [(0, NOON * 10**6), (1, None), (2, None)]
+    assert_rows(sample_series(frames).select("sample_index", "sample_at"), instants)
+    assert_rows(resample(frames).select("grid_at"), [(NOON * 10**6,)])
+    assert_rows(recording_segments(frames).select("segment_end"), [(None,)])
+    assert_rows(flatline_episodes(frames).select("episode_end"), [(None,)])
+
+
+@pytest.mark.parametrize("analysis", [resample, cycle_rates])
+def test_samples_are_shuffled_once_and_packed(spark, ward, analysis):
+    above, below = plan_of(analysis(timed(spark, ward, [body()]))).split("Exchange hash")
+    assert "posexplode" in above and "posexplode" not in below
 
 
 def test_rates_are_plausible_or_absent(spark, any_tables):
