@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pulseloom.cli import arguments
 from pulseloom.cli.arguments import hospital_of, options_of
 from pulseloom.jobs import backfill, corrections, earlier_exports, typed_copies
+from pulseloom.jobs.channel_files import split_by_channel
+from pulseloom.jobs.encounters import store_encounter_records
 from pulseloom.jobs.hospital_snapshot import snapshot_hospital
 from pulseloom.linking.visibility import matcher_for
 from pulseloom.plans.catalog import QUERIES
@@ -20,6 +22,7 @@ from pulseloom.sinks.named_files import NamedFiles
 from pulseloom.sources.export_folder import read_export_folder
 from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.messages import read_messages, spread, stream_messages
+from pulseloom.storage import exists
 from pulseloom.streaming import monitors
 from pulseloom.streaming.archive import MessageArchive
 from pulseloom.streaming.export import DeduplicatingExport, LiveExport
@@ -36,7 +39,8 @@ _LAYOUTS = {"files": backfill.export_named_files, "dataset": backfill.export_csv
 
 def run_live_export(spark: SparkSession, args: Namespace) -> None:
     """Export messages as they land, resuming from the saved progress."""
-    common = (spark, hospital_of(args), args.output, options_of(args), args.deliver_to)
+    deliver_to = None if args.log_only else _delivery_folder(args)
+    common = (spark, hospital_of(args), args.output, options_of(args), deliver_to)
     if args.hold_hours is not None:
         job = HoldingExport(*common, patience=timedelta(hours=args.hold_hours))
     else:
@@ -67,12 +71,27 @@ def store_typed_copy(spark: SparkSession, args: Namespace) -> None:
         typed_copies.store_research_copy(matched, args.output, secret, args.time_zone)
 
 
+def split_channels(spark: SparkSession, args: Namespace) -> None:
+    """Export stored messages with one file for each of the channels that would share one."""
+    messages, hospital = _stored_inputs(spark, args)
+    matched = matcher_for(hospital, options_of(args)).matched_frames(messages)
+    split_by_channel(matched, args.output, args.time_zone)
+
+
+def merge_encounters(spark: SparkSession, args: Namespace) -> None:
+    """Merge earlier export files and stored messages into one typed table, ordered by encounter."""
+    lines = read_export_folder(spark, args.files)
+    store_encounter_records(lines, *_stored_inputs(spark, args), args.output, options_of(args))
+
+
 def correct_export(spark: SparkSession, args: Namespace) -> None:
-    """Bring a live export in line with hospital records that came late."""
+    """Bring a stopped live export and its files in line with hospital records that came late."""
     correct = corrections.replay_quarantine if args.quarantine_only else corrections.reattribute
     log = ExportLog(spark, args.output)
     before = log.current().revision
     correct(log, Hospital.read(spark, hospital_of(args)), options_of(args))
+    if not args.log_only and exists(spark, _delivery_folder(args)):
+        corrections.redeliver(log, NamedFiles(spark, _delivery_folder(args)))
     log.current().changes().where(F.col("revision") > before).groupBy("action").count().show()
 
 
@@ -136,8 +155,17 @@ def _follow(job: StreamJob, args: Namespace) -> None:
         job.start(messages, args.every).awaitTermination()
 
 
+def _delivery_folder(args: Namespace) -> str:
+    return args.deliver_to or f"{args.output}/files"
+
+
+def _delivery(parser: ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--deliver-to", help="the flat folder of named CSV files (OUTPUT/files)")
+    choice.add_argument("--log-only", action="store_true", help="leave CSV files to 'publish'")
+
+
 def _live_export_choices(parser: ArgumentParser) -> None:
-    parser.add_argument("--deliver-to", help="a flat folder of named CSV files to append to")
     variant = parser.add_mutually_exclusive_group()
     variant.add_argument("--drop-repeats", action="store_true", help="write a resent body once")
     variant.add_argument("--hold-hours", type=float, help="wait so long for a frame's visit")
@@ -148,7 +176,7 @@ def _layout(parser: ArgumentParser) -> None:
         "--layout",
         choices=_LAYOUTS,
         default="files",
-        help="one named file per destination, or a dataset of few large files (%(default)s)",
+        help="one named file per destination, or a dataset with a folder for each (%(default)s)",
     )
 
 
@@ -185,12 +213,15 @@ COMMANDS = {
         arguments.arriving_messages,
         *_MATCHING,
         arguments.as_received,
+        _delivery,
         _live_export_choices,
     ),
     "backfill": (run_backfill, *_BATCH_EXPORT, _layout),
     "append": (append_to_files, *_BATCH_EXPORT, arguments.files),
     "typed-copy": (store_typed_copy, *_BATCH_EXPORT, _secret),
-    "correct": (correct_export, *_MATCHING, _correction_scope),
+    "channels": (split_channels, *_BATCH_EXPORT),
+    "encounters": (merge_encounters, *_BATCH_EXPORT, arguments.files),
+    "correct": (correct_export, *_MATCHING, _delivery, _correction_scope),
     "publish": (publish_export, arguments.output, arguments.files, _day),
     "archive": (archive_messages, *_STREAM),
     "monitor": (run_monitor, _monitor_kind, *_STREAM),

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseloom.linking.visibility import matcher_for
 from pulseloom.operators.records import export_records
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
-from pulseloom.sinks.csv_dataset import CsvDataset
+from pulseloom.sinks.csv_dataset import WHOLE_KEY, CsvDataset
 from pulseloom.sinks.named_files import FileAppender, NamedFiles
 from pulseloom.sinks.quarantine import message_quarantine
-from pulseloom.sinks.tables import StateTable, Table
+from pulseloom.sinks.tables import BatchTable, StateTable, Table
 from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.namespaces import SourceError
 from pulseloom.storage import staged
@@ -28,7 +28,7 @@ def export_csv_dataset(
     hospital: Hospital,
     output: str,
     options: ExportOptions = DEFAULT_OPTIONS,
-    key_digits: int | None = None,
+    key_digits: int = WHOLE_KEY,
 ) -> CsvDataset:
     """Write the export as a :class:`CsvDataset`. A rerun replaces it and its quarantine."""
     dataset = CsvDataset(messages.sparkSession, output)
@@ -42,12 +42,25 @@ def export_csv_dataset(
 def export_named_files(
     messages: DataFrame, hospital: Hospital, output: str, options: ExportOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Write one named file per destination into ``<output>/files``; return their measurements."""
-    files = NamedFiles(messages.sparkSession, f"{output}/files")
+    """Write one named file per destination into ``<output>/files``; return their measurements.
+
+    A rerun leaves the folder as a first run would. If late hospital records have taken all lines
+    from a file that an earlier run wrote, that file is kept under ``<output>/withdrawn``.
+    """
+    spark = messages.sparkSession
+    files = NamedFiles(spark, f"{output}/files")
+    runs = BatchTable(Table(spark, output, "file_lists", "file_name string"))
+    last_run = runs.last_complete()
     quarantine = _replaceable_quarantine(messages, output)
     with _records_and_rejects(messages, hospital, options) as (records, rejected):
         quarantine.write(rejected)
-        return files.measure(files.write(records, "message_id"))
+        names = records.select("file_name").distinct()
+        listed = runs.batch(last_run + 1).write(names, rebalance=False).read()
+        files.write(records, "message_id")
+    if last_run >= 0:
+        emptied = runs.read(last_run).join(listed, "file_name", "left_anti")
+        files.withdraw(emptied, f"{output}/withdrawn/run={last_run + 1}")
+    return files.measure(listed)
 
 
 def append_to_named_files(

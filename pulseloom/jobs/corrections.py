@@ -1,7 +1,8 @@
 """Bring a live export in line with hospital records that arrived after its frames.
 
 Corrections work from the export log alone, may run while the stream does, and change nothing when
-run a second time. Run only one correction on a log at a time.
+run a second time. Run only one correction on a log at a time. :func:`redeliver` then brings the
+delivered files in line.
 """
 
 from __future__ import annotations
@@ -11,14 +12,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom import storage
 from pulseloom.functions.csv_text import csv_record
 from pulseloom.linking.matching import Matcher
+from pulseloom.operators.joins import lookup_join
 from pulseloom.operators.records import with_destination
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
-from pulseloom.sinks.export_log import LINE_COLUMNS, ExportLog, ExportState, log_entries
+from pulseloom.sinks.export_log import (
+    LINE_COLUMNS,
+    ExportLog,
+    ExportState,
+    log_entries,
+    touched_files,
+)
 from pulseloom.sinks.named_files import NamedFiles
 from pulseloom.sources.hospital import Hospital
-from pulseloom.storage import materialize
 
 
 def replay_quarantine(
@@ -31,7 +39,7 @@ def replay_quarantine(
     """
     export = log.current()
     recovered = _recovered(export, Matcher(hospital, options.lookback), options.time_zone)
-    added = export.revise(materialize(recovered), rewrite=False)
+    added = export.revise(storage.materialize(recovered), rewrite=False)
     return (
         export.quarantine()
         .join(added, "message_id", "left")
@@ -56,15 +64,31 @@ def reattribute(
     export = log.current()
     matcher, zone = Matcher(hospital, options.lookback), options.time_zone
     changed = _moved(export, matcher, zone).union(_recovered(export, matcher, zone))
-    return export.revise(materialize(changed), rewrite=True)
+    return export.revise(storage.materialize(changed), rewrite=True)
 
 
-def publish(log: ExportLog, files: NamedFiles, day: date | None = None) -> DataFrame:
-    """Write the log's lines, or those of one day, as named files, and return their measurements.
+def redeliver(log: ExportLog, files: NamedFiles) -> None:
+    """Carry corrections over to the files that the stream delivered, while it is stopped.
 
-    Corrections leave already delivered files alone, because the stream may be appending to them.
-    Publish to a new folder: it then has no file for a destination that has lost all its lines.
+    Files that gained or lost a line are replaced, and the others are not touched. One that is left
+    without lines is kept under ``withdrawn`` in the log's folder.
     """
+    export, delivered = log.current(), f"{log.folder}/journal/revisions"
+    done = max(storage.numbered_children(files.spark, delivered, "_through_"), default=-1)
+    if export.revision <= done:
+        return
+    # A batch that was stored but not yet appended would otherwise come a second time.
+    log.delivery(files).append(log.lines_of_batch(export.batch), export.batch)
+    changes = export.changes().where(F.col("revision") > done)
+    touched = touched_files(changes).select("file_name").distinct()
+    lines = lookup_join(export.lines(), touched, ["file_name"], "left_semi")
+    emptied = touched.join(files.write(lines, "message_id"), "file_name", "left_anti")
+    files.withdraw(emptied, f"{log.folder}/withdrawn/revision={export.revision}")
+    storage.leave_marker(files.spark, f"{delivered}/_through_{export.revision}")
+
+
+def publish(log: ExportLog, files: NamedFiles, day: date | None = None) -> DataFrame:
+    """Write the log's lines, or those of one day, to a new folder, and return its measurements."""
     lines = log.current().lines()
     if day is not None:
         lines = lines.where(F.col("export_day") == day)

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-import warnings
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.functions.csv_text import EXPORT_FIELDS
 from pulseloom.jobs import backfill, earlier_exports, typed_copies
-from pulseloom.operators.columns import summarize
+from pulseloom.jobs.encounters import store_encounter_records
 from pulseloom.operators.records import with_destination, with_line, with_line_numbers
 from pulseloom.plans.inputs import Inputs
 from pulseloom.reports import exports
 from pulseloom.sinks.named_files import NamedFiles
+from pulseloom.sources.namespaces import SourceError
 from pulseloom.sources.schemas import PRIOR_EXPORTS
 from pulseloom.storage import scratch_folder
 
 SECRET_SETTING = "spark.pulseloom.pseudonymSecret"
-_TRIAL_SECRET = "for trials on invented data only"
+SECRET_VARIABLE = "PULSELOOM_PSEUDONYM_SECRET"
 
 
 def export_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +53,7 @@ def export_append_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     files = NamedFiles(spark, f"{output}/files")
     restored = files.write(inputs.table(PRIOR_EXPORTS), "line_id")
     appender = backfill.append_to_named_files(inputs.messages, inputs.hospital, files, output)
-    old = summarize(restored, ["file_name"], old_lines="sum(lines)")
-    new = summarize(appender.pieces(), ["file_name"], new_lines="sum(lines)")
-    counts = old.join(new, "file_name", "full").fillna(0)
-    return counts.join(files.measure(counts).drop("line_count"), "file_name")
+    return appender.growth(restored)
 
 
 def frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +72,15 @@ def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Store a research copy with tokens for identifiers, and return it.
 
-    The secret defaults to the setting ``spark.pulseloom.pseudonymSecret``. Without either, a public
-    one is used and a warning given: fine for trying the query out, and no protection at all.
+    A secret is required: as the argument, as the setting ``spark.pulseloom.pseudonymSecret``, or in
+    the environment variable ``PULSELOOM_PSEUDONYM_SECRET``.
     """
-    secret = secret or spark.conf.get(SECRET_SETTING, None)
+    secret = secret or spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
     if not secret:
-        warnings.warn(f"{SECRET_SETTING} is not set; these tokens protect nobody", stacklevel=2)
+        raise SourceError(f"Pseudonyms need a secret: set {SECRET_SETTING} or {SECRET_VARIABLE}")
     matched = Inputs(spark, data_dir).matched
     output = scratch_folder(spark, "research")
-    copy = typed_copies.store_research_copy(matched, output, secret or _TRIAL_SECRET)
+    copy = typed_copies.store_research_copy(matched, output, secret)
     return copy.read().drop("export_day")
 
 
@@ -95,7 +93,7 @@ def export_local_days(
     spark: SparkSession, data_dir: str, time_zone: str = "Europe/London"
 ) -> DataFrame:
     """The manifest of an export whose days end at the hospital's own midnight."""
-    filed = with_destination(Inputs(spark, data_dir).matched, time_zone)
+    filed = with_destination(Inputs(spark, data_dir).filed, time_zone)
     return exports.manifest(filed).drop("sample_count")
 
 
@@ -138,3 +136,11 @@ def export_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the earlier export in time order without bad or repeated lines, and return it."""
     lines = Inputs(spark, data_dir).table(PRIOR_EXPORTS)
     return earlier_exports.compact_exports(lines, scratch_folder(spark, "compacted"))
+
+
+def encounter_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the earlier export and the messages into one record per encounter and signal."""
+    inputs = Inputs(spark, data_dir)
+    lines, output = inputs.table(PRIOR_EXPORTS), scratch_folder(spark, "encounters")
+    records, _ = store_encounter_records(lines, inputs.messages, inputs.hospital, output)
+    return records.read()

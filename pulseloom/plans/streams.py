@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.jobs import corrections
@@ -11,9 +13,8 @@ from pulseloom.operators.records import with_line_numbers
 from pulseloom.options import ExportOptions
 from pulseloom.plans.inputs import Inputs
 from pulseloom.reports.exports import lateness
-from pulseloom.sinks.export_log import ExportLog
 from pulseloom.sources.hospital import Hospital
-from pulseloom.sources.schemas import FRAME_MESSAGES
+from pulseloom.sources.schemas import FRAME_MESSAGES, PRIOR_EXPORTS
 from pulseloom.storage import scratch_folder
 from pulseloom.streaming import monitors
 from pulseloom.streaming.archive import MessageArchive
@@ -28,28 +29,46 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _live_export(
     spark: SparkSession, data_dir: str, as_received: bool = False, min_deliveries: int = 2
-) -> ExportLog:
-    options = ExportOptions(as_received=as_received)
-    job = LiveExport(spark, data_dir, scratch_folder(spark, "live"), options)
+) -> LiveExport:
+    job = _new_export(spark, data_dir, as_received=as_received)
     replay(job, _messages(spark, data_dir), min_deliveries)
-    return job.log
+    return job
 
 
-def _delivering_export(spark: SparkSession, data_dir: str) -> LiveExport:
+def _new_export(
+    spark: SparkSession, data_dir: str, kind: type = LiveExport, as_received: bool = False
+) -> LiveExport:
     output = scratch_folder(spark, "live")
-    return LiveExport(spark, data_dir, output, deliver_to=f"{output}/files")
+    return kind(spark, data_dir, output, ExportOptions(as_received=as_received), f"{output}/files")
+
+
+def _corrected(spark: SparkSession, data_dir: str, correct: Callable[..., DataFrame]) -> DataFrame:
+    job = _live_export(spark, data_dir, as_received=True, min_deliveries=1)
+    report = correct(job.log, Hospital.read(spark, data_dir))
+    corrections.redeliver(job.log, job.delivery.files)
+    return report
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live export into a folder of named CSV files, and return the lines of each file."""
-    job = _delivering_export(spark, data_dir)
+    delivery = _live_export(spark, data_dir).delivery
+    return delivery.files.read_records(delivery.pieces())
+
+
+def stream_file_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the earlier export's folder grow from the stream while the hospital tables grow too.
+
+    Returns every file's old and new lines, its size and its hash.
+    """
+    job = _new_export(spark, data_dir, as_received=True)
+    restored = job.delivery.files.write(Inputs(spark, data_dir).table(PRIOR_EXPORTS), "line_id")
     replay(job, _messages(spark, data_dir))
-    return job.delivery.files.read_records(job.delivery.pieces())
+    return job.delivery.growth(restored)
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and restart the live export, and return the records of every destination."""
-    job = _delivering_export(spark, data_dir)
+    job = _new_export(spark, data_dir)
     replay_with_crash(job, _messages(spark, data_dir))
     export = job.log.current()
     exported = job.delivery.files.measure(export.lines()).selectExpr(
@@ -63,12 +82,12 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live export, and report how late and how disordered each file's frames came."""
-    return lateness(_live_export(spark, data_dir).current().lines())
+    return lateness(_live_export(spark, data_dir).log.current().lines())
 
 
 def stream_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live export against the hospital rows known at each arrival; return the outcomes."""
-    export = _live_export(spark, data_dir, as_received=True).current()
+    export = _live_export(spark, data_dir, as_received=True).log.current()
     exported = export.lines().selectExpr(
         "message_id", "'ok' AS status", "hospital_visit_id", "mrn", "csn", "file_name"
     )
@@ -78,19 +97,17 @@ def stream_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed a live export's quarantine back in once the hospital tables are complete."""
-    log = _live_export(spark, data_dir, as_received=True, min_deliveries=1)
-    return corrections.replay_quarantine(log, Hospital.read(spark, data_dir))
+    return _corrected(spark, data_dir, corrections.replay_quarantine)
 
 
 def export_reattribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a live export once the hospital tables are complete, and return each change."""
-    log = _live_export(spark, data_dir, as_received=True, min_deliveries=1)
-    return corrections.reattribute(log, Hospital.read(spark, data_dir))
+    return _corrected(spark, data_dir, corrections.reattribute)
 
 
 def stream_dedup_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live export without resent frames, and return the lines that it keeps."""
-    job = DeduplicatingExport(spark, data_dir, scratch_folder(spark, "deduplicated"))
+    job = _new_export(spark, data_dir, DeduplicatingExport)
     replay(job, _messages(spark, data_dir))
     lines = job.log.current().lines().select("message_id", "file_name", "line")
     return with_line_numbers(lines).select("message_id", "file_name", "line_no", "line")

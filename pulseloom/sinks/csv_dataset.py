@@ -1,9 +1,8 @@
 """The export as a headerless CSV dataset that can be read by day and by destination.
 
-Each record is the destination's name and the message id, followed by the six exported fields.
-Records lie in ``export_day=<day>/destination=<key>/``, sorted by destination and then by arrival.
-The key is the start of the SHA-256 of the destination's name, so names of any length and content
-are safe, and many small destinations share a few large files.
+Each record has eight fields: the destination's name and the message id, followed by the exported
+line with its six. Records lie in ``export_day=<day>/destination=<key>/`` in order of arrival. The key
+is the SHA-256 of the destination's name, so names of any length and content are safe.
 """
 
 from __future__ import annotations
@@ -11,15 +10,13 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from datetime import date
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.csv_text import EXPORT_FIELDS, csv_field
-from pulseloom.operators.columns import summarize
 
-_FOLDER_BYTES = 2**30
+WHOLE_KEY = 64
 _FOLDERS = ("export_day", "destination")
 _SCHEMA = ", ".join(
     [
@@ -45,14 +42,12 @@ class CsvDataset:
         """Where the day folders are."""
         return f"{self.folder}/csv"
 
-    def write(self, records: DataFrame, key_digits: int | None = None) -> None:
-        """Store export records, which are read several times, in place of what was there.
+    def write(self, records: DataFrame, key_digits: int = WHOLE_KEY) -> None:
+        """Store export records, which are read twice, in place of what was there.
 
-        A day has at most 16 to the power of ``key_digits`` folders, and 64 digits give every
-        destination its own. By default there are just enough to keep the average folder below a
-        gigabyte. A large destination is written by many tasks, as consecutive parts.
+        Every destination has its own folder, and a large one is written by many tasks as
+        consecutive parts. With fewer ``key_digits``, small destinations share larger files.
         """
-        key_digits = key_digits or _digits_needed(records)
         order = (*_FOLDERS, "file_name", "message_id")
         text = F.concat_ws(",", csv_field(F.col("file_name")), "message_id", "line")
         (
@@ -79,9 +74,3 @@ class CsvDataset:
                 & (F.col("file_name") == file_name)
             )
         return records.drop("destination").fillna("", list(EXPORT_FIELDS))
-
-
-def _digits_needed(records: DataFrame) -> int:
-    days = summarize(records, ["export_day"], bytes="sum(octet_length(line))")
-    (largest,) = days.selectExpr("nvl(max(bytes), 0)").first()
-    return next(digits for digits in count(1) if largest <= _FOLDER_BYTES * 16**digits)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.joins import salted_join
 from pulseloom.operators.records import export_records
+from pulseloom.sinks.named_files import FileAppender, NamedFiles
 from pulseloom.sinks.tables import BatchTable, Table, column_names
 from pulseloom.sources.messages import MESSAGE_COLUMNS
 
@@ -54,6 +55,7 @@ class ExportLog:
     """The batches and revisions stored under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
         day, order = ("export_day",), ("file_name", "message_id")
         messages = Table(spark, folder, "messages", ENTRY_SCHEMA, ("outcome", *day), order)
         self.batches = BatchTable(messages)
@@ -64,14 +66,18 @@ class ExportLog:
         """Whether a batch was stored completely."""
         return self.batches.batch(batch).is_complete()
 
-    def append(self, batch: int, entries: DataFrame) -> None:
+    def append(self, batch: int, entries: DataFrame, rebalance: bool = True) -> None:
         """Store one batch of :func:`log_entries`, replacing what an unfinished attempt left."""
-        self.batches.batch(batch).write(entries)
+        self.batches.batch(batch).write(entries, rebalance)
 
     def lines_of_batch(self, batch: int) -> DataFrame:
         """The lines that one batch appended."""
         return self.batches.batch(batch).read().where(IS_EXPORTED)
 
+    def delivery(self, files: NamedFiles) -> FileAppender:
+        """What appends this log's batches to a folder of named files."""
+        return FileAppender(files, f"{self.folder}/journal")
+
     def current(self) -> ExportState:
         """The export as it stands. Batches that arrive later do not show in the result."""
         revision = self.changes.last_complete()
@@ -92,7 +98,7 @@ class ExportState:
         if self.revision < 0:
             return live.selectExpr(*LINE_COLUMNS)
         rewritten = summarize(
-            _touched_files(self.changes().where("rewritten_through IS NOT NULL")),
+            touched_files(self.changes().where("rewritten_through IS NOT NULL")),
             ["file_name"],
             last_batch="max(rewritten_through)",
             last_revision="max(revision)",
@@ -140,7 +146,7 @@ class ExportState:
             return changes
         lines = changed.selectExpr(*LINE_COLUMNS)
         if rewrite:
-            touched = _touched_files(changes).select("file_name").distinct()
+            touched = touched_files(changes).select("file_name").distinct()
             neighbours = salted_join(self.lines(), touched, ["file_name"], "left_semi")
             lines = lines.unionByName(neighbours.join(changed, "message_id", "left_anti"))
         through = F.lit(self.batch if rewrite else None).cast("long")
@@ -150,6 +156,7 @@ class ExportState:
         return logged.read().drop("rewritten_through")
 
 
-def _touched_files(changes: DataFrame) -> DataFrame:
+def touched_files(changes: DataFrame) -> DataFrame:
+    """Each change once for every ``file_name`` that gains or loses its line."""
     names = "array_compact(array(old_file_name, new_file_name))"
     return changes.selectExpr("*", f"explode({names}) AS file_name")

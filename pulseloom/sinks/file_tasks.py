@@ -91,23 +91,41 @@ class Folder:
         try:
             with self.create(unfinished) as file:
                 file.writelines(blocks)
-            self._files.move(f"{self._path}/{unfinished}", f"{self._path}/{name}")
+            self.reveal(unfinished, name)
         except OSError:
             with suppress(OSError):
                 self._files.delete_file(f"{self._path}/{unfinished}")
             raise
 
+    def reveal(self, unfinished: str, name: str) -> None:
+        """Give a hidden file its name, unless a file with the same bytes has that name already."""
+        size = self.size(unfinished)
+        pairs = zip(self.blocks(unfinished, 0, size), self.blocks(name, 0, size))
+        if size and size == self.size(name) and all(ours == theirs for ours, theirs in pairs):
+            self._files.delete_file(f"{self._path}/{unfinished}")
+        else:
+            self.move(unfinished, self, name)
+
     def extend(self, name: str, old_bytes: int, new_bytes: int, blocks: Iterable[bytes]) -> None:
         """Put ``new_bytes`` more bytes after the first ``old_bytes`` of a file.
 
-        Unless the folder is mounted, this replaces the file by a longer copy.
+        Only a file system that cannot append has the file replaced by a longer copy.
         """
         self.require_size(name, old_bytes, old_bytes + new_bytes)
         if old_bytes and self.is_mounted:
             self.write_at(name, old_bytes, blocks)
+        elif old_bytes and (file := self._opened_for_appending(name)):
+            with file:
+                file.writelines(_without_first(self.size(name) - old_bytes, blocks))
         else:
             self.publish(name, chain(self.blocks(name, 0, old_bytes), blocks))
 
+    def _opened_for_appending(self, name: str) -> pa.NativeFile | None:
+        try:
+            return self._files.open_append_stream(f"{self._path}/{name}", compression=None)
+        except NotImplementedError:
+            return None
+
     def require_size(self, name: str, least: int, most: int) -> None:
         """Fail unless a file is as long as it can be before, during or after an append."""
         if not least <= self.size(name) <= most:
@@ -119,10 +137,16 @@ class Folder:
             file.seek(position)
             file.writelines(blocks)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Rename a file that is not empty, unless an earlier attempt has done so."""
+    def move(self, name: str, folder: Folder, new_name: str) -> None:
+        """Move a file that is not empty within its file system, unless an earlier attempt has."""
         if self.size(name):
-            self._files.move(f"{self._path}/{name}", f"{self._path}/{new_name}")
+            self._files.move(f"{self._path}/{name}", f"{folder._path}/{new_name}")
+
+
+def _without_first(count: int, blocks: Iterable[bytes]) -> Iterator[bytes]:
+    for block in blocks:
+        yield block[count:]
+        count = max(0, count - len(block))
 
 
 def spool_lines(batches: Batches, spool_path: str, append_to: str | None) -> Batches:
@@ -163,13 +187,13 @@ def join_pieces(batches: Batches, folder_path: str) -> Batches:
 
 
 def place_pieces(batches: Batches, folder_path: str) -> Batches:
-    """Write each piece at its ``position`` among the new bytes of ``target``. Yields no rows."""
+    """Write each piece at its ``position`` in the hidden file ``target``. Yields no rows."""
     folder = Folder(folder_path)
     for piece in _pieces(batches):
         old_bytes = piece["old_bytes"]
         if old_bytes is not None:
             folder.require_size(piece["stored_name"], old_bytes, old_bytes + piece["new_bytes"])
-        folder.write_at(piece["target"], (old_bytes or 0) + piece["position"], piece["blocks"])
+        folder.write_at(piece["target"], piece["position"], piece["blocks"])
     yield from ()
 
 
@@ -178,7 +202,16 @@ def reveal_files(batches: Batches, folder_path: str) -> Batches:
     folder = Folder(folder_path)
     for batch in batches:
         for file in batch.to_pylist():
-            folder.rename(file["target"], file["stored_name"])
+            folder.reveal(file["target"], file["stored_name"])
+    yield from ()
+
+
+def move_files(batches: Batches, folder_path: str, destination: str) -> Batches:
+    """Move each ``stored_name`` that exists to another folder. Yields no rows."""
+    folder, other = Folder(folder_path), Folder(destination)
+    for batch in batches:
+        for name in batch["stored_name"].to_pylist():
+            folder.move(name, other, name)
     yield from ()
 
 

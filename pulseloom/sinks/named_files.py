@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pulseloom import storage
 from pulseloom.functions.csv_text import LINE_END, RECORD_PATTERN
 from pulseloom.functions.file_names import stored_file_name
+from pulseloom.operators.columns import summarize
 from pulseloom.session import shuffle_width
 from pulseloom.sinks import file_tasks
 from pulseloom.sinks.tables import BatchTable, Table
@@ -29,8 +30,9 @@ _PIECE_SCHEMA = from_arrow_schema(file_tasks.PIECE)
 class NamedFiles:
     """The files directly inside ``folder``: UTF-8, no header, every line ended by CR LF.
 
-    A file appears under its name only when it is whole. A name that no file system accepts is
-    stored as ``stored_file_name`` says, and results still show the name in full.
+    A file appears under its name only when it is whole, and is left untouched if it would not
+    change. A name that no file system accepts is stored as ``stored_file_name`` says, and results
+    still show the name in full.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -48,6 +50,15 @@ class NamedFiles:
             self.assemble(pieces)
         return pieces
 
+    def withdraw(self, files: DataFrame, keep_in: str) -> None:
+        """Take each ``file_name`` out of the folder. Nothing is deleted: it goes to ``keep_in``."""
+        names = files.select(stored_file_name(F.col("file_name")).alias("stored_name"))
+        names = storage.materialize(names.distinct())
+        if not names.isEmpty():
+            destination = storage.qualified(self.spark, keep_in)
+            storage.make_folder(self.spark, destination)
+            self._run(partial(file_tasks.move_files, destination=destination), names)
+
     def measure(self, files: DataFrame) -> DataFrame:
         """The stored ``line_count``, ``byte_count`` and ``content_sha256`` of each file named."""
         names = files.select("file_name").distinct().repartition(shuffle_width(self.spark))
@@ -95,19 +106,35 @@ class NamedFiles:
         """The second step of a write: put the files together from stored pieces."""
         storage.make_folder(self.spark, self.folder)
         placed = _placed(pieces.repartition(shuffle_width(self.spark), "stored_name"))
-        is_large = F.col("new_bytes") > UNSPLIT_FILE_BYTES.of(self.spark)
+        # Filling in a file side by side means copying what it holds, which pays if it doubles.
+        is_large = F.expr(f"new_bytes > greatest(old_bytes, {UNSPLIT_FILE_BYTES.of(self.spark)})")
         if file_tasks.is_mounted(self.folder) and not placed.where(is_large).isEmpty():
             self._assemble_side_by_side(placed.where(is_large))
             placed = placed.where(~is_large)
         self._run(file_tasks.join_pieces, placed.sortWithinPartitions("stored_name", "position"))
 
     def _assemble_side_by_side(self, placed: DataFrame) -> None:
-        """Let many tasks fill in each file, which stays hidden meanwhile if it is new."""
-        hidden = "concat('.unfinished-', sha2(concat(spool_folder, stored_name), 256))"
-        aimed = placed.selectExpr("*", f"IF(old_bytes > 0, stored_name, {hidden}) AS target")
+        """Let many tasks fill in a hidden version of each file, which then takes its place."""
+        step = UNSPLIT_FILE_BYTES.of(self.spark)
+        hidden = "concat('.unfinished-', sha2(concat(spool_folder, stored_name), 256)) AS target"
+        aimed = placed.selectExpr("*", hidden)
+        files = aimed.where("position = 0")
+        old = (
+            files.where("old_bytes > 0")
+            .withColumn("position", F.expr(f"explode(sequence(0L, old_bytes - 1, {step}L))"))
+            .withColumns(
+                {
+                    "spool_folder": F.lit(self.folder),
+                    "spool": F.col("stored_name"),
+                    "offset": F.col("position"),
+                    "length": F.expr(f"least({step}, old_bytes - position)"),
+                }
+            )
+        )
+        new = aimed.withColumn("position", F.expr("nvl(old_bytes, 0) + position"))
         width = shuffle_width(self.spark)
-        self._run(file_tasks.place_pieces, aimed.repartition(width, "target", "position"))
-        self._run(file_tasks.reveal_files, aimed.where("position = 0 AND target != stored_name"))
+        self._run(file_tasks.place_pieces, old.union(new).repartition(width, "target", "position"))
+        self._run(file_tasks.reveal_files, files)
 
     def _run(self, task: Callable, rows: DataFrame) -> None:
         done = rows.mapInArrow(partial(task, folder_path=self.folder), "file_name string")
@@ -172,6 +199,13 @@ class FileAppender:
         """Everything appended so far: runs of ``lines``, each within one ``file_name``."""
         return self._pieces.read().drop("batch")
 
+    def growth(self, old_pieces: DataFrame) -> DataFrame:
+        """Each file's ``old_lines`` in these pieces and ``new_lines`` since, its size and hash."""
+        old = summarize(old_pieces, ["file_name"], old_lines="sum(lines)")
+        new = summarize(self.pieces(), ["file_name"], new_lines="sum(lines)")
+        counts = old.join(new, "file_name", "full").fillna(0)
+        return counts.join(self.files.measure(counts).drop("line_count"), "file_name")
+
     def _carry_out(self, entry: int) -> None:
         spark, pieces = self.files.spark, self._pieces.batch(entry)
         marker = f"{pieces.path}/_carried_out"

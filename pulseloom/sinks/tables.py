@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -131,3 +132,30 @@ class StateTable:
         slots = self._slots_by_version()
         usable = [version for version in slots if before is None or version < before]
         return slots[max(usable)] if usable else None
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that grows by batches 0, 1, 2 and so on, and yet has only logarithmically many parts.
+
+    It counts in binary. Part ``k`` holds ``2 ** k`` batches and is in use if that bit of the count is
+    set. A new batch takes all parts below the first free one into it, so it never overwrites a part
+    in use and can be added again after a crash.
+    """
+
+    table: Table
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of one batch, after all batches before it."""
+        free = (batch ^ (batch + 1)).bit_length() - 1
+        lower = self.read(2**free - 1)
+        self._part(free).write(lower.union(rows.select(*lower.columns)))
+
+    def read(self, batches: int) -> DataFrame:
+        """All rows, given that so many ``batches`` have been added."""
+        in_use = (self._part(k).read() for k in range(batches.bit_length()) if batches >> k & 1)
+        nothing = self.table.spark.createDataFrame([], self.table.schema).limit(0)
+        return reduce(DataFrame.union, in_use, nothing)
+
+    def _part(self, index: int) -> Table:
+        return self.table.part(f"part_{index}")

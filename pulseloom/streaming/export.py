@@ -7,10 +7,12 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.linking.matching import Matcher
 from pulseloom.operators.frames import LABELS, WRITTEN_NUMBERS, first_copies, parse_messages
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
 from pulseloom.sinks.export_log import IS_EXPORTED, ExportLog, log_entries
-from pulseloom.sinks.named_files import FileAppender, NamedFiles
+from pulseloom.sinks.named_files import NamedFiles
+from pulseloom.sinks.tables import MergedTable, Table
 from pulseloom.sources.messages import MESSAGE_COLUMNS
 from pulseloom.sources.namespaces import Namespace, SourceError
 from pulseloom.storage import cached, exists
@@ -19,6 +21,8 @@ from pulseloom.streaming.refresh import FreshMatchers
 
 # The columns of a parsed message that the export is made from.
 EXPORT_INPUT = (*MESSAGE_COLUMNS, "body_digest", "status", *LABELS, "observed_at", *WRITTEN_NUMBERS)
+# Days share so many folders of digests, however many different ones wrong clocks come up with.
+_DAY_SLOTS = 512
 
 
 class LiveExport(BatchwiseJob):
@@ -45,9 +49,7 @@ class LiveExport(BatchwiseJob):
         self.options = options
         self.log = ExportLog(spark, output)
         self._matchers = FreshMatchers(spark, hospital, options)
-        self.delivery = (
-            FileAppender(NamedFiles(spark, deliver_to), f"{output}/journal") if deliver_to else None
-        )
+        self.delivery = self.log.delivery(NamedFiles(spark, deliver_to)) if deliver_to else None
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         # A missing table should stop the start, not the first batch some time later.
@@ -60,11 +62,16 @@ class LiveExport(BatchwiseJob):
         if not self.log.has_batch(number):
             matcher = self._matchers.current()
             with cached(batch) if matcher.rereads_frames else nullcontext():
-                self._store(matcher.narrowed_to(batch).match(batch), number)
+                self._export(batch, matcher, number)
         self._deliver(number)
 
+    def _export(self, batch: DataFrame, matcher: Matcher, number: int) -> None:
+        self._store(matcher.narrowed_to(batch).match(batch), number)
+
     def _store(self, routed: DataFrame, number: int) -> None:
-        self.log.append(number, log_entries(routed, self.options.time_zone))
+        # Delivering sorts the lines by file, which is then their one shuffle.
+        entries = log_entries(routed, self.options.time_zone)
+        self.log.append(number, entries, rebalance=self.delivery is None)
 
     def _deliver(self, number: int) -> None:
         if self.delivery is not None:
@@ -74,19 +81,33 @@ class LiveExport(BatchwiseJob):
 class DeduplicatingExport(LiveExport):
     """A live export that writes a frame only once, however often and however late it is resent.
 
-    The export itself is the memory of what was written, so there is no state to grow or expire.
-    Copies share their observation day, and only the days that a batch names are searched.
+    The digests of the written bodies are kept in a table beside the log, and never expire. Copies
+    share their observation day, so only the days that a batch names are searched.
     """
 
+    def process(self, batch: DataFrame, number: int) -> None:
+        super().process(batch, number)
+        self._digests.add(_with_day_slot(self.log.lines_of_batch(number)), number)
+
+    @property
+    def _digests(self) -> MergedTable:
+        schema = "body_digest binary, day_slot int"
+        return MergedTable(Table(self.spark, self.output, "digests", schema, ("day_slot",)))
+
     def _store(self, routed: DataFrame, number: int) -> None:
         with cached(log_entries(routed, self.options.time_zone)) as entries:
             exported = entries.where(IS_EXPORTED)
-            fresh = first_copies(exported).join(self._written(exported), "body_digest", "left_anti")
+            written = self._written(exported, number)
+            fresh = first_copies(exported).join(written, "body_digest", "left_anti")
             self.log.append(number, entries.where(f"NOT {IS_EXPORTED}").unionByName(fresh))
 
-    def _written(self, exported: DataFrame) -> DataFrame:
+    def _written(self, exported: DataFrame, number: int) -> DataFrame:
         """The digests among ``exported`` that earlier batches have written."""
-        (days,) = exported.select(F.collect_set(F.unix_date("export_day"))).first()
-        same_days = self.log.current().lines().where(F.unix_date("export_day").isin(days))
+        (slots,) = _with_day_slot(exported).select(F.collect_set("day_slot")).first()
+        same_days = self._digests.read(number).where(F.col("day_slot").isin(slots))
         arrived = exported.select("body_digest").distinct()
         return same_days.select("body_digest").join(arrived, "body_digest", "left_semi")
+
+
+def _with_day_slot(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("day_slot", F.pmod(F.unix_date("export_day"), F.lit(_DAY_SLOTS)))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import micros, shift_instant
-from pulseloom.linking.matching import IS_UNMATCHED
+from pulseloom.linking.matching import IS_UNMATCHED, Matcher
+from pulseloom.linking.visibility import AsReceivedMatcher
 from pulseloom.operators.frames import parse_messages
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
 from pulseloom.sinks.tables import BatchTable, StateTable, Table
@@ -70,8 +71,9 @@ class HoldingExport(LiveExport):
         if last < 0:
             return
         self._deliver(last)
-        decided = self._decide(self.waiting(), F.lit(now).cast("timestamp"), last + 1)
-        super()._store(decided, last + 1)
+        waiting = self.waiting()
+        matcher = self._matchers.current().narrowed_to(waiting)
+        self._store(self._decide(waiting, matcher, F.lit(now).cast("timestamp"), last + 1), last + 1)
         self._deliver(last + 1)
 
     def waiting(self) -> DataFrame:
@@ -83,17 +85,22 @@ class HoldingExport(LiveExport):
         """For each frame that was held and no longer is: ``matched`` or ``expired``, and when."""
         return self._decisions.read(self.log.current().batch).drop("batch")
 
-    def _store(self, routed: DataFrame, number: int) -> None:
-        with cached(routed):
-            pending = routed.where(IS_UNMATCHED).selectExpr(*_FRAME_COLUMNS).union(self.waiting())
+    def _export(self, batch: DataFrame, matcher: Matcher, number: int) -> None:
+        waiting = self.waiting()
+        matcher = matcher.narrowed_to(batch.select(*_FRAME_COLUMNS).union(waiting))
+        with cached(matcher.match(batch)) as routed:
+            pending = routed.where(IS_UNMATCHED).select(*_FRAME_COLUMNS).union(waiting)
             _, latest_arrival = feed_span(routed)
-            decided = self._decide(pending, F.coalesce(latest_arrival, "received_at"), number)
+            now = F.coalesce(latest_arrival, "received_at")
+            decided = self._decide(pending, matcher, now, number)
             unheld = routed.where(f"NOT {IS_UNMATCHED}").selectExpr(*decided.columns)
-            super()._store(unheld.union(decided), number)
+            self._store(unheld.union(decided), number)
 
-    def _decide(self, pending: DataFrame, now: Column, number: int) -> DataFrame:
+    def _decide(
+        self, pending: DataFrame, matcher: AsReceivedMatcher, now: Column, number: int
+    ) -> DataFrame:
         """Store what becomes of the pending frames, and return those that wait no longer."""
-        found = self._matchers.current().narrowed_to(pending).with_first_visible_visit(pending)
+        found = matcher.with_first_visible_visit(pending)
         deadline = shift_instant("received_at", micros(self.patience))
         known_at = F.greatest("visible_from", "received_at")
         in_time = F.col("hospital_visit_id").isNotNull() & (known_at <= deadline)

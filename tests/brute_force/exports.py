@@ -183,3 +183,29 @@ def export_compaction(model):
         kept = [copies[0] for copies in groups(_good_lines(lines), "line").values()]
         for number, row in enumerate(sorted(kept, key=lambda row: row.time), 1):
             yield name, number, row.line
+
+
+def _source_in(name, csn, unit):
+    spelt_unit = "(?:None)?" if unit is None else re.escape(unit)
+    form = rf"(?s).{{10}}\.{re.escape(csn or '')}\.(.*)\.{spelt_unit}\.csv"
+    return (match := re.fullmatch(form, name.replace("%2F", "/"))) and match[1]
+
+
+def encounter_records(model):
+    fields = "visit.csn visit.mrn unit sampling_rate observation_time samples"
+    frames = [
+        ("export", row.line_id, row.line, _source_in(row.file_name, typed[0], typed[2]), *typed)
+        for row in model.prior
+        if (typed := _typed(row.line))
+    ]
+    frames += [("message", *pick(f, f"message_id line source_system {fields}")) for f in model.matched]
+    firsts = {}
+    for origin, origin_id, line, source, csn, mrn, unit, *numbers in frames:
+        source = None if source in ("", "None") else source
+        if csn:
+            record = csn, mrn or None, source, unit or None
+            firsts.setdefault((line, source), (origin, origin_id, record, numbers))
+    for members in groups(firsts.values(), lambda frame: frame[2]).values():
+        in_order = sorted(members, key=lambda frame: frame[3][1])
+        for number, (origin, origin_id, record, numbers) in enumerate(in_order, 1):
+            yield origin, origin_id, *record, number, *numbers

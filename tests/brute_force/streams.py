@@ -1,13 +1,16 @@
 """Expected final results of the streaming jobs."""
 
 from collections import Counter
+from types import SimpleNamespace as Row
 
 from tests.brute_force.exports import numbered_frames, size_and_hash
 from tests.brute_force.model import (
     NO_VISIT,
+    csv_line,
     day_of,
     file_name,
     groups,
+    line_fields,
     newest,
     pick,
     sample_total,
@@ -21,6 +24,18 @@ def stream_enrich(model):
         yield frame.file_name, number, frame.line
 
 
+def stream_file_delivery(model):
+    as_known = (Row(**vars(frame) | {"visit": frame.live_visit}) for frame in model.frames)
+    lines = [
+        Row(file_name=file_name(frame, frame.visit), line=csv_line(line_fields(frame)))
+        for frame in as_known
+        if frame.visit is not NO_VISIT
+    ]
+    old, new = groups(model.prior, "file_name"), groups(lines, "file_name")
+    for key in {*old, *new}:
+        yield *key, len(old[key]), len(new[key]), *size_and_hash(old[key] + new[key])
+
+
 def stream_resume(model):
     for key, frames in groups(model.matched, "file_name").items():
         yield *key, len(frames), size_and_hash(frames)[1]

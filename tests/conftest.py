@@ -54,6 +54,8 @@ def either_scale(request, spark):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample data sets.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

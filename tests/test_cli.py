@@ -5,7 +5,7 @@ import shlex
 import pytest
 
 from pulseloom.cli import main
-from tests.support import body, contents, land, message_rows, write_tables
+from tests.support import body, contents, land, message_rows, modification_times, write_tables
 
 NAME = "2024-01-02.002.monitor.mV.csv"
 LINE = b'002,M2,mV,300,1704196800.5,"[1.0, -2.5]"\r\n'
@@ -31,6 +31,33 @@ def test_stream_correct_and_publish(run, tmp_path, ward_tables, capsys):
     assert set(contents(tmp_path / "corrected")) == {NAME, "2024-01-02.001.monitor.mV.csv"}
 
 
+def test_correcting_leaves_the_default_folder_as_a_fresh_export(run, tmp_path, ward_tables):
+    land(tmp_path / "in", message_rows([body("D"), body("G")], first_id=9))
+    run(f"stream {INPUTS} --output ~/out --once")
+    folder = tmp_path / "out" / "files"
+    unaffected, times = folder / "2024-01-02.001.monitor.mV.csv", modification_times(folder)
+
+    ward_tables["location_visit"].append((2, ord("D")))
+    write_tables(tmp_path / "ward", **ward_tables)
+    run("correct --hospital ~/ward --output ~/out")
+    assert modification_times(folder)[unaffected] == times[unaffected]
+    times = modification_times(tmp_path / "out")
+    run("correct --hospital ~/ward --output ~/out")
+    assert modification_times(tmp_path / "out") == times
+
+    land(tmp_path / "in", message_rows([body("D", samples=[3])], first_id=20))
+    run(f"stream {INPUTS} --output ~/out --once")
+    run(f"backfill {INPUTS} --output ~/fresh")
+    assert contents(folder) == contents(tmp_path / "fresh" / "files")
+
+
+def test_channels_and_encounters(spark, run, tmp_path):
+    run(f"channels {INPUTS} --output ~/split")
+    assert contents(tmp_path / "split" / "files") == {NAME: LINE * 2}
+    run(f"encounters {INPUTS} --files ~/split/files --output ~/merged")
+    assert spark.read.parquet(f"{tmp_path}/merged/records").count() == 1
+
+
 def test_backfill_append_compact_and_load(spark, run, tmp_path):
     run(f"backfill {INPUTS} --output ~/out")
     run(f"append {INPUTS} --files ~/out/files --output ~/appends")

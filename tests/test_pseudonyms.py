@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.functions.pseudonyms import Pseudonymiser
-from pulseloom.plans.exports import pseudonymous_export
+from pulseloom.plans.exports import SECRET_VARIABLE, pseudonymous_export
+from pulseloom.sources.namespaces import SourceError
 from tests.brute_force.model import pick
 from tests.support import assert_rows, plan_of
 
@@ -42,8 +43,9 @@ def test_the_key_does_not_show_in_the_plan(spark):
         assert padded_key not in plan
 
 
-def test_a_missing_secret_is_not_passed_over(spark, empty):
+def test_a_missing_secret_is_not_passed_over(spark, empty, monkeypatch):
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="must not be empty"):
         Pseudonymiser(spark, "")
-    with pytest.warns(UserWarning, match="protect nobody"):
-        assert pseudonymous_export(spark, empty.folder).isEmpty()
+    with pytest.raises(SourceError, match="need a secret"):
+        pseudonymous_export(spark, empty.folder)

@@ -2,18 +2,32 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
+from pyspark.errors import PythonException
 
 from pulseloom.jobs import backfill, earlier_exports, typed_copies
+from pulseloom.jobs.encounters import store_encounter_records
 from pulseloom.linking.matching import Matcher
 from pulseloom.sinks.file_tasks import Folder
 from pulseloom.sinks.named_files import FileAppender, NamedFiles
-from pulseloom.sinks.tables import BatchTable, StateTable, Table
+from pulseloom.sinks.tables import BatchTable, MergedTable, StateTable, Table
 from pulseloom.sources.export_folder import read_export_folder
+from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.messages import read_messages
 from pulseloom.sources.namespaces import SourceError
-from tests.support import assert_rows, body, contents, messages, sha256
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    body,
+    contents,
+    messages,
+    modification_times,
+    sha256,
+    write_tables,
+)
 
 NEXT_DAY = 1704283200
 BODIES = [body(samples=[1]), "{bad", body("D"), body(samples=[2]), body("F"), body(time=NEXT_DAY)]
@@ -42,6 +56,26 @@ def test_named_files_are_the_same_after_a_rerun(spark, ward, tmp_path):
         assert_rows(quarantine.select("message_id", "body"), [(1, BODIES[1]), (4, BODIES[4])])
 
 
+def test_a_rerun_after_a_late_visit_equals_a_fresh_export(spark, ward, ward_tables, tmp_path):
+    backfill.export_named_files(messages(spark, BODIES), ward, f"{tmp_path}/out")
+    folder = tmp_path / "out" / "files"
+    (folder / "notes.txt").write_bytes(b"not ours")
+    before, times = contents(folder), modification_times(folder)
+
+    ward_tables["location_visit"].append((2, ord("D")))
+    later = Hospital.read(spark, write_tables(tmp_path / "later", **ward_tables))
+    for output in ("out", "fresh"):
+        backfill.export_named_files(messages(spark, BODIES), later, f"{tmp_path}/{output}")
+    assert contents(folder) == contents(tmp_path / "fresh" / "files") | {"notes.txt": b"not ours"}
+    wrong, unaffected = "2024-01-02.006.monitor.mV.csv", folder / "2024-01-03.002.monitor.mV.csv"
+    assert contents(tmp_path / "out" / "withdrawn" / "run=1") == {wrong: before[wrong]}
+    assert modification_times(folder)[unaffected] == times[unaffected]
+
+    times = modification_times(folder)
+    backfill.export_named_files(messages(spark, BODIES), later, f"{tmp_path}/out")
+    assert modification_times(folder) == times
+
+
 def test_a_quarantine_can_be_fed_back_in_but_not_over_itself(spark, ward, tmp_path):
     first = backfill.quarantine_messages(messages(spark, BODIES), ward, f"{tmp_path}/first")
     rejected = read_messages(spark, first.path)
@@ -89,6 +123,53 @@ def test_extending_refuses_a_file_that_someone_else_changed(tmp_path, found):
     assert contents(tmp_path) == {"a.csv": found}
 
 
+class RemoteStore:
+    """Stands in for storage that is not mounted, and counts the bytes that are read back from it."""
+
+    def __init__(self, can_append):
+        self.can_append, self.bytes_read, self._local = can_append, 0, fs.LocalFileSystem()
+
+    def __getattr__(self, name):
+        return getattr(self._local, name)
+
+    def open_input_file(self, path):
+        self.bytes_read += self.get_file_info(path).size
+        return self._local.open_input_file(path)
+
+    def open_append_stream(self, path, **options):
+        if not self.can_append:
+            raise NotImplementedError
+        return self._local.open_append_stream(path, **options)
+
+
+@pytest.mark.parametrize("can_append", [True, False])
+def test_a_remote_file_is_copied_only_if_it_cannot_be_appended_to(tmp_path, monkeypatch, can_append):
+    store = RemoteStore(can_append)
+    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=lambda _: (store, str(tmp_path))))
+    folder = Folder("hdfs://cluster/export")
+    for number in range(50):
+        folder.extend("a.csv", 3 * number, 3, [b"a", b"bc"])
+    with (tmp_path / "a.csv").open("ab") as torn:
+        torn.write(b"ab")
+    for _ in range(2):
+        folder.extend("a.csv", 150, 3, [b"a", b"bc"])
+    assert contents(tmp_path) == {"a.csv": b"abc" * 51}
+    assert (store.bytes_read == 0) == can_append
+
+
+def test_a_file_that_many_tasks_extend_changes_all_at_once(spark, tmp_path, monkeypatch, as_if_huge):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_bytes(old := b"old\r\n" * 200)
+    appender = FileAppender(NamedFiles(spark, f"{tmp_path}/files"), f"{tmp_path}/journal")
+    rows = records(spark, [(n, "a.csv", "new") for n in range(600)])
+    with monkeypatch.context() as patch, pytest.raises(PythonException, match="ZeroDivisionError"):
+        patch.setattr("pulseloom.sinks.file_tasks.reveal_files", lambda *_, **__: 1 / 0)
+        appender.append(rows, 0)
+    assert contents(tmp_path / "files")["a.csv"] == old
+    appender.append(rows, 0)
+    assert contents(tmp_path / "files") == {"a.csv": old + b"new\r\n" * 600}
+
+
 def test_appending_adds_each_message_once_and_touches_no_other_file(spark, ward, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
@@ -118,13 +199,14 @@ def test_an_append_cut_short_is_finished_later(spark, tmp_path, monkeypatch, eit
     assert contents(tmp_path / "files") == {"a.csv": b"".join(b"%d\r\n" % n for n in range(600))}
 
 
-@pytest.mark.parametrize("key_digits", [None, 64])
+@pytest.mark.parametrize("key_digits", [1, 64])
 def test_the_csv_dataset_is_read_by_day_and_by_destination(spark, ward, tmp_path, key_digits):
     for _ in range(2):
         dataset = backfill.export_csv_dataset(
             messages(spark, BODIES), ward, str(tmp_path), key_digits=key_digits
         )
     assert dataset.read().count() == 4
+    assert key_digits == 1 or len(list(tmp_path.glob("csv/*/destination=*"))) == 3
     assert_rows(dataset.read(day=date(2024, 1, 3)).select("message_id"), [(5,)])
 
     # Reading one destination must not open the folders of others, which are spoilt to prove it.
@@ -169,3 +251,23 @@ def test_a_state_version_can_be_redone_from_the_one_before(spark, tmp_path):
     for version in (1, 1, 2):
         state.write(state.read(before=version).selectExpr("id + 1 AS id"), version)
     assert_rows(state.read(), [(2,)])
+
+
+def test_a_merged_table_keeps_every_batch_in_few_parts(spark, tmp_path):
+    table = MergedTable(Table(spark, str(tmp_path), "t", "id bigint"))
+    for batch in (0, 1, 1, 2, 3, 3, *range(4, 11)):
+        table.add(spark.range(batch, batch + 1), batch)
+    assert_rows(table.read(11), [(batch,) for batch in range(11)])
+    assert len(list((tmp_path / "t").iterdir())) == 4
+
+
+def test_encounter_records_account_for_what_they_leave_out(spark, ward, tmp_path):
+    texts = [line(1).decode().strip(), "torn", ",M2,mV,300,5,[1]"]
+    earlier = [(n, NAME, text) for n, text in enumerate(texts)]
+    lines = spark.createDataFrame(arrow_table("prior_exports", earlier))
+    for _ in range(2):
+        kept, aside = store_encounter_records(lines, messages(spark, BODIES), ward, str(tmp_path))
+    record = kept.read().where("csn = '002'").select("frame_no", "origin", "origin_id")
+    assert_rows(record, [(1, "export", 0), (2, "message", 3), (3, "message", 5)])
+    reasons = [(1, "bad_line"), (2, "no_csn"), (1, "malformed_json"), (4, "no_visit")]
+    assert_rows(aside.read().drop("origin"), reasons)
