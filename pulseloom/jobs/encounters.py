@@ -49,8 +49,8 @@ def store_encounter_records(
     set_aside = Table(spark, output, "set_aside", SET_ASIDE_SCHEMA)
     earlier = parse_export_lines(lines).withColumn("source_system", _source_in_file_name())
     routed = with_line(matcher_for(hospital, options).route(messages))
-    both = _as_frames(earlier, "export", "line_id").union(_as_frames(routed, "message", "message_id"))
-    with staged(both) as frames:
+    old, new = _as_frames(earlier, "export", "line_id"), _as_frames(routed, "message", "message_id")
+    with staged(old.union(new)) as frames:
         set_aside.write(frames.where("reason IS NOT NULL"))
         copies = Window.partitionBy("line_digest", "source_system").orderBy(*_PRECEDENCE)
         ranked = frames.where("reason IS NULL").withColumn("copy", F.row_number().over(copies))

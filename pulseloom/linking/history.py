@@ -18,7 +18,8 @@ WINNER_COLUMNS = ("valid_from", "hospital_visit_id", "mrn_id", "mrn", "nhs_numbe
 def patient_visits(hospital: Hospital) -> DataFrame:
     """Each visit with its patient's numbers. ``csn`` is the visit's contact serial number."""
     names = {"encounter": "csn", "stored_from": "visit_stored_from"}
-    return _join_on(hospital, hospital.visits.withColumnsRenamed(names), hospital.patients, "mrn_id")
+    visits = hospital.visits.withColumnsRenamed(names)
+    return _join_on(hospital, visits, hospital.patients, "mrn_id")
 
 
 def visit_stays(hospital: Hospital) -> DataFrame:

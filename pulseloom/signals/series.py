@@ -80,12 +80,12 @@ def by_stretch(
     overlap: int,
     reduce: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Apply ``reduce`` to the usable samples of distinct bodies, grouped by ``keys`` and ``stretch``.
+    """Apply ``reduce`` to the usable samples of distinct bodies, by ``keys`` and ``stretch``.
 
     A stretch begins at a multiple of ``length`` microseconds, and also gets the samples of the
-    ``overlap`` after it. Lists are cut at the borders and shuffled while still packed, and ``reduce``
-    can then group and sort within a stretch without moving any sample. Only a stretch too crowded
-    for one task, as a stuck clock makes, is left to the shuffles of ``reduce`` itself.
+    ``overlap`` after it. Lists are cut at the borders and shuffled while still packed, and
+    ``reduce`` can then group and sort within a stretch without moving any sample. Only a stretch
+    too crowded for one task, as a stuck clock makes, is left to the shuffles of ``reduce`` itself.
 
     ``stored`` has timed frames with the :data:`PACKED` columns, and is read more than once.
     """
@@ -97,14 +97,14 @@ def by_stretch(
         copies = Window.partitionBy(*keys, "body_digest").orderBy("message_id")
         distinct = chosen.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
         is_inside = f"unix_micros(sample_at) - stretch BETWEEN 0 AND {length + overlap - 1}"
-        return reduce(unpack(distinct, "skipped").where(f"sample_value IS NOT NULL AND {is_inside}"))
+        return reduce(unpack(distinct, "skipped").dropna(subset="sample_value").where(is_inside))
 
     ordinary = reduced(slices.where(~sizes.is_crowded).repartition(*keys))
     return ordinary.union(reduced(slices.where(sizes.is_crowded))) if sizes.crowded else ordinary
 
 
 def _slices(timed: DataFrame, length: int, overlap: int) -> DataFrame:
-    """For each frame and ``stretch``, the samples that can fall in it and how many are ``skipped``."""
+    """For each frame and ``stretch``, the samples that can fall in it, after ``skipped``."""
     count, rate = F.size("samples"), F.col("sampling_rate")
 
     def stretches(first: Column, last: Column) -> Column:

@@ -138,9 +138,9 @@ class StateTable:
 class MergedTable:
     """A table that grows by batches 0, 1, 2 and so on, and yet has only logarithmically many parts.
 
-    It counts in binary. Part ``k`` holds ``2 ** k`` batches and is in use if that bit of the count is
-    set. A new batch takes all parts below the first free one into it, so it never overwrites a part
-    in use and can be added again after a crash.
+    It counts in binary. Part ``k`` holds ``2 ** k`` batches and is in use if that bit of the count
+    is set. A new batch takes all parts below the first free one into it, so it never overwrites a
+    part in use and can be added again after a crash.
     """
 
     table: Table

@@ -73,7 +73,8 @@ class HoldingExport(LiveExport):
         self._deliver(last)
         waiting = self.waiting()
         matcher = self._matchers.current().narrowed_to(waiting)
-        self._store(self._decide(waiting, matcher, F.lit(now).cast("timestamp"), last + 1), last + 1)
+        decided = self._decide(waiting, matcher, F.lit(now).cast("timestamp"), last + 1)
+        self._store(decided, last + 1)
         self._deliver(last + 1)
 
     def waiting(self) -> DataFrame:

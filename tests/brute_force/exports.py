@@ -198,7 +198,9 @@ def encounter_records(model):
         for row in model.prior
         if (typed := _typed(row.line))
     ]
-    frames += [("message", *pick(f, f"message_id line source_system {fields}")) for f in model.matched]
+    frames += [
+        ("message", *pick(f, f"message_id line source_system {fields}")) for f in model.matched
+    ]
     firsts = {}
     for origin, origin_id, line, source, csn, mrn, unit, *numbers in frames:
         source = None if source in ("", "None") else source

@@ -144,7 +144,9 @@ def test_very_long_bodies(spark):
 
 def test_white_space_in_nested_lists_and_repeated_wrappers(spark):
     wrapper = '"numericValues":{"value":%s}'
-    bodies = [f'{{"observationTime":1,"unit":{{"a":[1,{space}2],"b":"\\n"}}}}' for space in "\n\t\r"]
+    bodies = [
+        f'{{"observationTime":1,"unit":{{"a":[1,{space}2],"b":"\\n"}}}}' for space in "\n\t\r"
+    ]
     bodies += [
         f'{{"observationTime":1,{wrapper % first},{wrapper % last}}}'
         for first, last in [("[1,,2]", "[1]"), ("[1]", "[1,,2]"), ("[1,2]", "[3]"), ("[1]", "null")]

@@ -124,7 +124,7 @@ def test_extending_refuses_a_file_that_someone_else_changed(tmp_path, found):
 
 
 class RemoteStore:
-    """Stands in for storage that is not mounted, and counts the bytes that are read back from it."""
+    """Stands in for storage that is not mounted, and counts the bytes read back from it."""
 
     def __init__(self, can_append):
         self.can_append, self.bytes_read, self._local = can_append, 0, fs.LocalFileSystem()
@@ -143,9 +143,11 @@ class RemoteStore:
 
 
 @pytest.mark.parametrize("can_append", [True, False])
-def test_a_remote_file_is_copied_only_if_it_cannot_be_appended_to(tmp_path, monkeypatch, can_append):
+def test_remote_files_are_copied_only_as_a_last_resort(tmp_path, monkeypatch, can_append):
     store = RemoteStore(can_append)
-    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=lambda _: (store, str(tmp_path))))
+    monkeypatch.setattr(
+        fs, "FileSystem", SimpleNamespace(from_uri=lambda _: (store, str(tmp_path)))
+    )
     folder = Folder("hdfs://cluster/export")
     for number in range(50):
         folder.extend("a.csv", 3 * number, 3, [b"a", b"bc"])
@@ -157,7 +159,7 @@ def test_a_remote_file_is_copied_only_if_it_cannot_be_appended_to(tmp_path, monk
     assert (store.bytes_read == 0) == can_append
 
 
-def test_a_file_that_many_tasks_extend_changes_all_at_once(spark, tmp_path, monkeypatch, as_if_huge):
+def test_a_file_extended_by_many_tasks_has_no_holes(spark, tmp_path, monkeypatch, as_if_huge):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "a.csv").write_bytes(old := b"old\r\n" * 200)
     appender = FileAppender(NamedFiles(spark, f"{tmp_path}/files"), f"{tmp_path}/journal")
