@@ -1,7 +1,7 @@
 """Interpolated Kneser-Ney character models, counted by Spark and stored in sorted hash arrays.
 
-An n-gram is its symbols packed into one 64-bit number, the latest in the lowest bits. So its context
-is a shift away and its suffix a mask away, both in Spark and in NumPy.
+An n-gram is its symbols packed into one 64-bit number, the latest in the lowest bits. So its
+context is a shift away and its suffix a mask away, both in Spark and in NumPy.
 """
 
 from __future__ import annotations

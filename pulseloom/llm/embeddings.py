@@ -5,9 +5,9 @@ with those that live there. It visits as many as a brute-force search shows to b
 target recall.
 
 No pairs are ever listed. A task returns how many links each vector has and just enough links to
-connect the same vectors. Large cells are cut into blocks, and pairs of blocks are the tasks. A dense
-clump of near copies needs no comparisons within itself at all: vectors within half the threshold
-angle of its centre are all linked to one another, and are merely counted.
+connect the same vectors. Large cells are cut into blocks, and pairs of blocks are the tasks. A
+dense clump of near copies needs no comparisons within itself at all: vectors within half the
+threshold angle of its centre are all linked to one another, and are merely counted.
 """
 
 from __future__ import annotations
@@ -76,9 +76,10 @@ class _Plan:
 def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
     """One row for each row of ``embeddings(vec_id, embedding)``.
 
-    ``n_links`` counts the other rows found with a cosine at or above the threshold, ``component_id``
-    is the smallest ``vec_id`` that links lead to, and ``kept`` says whether that is the row's own.
-    ``measured_recall`` is the same in every row; it is 1 if brute force found no link.
+    ``n_links`` counts the other rows found with a cosine at or above the threshold,
+    ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept`` says whether that
+    is the row's own. ``measured_recall`` is the same in every row; it is 1 if brute force found no
+    link.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are read as ending in zeros. Repeated rows link with each other. A null id is
@@ -203,7 +204,7 @@ def _visits_at_threshold(
 
 
 def _clump_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
-    """The mean directions of the groups of near copies that are large enough to show in a sample."""
+    """The mean directions of the groups of near copies that show in a sample."""
     sample = sample[:_CLUMP_SAMPLE]
     is_near, centres = sample @ sample.T >= threshold, []
     while (sizes := is_near.sum(axis=1)).max() >= _SMALLEST_CLUMP:
@@ -262,8 +263,12 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     ))"""
     return (
         lookup_join(visits, special, ["cell"], "left")
-        .withColumn("layout", F.expr(f"nvl(layout, array(struct({_NO_CLUMP} AS clump, 1 AS parts)))"))
-        .withColumn("block", F.expr("array(clump, pmod(hash(node), map_from_entries(layout)[clump]))"))
+        .withColumn(
+            "layout", F.expr(f"nvl(layout, array(struct({_NO_CLUMP} AS clump, 1 AS parts)))")
+        )
+        .withColumn(
+            "block", F.expr("array(clump, pmod(hash(node), map_from_entries(layout)[clump]))")
+        )
         .withColumn("partner", F.explode(F.expr(all_blocks)))
         .where(f"clump = {_NO_CLUMP} OR clump != partner[0]")
         .selectExpr(

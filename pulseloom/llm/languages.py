@@ -126,9 +126,9 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     """Add the struct ``language``, replacing a column of that name, from each whole ``text``.
 
     It holds the best ``lang``, the first by code point in a tie, its probability ``score``, its
-    ``cross_entropy`` and whether it is ``rejected``. A text that is null or has no letter is ``und``
-    with score 0, as is every text if no language was learned. Every row is judged on its own, so
-    repeated rows get equal results and an empty table stays empty.
+    ``cross_entropy`` and whether it is ``rejected``. A text that is null or has no letter is
+    ``und`` with score 0, as is every text if no language was learned. Every row is judged on its
+    own, so repeated rows get equal results and an empty table stays empty.
     """
     return documents.withColumn("language", map_texts(F.col("text"), identifier.guess, GUESS_TYPE))
 

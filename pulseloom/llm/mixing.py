@@ -142,8 +142,8 @@ def _size_per_weight(sources: DataFrame, budget: float) -> float:
 
 def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source and budget, the draw below which the sizes come nearest to ``wanted``."""
-    sized = sized.where("size > 0")
-    boundaries = targets.where("wanted > 0").selectExpr("source", "budget", "0L AS bucket", "wanted")
+    sized, unmet = sized.where("size > 0"), targets.where("wanted > 0")
+    boundaries = unmet.selectExpr("source", "budget", "0L AS bucket", "wanted")
     for shift in range(DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         boundaries = materialize(_refined(sized, boundaries, shift))
         if not boundaries.where("lowest < highest").count():
@@ -156,9 +156,8 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 def _refined(sized: DataFrame, boundaries: DataFrame, shift: int) -> DataFrame:
     """Split each boundary bucket, and keep the part in which its ``wanted`` size runs out."""
     parents = boundaries.selectExpr("source", "budget", "bucket AS parent", "wanted")
-    bucketed = sized.withColumns(
-        {"bucket": F.shiftright("draw", shift), "parent": F.shiftright("draw", shift + _BUCKET_BITS)}
-    )
+    bucket = F.shiftright("draw", shift)
+    bucketed = sized.withColumns({"bucket": bucket, "parent": F.shiftright(bucket, _BUCKET_BITS)})
     inside = lookup_join(bucketed, parents, ["source", "parent"])
     histogram = summarize(inside, ["source", "budget", "wanted", "bucket"], **_BUCKET_FIGURES)
     so_far = F.sum("size").over(Window.partitionBy("source", "budget").orderBy("bucket"))

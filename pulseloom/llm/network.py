@@ -21,7 +21,7 @@ class Network:
 
     Attributes:
         embedding: a vector for each symbol.
-        cells: for either direction, from input, state and a constant to three gates and a candidate.
+        cells: for each direction, from input, state and a constant to three gates and a candidate.
         output: from both directions' states and constants to the score of each tag.
         transitions: the score of the column's tag directly after the row's.
     """

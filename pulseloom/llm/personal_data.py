@@ -2,8 +2,8 @@
 
 Strict patterns find the standard notations. A character network, which reads every text as a whole,
 adds what only looks like them: mistyped card numbers, phone numbers without a country code, or
-addresses that spell out their signs. Its labelled spans are whatever has the shape of a pattern in a
-sample of the corpus, both as it stands and rewritten in such other notations.
+addresses that spell out their signs. Its labelled spans are whatever has the shape of a pattern in
+a sample of the corpus, both as it stands and rewritten in such other notations.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def labelled_examples(texts: Sequence[str]) -> list[LabelledText]:
 
 
 def find_personal_data(documents: DataFrame, tagger: SpanTagger | None) -> DataFrame:
-    """Add ``spans``, replacing a column of that name, with the personal data in each whole ``text``.
+    """Add ``spans``, replacing a column of that name, with each whole ``text``'s personal data.
 
     Every span of :func:`pattern_spans` is among them, and those of ``tagger`` that overlap none of
     these. Null and empty texts have none. Every row is judged on its own, so repeated rows get

@@ -54,7 +54,10 @@ def production_mix(documents: DataFrame, size: Column | None = None) -> Mix:
 
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in 16 shards of near-equal bytes, with a checksum of its text."""
+    """Each document's place in 16 shards of near-equal bytes, with a checksum of its text.
+
+    ``grown_shard`` is null: balancing by bytes promises nothing about another number of shards.
+    """
     entries = read_table(spark, folder, "documents").select(
         "doc_id",
         stored_size().alias("size"),
@@ -65,7 +68,13 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
         materialize(entries), SHARDS, F.col("text_hash"), F.col("doc_id"), F.col("size")
     )
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -15,11 +15,11 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from pulseloom.llm.columns import boxed, chance, text_or_empty, unboxed
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.joins import lookup_join
+from pulseloom.operators.ordered import cuts_passed
 from pulseloom.storage import materialize
 
 _SAMPLES_PER_RANGE = 12
@@ -129,15 +129,7 @@ def _sampled_cuts(units: DataFrame, target: float, seed: int) -> dict[int, list[
 
 
 def _with_range(rows: DataFrame, boundaries: Sequence[str]) -> DataFrame:
-    """Add ``range``, the number of boundaries at or below ``key``, found by binary search."""
-    cuts = F.from_json(F.lit(f"[{','.join(boundaries)}]"), ArrayType(rows.schema["key"].dataType))
-    steps = F.lit([1 << bit for bit in range(len(boundaries).bit_length(), -1, -1)])
-
-    def advance(passed: Column, step: Column) -> Column:
-        is_reached = F.get(cuts, passed + step - 1) <= F.col("key")
-        return F.when(is_reached, passed + step).otherwise(passed)
-
-    return rows.withColumn("range", F.aggregate(steps, F.lit(0), advance))
+    return rows.withColumn("range", cuts_passed(rows, "key", boundaries))
 
 
 def _deal_ranges(

@@ -1,8 +1,8 @@
 """Learn to mark spans in texts of any length with the character network.
 
 Each kind has one tag for the first character of a span and one for the others. A text is decoded in
-overlapping windows. Every character takes its tag from the window in whose middle it lies, and spans
-are read off the whole text's tags, so they can cross any number of window borders.
+overlapping windows. Every character takes its tag from the window in whose middle it lies, and
+spans are read off the whole text's tags, so they can cross any number of window borders.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ class SpanTagger:
     def train(
         cls, examples: Sequence[LabelledText], kinds: Sequence[str], training: Training = Training()
     ) -> SpanTagger:
-        """Fit to texts, some of them with spans, in which all spans of these ``kinds`` are marked."""
+        """Fit to texts in which all spans of these ``kinds``, at least one, are marked."""
         random = np.random.default_rng(training.seed)
         embedding = random.normal(0, 1, (128, training.embedding_size))[_likenesses()]
         network = Network.random(embedding, training.hidden_size, 2 * len(kinds) + 1, random)

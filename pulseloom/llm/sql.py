@@ -16,8 +16,9 @@ judged AS (
     SELECT *, width = 13 AND min(doc_id) OVER (PARTITION BY phrase) < doc_id AS repeats FROM windows
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *, bool_or(repeats) OVER behind AS removed
     FROM judged
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING)
 )
 SELECT
     doc_id,

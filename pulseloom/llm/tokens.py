@@ -39,7 +39,7 @@ class Tokens:
         edges = np.flatnonzero(np.diff(codes > 0, prepend=False))
         start, end = edges[::2].copy(), edges[1::2].copy()
 
-        # A polynomial hash of any stretch is a difference of prefix sums, shifted back to its start.
+        # A polynomial hash of a stretch is a difference of prefix sums, shifted back to its start.
         sums = _powers(_BASE, len(codes) + 1)
         sums[1:] *= codes
         np.cumsum(sums, out=sums)

@@ -29,7 +29,7 @@ from pulseloom.storage import materialize
 
 VERDICT_TYPE = "score double, spans array<struct<start: int, end: int, probability: double>>"
 _TABLE_BITS = 22
-# A cue is a feature of several toxic texts that is far likelier to keep to those than to be anywhere.
+# A cue is a feature of several toxic texts that keeps to such texts far beyond chance.
 _CUE_TEXTS = 3
 _CUE_LOG_ODDS = 8.0
 _CUE_PURITY = 0.9

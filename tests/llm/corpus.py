@@ -31,7 +31,9 @@ def prose(seed: int, words: int, language: str = "aa") -> str:
     """Random words of an invented language."""
     chosen = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chosen.choices(syllables, k=chosen.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chosen.choices(syllables, k=chosen.randint(1, 4))) for _ in range(words)
+    )
 
 
 def with_words(text: str, inserted: Iterable[str], seed: int = 0) -> str:

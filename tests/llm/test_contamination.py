@@ -55,7 +55,9 @@ def benchmark(spark):
 
 def test_exactly_the_contained_items_are_reported(spark, benchmark, either_scale):
     rows = planted_rows()
-    expected = [(row[0], item, both, size, both / size) for row, item, both, size in brute_force(rows)]
+    expected = [
+        (row[0], item, both, size, both / size) for row, item, both, size in brute_force(rows)
+    ]
     assert 0.8 in {pair[-1] for pair in expected} and len(expected) < len(rows)
     found = find_contamination(documents(spark, rows), benchmark).collect()
     assert Counter(map(tuple, found)) == Counter(expected)

@@ -64,7 +64,9 @@ def test_a_clump_with_a_third_of_all_rows_is_counted_exactly(spark, either_scale
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
-    usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300]), (None, [1e-300, 0]), (22, [0, 1.0])]
+    usable = [
+        (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300]), (None, [1e-300, 0]), (22, [0, 1.0])
+    ]
     rows = groups_of(spark, *zip(*enumerate(unusable), *usable))
     alone = [(n, 0, n, True) for n in (*range(12), 22)]
     linked = [(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (None, 3, 20, False)]

@@ -50,7 +50,9 @@ def identifier(spark):
 def test_cross_entropies_follow_the_recursive_definition(counts):
     seen = Counter(gram for text in TRAINING_TEXTS for gram in trigrams(text))
     texts = [prose(99, 8, "cc").upper(), "", "x", "... unknown signs"]
-    expected = [np.mean([-math.log2(kneser_ney(seen, g)) for g in trigrams(text)]) for text in texts]
+    expected = [
+        np.mean([-math.log2(kneser_ney(seen, g)) for g in trigrams(text)]) for text in texts
+    ]
     entropies, _ = estimate_models(counts, TRIGRAMS, 10**6).cross_entropies(texts)
     assert entropies[:, 0] == pytest.approx(expected, rel=1e-5)
 
@@ -64,7 +66,9 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(counts):
 
 def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, identifier):
     foreign = [(1, "привет это совсем другой язык " * 3), (2, "why would sixty jovial dwarfs fly")]
-    guessed = identify_languages(documents(spark, labelled(range(500, 560), 12) + foreign), identifier)
+    guessed = identify_languages(
+        documents(spark, labelled(range(500, 560), 12) + foreign), identifier
+    )
     rows = own_rows(guessed, ["language"])
     known = [(lang, guess) for _, _, lang, _, guess in rows if lang]
     assert all(guess.lang == lang and 0.9 < guess.score <= 1 for lang, guess in known)

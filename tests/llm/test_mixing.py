@@ -40,14 +40,18 @@ def test_thresholds_take_the_nearest_prefix_and_are_nested(spark, either_scale):
 
 
 def test_excess_is_shared_until_no_source_is_above_its_cap(spark):
-    corpus = documents(spark, [(n, "w", None, s) for n, s in enumerate("a" * 5 + "b" * 25 + "c" * 70)])
+    corpus = documents(
+        spark, [(n, "w", None, s) for n, s in enumerate("a" * 5 + "b" * 25 + "c" * 70)]
+    )
     within, beyond = plan_mixes(corpus, weights_of(spark, a=1.0, b=1.0, c=1.0), [1.2, 5.0])
     assert {q.source: q.target for q in within.quotas.collect()} == {"a": 10, "b": 50, "c": 60}
     assert beyond.apply(corpus).count() == 200
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
-    corpus = documents(spark, [(n, "w", None, s) for n, s in enumerate([None, "é", "b", "B", "", "b"])])
+    corpus = documents(
+        spark, [(n, "w", None, s) for n, s in enumerate([None, "é", "b", "B", "", "b"])]
+    )
     weights = dict(repeating_weights(corpus, (3, 1, 2)).collect())
     assert weights == {"": 3, "B": 1, "b": 2, "é": 3, None: 1}
 
@@ -57,7 +61,9 @@ def test_applying_a_mix_repeats_rows_unchanged_without_sorting(spark, rows):
     corpus = documents(spark, rows)
     (mix,) = plan_mixes(corpus, repeating_weights(corpus, (3, 1, 2)), [1.5])
     expected = Counter()
-    for *row, _, _, copies in own_rows(mix.with_copies(corpus), ["source_size", "target", "copies"]):
+    for *row, _, _, copies in own_rows(
+        mix.with_copies(corpus), ["source_size", "target", "copies"]
+    ):
         assert 0 <= copies <= 2
         expected[tuple(row)] += copies
     assert expected.keys() == set(rows)

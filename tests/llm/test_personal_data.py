@@ -12,7 +12,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pulseloom.llm.network import Network, viterbi
-from pulseloom.llm.personal_data import find_personal_data, pattern_spans, train_personal_data_tagger
+from pulseloom.llm.personal_data import (
+    find_personal_data,
+    pattern_spans,
+    train_personal_data_tagger,
+)
 from pulseloom.llm.spans import redacted
 from tests.llm.corpus import documents, odd_rows, own_rows, prose, with_words
 
@@ -22,7 +26,9 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = [*"a@.-+ (0é", "a@b.c", "1.2.3", "256", "007", "+1 (555) ", "555-0100", "4111 1111 1111 1111"]
+PIECES = [
+    *"a@.-+ (0é", "a@b.c", "1.2.3", "256", "007", "+1 (555) ", "555-0100", "4111 1111 1111 1111"
+]
 
 
 def plain_spans(text):
@@ -60,7 +66,9 @@ def tagger(spark):
 def network():
     random = np.random.default_rng(0)
     untrained = Network.random(random.normal(size=(6, 3)), 4, 3, random)
-    return Network(*(array + random.normal(0, 0.5, array.shape) for array in vars(untrained).values()))
+    return Network(
+        *(array + random.normal(0, 0.5, array.shape) for array in vars(untrained).values())
+    )
 
 
 @settings(max_examples=2000, deadline=None)
@@ -102,7 +110,9 @@ def test_settling_plain_sequences_early_changes_no_tagging(network):
 def test_unseen_spans_are_found_by_the_network_alone(tagger):
     texts = [with_words(prose(n, 80), [personal_item(n)], n) for n in range(1000, 1200)]
     found = tagger.spans(texts)
-    right = sum(spans == pattern_spans(text, check_cards=False) for text, spans in zip(texts, found))
+    right = sum(
+        spans == pattern_spans(text, check_cards=False) for text, spans in zip(texts, found)
+    )
     assert right >= 190
 
 
@@ -115,14 +125,17 @@ def test_a_span_is_whole_wherever_it_crosses_a_window_border(tagger):
 def test_other_notations_are_added_to_the_patterns_and_redacted(spark, tagger):
     text = "kalo 10.0.0.1 mita (415) 555-0133 nesu 4111 1111 1111 1112 ripo version 2.0 kalo"
     scanned = find_personal_data(documents(spark, [(1, text)]), tagger)
-    finders, cleaned = scanned.select("spans.found_by", redacted(F.col("text"), F.col("spans"))).first()
+    hidden = redacted(F.col("text"), F.col("spans"))
+    finders, cleaned = scanned.select("spans.found_by", hidden).first()
     assert finders == ["pattern", "model", "model"]
     assert cleaned == "kalo <ip> mita <phone> nesu <card> ripo version 2.0 kalo"
 
 
 def test_odd_rows(spark, tagger):
     long_text = f"{'a' * 200_000} {'1' * 200_000} 😀 a@example.org"
-    rows = own_rows(find_personal_data(documents(spark, [*odd_rows(), (1, long_text)]), tagger), ["spans"])
+    rows = own_rows(
+        find_personal_data(documents(spark, [*odd_rows(), (1, long_text)]), tagger), ["spans"]
+    )
     assert len(rows) == len(odd_rows()) + 1
     found = [row[1][s.start : s.end] for row in rows for s in row[-1] if s.found_by == "pattern"]
     assert found == ["a@example.org"]

@@ -12,7 +12,12 @@ from pulseloom.llm.secret_scan import find_secrets
 from pulseloom.llm.spans import redacted
 from tests.llm.corpus import documents, odd_rows, own_rows
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KEYWORD = "password|passwd|secret|token|api_?key"
+PLAIN_RULES = [
+    ("assign", rf"""(?i)({KEYWORD})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 PIECES = [
     *"password PassWd secret TOKEN api_key apikey ſecret AKIA akia é😀 deadbeef 0123456 F".split(),
     *["=", " : ", '"', " ", "\n", "ABCDEFG", "token=", "abcdefghijk"],
@@ -20,10 +25,9 @@ PIECES = [
 
 
 def plain_spans(text):
-    rules = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
         (kind, *match.span(), "pattern")
-        for kind, pattern, group, least in rules
+        for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
     ]
@@ -55,9 +59,13 @@ def test_tokens_count_only_with_a_right_checksum(spark):
     key = bytes.fromhex("0488ade4") + bytes(9) + b"made up for the test".ljust(65, b"!")
     check = hashlib.sha256(hashlib.sha256(key).digest()).digest()[:4]
     tokens = [f"ghp_{body}", f"npm_{body}", spelled(int.from_bytes(key + check), checksums.BASE58)]
-    mistyped = " ".join(token[:20] + ("x" if token[20] != "x" else "y") + token[21:] for token in tokens)
+    mistyped = " ".join(
+        token[:20] + ("x" if token[20] != "x" else "y") + token[21:] for token in tokens
+    )
     armoured = f"-----BEGIN EC PRIVATE KEY-----\n{'MadeUp' * 8}\n-----END EC PRIVATE KEY-----"
-    texts = [f"é {' '.join(tokens)} {armoured}.", mistyped, f"token={'0123456789abcdef' * 2};", None]
+    texts = [
+        f"é {' '.join(tokens)} {armoured}.", mistyped, f"token={'0123456789abcdef' * 2};", None
+    ]
     scanned = find_secrets(documents(spark, enumerate(texts))).orderBy("doc_id")
     cleaned = [row[0] for row in scanned.select(redacted(F.col("text"), F.col("spans"))).collect()]
     assert cleaned == ["é <github> <npm> <wallet> <pem>.", mistyped, "<assign>;", None]
@@ -70,4 +78,5 @@ def test_published_examples_of_the_checksums():
 
 
 def test_empty_input_with_a_column_named_like_the_result(spark):
-    assert own_rows(find_secrets(documents(spark, []).withColumn("spans", F.lit(0))), ["spans"]) == []
+    scanned = find_secrets(documents(spark, []).withColumn("spans", F.lit(0)))
+    assert own_rows(scanned, ["spans"]) == []

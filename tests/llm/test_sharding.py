@@ -31,7 +31,9 @@ def test_a_text_with_a_third_of_all_rows_is_split_and_small_groups_are_not(spark
 
 
 def test_places_follow_the_key_and_not_the_partitioning(spark):
-    records = spark.range(500).selectExpr("id", "IF(id % 50 = 0, NULL, md5(string(id % 90))) AS name")
+    records = spark.range(500).selectExpr(
+        "id", "IF(id % 50 = 0, NULL, md5(string(id % 90))) AS name"
+    )
     key = F.col("name"), F.col("id"), F.col("id") % 7
     first, second = (
         assign_shards(records.repartition(partitions), 5, *key).orderBy("shard", "slot").collect()

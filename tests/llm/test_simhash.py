@@ -50,7 +50,9 @@ def test_groups_are_those_of_all_pairs(spark, corpus, either_scale):
 
 
 def test_exactly_one_row_of_each_group_stays(spark, corpus):
-    rows, prints = zip(*sorted(zip(*corpus), key=lambda pair: (pair[0][0] is None, pair[0][0] or 0)))
+    rows, prints = zip(
+        *sorted(zip(*corpus), key=lambda pair: (pair[0][0] is None, pair[0][0] or 0))
+    )
     places = list(range(len(rows)))
     firsts = smallest_reachable(places, lambda a, b: distance(prints[a], prints[b]) <= 2)
     kept = own_rows(drop_near_duplicates(documents(spark, rows)))

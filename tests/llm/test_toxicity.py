@@ -19,7 +19,8 @@ def labels_of(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [insulting(n, 60) if n % 4 == 0 else prose(n, 60) for n in range(400)]
-    labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(None, 1), (9001, None), (777, 1), (0, 1)]
+    labels = [(n, int(n % 4 == 0)) for n in range(400)]
+    labels += [(None, 1), (9001, None), (777, 1), (0, 1)]
     corpus = documents(spark, [*enumerate(texts), *odd_rows()])
     return train_toxicity_model(corpus, labels_of(spark, labels))
 
@@ -72,7 +73,9 @@ def test_tokens_that_people_labelled_can_be_learned_directly():
     texts = [f"{prose(n, 20)} {'utter rot' if n % 2 else 'fine'}" for n in range(60)]
     tokens = Tokens.of(texts)
     words = [texts[n][start:end] for n, start, end in zip(tokens.text, tokens.start, tokens.end)]
-    model = ToxicityModel.from_tokens(tokens, np.isin(words, ["utter", "rot"]), np.arange(60) % 2 > 0)
+    model = ToxicityModel.from_tokens(
+        tokens, np.isin(words, ["utter", "rot"]), np.arange(60) % 2 > 0
+    )
     ((score, spans),) = model.judge(["what utter rot"])
     assert score > 0.5 and [span[:2] for span in spans] == [(5, 14)]
 
