@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _LLOYD_STEPS = 8
-_ROWS_AT_ONCE = 2048
+_DISTANCES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,10 @@ class MultiIndex:
         With both codebooks sorted by distance, the visited cells form a staircase in the grid. The
         next nearest cell is always the first unvisited one in one of its rows.
         """
+        blocks = _in_blocks(vectors, len(self.first))
+        return np.concatenate([self._traverse(block, count) for block in blocks])
+
+    def _traverse(self, vectors: np.ndarray, count: int) -> np.ndarray:
         across, down = self._distances(vectors)
         row_order, column_order = (
             np.argsort(half, axis=1, kind="stable")[:, :count] for half in (across, down)
@@ -77,6 +81,10 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-300)
 
 
+def _in_blocks(points: np.ndarray, codewords: int) -> list[np.ndarray]:
+    return np.array_split(points, len(points) * codewords // _DISTANCES_AT_ONCE + 1)
+
+
 def _distances(points: np.ndarray, codewords: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length."""
     return (codewords**2).sum(axis=1) - 2 * points @ codewords.T
@@ -85,7 +93,7 @@ def _distances(points: np.ndarray, codewords: np.ndarray) -> np.ndarray:
 def _k_means(points: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     codewords = points[random.choice(len(points), size, replace=False)]
     for _ in range(_LLOYD_STEPS):
-        blocks = np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
+        blocks = _in_blocks(points, size)
         nearest = np.concatenate([_distances(block, codewords).argmin(axis=1) for block in blocks])
         sums, counts = np.zeros_like(codewords), np.bincount(nearest, minlength=size)[:, None]
         np.add.at(sums, nearest, points)
