@@ -102,9 +102,11 @@ class DeduplicatingExport(LiveExport):
             self.log.append(number, entries.where(f"NOT {IS_EXPORTED}").unionByName(fresh))
 
     def _written(self, exported: DataFrame, number: int) -> DataFrame:
-        """The digests among ``exported`` that earlier batches have written."""
+        """The digests among ``exported`` that earlier batches or corrections have written."""
+        known = self._digests.read(number)
+        known = known.union(_with_day_slot(self.log.revised_lines.read()).select(*known.columns))
         (slots,) = _with_day_slot(exported).select(F.collect_set("day_slot")).first()
-        same_days = self._digests.read(number).where(F.col("day_slot").isin(slots))
+        same_days = known.where(F.col("day_slot").isin(slots))
         arrived = exported.select("body_digest").distinct()
         return same_days.select("body_digest").join(arrived, "body_digest", "left_semi")
 
