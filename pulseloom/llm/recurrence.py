@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pulseloom.llm.texts import lots, scrambled
@@ -54,9 +54,10 @@ class Windows:
             raise ValueError(f"unusable settings: {self}")
 
     def buckets_for(self, texts: DataFrame) -> int:
-        """Measure ``texts``, and choose the number of buckets in each pass."""
+        """Measure ``texts``, and choose the buckets of one pass: equally many for every task."""
         (size,) = texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()
-        return max(size // (self.bucket_bytes * self.passes), 2 * shuffle_width(texts.sparkSession))
+        tasks = shuffle_width(texts.sparkSession)
+        return tasks * (size // (self.bucket_bytes * self.passes * tasks) + 1)
 
 
 def text_tag() -> Column:
@@ -65,7 +66,7 @@ def text_tag() -> Column:
 
 
 def paired_windows(texts: DataFrame, windows: Windows, buckets: int, part: int) -> DataFrame:
-    """Packed pairs of a window and an earlier sighting of it, for one part of the fingerprints."""
+    """Each repeated window with an earlier sighting of it, for one part of the fingerprints."""
     tagged = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), text_tag().alias("tag"), F.col("text").cast("binary")
     )
@@ -76,12 +77,13 @@ def paired_windows(texts: DataFrame, windows: Windows, buckets: int, part: int)
     def pair_up(bucket: pa.Table) -> pa.Table:
         _, pairs = _firsts_and_pairs(_unpacked(bucket.filter(~pc.field("paired")), _SIGHTING))
         pairs = np.concatenate([pairs, _unpacked(bucket.filter(pc.field("paired")), _PAIR)])
-        return pa.table(_packed_pairs(pairs, buckets * windows.passes))
+        return pa.table({field: pairs[field] for field in _PAIR.names})
 
-    return sighted.groupBy("bucket").applyInArrow(pair_up, sighted.schema)
+    schema = ", ".join(f"{field} bigint" for field in _PAIR.names)
+    return _by_bucket(sighted).applyInArrow(pair_up, schema)
 
 
-def merged_passages(pairs: DataFrame, windows: Windows) -> DataFrame:
+def merged_passages(pairs: DataFrame, windows: Windows, buckets: int) -> DataFrame:
     """Say that ``doc_id`` has the ``words`` that begin at ``start`` in an earlier text.
 
     Together a document's passages hold every window that an earlier one has. A window that occurs
@@ -90,8 +92,8 @@ def merged_passages(pairs: DataFrame, windows: Windows) -> DataFrame:
     """
 
     def merge(bucket: pa.Table) -> pa.Table:
-        found = _unpacked(bucket, _PAIR)
-        found = found.take(np.lexsort((found["place"], found["doc"])))
+        bucket = bucket.sort_by([("doc", "ascending"), ("place", "ascending")])
+        found = np.rec.fromarrays([bucket[field].to_numpy() for field in _PAIR.names], _PAIR)
         is_alone = found["place"] & _STANDS_ALONE > 0
         continues = ~is_alone & (found["source_place"] % _LONGEST_RUN > 0)
         for field, step in (("doc", 0), ("source", 0), ("place", 1), ("source_place", 1)):
@@ -109,7 +111,13 @@ def merged_passages(pairs: DataFrame, windows: Windows) -> DataFrame:
             }
         )
 
-    return pairs.groupBy("bucket").applyInArrow(merge, _PASSAGE)
+    dealt = pairs.withColumn("bucket", F.pmod(F.hash("doc"), F.lit(buckets * windows.passes)))
+    return _by_bucket(dealt).applyInArrow(merge, _PASSAGE)
+
+
+def _by_bucket(rows: DataFrame) -> GroupedData:
+    """Deal buckets to tasks in turn. By hash, some tasks would get several times their share."""
+    return rows.repartitionById(shuffle_width(rows.sparkSession), "bucket").groupBy("bucket")
 
 
 def _sight_windows(
@@ -119,7 +127,7 @@ def _sight_windows(
         for lot in lots(pc.binary_length(batch["text"]).to_numpy() + 1, _TASK_LOT_BYTES):
             firsts, pairs = _firsts_and_pairs(_sightings(batch[lot], windows, part))
             yield _packed(firsts, (firsts["print"] >> np.uint64(24)) % buckets, paired=False)
-            yield _packed_pairs(pairs, buckets)
+            yield _packed(pairs, pairs["doc"] % buckets, paired=True)
 
 
 def _sightings(texts: pa.RecordBatch, windows: Windows, part: int) -> np.ndarray:
@@ -145,9 +153,10 @@ def _sightings(texts: pa.RecordBatch, windows: Windows, part: int) -> np.ndarray
 
 def _firsts_and_pairs(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sightings in the earliest document of their window, and a pair for each later text."""
-    sightings = sightings.take(np.argsort(sightings["print"]))
-    repeats = _equals_previous(sightings["print"])
-    is_shared = repeats | np.roll(repeats, -1)
+    prints = sightings["print"].copy()
+    order = np.argsort(prints)
+    repeats, is_shared = _equals_previous(prints[order]), np.zeros(len(prints), bool)
+    is_shared[order[repeats | np.roll(repeats, -1)]] = True
     shared = sightings.compress(is_shared)
     shared = shared.take(np.lexsort((shared["place"], shared["doc"], shared["print"])))
 
@@ -172,13 +181,9 @@ def _equals_previous(*columns: np.ndarray) -> np.ndarray:
     return is_equal
 
 
-def _packed_pairs(pairs: np.ndarray, buckets: int) -> pa.RecordBatch:
-    return _packed(pairs, scrambled(pairs["doc"].astype(np.uint64)) % buckets, paired=True)
-
-
 def _packed(records: np.ndarray, bucket: np.ndarray, paired: bool) -> pa.RecordBatch:
-    """One row for each bucket. Its records are ordered by document, so that they compress."""
-    order = np.lexsort((records["doc"], bucket))
+    """One row for each bucket. Its records keep their order, in which they compress well."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bucket = bucket[order].astype(np.int32)
     records = records.take(order)
     firsts = np.flatnonzero(~_equals_previous(bucket))

@@ -1,10 +1,10 @@
 """Remove the passages that a document repeats from earlier ones, with Aho-Corasick automata.
 
 Fingerprints show which passages recur, and each is confirmed by cutting its words from the earlier
-document. One automaton for all of them would grow with the corpus, and so would the number of shards
-that each document had to pass. So the phrases are sharded along with the documents: a shard's
-automaton is compiled from the phrases that its documents were seen to share. All of its documents
-stream through it, and only an occurrence of the very same words removes anything.
+document. One automaton for all of them would grow with the corpus, and so would the number of
+shards that each document had to pass. So the phrases are sharded along with the documents: a
+shard's automaton is compiled from the phrases that its documents were seen to share. All of its
+documents stream through it, and only an occurrence of the very same words removes anything.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def _recurring_phrases(texts: DataFrame, windows: Windows) -> DataFrame:
             write_table(paired_windows(texts, windows, buckets, part), f"{folder}/pairs-{part}")
             for part in range(windows.passes)
         )
-        passages = merged_passages(reduce(DataFrame.union, pairs), windows)
+        passages = merged_passages(reduce(DataFrame.union, pairs), windows, buckets)
         passages = write_table(passages, f"{folder}/passages")
         where = ["source_id", "source_tag", "start", "words"]
         worded = salted_join(passages, _cut_from_sources(texts, passages), where)
