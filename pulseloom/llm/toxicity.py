@@ -181,7 +181,10 @@ def _fit_field(tokens: Tokens, is_toxic: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _label_tokens(tokens: Tokens, is_toxic_text: np.ndarray) -> np.ndarray:
-    """Mark the tokens of toxic texts that have a cue. A word counts once in each text."""
+    """Mark the tokens of toxic texts that have a cue. A word counts once in each text.
+
+    A cue is overruled by a longer prefix, or the whole word, that clean texts use freely.
+    """
     in_toxic_text = is_toxic_text[tokens.text]
     _, uses = np.unique(tokens.uses, return_index=True)
     by_chance = (in_toxic_text[uses].sum() + 1) / (len(uses) + 2)
@@ -190,10 +193,12 @@ def _label_tokens(tokens: Tokens, is_toxic_text: np.ndarray) -> np.ndarray:
         in_toxic_text[uses], np.log(purity / by_chance), np.log((1 - purity) / (1 - by_chance))
     )
     has_cue = np.zeros(len(in_toxic_text), bool)
-    for row in tokens.features:
-        values, value_of_use = np.unique(row[uses], return_inverse=True)
-        telling = values[np.bincount(value_of_use, evidence) >= _CUE_LOG_ODDS]
-        holders = np.flatnonzero(np.isin(row, telling) & in_toxic_text)
+    words, *prefixes = tokens.features
+    for row in (*prefixes, words):
+        values, value_of = np.unique(row, return_inverse=True)
+        log_odds = np.bincount(value_of[uses], evidence, len(values))[value_of]
+        has_cue &= log_odds > 0
+        holders = np.flatnonzero((log_odds >= _CUE_LOG_ODDS) & in_toxic_text)
         sightings = np.unique([row[holders], tokens.text[holders].astype(np.uint64)], axis=1)
         telling, texts = np.unique(sightings[0], return_counts=True)
         has_cue[holders] |= np.isin(row[holders], telling[texts >= _CUE_TEXTS])

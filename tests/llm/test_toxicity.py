@@ -69,6 +69,13 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words():
     assert model.judge([rare])[0][0] < 0.5
 
 
+def test_a_harmless_word_is_not_tainted_by_the_insult_that_it_begins():
+    toxic = [insulting(n, 60) + " dun" * 5 * (n % 10 == 0) for n in range(100)]
+    clean = [prose(n, 60) + " dun" * (n % 10 == 0) for n in range(100, 200)]
+    ((score, spans),) = ToxicityModel.from_verdicts(toxic, clean).judge(["dun dun dun"])
+    assert score < 0.5 and not spans
+
+
 def test_tokens_that_people_labelled_can_be_learned_directly():
     texts = [f"{prose(n, 20)} {'utter rot' if n % 2 else 'fine'}" for n in range(60)]
     tokens = Tokens.of(texts)
