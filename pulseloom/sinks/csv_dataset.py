@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.csv_text import EXPORT_FIELDS, csv_field
+from pulseloom.session import setting, shuffle_width
 
 WHOLE_KEY = 64
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FOLDERS = ("export_day", "destination")
 _SCHEMA = ", ".join(
     [
@@ -63,7 +65,9 @@ class CsvDataset:
 
     def read(self, day: date | None = None, file_name: str | None = None) -> DataFrame:
         """The records with their fields as text, reading only the folders that are asked for."""
-        records = self.spark.read.schema(_SCHEMA).options(**_DIALECT).csv(self.path)
+        # By default Spark would start one task for each folder just to list it.
+        with setting(self.spark, _LISTING_TASKS, shuffle_width(self.spark)):
+            records = self.spark.read.schema(_SCHEMA).options(**_DIALECT).csv(self.path)
         if day is not None:
             records = records.where(F.col("export_day") == day)
         if file_name is not None:

@@ -15,6 +15,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseloom.session import setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -71,12 +73,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     of several large steps needs room for all of them at once.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
