@@ -1,7 +1,7 @@
 """Tag toxic spans with a linear-chain conditional random field, and score documents by them.
 
-The field learns from labelled tokens. Reviewers usually judge whole documents, so tokens can also
-be labelled from their verdicts: a token of a toxic document is toxic if its word or one of its
+The field learns from labelled tokens. People usually judge whole documents, so tokens can also be
+labelled from their verdicts: a token of a toxic document is toxic if its word or one of its
 prefixes occurs in toxic documents far too exclusively for chance.
 
 Forward-backward gives each token its probability of being toxic. Runs of likely tokens are the
