@@ -78,8 +78,8 @@ def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch(
 
     ``n_links`` counts the other rows found with a cosine at or above the threshold,
     ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept`` says whether that
-    is the row's own. ``measured_recall`` is the same in every row; it is 1 if brute force found no
-    link.
+    is the row's own. ``measured_recall`` is the same in every row. It counts only what the sampled
+    queries find from their own side, and is 1 if brute force found no link.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are read as ending in zeros. Repeated rows link with each other. A null id is
@@ -197,10 +197,16 @@ def _true_neighbours(
 def _visits_at_threshold(
     index: MultiIndex, queries: np.ndarray, threshold: float, random: np.random.Generator
 ) -> np.ndarray:
+    """The visits that find a made-up neighbour of each query, from whichever side is quicker."""
     noise = random.normal(size=queries.shape)
     aside = normalised(noise - (noise * queries).sum(axis=1, keepdims=True) * queries)
-    homes = index.nearest_cells(threshold * queries + math.sqrt(1 - threshold**2) * aside, 1)
-    return np.concatenate([index.visits_to_reach(*each) for each in zip(queries, homes)])
+    neighbours = threshold * queries + math.sqrt(1 - threshold**2) * aside
+
+    def one_way(seekers: np.ndarray, sought: np.ndarray) -> np.ndarray:
+        homes = index.nearest_cells(sought, 1)
+        return np.concatenate([index.visits_to_reach(*each) for each in zip(seekers, homes)])
+
+    return np.minimum(one_way(queries, neighbours), one_way(neighbours, queries))
 
 
 def _clump_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
