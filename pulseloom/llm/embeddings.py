@@ -264,19 +264,16 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
         is_plain=f"bool_and(clump = {_NO_CLUMP} AND parts = 1)",
     )
     special = layouts.where("NOT is_plain").select("cell", "layout")
-    all_blocks = """flatten(transform(
-        layout, kind -> transform(sequence(0, kind.parts - 1), part -> array(kind.clump, part))
+    layout = f"nvl(layout, array(struct({_NO_CLUMP} AS clump, 1 AS parts)))"
+    block = "array(clump, pmod(hash(node), map_from_entries(layout)[clump]))"
+    partners = f"""flatten(transform(
+        filter(layout, kind -> clump = {_NO_CLUMP} OR kind.clump != clump),
+        kind -> transform(sequence(0, kind.parts - 1), part -> array(kind.clump, part))
     ))"""
     return (
         lookup_join(visits, special, ["cell"], "left")
-        .withColumn(
-            "layout", F.expr(f"nvl(layout, array(struct({_NO_CLUMP} AS clump, 1 AS parts)))")
-        )
-        .withColumn(
-            "block", F.expr("array(clump, pmod(hash(node), map_from_entries(layout)[clump]))")
-        )
-        .withColumn("partner", F.explode(F.expr(all_blocks)))
-        .where(f"clump = {_NO_CLUMP} OR clump != partner[0]")
+        .withColumn("layout", F.expr(layout))
+        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
             "cell",
             "least(block, partner) AS lower_block",
