@@ -70,7 +70,8 @@ def paired_windows(texts: DataFrame, windows: Windows, buckets: int, part: int)
     tagged = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), text_tag().alias("tag"), F.col("text").cast("binary")
     )
-    sighted = tagged.mapInArrow(
+    # What a task pairs by itself depends on the order of its rows, which a retry must repeat.
+    sighted = tagged.sortWithinPartitions("doc_id", "tag").mapInArrow(
         partial(_sight_windows, windows, buckets, part), "bucket int, paired boolean, packed binary"
     )
 
