@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import MINUTE, NEVER, SECOND, floor_instant, micros
 from pulseloom.functions.numbers import is_finite
-from pulseloom.operators.columns import summarize
+from pulseloom.operators.columns import summarize, with_columns_once
 from pulseloom.operators.frames import first_copies
 from pulseloom.operators.ordered import OrderedGroups, total_after, total_before
 from pulseloom.operators.sizes import GroupSizes
@@ -70,7 +70,7 @@ def unpack(timed: DataFrame, skipped: str = "0") -> DataFrame:
     samples = timed.selectExpr("*", "posexplode_outer(samples) AS (sample_index, sample_value)")
     value = F.when(is_finite(F.col("sample_value")), F.col("sample_value"))
     taken_at = sample_instant(f"{skipped} + sample_index")
-    return samples.withColumns({"sample_at": taken_at, "sample_value": value})
+    return with_columns_once(samples.withColumn("sample_value", value), {"sample_at": taken_at})
 
 
 def by_stretch(
@@ -187,7 +187,7 @@ def resample(
 
 def _interpolate(grid: int, reach: int, length: int, samples: DataFrame) -> DataFrame:
     points = summarize(
-        samples.where(~_is_enclosed(grid)).selectExpr("*", "unix_micros(sample_at) AS at"),
+        _without_enclosed(samples, grid).selectExpr("*", "unix_micros(sample_at) AS at"),
         [*SIGNAL, "stretch", "at"],
         value=_mean("sample_value"),
     )
@@ -212,10 +212,13 @@ def _interpolate(grid: int, reach: int, length: int, samples: DataFrame) -> Data
     )
 
 
-def _is_enclosed(grid: int) -> Column:
-    """Whether a sample's two neighbours stand between it and every tick, so that none needs it."""
-    before, after = (sample_instant(f"skipped + sample_index {sign} 1") for sign in "-+")
+def _without_enclosed(samples: DataFrame, grid: int) -> DataFrame:
+    """Drop each sample whose two neighbours stand between it and every tick, so none needs it."""
+    index = F.expr("skipped + sample_index")
+    before, after = _sample_micros(F.greatest(index - 1, F.lit(0))), _sample_micros(index + 1)
+    placed = samples.withColumns({"before": before, "after": after})
     is_usable = [is_finite(F.expr(f"get(samples, sample_index {sign} 1)")) for sign in "-+"]
-    is_between = (before < F.col("sample_at")) & (F.col("sample_at") < after)
-    in_one_step = floor_instant(before, grid) == floor_instant(after, grid)
-    return F.coalesce(in_one_step & is_between & is_usable[0] & is_usable[1], F.lit(False))
+    is_between = F.expr("before < unix_micros(sample_at) AND unix_micros(sample_at) < after")
+    in_one_step = F.expr(f"after < least(before - pmod(before, {grid}) + {grid}, {NEVER})")
+    is_enclosed = F.coalesce(is_usable[0] & is_usable[1] & is_between & in_one_step, F.lit(False))
+    return with_columns_once(placed, {"is_enclosed": is_enclosed}).where("NOT is_enclosed")
