@@ -1,8 +1,9 @@
 """Group near-duplicate embeddings through an inverted multi-index.
 
-Every distinct vector lives in one cell and visits its nearest ones, where it is compared exactly
-with those that live there. It visits as many as a brute-force search shows to be needed for the
-target recall.
+Every distinct vector lives in one cell and visits its nearest ones, as many as a brute-force search
+shows to be needed for the target recall. Most visits find nothing, so a small sketch makes them
+first. The vector itself follows only to the cells where its sketch could not rule out a link, and
+is compared exactly with those that live there.
 
 No pairs are ever listed. A task returns how many links each vector has and just enough links to
 connect the same vectors. Large cells are cut into blocks, and pairs of blocks are the tasks. A
@@ -20,11 +21,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pulseloom.llm.columns import chance
 from pulseloom.llm.multi_index import MultiIndex, normalised, unit_vectors
+from pulseloom.llm.sketches import Sketcher
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.components import connected_components
 from pulseloom.operators.joins import lookup_join
@@ -47,6 +49,8 @@ class CosineSearch:
         sample_rows: the most vectors that the codebooks are fitted on.
         recall_queries: so many of them are searched for among all vectors by brute force.
         block_rows: about the most vectors on one side of a comparison.
+        sketch_bits: the bits of each component in a sketch. It never changes a result. More pay
+            off if even unrelated vectors come within about 0.1 of the threshold.
     """
 
     threshold: float = 0.95
@@ -55,10 +59,12 @@ class CosineSearch:
     sample_rows: int = 20_000
     recall_queries: int = 1000
     block_rows: int = 1024
+    sketch_bits: int = 4
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold < 1 or not 0 < self.target_recall <= 1:
+        are_shares = 0 < self.threshold < 1 and 0 < self.target_recall <= 1
+        if not are_shares or not 2 <= self.sketch_bits <= 8:
             raise ValueError(f"unusable settings: {self}")
 
 
@@ -223,8 +229,10 @@ def _clump_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
 def _find_links(distinct: DataFrame, plan: _Plan, search: CosineSearch) -> DataFrame:
     """Rows that connect ``node`` to ``other``, and whose ``links`` add up to all that it has."""
     vectors = distinct.select("node", "copies", "embedding")
-    schema = f"{vectors.schema.toDDL()}, cells array<bigint>, clump int"
-    placed = materialize(vectors.mapInArrow(partial(_place, plan, search.threshold), schema))
+    sketcher = Sketcher(plan.dimension, search.sketch_bits)
+    schema = f"{vectors.schema.toDDL()}, cells array<bigint>, clump int, sketch binary"
+    place = partial(_place, plan, sketcher, search.threshold)
+    placed = materialize(vectors.mapInArrow(place, schema))
 
     members = placed.where(F.col("clump") != _NO_CLUMP).select("node", "copies", "clump")
     clumps = summarize(members, ["clump"], other="min(node)", total="sum(copies)")
@@ -235,12 +243,35 @@ def _find_links(distinct: DataFrame, plan: _Plan, search: CosineSearch) -> DataF
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, plan.dimension, search.threshold)
 
-    tiles = _tiles(placed, search.block_rows).groupBy("cell", "lower_block", "upper_block")
+    tiles = _tiles(_promising_visits(placed, sketcher, search), search.block_rows)
     return tiles.applyInArrow(compare, _LINKS).union(within_clumps)
 
 
+def _promising_visits(placed: DataFrame, sketcher: Sketcher, search: CosineSearch) -> DataFrame:
+    """Each vector, once for every ``cell`` in which its sketch meets one that may be a link."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        residents, meets = _meetings(tile)
+        is_possible = meets & sketcher.may_reach(tile["sketch"], residents, search.threshold)
+        is_promising = is_possible.any(axis=0)
+        is_promising[residents] |= is_possible.any(axis=1)
+        return tile.select(["node", "cell"]).filter(is_promising)
+
+    tiles = _tiles(_visits(placed, "cells", "sketch"), search.block_rows)
+    found = tiles.applyInArrow(screen, "node bigint, cell bigint")
+    wanted = summarize(found, ["node"], promising="collect_set(cell)")
+    suspects = materialize(lookup_join(placed.drop("sketch"), wanted, ["node"]))
+    return _visits(suspects, "promising", "copies", "cells", "embedding")
+
+
+def _visits(placed: DataFrame, cells: str, *luggage: str) -> DataFrame:
+    """One row for each ``cell`` in the list ``cells``, with the columns that are needed there."""
+    visits = placed.withColumn("cell", F.explode(cells))
+    return visits.selectExpr("node", "clump", "cell", "cell = cells[0] AS is_home", *luggage)
+
+
 def _place(
-    plan: _Plan, threshold: float, batches: Iterator[pa.RecordBatch]
+    plan: _Plan, sketcher: Sketcher, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # The cosine of half the angle, and a little more to be safe from rounding.
     within = math.sqrt((1 + threshold) / 2) + 1e-9
@@ -250,12 +281,12 @@ def _place(
         numbers = (vectors @ plan.centres.T >= within) * np.arange(1, len(plan.centres) + 1)
         clump = numbers.max(axis=1, initial=_NO_CLUMP)
         block = block.append_column("cells", pa.array(list(cells), pa.list_(pa.int64())))
-        yield block.append_column("clump", pa.array(clump, pa.int32()))
+        block = block.append_column("clump", pa.array(clump, pa.int32()))
+        yield block.append_column("sketch", sketcher.encode(vectors))
 
 
-def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Each visit of a cell, once for every block there that its own block has to meet."""
-    visits = placed.withColumn("cell", F.explode("cells"))
+def _tiles(visits: DataFrame, block_rows: int) -> GroupedData:
+    """Cut each cell's visits into blocks, and group those of any two blocks that have to meet."""
     parts = summarize(visits, ["cell", "clump"], parts=f"int(ceil(count(*) / {block_rows}))")
     layouts = summarize(
         parts,
@@ -275,26 +306,30 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
         .withColumn("layout", F.expr(layout))
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
-            "cell",
+            *visits.drop("clump").columns,
             "least(block, partner) AS lower_block",
             "greatest(block, partner) AS upper_block",
             "CASE WHEN block < partner THEN -1 WHEN block > partner THEN 1 ELSE 0 END AS side",
-            "node",
-            "copies",
-            "cells",
-            "embedding",
         )
+        .groupBy("cell", "lower_block", "upper_block")
     )
 
 
+def _meetings(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The residents, and whom each meets: everyone in the other block, or else in the only one."""
+    side, residents = tile["side"].to_numpy(), np.flatnonzero(tile["is_home"].to_numpy())
+    meets = side[residents, None] == -side
+    meets[np.arange(len(residents)), residents] = False
+    return residents, meets
+
+
 def _compare_tile(tile: pa.Table, dimension: int, threshold: float) -> pa.Table:
-    """Compare the residents of each block with all visitors of the other, or of the only block."""
-    cell, side, node, copies = (tile[c].to_numpy() for c in ("cell", "side", "node", "copies"))
+    """Compare exactly the vectors that meet in a tile."""
+    node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
     vectors, homes = unit_vectors(tile["embedding"], dimension), cells[:, 0]
-    residents = np.flatnonzero(homes == cell)
-    is_link = (vectors[residents] @ vectors.T >= threshold) & (side[residents, None] == -side)
-    is_link[np.arange(len(residents)), residents] = False
+    residents, meets = _meetings(tile)
+    is_link = meets & (vectors[residents] @ vectors.T >= threshold)
 
     links, group = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for row in np.flatnonzero(is_link.any(axis=1)):

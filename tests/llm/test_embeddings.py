@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm.embeddings import CosineSearch, embedding_groups
 from pulseloom.llm.multi_index import MultiIndex, normalised
+from pulseloom.llm.sketches import Sketcher
 from tests.llm.corpus import CLASHING, smallest_reachable
 
 
@@ -36,6 +37,29 @@ def test_the_traversal_visits_cells_by_rising_distance():
     assert index.visits_to_reach(vectors[0], ranking[0]).tolist() == list(range(1, 26))
 
 
+def screened(vectors, bits):
+    sketcher = Sketcher(vectors.shape[1], bits)
+    return sketcher.may_reach(sketcher.encode(normalised(vectors)), np.arange(len(vectors)), 0.95)
+
+
+@pytest.mark.parametrize("bits", [2, 3, 4, 8])
+@pytest.mark.parametrize("dimension", [1, 2, 7, 64, 769])
+def test_sketches_never_rule_out_a_link(dimension, bits):
+    random = np.random.default_rng(dimension)
+    shape = (150, dimension)
+    originals = normalised(np.vstack([random.normal(size=shape), random.standard_cauchy(shape)]))
+    shifted = originals + 0.32 * normalised(random.normal(size=originals.shape))
+    vectors = np.vstack([originals, shifted])
+    links = true_links(vectors)
+    assert links.sum() > 200 and screened(vectors, bits)[links].all()
+
+
+def test_sketches_are_small_and_rule_out_unrelated_vectors():
+    vectors = np.random.default_rng(3).normal(size=(500, 64))
+    assert (screened(vectors, 4) == np.eye(500, dtype=bool)).all()
+    assert len(Sketcher(64, 4).encode(normalised(vectors))[0].as_py()) == 33
+
+
 def test_pairs_near_the_threshold_are_found_with_the_target_recall_and_none_below(spark):
     random = np.random.default_rng(1)
     originals = random.normal(size=(1500, 32))
