@@ -43,6 +43,10 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _all_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def total_before(value: str) -> Scan:
     """The sum of ``value`` over all earlier rows, 0 for the first."""
     return Scan(
@@ -57,9 +61,8 @@ def total_after(value: str) -> Scan:
 
     def gather(name: str, window: WindowSpec) -> Column:
         # Spark would add up a frame that shrinks from scratch for every row.
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(name).over(whole) - F.sum(name).over(so_far)
+        return F.sum(name).over(_all_rows(window)) - F.sum(name).over(so_far)
 
     return Scan(value, gather, lambda name, order: F.sum(name))
 
@@ -78,6 +81,15 @@ def max_before(value: str) -> Scan:
     )
 
 
+def min_of_all(value: str) -> Scan:
+    """The least non-null ``value`` in the whole group."""
+
+    def gather(name: str, window: WindowSpec) -> Column:
+        return F.min(name).over(_all_rows(window))
+
+    return Scan(value, gather, lambda name, order: F.min(name))
+
+
 def previous(value: str) -> Scan:
     """``value`` in the row just before."""
     return Scan(value, lambda name, window: F.lag(name).over(window), F.max_by)
@@ -96,6 +108,7 @@ class OrderedGroups:
     order: tuple[str, ...]
     sizes: GroupSizes
     _rows: DataFrame
+    _in_ranges: bool = False
 
     @classmethod
     def of(
@@ -116,6 +129,10 @@ class OrderedGroups:
         """The rows, with every column added so far."""
         return self._rows.drop("_slice")
 
+    def in_ranges(self) -> OrderedGroups:
+        """Let scans leave consecutive rows in each task, for which they read the rows once more."""
+        return replace(self, _in_ranges=True)
+
     def derive(self, **columns: str) -> OrderedGroups:
         """Add or replace columns, each given as SQL over the row itself."""
         values = {name: F.expr(sql) for name, sql in columns.items()}
@@ -128,9 +145,12 @@ class OrderedGroups:
         def gathered(source: DataFrame, window: WindowSpec) -> DataFrame:
             return source.withColumns({name: s.gather(name, window) for name, s in scans.items()})
 
+        def dealt(source: DataFrame, *keys: str) -> DataFrame:
+            return source.repartitionByRange(*keys) if self._in_ranges else source
+
         if not self.sizes.crowded:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return replace(self, _rows=gathered(rows, window))
+            return replace(self, _rows=gathered(dealt(rows, *self.keys), window))
 
         order = F.struct(*self.order)
         condensed = (
@@ -143,7 +163,8 @@ class OrderedGroups:
             bookends.selectExpr("*", "explode(array(-1, 1)) AS _end"), allowMissingColumns=True
         )
         window = Window.partitionBy(*self.keys, "_slice").orderBy("_end", *self.order)
-        return replace(self, _rows=gathered(padded, window).where("_end = 0").drop("_end"))
+        scanned = gathered(dealt(padded, *self.keys, "_slice"), window)
+        return replace(self, _rows=scanned.where("_end = 0").drop("_end"))
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with a column that counts them from 1 within each group."""

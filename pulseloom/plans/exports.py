@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseloom.functions.csv_text import EXPORT_FIELDS
 from pulseloom.jobs import backfill, earlier_exports, typed_copies
 from pulseloom.jobs.encounters import store_encounter_records
-from pulseloom.operators.records import with_destination, with_line, with_line_numbers
+from pulseloom.operators.records import with_destination, with_line
 from pulseloom.plans.inputs import Inputs
 from pulseloom.reports import exports
 from pulseloom.sinks.named_files import NamedFiles
@@ -36,7 +36,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     output = scratch_folder(spark, "backfill")
     stored = backfill.export_csv_dataset(inputs.messages, inputs.hospital, output).read()
-    return with_line_numbers(stored).select("file_name", "line_no", "export_day", *EXPORT_FIELDS)
+    return stored.select("file_name", "line_no", "export_day", *EXPORT_FIELDS)
 
 
 def named_file_export(spark: SparkSession, data_dir: str) -> DataFrame:

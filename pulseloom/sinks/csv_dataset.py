@@ -1,8 +1,8 @@
 """The export as a headerless CSV dataset that can be read by day and by destination.
 
-Each record has eight fields: the destination's name and the message id, followed by the exported
-line with its six. Records lie in ``export_day=<day>/destination=<key>/`` in order of arrival. The
-key is the SHA-256 of the destination's name, so names of any length and content are safe.
+Each record has nine fields: the destination's name, the line's number there and the message id,
+followed by the exported line with its six. Records lie in ``export_day=<day>/destination=<key>/`` in
+order of arrival. The key is the SHA-256 of the name, so names of any length and content are safe.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.csv_text import EXPORT_FIELDS, csv_field
+from pulseloom.operators.ordered import OrderedGroups
 from pulseloom.session import setting, shuffle_width
 
 WHOLE_KEY = 64
@@ -23,6 +24,7 @@ _FOLDERS = ("export_day", "destination")
 _SCHEMA = ", ".join(
     [
         "file_name string",
+        "line_no bigint",
         "message_id bigint",
         *(f"{field} string" for field in EXPORT_FIELDS),
         "export_day date",
@@ -45,17 +47,19 @@ class CsvDataset:
         return f"{self.folder}/csv"
 
     def write(self, records: DataFrame, key_digits: int = WHOLE_KEY) -> None:
-        """Store export records, which are read twice, in place of what was there.
+        """Store export records, which are read several times, in place of what was there.
 
         Every destination has its own folder, and a large one is written by many tasks as
         consecutive parts. With fewer ``key_digits``, small destinations share larger files.
         """
-        order = (*_FOLDERS, "file_name", "message_id")
-        text = F.concat_ws(",", csv_field(F.col("file_name")), "message_id", "line")
+        key = F.substring(F.sha2("file_name", 256), 1, key_digits).alias("destination")
+        keyed = records.select("export_day", key, "file_name", "message_id", "line")
+        files = OrderedGroups.of(keyed, [*_FOLDERS, "file_name"], ["message_id"], stored=True)
+        text = F.concat_ws(",", csv_field(F.col("file_name")), "line_no", "message_id", "line")
         (
-            records.withColumn("destination", F.substring(F.sha2("file_name", 256), 1, key_digits))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
+            files.in_ranges()
+            .numbered("line_no")
+            .sortWithinPartitions(*files.keys, *files.order)
             .select(*_FOLDERS, text)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

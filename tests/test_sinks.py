@@ -218,6 +218,14 @@ def test_the_csv_dataset_is_read_by_day_and_by_destination(spark, ward, tmp_path
     assert_rows(dataset.read(file_name=NAME).select("samples"), [("[1]",), ("[2]",)])
 
 
+def test_a_large_destination_is_stored_as_consecutive_parts(spark, ward, tmp_path, as_if_huge):
+    backfill.export_csv_dataset(messages(spark, BODIES[:1] * 400), ward, str(tmp_path))
+    parts = sorted(tmp_path.glob("csv/*/*/part-*"))
+    numbers = [text.split(",")[1:3] for part in parts for text in part.read_text().splitlines()]
+    assert len(parts) > 2
+    assert numbers == [[str(n + 1), str(n)] for n in range(400)]
+
+
 def test_typed_rows_lie_in_one_folder_per_day(spark, ward, tmp_path):
     matched = Matcher(ward).matched_frames(messages(spark, BODIES))
     for _ in range(2):
