@@ -42,6 +42,14 @@ def covering_stays(hospital: Hospital) -> DataFrame:
     )
 
 
+def stays_in_steps(stays: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add the ``step`` of each stay's start and of its end, as ``first_step`` and ``end_step``."""
+    starts = steps.selectExpr(*_BED, "at AS span_start", "step AS first_step")
+    ends = steps.selectExpr(*_BED, "at AS span_end", "step AS end_step")
+    # All open stays of a bed end at the same instant.
+    return salted_join(salted_join(stays, starts, [*_BED, "span_start"]), ends, [*_BED, "span_end"])
+
+
 class Occupancy:
     """Answers about the bed ``location_string`` at the instant ``observed_at`` of given frames."""
 
@@ -95,13 +103,8 @@ class Occupancy:
         """The movements, each with the ``arrival`` admitted last among the stays then running."""
         longest = self._movements.sizes.largest
         steps = materialize(self._movements.scan(step=rows_before()).rows)
-        starts = steps.selectExpr(*_BED, "at AS span_start", "step AS first_step")
-        ends = steps.selectExpr(*_BED, "at AS span_end", "step AS end_step")
-        # All open stays of a bed end at the same instant.
-        begun = salted_join(self._stays, starts, [*_BED, "span_start"])
-        stays = salted_join(begun, ends, [*_BED, "span_end"])
         per_block = summarize(
-            blocks_of_ranges(stays, "first_step", "end_step", longest),
+            blocks_of_ranges(stays_in_steps(self._stays, steps), "first_step", "end_step", longest),
             _BED_BLOCK,
             arrival="max(struct(span_start, hospital_visit_id, mrn, csn))",
         )

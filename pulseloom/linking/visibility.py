@@ -1,8 +1,8 @@
 """Match frames against what the hospital's tables showed at a given moment.
 
 Hospital rows are often recorded hours after the events they describe. A visit can then be the
-newest at its bed and yet unknown when a frame arrives. Both questions asked here involve two
-times, the visit's start and its recording, and are answered per block of start times (see
+newest at its bed and yet unknown when a frame arrives. The winner then depends on two times, each
+visit's start and its recording. It is found per block of start times (see
 ``operators.ranges``), so a busy bed's frames are never paired with all of its visits.
 """
 
@@ -17,9 +17,10 @@ from pulseloom.functions.instants import SECOND, micros
 from pulseloom.linking.history import WINNER_COLUMNS, History
 from pulseloom.linking.matching import Matcher, with_lookback_window
 from pulseloom.operators.columns import summarize
-from pulseloom.operators.joins import lookup_join, salted_join
-from pulseloom.operators.ordered import OrderedGroups, max_before
+from pulseloom.operators.joins import lookup_join
+from pulseloom.operators.ordered import OrderedGroups, max_before, min_of_all
 from pulseloom.operators.ranges import BLOCK, blocks_of_points, blocks_of_ranges
+from pulseloom.operators.sizes import size_in_bytes
 from pulseloom.options import ExportOptions
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
@@ -48,48 +49,39 @@ class AsReceivedMatcher(Matcher):
 
     def match(self, parsed: DataFrame) -> DataFrame:
         """As for :class:`Matcher`, except that ``parsed`` cannot be a stream."""
+        matched = self.match_when_known(parsed)
+        unknown = {name: F.expr(f"IF(known_at IS NULL, {name}, NULL)") for name in WINNER_COLUMNS}
+        unknown["status"] = F.expr("IF(known_at IS NULL, status, 'no_visit')")
+        return matched.withColumns(unknown).drop("known_at")
+
+    def match_when_known(self, parsed: DataFrame) -> DataFrame:
+        """Like :meth:`match`, but a frame that arrived before any of its visits was known waits.
+
+        It gets the winner at the first instant when there is one. That instant is added as
+        ``known_at``, which is null for all other frames. ``parsed`` is read twice.
+        """
         matched = super().match(parsed).drop("previous_valid_from", "next_valid_from")
         # Nearly always the overall winner was known in time, and then it is the answer.
         is_premature = "status = 'ok' AND visible_from > received_at"
         questions = materialize(matched.where(is_premature).select(*_QUESTION).distinct())
-        if questions.isEmpty():
-            return matched
-        answered = lookup_join(matched, self._newest_visible(questions), _QUESTION, "left")
+        size_bytes = size_in_bytes(questions)
+        if not size_bytes:
+            return matched.withColumn("known_at", F.lit(None).cast("timestamp"))
+        answers = self._answers(questions, size_bytes)
+        answered = lookup_join(matched, answers, _QUESTION, "left", row_id="message_id")
         revised = {c: F.expr(f"IF({is_premature}, visit.{c}, {c})") for c in WINNER_COLUMNS}
-        revised["status"] = F.expr(f"IF({is_premature} AND visit IS NULL, 'no_visit', status)")
+        revised["known_at"] = F.expr(f"IF({is_premature}, known_at, NULL)")
         return answered.withColumns(revised).drop("visit")
 
-    def with_first_visible_visit(self, frames: DataFrame) -> DataFrame:
-        """Add when a visit in each frame's lookback window first became known, and the winner then.
-
-        The columns added are ``visible_from`` (null if the visit was always known) and the
-        winner's, which are all null if the window holds no visit. ``frames`` is read twice.
-        """
-        frames = with_lookback_window(frames, self.lookback)
-        windows = materialize(frames.select(*_WINDOW).distinct())
-        # Structs sort nulls first, and a later start and a higher id must sort earlier here.
-        urgency = "struct(visible_from, -unix_micros(valid_from), ~hospital_visit_id)"
-        per_block = summarize(
-            self._visit_blocks(self._within_reach(windows)),
-            _BED_BLOCK,
-            first=f"min(struct({urgency} AS urgency, visible_from, visit))",
-        )
-        found = salted_join(self._window_blocks(windows), per_block, _BED_BLOCK)
-        firsts = summarize(found, _WINDOW, first="min(first)")
-        answers = firsts.selectExpr(*_WINDOW, "first.visible_from", "first.visit.*")
-        return salted_join(frames, answers, _WINDOW, "left")
-
     @cached_property
     def _candidates(self) -> DataFrame:
         return materialize(self._history.candidates(self._demand and self._demand.days))
 
-    def _newest_visible(self, questions: DataFrame) -> DataFrame:
-        """For each window and ``received_at``, the winning ``visit`` among those known by then."""
+    def _answers(self, questions: DataFrame, size_bytes: int) -> DataFrame:
+        """For each window and ``received_at``, the winning ``visit`` and its ``known_at``."""
         # Of the visits begun and known before a bed's first question, only the newest can win.
         is_old = "valid_from <= first_end AND nvl(visible_from <= first_asked, true)"
-        visits = self._within_reach(
-            questions, first_end="min(window_end)", first_asked="min(received_at)"
-        ).selectExpr(
+        visits = self._within_reach(questions, size_bytes).selectExpr(
             *_BED,
             "visit",
             f"IF({is_old}, NULL, valid_from) AS start",
@@ -104,14 +96,25 @@ class AsReceivedMatcher(Matcher):
         )
         events = recorded.unionByName(asked, allowMissingColumns=True)
         in_order = OrderedGroups.of(events, _BED_BLOCK, ["at", "is_question"])
-        known = in_order.scan(known=max_before("visit")).rows.where("is_question")
-        return summarize(known, _QUESTION, visit="max(known)")
-
-    def _within_reach(self, windows: DataFrame, **per_bed: str) -> DataFrame:
-        """Each ``visit`` that began in the span of its bed's windows, with aggregates of these."""
-        span = {"opens": "min(window_start)", "ends": "max(window_end)"}
+        first = min_of_all(f"IF(is_question, NULL, {_claim('at', 'visit')})")
+        seen = in_order.scan(known=max_before("visit"), first=first).rows.where("is_question")
+        best = f"min(IF(known IS NULL, first, {_claim('timestamp(NULL)', 'known')}))"
+        answers = summarize(seen, _QUESTION, best=best)
+        return answers.select(*_QUESTION, "best.known_at", "best.visit")
+
+    def _within_reach(self, questions: DataFrame, size_bytes: int) -> DataFrame:
+        """Each ``visit`` that began in the span of its bed's windows, with the earliest of these."""
+        spans = summarize(
+            questions,
+            _BED,
+            opens="min(window_start)",
+            ends="max(window_end)",
+            first_end="min(window_end)",
+            first_asked="min(received_at)",
+        )
+        # A bed's span is less than twice the size of any one of its questions.
         return (
-            salted_join(self._candidates, summarize(windows, _BED, **span, **per_bed), _BED)
+            lookup_join(self._candidates, spans, _BED, most_bytes=2 * size_bytes)
             .where("valid_from BETWEEN opens AND ends")
             .selectExpr("*", f"{_VISIT} AS visit")
         )
@@ -135,3 +138,13 @@ class AsReceivedMatcher(Matcher):
         )
         blocks = blocks_of_ranges(ticks, "start_tick", "end_tick", self._window_ticks)
         return blocks.drop("start_tick", "end_tick")
+
+
+def _claim(known_at: str, visit: str) -> str:
+    """SQL for a struct that is least for the visit known soonest, and then for the one that wins."""
+    return f"""struct(
+        {known_at} AS known_at,
+        -unix_micros({visit}.valid_from) AS age,
+        ~{visit}.hospital_visit_id AS rank,
+        {visit} AS visit
+    )"""

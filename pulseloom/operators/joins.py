@@ -28,30 +28,50 @@ def join_null_safe(
 
 
 def salted_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti :func:`join_null_safe` that shares out crowded keys.
 
-    ``rows`` is read twice, and ``side`` must have few rows for each key.
+    ``rows`` is read twice, and ``side`` must have few rows for each key. Rows are shared out one by
+    one if they have a ``row_id`` column, and else partition by partition, which is less even.
     """
     sizes = GroupSizes.of(rows.select(*keys), keys)
     if not sizes.crowded:
         return join_null_safe(rows, side, keys, how)
-    return join_null_safe(*with_salt(rows, side, sizes), [*keys, "_salt"], how).drop("_salt")
+    salted = with_salt(rows, side, sizes, row_id=row_id)
+    return join_null_safe(*salted, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
+    most_bytes: int | None = None,
 ) -> DataFrame:
-    """Compute and measure ``side`` now, then broadcast it if small or use :func:`salted_join`."""
-    side = materialize(side)
-    if size_in_bytes(side) <= BROADCAST_BYTES.of(rows.sparkSession):
+    """Broadcast ``side`` if it is small, and else use :func:`salted_join`.
+
+    It is computed and measured now, unless its size is already known to be within ``most_bytes``.
+    """
+    if most_bytes is None:
+        side = materialize(side)
+        most_bytes = size_in_bytes(side)
+    if most_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(side), keys, how)
-    return salted_join(rows, side, keys, how)
+    return salted_join(rows, side, keys, how, row_id)
 
 
 def with_salt(
-    rows: DataFrame, side: DataFrame, sizes: GroupSizes, side_rows_per_key: int = 1
+    rows: DataFrame,
+    side: DataFrame,
+    sizes: GroupSizes,
+    side_rows_per_key: int = 1,
+    row_id: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides of a join, repeating the rows of ``side`` for crowded keys.
 
@@ -61,7 +81,9 @@ def with_salt(
     # Equal keys must hash alike on both sides, which they do only if their types are equal too.
     side = side.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in sizes.keys})
     last_salt = F.when(sizes.is_crowded, salts - 1).otherwise(0)
+    # A task that is retried must give each row the same salt, in whatever order they come.
+    lot = F.hash(row_id) if row_id else F.spark_partition_id()
     return (
-        rows.withColumn("_salt", F.spark_partition_id() % (last_salt + 1)),
+        rows.withColumn("_salt", F.pmod(lot, last_salt + 1)),
         side.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))),
     )

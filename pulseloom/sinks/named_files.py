@@ -170,12 +170,15 @@ class FileAppender:
         self._messages = BatchTable(Table(spark, journal, "messages", "message_id bigint"))
         self._pieces = BatchTable(Table(spark, journal, "pieces", _PIECE_SCHEMA.toDDL()))
 
-    def append(self, records: DataFrame, entry: int) -> None:
+    def append(self, records: DataFrame, entry: int, since: int = -1) -> None:
         """Append the ``line`` of each record in ``message_id`` order, unless ``entry`` was made.
 
         Entry numbers must rise. Files that get no line are not touched. ``records`` is read twice.
+        ``since`` saves listing the journal: it is an entry that all others before ``entry`` precede
+        or follow without a gap.
         """
-        last = self._pieces.last_complete()
+        is_made = self._pieces.batch(entry).is_complete()
+        last = self._pieces.last_complete(entry if is_made else since)
         if last >= 0:
             self._carry_out(last)
         if entry > last:
@@ -193,7 +196,7 @@ class FileAppender:
             done = self._messages.read(last).where(F.col("message_id").between(lowest, highest))
             records = records.join(done, "message_id", "left_anti")
         self._messages.batch(last + 1).write(records)
-        self.append(records, last + 1)
+        self.append(records, last + 1, since=last)
 
     def pieces(self) -> DataFrame:
         """Everything appended so far: runs of ``lines``, each within one ``file_name``."""

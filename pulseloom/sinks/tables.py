@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,8 +81,14 @@ class BatchTable:
         """One batch, as a table of its own."""
         return self.table.part(f"batch={number}")
 
-    def last_complete(self) -> int:
-        """The highest batch that was written to its end, or -1."""
+    def last_complete(self, since: int = -1) -> int:
+        """The highest batch that was written to its end, or -1.
+
+        If batch ``since`` is complete, the search only counts up from there to the first gap, and
+        so does not list all earlier batches.
+        """
+        if since >= 0 and self.batch(since).is_complete():
+            return next(n for n in count(since) if not self.batch(n + 1).is_complete())
         numbers = storage.numbered_children(self.table.spark, self.table.path, "batch=")
         return next((n for n in reversed(numbers) if self.batch(n).is_complete()), -1)
 

@@ -37,6 +37,9 @@ class LiveExport(BatchwiseJob):
         deliver_to: a flat folder whose named CSV files should also grow with every batch.
     """
 
+    # How far apart the stream's batches are numbered in the log.
+    _STRIDE = 1
+
     def __init__(
         self,
         spark: SparkSession,
@@ -59,6 +62,7 @@ class LiveExport(BatchwiseJob):
         return parse_messages(messages).select(*EXPORT_INPUT)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        number *= self._STRIDE
         if not self.log.has_batch(number):
             matcher = self._matchers.current()
             with cached(batch) if matcher.rereads_frames else nullcontext():
@@ -75,7 +79,8 @@ class LiveExport(BatchwiseJob):
 
     def _deliver(self, number: int) -> None:
         if self.delivery is not None:
-            self.delivery.append(self.log.lines_of_batch(number), number)
+            batch_before = (number - 1) // self._STRIDE * self._STRIDE
+            self.delivery.append(self.log.lines_of_batch(number), number, since=batch_before)
 
 
 class DeduplicatingExport(LiveExport):

@@ -26,13 +26,12 @@ DECISION_SCHEMA = """
 """
 _HELD_SCHEMA = f"""
     {FRAME_MESSAGES.ddl}, status string, location_string string, observed_at timestamp,
-    outcome string, decided_at timestamp, hospital_visit_id bigint, mrn string, csn string
+    known_at timestamp, hospital_visit_id bigint, mrn string, csn string,
+    outcome string, decided_at timestamp
 """
 _FRAME_COLUMNS = (*MESSAGE_COLUMNS, "status", "location_string", "observed_at")
 _VISIT_COLUMNS = ("hospital_visit_id", "mrn", "csn")
-
-# Stream batches are numbered this far apart in the log, leaving room for settlements between them.
-_BATCH_STRIDE = 1_000_000
+_PENDING_COLUMNS = (*_FRAME_COLUMNS, "known_at", *_VISIT_COLUMNS)
 
 
 class HoldingExport(LiveExport):
@@ -41,9 +40,13 @@ class HoldingExport(LiveExport):
     A frame still unmatched ``patience`` after it was received goes to quarantine. Time is told by
     the messages' ``received_at`` and the hospital rows' ``stored_from``, so the outcome does not
     depend on when or in which batches the job runs. While no message arrives the clock stands
-    still; :meth:`settle` moves it on.
+    still; :meth:`settle` moves it on. Waiting frames are matched again only after a restart or when
+    the hospital tables have changed.
     """
 
+    # This leaves room for settlements between the stream's batches.
+    _STRIDE = 1_000_000
+
     def __init__(
         self,
         spark: SparkSession,
@@ -58,9 +61,7 @@ class HoldingExport(LiveExport):
         self.patience = patience
         self._held = StateTable(Table(spark, output, "held", _HELD_SCHEMA))
         self._decisions = BatchTable(Table(spark, output, "decisions", DECISION_SCHEMA))
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        super().process(batch, number * _BATCH_STRIDE)
+        self._last_matcher: Matcher | None = None
 
     def settle(self, now: datetime | None = None) -> None:
         """Decide the waiting frames that are due by ``now``, while the stream is stopped.
@@ -70,53 +71,77 @@ class HoldingExport(LiveExport):
         last = self.log.current().batch
         if last < 0:
             return
-        self._deliver(last)
-        waiting = self.waiting()
-        matcher = self._matchers.current().narrowed_to(waiting)
-        decided = self._decide(waiting, matcher, F.lit(now).cast("timestamp"), last + 1)
-        self._store(decided, last + 1)
-        self._deliver(last + 1)
+        matcher, pending = self._matchers.current(), self._pending(before=last + 1)
+        if matcher is not self._last_matcher:
+            frames = _unjudged(pending)
+            pending = matcher.narrowed_to(frames).match_when_known(frames)
+        self._decide(pending, F.lit(now).cast("timestamp"), last + 1)
+        self._finish_settlement(last + 1)
+        self._last_matcher = matcher
 
     def waiting(self) -> DataFrame:
         """The frames being held."""
-        held = self._held.read(before=self.log.current().batch + 1)
-        return held.where("outcome IS NULL").select(*_FRAME_COLUMNS)
+        return self._pending(before=self.log.current().batch + 1).select(*_FRAME_COLUMNS)
 
     def decisions(self) -> DataFrame:
         """For each frame that was held and no longer is: ``matched`` or ``expired``, and when."""
         return self._decisions.read(self.log.current().batch).drop("batch")
 
-    def _export(self, batch: DataFrame, matcher: Matcher, number: int) -> None:
-        waiting = self.waiting()
-        matcher = matcher.narrowed_to(batch.select(*_FRAME_COLUMNS).union(waiting))
-        with cached(matcher.match(batch)) as routed:
-            pending = routed.where(IS_UNMATCHED).select(*_FRAME_COLUMNS).union(waiting)
-            _, latest_arrival = feed_span(routed)
-            now = F.coalesce(latest_arrival, "received_at")
-            decided = self._decide(pending, matcher, now, number)
-            unheld = routed.where(f"NOT {IS_UNMATCHED}").selectExpr(*decided.columns)
-            self._store(unheld.union(decided), number)
-
-    def _decide(
-        self, pending: DataFrame, matcher: AsReceivedMatcher, now: Column, number: int
-    ) -> DataFrame:
-        """Store what becomes of the pending frames, and return those that wait no longer."""
-        found = matcher.with_first_visible_visit(pending)
+    def _export(self, batch: DataFrame, matcher: AsReceivedMatcher, number: int) -> None:
+        # A settlement that a crash cut short has made its decisions already, and they must stand.
+        version = self._held.version()
+        if version > 0 and version % self._STRIDE:
+            self._finish_settlement(version)
+
+        waiting, frames = self._pending(before=number), batch.withColumn("was_held", F.lit(False))
+        if matcher is not self._last_matcher:
+            again = _unjudged(waiting).withColumn("was_held", F.lit(True))
+            waiting, frames = waiting.limit(0), frames.unionByName(again, allowMissingColumns=True)
+        _, latest_arrival = feed_span(batch)
+        is_held = F.expr(f"was_held OR known_at IS NOT NULL OR {IS_UNMATCHED}")
+        with cached(matcher.narrowed_to(frames).match_when_known(frames)) as routed:
+            pending = routed.where(is_held).select(*_PENDING_COLUMNS).union(waiting)
+            self._decide(pending, F.coalesce(latest_arrival, "received_at"), number)
+            released = self._release(number)
+            self._store(routed.where(~is_held).select(*released.columns).union(released), number)
+        self._last_matcher = matcher
+
+    def _pending(self, before: int) -> DataFrame:
+        """The frames left waiting, each with the visit that it is going to get, if any."""
+        return self._held.read(before).where("outcome IS NULL").select(*_PENDING_COLUMNS)
+
+    def _decide(self, pending: DataFrame, now: Column, number: int) -> None:
+        """Store what becomes of the pending frames."""
         deadline = shift_instant("received_at", micros(self.patience))
-        known_at = F.greatest("visible_from", "received_at")
+        known_at = F.coalesce("known_at", "received_at")
         in_time = F.col("hospital_visit_id").isNotNull() & (known_at <= deadline)
         decided_at = F.when(in_time, known_at).otherwise(deadline)
         is_due = F.coalesce(decided_at <= now, F.lit(True))
         verdict = {
+            "status": F.expr("IF(status = 'ok', 'no_visit', status)"),
             "outcome": F.when(is_due & in_time, "matched").when(is_due, "expired"),
             "decided_at": F.when(is_due, decided_at),
             **{name: F.when(in_time, F.col(name)) for name in _VISIT_COLUMNS},
         }
-        held = self._held.write(found.withColumns(verdict), number).read()
-        decided = held.where("outcome IS NOT NULL")
+        self._held.write(pending.withColumns(verdict), number)
+
+    def _release(self, number: int) -> DataFrame:
+        """Record the decisions of one step, and return the frames that wait no longer."""
+        decided = self._held.read(before=number + 1).where("outcome IS NOT NULL")
         self._decisions.batch(number).write(decided, rebalance=False)
 
         status = "IF(outcome = 'matched', 'ok', status) AS final_status"
         frames = parse_messages(decided.selectExpr(*MESSAGE_COLUMNS, *_VISIT_COLUMNS, status))
         decided_frames = frames.withColumn("status", F.col("final_status"))
         return decided_frames.select(*EXPORT_INPUT, *_VISIT_COLUMNS)
+
+    def _finish_settlement(self, number: int) -> None:
+        if not self.log.has_batch(number):
+            self._deliver(number - 1)
+            self._store(self._release(number), number)
+        self._deliver(number)
+
+
+def _unjudged(held: DataFrame) -> DataFrame:
+    """Held frames as they were before matching."""
+    return held.select(*_FRAME_COLUMNS).withColumn("status", F.lit("ok"))

@@ -6,15 +6,16 @@ from collections import Counter
 import pytest
 
 from pulseloom import storage, tuning
-from pulseloom.linking import history
+from pulseloom.linking import history, occupancy
 from pulseloom.linking.matching import Matcher
+from pulseloom.linking.visibility import AsReceivedMatcher
 from pulseloom.operators.frames import parse_messages
 from pulseloom.operators.ordered import OrderedGroups
 from pulseloom.options import DEFAULT_OPTIONS
 from pulseloom.plans import exports, frames, hospital, matching, signals
 from pulseloom.sources.hospital import Hospital
 from pulseloom.streaming.refresh import FreshMatchers
-from tests.support import AS_IF_HUGE, body, messages, plan_of, settings
+from tests.support import AS_IF_HUGE, body, instant, messages, plan_of, settings, write_tables
 
 # This text occurs once for each time that a plan decodes the bodies.
 DECODING = r"\A\{"
@@ -137,6 +138,27 @@ def test_ids_with_a_third_of_all_stays_are_shared_out(spark, sixteen_tasks):
     assert_spread_out(history.bed_history(tables), 6000)
 
 
+def test_the_open_stays_of_one_bed_are_shared_out(spark, sixteen_tasks):
+    ids = spark.range(6001, numPartitions=16).selectExpr("id", "'bed' AS location_string")
+    stays = ids.where("id < 6000").selectExpr(
+        "location_string", "id AS span_start", "IF(id % 3 = 0, 6000, id + 1) AS span_end"
+    )
+    steps = ids.selectExpr("location_string", "id AS at", "id AS step")
+    placed = occupancy.stays_in_steps(stays, steps)
+    assert placed.where("first_step != span_start OR end_step != span_end").isEmpty()
+    assert_spread_out(placed, 6000)
+
+
+def test_frames_that_ask_about_one_late_visit_are_shared_out(
+    spark, tmp_path, ward_tables, sixteen_tasks
+):
+    ward_tables["hospital_visit"][1] += (instant("2024-01-03T00:00:00"),)
+    ward = Hospital.read(spark, write_tables(tmp_path, **ward_tables))
+    routed = AsReceivedMatcher(ward).route(messages(spark, [body()] * 3000).repartition(48))
+    assert [row.csn for row in routed.select("csn").distinct().collect()] == ["001"]
+    assert_spread_out(routed.select("csn"), 3000)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = storage.qualified(spark, spark.conf.get("spark.checkpoint.dir"))
     assert storage.scratch_folder(spark, "trial").startswith(shared)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pulseloom import storage
 from pulseloom.sources.messages import read_messages, stream_messages
 from pulseloom.sources.namespaces import SourceError
 from pulseloom.streaming import monitors
@@ -179,6 +180,55 @@ def test_held_frames_wait_across_restarts(spark, ward_folder, tmp_path, feed, ad
     assert [text.count(b"\n") for text in contents(tmp_path / "files").values()] == [1, 1]
 
 
+def test_a_running_export_matches_held_frames_again_when_the_tables_change(
+    spark, ward_folder, tmp_path, feed, admit_to_empty_bed
+):
+    job = HoldingExport(spark, ward_folder, f"{tmp_path}/out")
+    feed(job, message_rows([body("F")], received="2024-01-02T12:00:00"))
+    admit_to_empty_bed(stored_from=instant("2024-01-02T15:00:00"))
+    feed(job, message_rows([body()], first_id=1, received="2024-01-02T14:00:00"))
+    assert_rows(exported(job), [(1, "002")])
+    feed(job, message_rows([body()], first_id=2, received="2024-01-02T15:00:00"))
+    assert_rows(exported(job), [(0, "008"), (1, "002"), (2, "002")])
+
+
+@pytest.mark.parametrize("step", ["export_log.ExportLog.append", "named_files.NamedFiles.spool"])
+def test_the_stream_finishes_a_settlement_that_was_cut_short(
+    spark, ward_folder, tmp_path, feed, admit_to_empty_bed, monkeypatch, step
+):
+    def start():
+        return HoldingExport(spark, ward_folder, f"{tmp_path}/out", deliver_to=f"{tmp_path}/files")
+
+    feed(start(), message_rows([body("F")]))
+    admit_to_empty_bed(stored_from=instant("2024-01-02T13:00:00"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(f"pulseloom.sinks.{step}", lambda *_, **__: 1 / 0)
+        start().settle()
+    feed(job := start(), message_rows([body()], first_id=1, received="2024-01-02T14:00:00"))
+    assert_rows(exported(job), [(0, "008"), (1, "002")])
+    assert_rows(job.decisions(), [(0, "matched", instant("2024-01-02T13:00:00"), 8, "008")])
+    assert [text.count(b"\n") for text in contents(tmp_path / "files").values()] == [1, 1]
+
+
+@pytest.mark.parametrize("kind", [LiveExport, DeduplicatingExport, HoldingExport])
+def test_a_batch_does_not_list_the_earlier_ones(
+    spark, ward_folder, tmp_path, feed, monkeypatch, kind
+):
+    job = kind(spark, ward_folder, f"{tmp_path}/out", deliver_to=f"{tmp_path}/files")
+    listed, children = [], storage.numbered_children
+
+    def watched(spark, folder, prefix):
+        numbers = children(spark, folder, prefix)
+        listed.extend(numbers if prefix == "batch=" else [])
+        return numbers
+
+    monkeypatch.setattr(storage, "numbered_children", watched)
+    for number in range(2):
+        feed(job, message_rows([body(time=NOON + number)], first_id=number))
+    assert not listed
+    assert [text.count(b"\n") for text in contents(tmp_path / "files").values()] == [2]
+
+
 def test_the_archive_is_read_by_day_and_can_be_fed_back_in(spark, tmp_path, feed):
     archive = MessageArchive(spark, f"{tmp_path}/out")
     first, second = message_rows([None, ""]), message_rows(["{bad"], 2, "2024-01-03T00:00:00")
