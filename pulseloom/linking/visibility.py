@@ -103,7 +103,7 @@ class AsReceivedMatcher(Matcher):
         return answers.select(*_QUESTION, "best.known_at", "best.visit")
 
     def _within_reach(self, questions: DataFrame, size_bytes: int) -> DataFrame:
-        """Each ``visit`` that began in the span of its bed's windows, with the earliest of these."""
+        """Each ``visit`` that began in the span of its bed's windows, with their earliest times."""
         spans = summarize(
             questions,
             _BED,
@@ -141,7 +141,7 @@ class AsReceivedMatcher(Matcher):
 
 
 def _claim(known_at: str, visit: str) -> str:
-    """SQL for a struct that is least for the visit known soonest, and then for the one that wins."""
+    """SQL for a struct that is least for the winner among the visits known soonest."""
     return f"""struct(
         {known_at} AS known_at,
         -unix_micros({visit}.valid_from) AS age,

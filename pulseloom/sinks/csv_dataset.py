@@ -1,8 +1,8 @@
 """The export as a headerless CSV dataset that can be read by day and by destination.
 
 Each record has nine fields: the destination's name, the line's number there and the message id,
-followed by the exported line with its six. Records lie in ``export_day=<day>/destination=<key>/`` in
-order of arrival. The key is the SHA-256 of the name, so names of any length and content are safe.
+followed by the exported line with its six. Records lie in ``export_day=<day>/destination=<key>/``
+in order of arrival. The key is the name's SHA-256, so names of any length and content are safe.
 """
 
 from __future__ import annotations
