@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,13 @@ from pulseloom.llm.sketches import Sketcher
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.components import connected_components
 from pulseloom.operators.joins import lookup_join
-from pulseloom.storage import materialize
+from pulseloom.storage import materialize, scratch_folder, write_table
 
 _LINKS = "node bigint, other bigint, links bigint"
 _NO_CLUMP = 0
 _CLUMP_SAMPLE, _SMALLEST_CLUMP = 2000, 20
 _ROWS_AT_ONCE = 2048
+_FLOAT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch(
     # Two hashes, since one of 64 bits would confuse some vectors among billions.
     digest = F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))
     rows = embeddings.select("vec_id", vector, F.when(_is_usable(vector), digest).alias("digest"))
-    distinct = materialize(
+    distinct = _stored(
         summarize(
             rows.where("digest IS NOT NULL"),
             ["digest", "embedding"],
@@ -123,6 +124,10 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda x: x != 0)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    return write_table(rows, scratch_folder(rows.sparkSession, "embeddings"))
+
+
 def _outcomes(distinct: DataFrame, links: DataFrame) -> DataFrame:
     """``n_links`` and the ``smallest`` reachable id, for each ``digest`` that has any link."""
     linked = materialize(
@@ -232,7 +237,7 @@ def _find_links(distinct: DataFrame, plan: _Plan, search: CosineSearch) -> DataF
     sketcher = Sketcher(plan.dimension, search.sketch_bits)
     schema = f"{vectors.schema.toDDL()}, cells array<bigint>, clump int, sketch binary"
     place = partial(_place, plan, sketcher, search.threshold)
-    placed = materialize(vectors.mapInArrow(place, schema))
+    placed = _stored(vectors.mapInArrow(place, schema))
 
     members = placed.where(F.col("clump") != _NO_CLUMP).select("node", "copies", "clump")
     clumps = summarize(members, ["clump"], other="min(node)", total="sum(copies)")
@@ -243,12 +248,19 @@ def _find_links(distinct: DataFrame, plan: _Plan, search: CosineSearch) -> DataF
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, plan.dimension, search.threshold)
 
-    tiles = _tiles(_promising_visits(placed, sketcher, search), search.block_rows)
+    # However many visits there are, the sketches of one pass weigh no more than the vectors.
+    passes = math.ceil(plan.visits * search.sketch_bits / _FLOAT_BITS)
+    tiles = _tiles(_promising_visits(placed, sketcher, search, passes), search.block_rows)
     return tiles.applyInArrow(compare, _LINKS).union(within_clumps)
 
 
-def _promising_visits(placed: DataFrame, sketcher: Sketcher, search: CosineSearch) -> DataFrame:
-    """Each vector, once for every ``cell`` in which its sketch meets one that may be a link."""
+def _promising_visits(
+    placed: DataFrame, sketcher: Sketcher, search: CosineSearch, passes: int
+) -> DataFrame:
+    """Each vector, once for every ``cell`` in which its sketch meets one that may be a link.
+
+    The cells are screened in so many ``passes``, each of which frees its disk for the next.
+    """
 
     def screen(tile: pa.Table) -> pa.Table:
         residents, meets = _meetings(tile)
@@ -257,9 +269,11 @@ def _promising_visits(placed: DataFrame, sketcher: Sketcher, search: CosineSearc
         is_promising[residents] |= is_possible.any(axis=1)
         return tile.select(["node", "cell"]).filter(is_promising)
 
-    tiles = _tiles(_visits(placed, "cells", "sketch"), search.block_rows)
-    found = tiles.applyInArrow(screen, "node bigint, cell bigint")
-    wanted = summarize(found, ["node"], promising="collect_set(cell)")
+    visits, found = _visits(placed, "cells", "sketch"), []
+    for part in range(passes):
+        tiles = _tiles(visits.where(F.col("cell") % passes == part), search.block_rows)
+        found.append(_stored(tiles.applyInArrow(screen, "node bigint, cell bigint")))
+    wanted = summarize(reduce(DataFrame.union, found), ["node"], promising="collect_set(cell)")
     suspects = materialize(lookup_join(placed.drop("sketch"), wanted, ["node"]))
     return _visits(suspects, "promising", "copies", "cells", "embedding")
 
