@@ -269,9 +269,10 @@ def _promising_visits(
         is_promising[residents] |= is_possible.any(axis=1)
         return tile.select(["node", "cell"]).filter(is_promising)
 
-    visits, found = _visits(placed, "cells", "sketch"), []
+    found = []
     for part in range(passes):
-        tiles = _tiles(visits.where(F.col("cell") % passes == part), search.block_rows)
+        visits = _visits(placed, f"filter(cells, cell -> cell % {passes} = {part})", "sketch")
+        tiles = _tiles(visits, search.block_rows)
         found.append(_stored(tiles.applyInArrow(screen, "node bigint, cell bigint")))
     wanted = summarize(reduce(DataFrame.union, found), ["node"], promising="collect_set(cell)")
     suspects = materialize(lookup_join(placed.drop("sketch"), wanted, ["node"]))
@@ -279,8 +280,8 @@ def _promising_visits(
 
 
 def _visits(placed: DataFrame, cells: str, *luggage: str) -> DataFrame:
-    """One row for each ``cell`` in the list ``cells``, with the columns that are needed there."""
-    visits = placed.withColumn("cell", F.explode(cells))
+    """One row for each ``cell`` in the SQL list ``cells``, with the columns needed there."""
+    visits = placed.withColumn("cell", F.explode(F.expr(cells)))
     return visits.selectExpr("node", "clump", "cell", "cell = cells[0] AS is_home", *luggage)
 
 
