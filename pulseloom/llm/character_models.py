@@ -1,15 +1,10 @@
-"""Interpolated Kneser-Ney character models, counted by Spark and stored in sorted hash arrays.
-
-An n-gram is its symbols packed into one 64-bit number, the latest in the lowest bits. So its
-context is a shift away and its suffix a mask away, both in Spark and in NumPy.
-"""
+"""Interpolated Kneser-Ney character models, smoothed by Spark and stored in sorted hash arrays."""
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,55 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseloom.llm.texts import Characters, lots, scrambled
+from pulseloom.llm.grams import Grams
+from pulseloom.llm.model_table import ModelTable
+from pulseloom.llm.texts import scrambled
 from pulseloom.operators.columns import summarize
 from pulseloom.operators.joins import lookup_join
 from pulseloom.storage import materialize
 
-# Symbol 0 stands before the start of a text.
-_GAP, _FIRST_LETTER = 1, 2
-_COUNTS_IN_MEMORY = 600_000
-
-
-@dataclass(frozen=True)
-class Grams:
-    """How texts become n-grams: letters in lower case, and one gap for any run of other signs."""
-
-    order: int = 4
-
-    @property
-    def bits(self) -> int:
-        """The width of one symbol. Code points beyond it share symbols with others."""
-        return min(21, 63 // self.order)
-
-    def mask(self, symbols: int) -> int:
-        """Keeps the last so many symbols of an n-gram."""
-        return (1 << self.bits * symbols) - 1
-
-    def of(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each symbol, and where each text's begin. None has no n-gram."""
-        characters = Characters.of(texts)
-        symbols = characters.translated(self._symbol, np.int32)
-        is_kept = symbols != _GAP
-        is_kept[1:] |= symbols[:-1] != _GAP
-        is_kept[characters.starts[:-1]] = True
-        kept = np.flatnonzero(is_kept)
-        starts = np.searchsorted(kept, characters.starts)
-        symbols = symbols[kept].astype(np.int64)
-        grams = symbols.copy()
-        for back in range(1, self.order):
-            grams[back:] |= symbols[:-back] << self.bits * back
-        # The first n-grams of a text must not see the text before it.
-        for seen in range(1, self.order):
-            early = starts[:-1] + seen - 1
-            grams[early[early < starts[1:]]] &= self.mask(seen)
-        return grams, starts
-
-    def _symbol(self, character: str) -> int:
-        if unicodedata.category(character)[0] not in "LM":
-            return _GAP
-        return _FIRST_LETTER + ord(character.lower()[0]) % (self.mask(1) + 1 - _FIRST_LETTER)
-
 
 @dataclass(frozen=True)
 class HashArray:
@@ -138,19 +91,13 @@ class CharacterModels:
         return result
 
 
-def count_grams(labelled: DataFrame, grams: Grams) -> DataFrame:
-    """How often each ``gram`` occurs in the non-null ``text`` of each ``lang`` and ``fold``."""
-    texts = labelled.selectExpr("string(lang)", "int(fold)", "binary(text)")
-    schema = "lang string, fold int, gram bigint, n bigint"
-    counted = texts.mapInArrow(partial(_count_in_task, grams), schema)
-    return summarize(counted, ["lang", "fold", "gram"], n="sum(n)")
-
-
-def estimate_models(counts: DataFrame, grams: Grams, max_grams: int) -> CharacterModels:
-    """Smooth the result of :func:`count_grams`, over all of its folds.
+def estimate_models(
+    counts: DataFrame, grams: Grams, max_grams: int
+) -> CharacterModels | ModelTable:
+    """Smooth the result of ``count_grams``, over all of its folds, keeping every n-gram.
 
-    At most ``max_grams`` n-grams are stored, an equal allowance for each language and order. Where
-    there are more, the rarest give their share to the back-off weight of their context.
+    Models of up to ``max_grams`` n-grams are loaded into arrays. Larger ones stay in a table, which
+    gives the same cross-entropies.
     """
     orders = [materialize(summarize(counts, ["lang", "gram"], n="sum(n)"))]
     for order in range(grams.order - 1, 0, -1):
@@ -164,57 +111,23 @@ def estimate_models(counts: DataFrame, grams: Grams, max_grams: int) -> Characte
             table,
             ["lang", "level"],
             kinds="count(*)",
-            total="sum(n)",
             discount="(count_if(n = 1) + 1) / (count_if(n = 1) + 2 * count_if(n = 2) + 2)",
         )
     )
-    languages = sorted(row.lang for row in statistics.where("level = 0").collect())
-    allowance = max_grams // max(1, len(languages) * grams.order)
+    kinds = dict(summarize(statistics, ["lang"], kinds="sum(kinds)").collect())
+    languages = tuple(sorted(kinds))
     same_context = Window.partitionBy("lang", "level", F.shiftright("gram", grams.bits))
-    stored = (
-        lookup_join(table, statistics, ["lang", "level"])
-        .withColumn("share", (F.col("n") - F.col("discount")) / F.sum("n").over(same_context))
-        .where(f"kinds <= {allowance} OR double(n) * {allowance} >= total")
-        .select("lang", "level", "gram", "share")
-        .toArrow()
+    share = (F.col("n") - F.col("discount")) / F.sum("n").over(same_context)
+    shares = lookup_join(table, statistics, ["lang", "level"]).select(
+        "lang", "level", "gram", share.alias("share")
     )
+    if sum(kinds.values()) > max_grams:
+        return ModelTable.of(shares, grams, languages)
+    stored = shares.toArrow()
 
     def level_of(language: str, level: int) -> Level:
         own = stored.filter((pc.field("lang") == language) & (pc.field("level") == level))
         return Level.of(own["gram"].to_numpy(), own["share"].to_numpy(), grams)
 
     levels = (tuple(level_of(each, level) for level in range(grams.order)) for each in languages)
-    return CharacterModels(grams, tuple(languages), tuple(levels))
-
-
-def _count_in_task(grams: Grams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of many lots before they leave the task, in bounded memory."""
-    held: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
-    nothing = np.empty(0, np.int64)
-    for group, texts in _lots_by_group(batches):
-        found = pc.value_counts(pa.array(grams.of(texts)[0])).flatten()
-        keys, counts = map(np.concatenate, zip(held.get(group, (nothing, nothing)), found))
-        merged = pc.dictionary_encode(pa.array(keys))
-        totals = np.bincount(merged.indices.to_numpy(), counts).astype(np.int64)
-        held[group] = merged.dictionary.to_numpy(), totals
-        if sum(len(keys) for keys, _ in held.values()) > _COUNTS_IN_MEMORY:
-            yield from _drained(held)
-    yield from _drained(held)
-
-
-def _lots_by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[str]]]:
-    for batch in batches:
-        numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
-        groups = numbered.group_by(["lang", "fold"], use_threads=False).aggregate([("row", "list")])
-        for group in groups.to_pylist():
-            texts = batch["text"].take(group["row_list"])
-            for lot in lots(pc.binary_length(texts).to_numpy() + 1):
-                decoded = [raw.decode(errors="replace") for raw in texts[lot].to_pylist()]
-                yield (group["lang"], group["fold"]), decoded
-
-
-def _drained(held: dict) -> Iterator[pa.RecordBatch]:
-    while held:
-        (language, fold), (keys, counts) = held.popitem()
-        group = pa.repeat(language, len(keys)), np.full(len(keys), fold, np.int32)
-        yield pa.record_batch([*group, keys, counts], names=["lang", "fold", "gram", "n"])
+    return CharacterModels(grams, languages, tuple(levels))

@@ -7,21 +7,29 @@ text may lie before it is rejected as none of the known languages.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from pulseloom.llm.character_models import CharacterModels, Grams, count_grams, estimate_models
-from pulseloom.llm.columns import draw
+from pulseloom.llm.character_models import CharacterModels, estimate_models
+from pulseloom.llm.columns import boxed, draw, text_or_empty, unboxed
+from pulseloom.llm.grams import Grams, count_grams
+from pulseloom.llm.model_table import ModelTable
 from pulseloom.llm.sampling import SampleBound, sample_rows
 from pulseloom.llm.texts import map_texts
+from pulseloom.operators.joins import lookup_join
 from pulseloom.storage import materialize
 
 UNDETERMINED = "und"
 GUESS_TYPE = "lang string, score double, cross_entropy double, rejected boolean"
+Guess = tuple[str, float, float | None, bool]
+_NO_GUESS = (UNDETERMINED, 0.0, None, True)
 _CALIBRATION_SHARE = 10
 _EXCERPT_LENGTHS = (6, 12, 25, 50, 200)
 _SHARPNESSES = np.geomspace(0.1, 10, 25)
@@ -45,7 +53,10 @@ class Calibration:
 
     @classmethod
     def fit(
-        cls, models: CharacterModels, unseen: Sequence[tuple[str, str]], rejection_rate: float
+        cls,
+        models: CharacterModels | ModelTable,
+        unseen: Sequence[tuple[str, str]],
+        rejection_rate: float,
     ) -> Calibration:
         """Calibrate on texts and their languages. Excerpts stand in for the short, hard cases."""
         pieces = [
@@ -71,27 +82,32 @@ class Calibration:
             float(np.quantile(excess, 1 - rejection_rate)),
         )
 
+    def judge(
+        self, known: Sequence[str], texts: Iterable[str], entropies: np.ndarray, lengths: np.ndarray
+    ) -> list[Guess]:
+        """A value of ``GUESS_TYPE`` for each text, by its entropies in the ``known`` languages."""
+        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
+        scores = np.exp(_log_posteriors(entropies, lengths, self.sharpness).max(axis=1))
+        languages = [known[number] for number in best]
+        usual = np.array([self.usual.get(language, np.inf) for language in languages])
+        rejected = (_excess(lowest, usual, lengths) > self.max_excess) | (scores < 0.5)
+        guesses = zip(languages, scores.tolist(), lowest.tolist(), rejected.tolist())
+        return [g if any(map(str.isalpha, text)) else _NO_GUESS for text, g in zip(texts, guesses)]
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Character models with their calibration."""
 
-    models: CharacterModels
+    models: CharacterModels | ModelTable
     calibration: Calibration
 
-    def guess(self, texts: Sequence[str]) -> list[tuple[str, float, float | None, bool]]:
+    def guess(self, texts: Sequence[str]) -> list[Guess]:
         """A value of ``GUESS_TYPE`` for each text."""
-        unknown = (UNDETERMINED, 0.0, None, True)
-        if not self.models.languages:
-            return [unknown] * len(texts)
-        entropies, lengths = self.models.cross_entropies(texts)
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        scores = np.exp(_log_posteriors(entropies, lengths, self.calibration.sharpness).max(axis=1))
-        languages = [self.models.languages[number] for number in best]
-        usual = np.array([self.calibration.usual.get(language, np.inf) for language in languages])
-        rejected = (_excess(lowest, usual, lengths) > self.calibration.max_excess) | (scores < 0.5)
-        guesses = zip(languages, scores.tolist(), lowest.tolist(), rejected.tolist())
-        return [g if any(map(str.isalpha, text)) else unknown for text, g in zip(texts, guesses)]
+        languages = self.models.languages
+        if not languages:
+            return [_NO_GUESS] * len(texts)
+        return self.calibration.judge(languages, texts, *self.models.cross_entropies(texts))
 
 
 def train_language_identifier(
@@ -104,7 +120,8 @@ def train_language_identifier(
     """Count the n-grams of every document that has a ``text`` and a ``lang``, and calibrate.
 
     Args:
-        max_grams: bounds what is stored and sent to executors, at 24 bytes or less for each.
+        max_grams: the most n-grams that are sent to every executor, at 24 bytes or less for each.
+            Larger models are joined to the texts instead, so it never changes a result.
         calibration_bound: bounds the sample, from a tenth of the texts, that calibration sees.
         rejection_rate: the share of texts in a known language that may be rejected as too unusual.
     """
@@ -130,9 +147,29 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     ``und`` with score 0, as is every text if no language was learned. Every row is judged on its
     own, so repeated rows get equal results and an empty table stays empty.
     """
+    if isinstance(identifier.models, ModelTable):
+        return _identify_by_joins(documents, identifier.models, identifier.calibration)
     return documents.withColumn("language", map_texts(F.col("text"), identifier.guess, GUESS_TYPE))
 
 
+def _identify_by_joins(
+    documents: DataFrame, models: ModelTable, calibration: Calibration
+) -> DataFrame:
+    languages, guess_type = models.languages, DataType.fromDDL(GUESS_TYPE)
+
+    @F.arrow_udf(guess_type)
+    def judge(texts: pa.Array, entropies: pa.Array, lengths: pa.Array) -> pa.Array:
+        decoded = (raw.as_py().decode(errors="replace") for raw in texts)
+        by_language = entropies.flatten().to_numpy().reshape(-1, len(languages))
+        guesses = calibration.judge(languages, decoded, by_language, lengths.to_numpy())
+        return pa.array(guesses, to_arrow_type(guess_type))
+
+    keyed = boxed(documents, id=F.unhex(F.sha2(text_or_empty(), 256)))
+    text = text_or_empty("row.text").cast("binary")
+    scored = lookup_join(keyed, models.scores(keyed.select("id", text.alias("text"))), ["id"])
+    return unboxed(scored.withColumn("language", judge(text, "entropies", "length")), "language")
+
+
 def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
     odds = -sharpness * np.sqrt(lengths)[:, None] * entropies
     return odds - np.logaddexp.reduce(odds, axis=1, keepdims=True)

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulseloom.llm.character_models import Grams, count_grams, estimate_models
+from pulseloom.llm.character_models import estimate_models
+from pulseloom.llm.grams import Grams, count_grams
 from pulseloom.llm.languages import identify_languages, train_language_identifier
+from pulseloom.llm.model_table import ModelTable
 from pulseloom.llm.sampling import SampleBound, sample_texts
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, own_rows, prose
 
@@ -47,19 +49,22 @@ def identifier(spark):
     return train_language_identifier(documents(spark, labelled(range(200), 50) + odd_rows()))
 
 
-def test_cross_entropies_follow_the_recursive_definition(counts):
+@pytest.mark.parametrize("max_grams", [10**6, 150])
+def test_cross_entropies_follow_the_recursive_definition(counts, max_grams):
     seen = Counter(gram for text in TRAINING_TEXTS for gram in trigrams(text))
     texts = [prose(99, 8, "cc").upper(), "", "x", "... unknown signs"]
     expected = [
         np.mean([-math.log2(kneser_ney(seen, g)) for g in trigrams(text)]) for text in texts
     ]
-    entropies, _ = estimate_models(counts, TRIGRAMS, 10**6).cross_entropies(texts)
+    entropies, _ = estimate_models(counts, TRIGRAMS, max_grams).cross_entropies(texts)
     assert entropies[:, 0] == pytest.approx(expected, rel=1e-5)
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(counts):
-    models = estimate_models(counts, TRIGRAMS, 150)
-    assert 0 < sum(len(level.direct.hashes) for level in models.levels[0]) <= 150
+def test_a_model_is_loaded_whole_or_not_at_all_and_sums_to_one(counts):
+    seen = {gram[cut:] for text in TRAINING_TEXTS for gram in trigrams(text) for cut in range(3)}
+    assert isinstance(estimate_models(counts, TRIGRAMS, len(seen) - 1), ModelTable)
+    models = estimate_models(counts, TRIGRAMS, len(seen))
+    assert sum(len(level.direct.hashes) for level in models.levels[0]) == len(seen)
     context = TRIGRAMS.of(["men"])[0][2] >> TRIGRAMS.bits << TRIGRAMS.bits
     assert models.probabilities(context + np.arange(2**TRIGRAMS.bits), 3).sum() == pytest.approx(1)
 
@@ -84,6 +89,29 @@ def test_odd_rows(spark, identifier):
         assert 0 <= guess.score <= 1
 
 
+@pytest.fixture(scope="module")
+def joining_identifier(spark):
+    corpus = documents(spark, labelled(range(200), 50) + odd_rows())
+    return train_language_identifier(corpus, max_grams=100)
+
+
+def test_a_model_too_large_to_load_guesses_alike(
+    spark, identifier, joining_identifier, either_scale
+):
+    copies = [(n, prose(7, 30, "bb")) for n in range(600, 660)]
+    corpus = documents(spark, labelled(range(500, 530), 3) + odd_rows() + copies)
+    joined, loaded = (
+        sorted(own_rows(identify_languages(corpus, each), ["language"]), key=lambda r: str(r[:4]))
+        for each in (joining_identifier, identifier)
+    )
+    assert [row[:4] for row in joined] == [row[:4] for row in loaded]
+    assert [tuple(row[4]) for row in joined] == [pytest.approx(tuple(row[4])) for row in loaded]
+
+
+def test_a_model_too_large_to_load_leaves_an_empty_table_empty(spark, joining_identifier):
+    assert not own_rows(identify_languages(documents(spark, []), joining_identifier), ["language"])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no label")]])
 def test_without_examples_everything_is_undetermined(spark, rows):
     corpus = documents(spark, rows)
