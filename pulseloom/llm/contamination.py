@@ -9,6 +9,10 @@ within that depth are a candidate, and the shingles themselves decide.
 
 The smallest hash that a true pair shares is what finds it. Half of the permitted miss rate goes to
 its not being in the item's signature, and half to its lying too deep in the document's.
+
+Items made from one template share its shingles, which would pair each of them with every document
+that has the template. Such stock shingles are taken as present and left out of the signatures, so
+the search is for the rest that a document needs.
 """
 
 from __future__ import annotations
@@ -41,11 +45,13 @@ class ContainmentSearch:
         shingle_words: the words in a shingle. A shorter text is one shingle.
         threshold: the least share of an item's distinct shingles that the document must have.
         miss_rate: the most that the chance of overlooking such a pair may be.
+        stock_items: a shingle that more items share is stock. The miss rate holds for any value.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-6
+    stock_items: int = 8
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
@@ -55,16 +61,16 @@ class ContainmentSearch:
         """How many shingles of an item of this size a document must have."""
         return F.greatest(F.ceil(item_size * self.threshold - 1e-9), F.lit(1))
 
-    def item_depth(self, item_size: Column) -> Column:
+    def item_depth(self, item_size: Column, needed: Column) -> Column:
         """The length of an item's signature: so long that not all of it is likely to be absent."""
-        absent = max(1 - self.threshold, self.miss_rate / 2)
-        likely_enough = math.ceil(math.log(self.miss_rate / 2, absent))
-        return F.least(item_size - self.required(item_size) + 1, F.lit(likely_enough)).cast("int")
+        absent = F.greatest(1 - needed / item_size, F.lit(self.miss_rate / 2))
+        likely_enough = F.ceil(math.log(self.miss_rate / 2) / F.ln(absent))
+        return F.least(item_size - needed + 1, likely_enough).cast("int")
 
     def document_depth(self, document_partition: Column, item_partition: Column) -> Column:
         """How deep into a document's signature the smallest shared hash may lie."""
         most_shingles = F.pow(_PARTITION_RATIO, document_partition + 1)
-        fewest_shared = self.required(F.pow(_PARTITION_RATIO, item_partition))
+        fewest_shared = F.ceil(F.pow(_PARTITION_RATIO, item_partition))
         share = 1 - F.pow(self.miss_rate / 2, 1 / fewest_shared)
         return F.ceil(most_shingles * share).cast("int")
 
@@ -117,10 +123,8 @@ def _size_partition(size: Column) -> Column:
     return F.floor(F.log(_PARTITION_RATIO, size)).cast("int")
 
 
-def _verified_pairs(
-    documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch
-) -> DataFrame:
-    items = materialize(
+def _shingled_items(benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
+    return materialize(
         benchmark.where(text_or_empty().rlike(_WORD))
         .select("item_id", "text")
         .distinct()
@@ -131,6 +135,12 @@ def _verified_pairs(
             search.sorted_hashes().alias("hashes"),
         )
     )
+
+
+def _verified_pairs(
+    documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch
+) -> DataFrame:
+    items = _shingled_items(benchmark, search)
     texts = documents.select("doc_id", "text", _document_key().alias("document"))
     suspects = lookup_join(texts, _candidates(texts, items, search), ["document"])
     pairs = suspects.select("doc_id", "document", "items", search.shingles().alias("held")).select(
@@ -154,14 +164,33 @@ def _verified_pairs(
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
-    """The ``items`` whose signatures meet that of each ``document``."""
-    size = F.size("hashes")
-    index = items.select(
+def _item_index(items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """Each ``hash`` of each item's signature, partitioned by how many shingles must be shared."""
+    held = items.select("item", F.explode("hashes").alias("hash"))
+    holders = summarize(held, ["hash"], holders="count(*)")
+    stock = summarize(
+        lookup_join(held, holders.where(F.col("holders") > search.stock_items), ["hash"]),
+        ["item"],
+        stock="sort_array(collect_list(struct(holders, hash)), false).hash",
+    )
+    size, needed = F.size("hashes"), F.col("needed")
+    # One shingle at least must be left to search for, so the commonest are granted first.
+    granted = F.slice(F.expr("nvl(stock, array())"), 1, (search.required(size) - 1).cast("int"))
+    sought = items.join(stock, "item", "left").select(
+        "item",
+        (search.required(size) - F.size(granted)).alias("needed"),
+        F.sort_array(F.array_except("hashes", granted)).alias("hashes"),
+    )
+    return sought.select(
         "item",
-        _size_partition(size).alias("item_partition"),
-        F.explode(F.slice("hashes", 1, search.item_depth(size))).alias("hash"),
+        _size_partition(needed).alias("item_partition"),
+        F.explode(F.slice("hashes", 1, search.item_depth(size, needed))).alias("hash"),
     )
+
+
+def _candidates(texts: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """The ``items`` whose signatures meet that of each ``document``."""
+    index, size = materialize(_item_index(items, search)), F.size("hashes")
     (shortest,) = index.selectExpr("nvl(min(item_partition), 0)").first()
     hashed = texts.select("document", search.sorted_hashes().alias("hashes"))
     signature = F.slice("hashes", 1, search.document_depth(F.col("partition"), F.lit(shortest)))

@@ -6,6 +6,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from pulseloom.llm import contamination
 from pulseloom.llm.contamination import ContainmentSearch, drop_contaminated, find_contamination
 from tests.llm.corpus import documents, odd_rows, own_rows, prose
 from tests.support import plan_of
@@ -26,10 +27,10 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))} - {()}
 
 
-def brute_force(rows):
+def brute_force(rows, items=ITEMS):
     for row in rows:
         held = shingles(row[1])
-        for item_id, text in set(ITEMS):
+        for item_id, text in set(items):
             wanted = shingles(text)
             if wanted and 5 * len(held & wanted) >= 4 * len(wanted):
                 yield row, item_id, len(held & wanted), len(wanted)
@@ -71,6 +72,25 @@ def test_only_contaminated_rows_are_dropped_even_where_ids_repeat(spark, benchma
     assert Counter(own_rows(kept)) == Counter(row for row in rows if row not in dirty)
 
 
+def test_a_template_does_not_pair_all_its_items_with_all_its_documents(spark, monkeypatch):
+    template = prose(1, 30, "bb")
+    items = [(n, f"{template} q{n} {prose(n, 12)}") for n in range(60)]
+    items.append((60, f"{template} briefly"))
+    rows = [(n, f"{template} {prose(n, 200, 'cc')}") for n in range(90)]
+    rows += [(100 + n, f"{prose(n, 200, 'cc')} {text}") for n, text in items[:10]]
+    rows += [(200 + n, " ".join(items[n][1].split()[:-n])) for n in range(1, 12)]
+
+    searches, search = [], contamination._candidates
+    monkeypatch.setattr(
+        contamination, "_candidates", lambda *args: searches.append(search(*args)) or searches[-1]
+    )
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = find_contamination(documents(spark, rows), benchmark).select("doc_id", "item_id")
+    expected = [(row[0], item) for row, item, *_ in brute_force(rows, items)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert searches[0].select(F.sum(F.size("items"))).first()[0] <= 2 * len(rows)
+
+
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     assert drop_contaminated(documents(spark, [(1, "word")]), benchmark.limit(0)).count() == 1
