@@ -42,7 +42,8 @@ class Hospital:
     @cached_property
     def is_large(self) -> bool:
         """Whether the history is too long to be joined and prepared without precautions."""
-        return self.stays.count() > WHOLE_HISTORY_STAYS.of(self.stays.sparkSession)
+        # Unlike a count, this stops reading as soon as the answer is known.
+        return not self.stays.offset(WHOLE_HISTORY_STAYS.of(self.stays.sparkSession)).isEmpty()
 
     def at_beds(self, rows: DataFrame) -> Hospital:
         """Keep only the locations that ``rows`` name. Few beds of a hospital have a monitor."""
