@@ -5,6 +5,7 @@ A signal is a visit's frames of one source and unit, null being a value of its o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
@@ -18,7 +19,9 @@ from pulseloom.operators.columns import summarize, with_columns_once
 from pulseloom.operators.frames import first_copies
 from pulseloom.operators.ordered import OrderedGroups, total_after, total_before
 from pulseloom.operators.sizes import GroupSizes
+from pulseloom.session import task_slots
 from pulseloom.storage import materialize
+from pulseloom.tuning import SAMPLES_PER_TASK
 
 SIGNAL = ("hospital_visit_id", "source_system", "unit")
 # What it takes to place a frame's samples in time, and to count each body once.
@@ -92,6 +95,9 @@ def by_stretch(
     keys = [*keys, "stretch"]
     slices = _slices(stored, length, overlap)
     sizes = GroupSizes.of(slices.select(*keys), keys)
+    # Spark would size the tasks by the packed lists, which grow some fiftyfold when unpacked.
+    spark, (samples,) = stored.sparkSession, stored.selectExpr("nvl(sum(size(samples)), 0)").first()
+    tasks = max(task_slots(spark), math.ceil(samples / SAMPLES_PER_TASK.of(spark)))
 
     def reduced(chosen: DataFrame) -> DataFrame:
         copies = Window.partitionBy(*keys, "body_digest").orderBy("message_id")
@@ -99,7 +105,7 @@ def by_stretch(
         is_inside = f"unix_micros(sample_at) - stretch BETWEEN 0 AND {length + overlap - 1}"
         return reduce(unpack(distinct, "skipped").dropna(subset="sample_value").where(is_inside))
 
-    ordinary = reduced(slices.where(~sizes.is_crowded).repartition(*keys))
+    ordinary = reduced(slices.where(~sizes.is_crowded).repartition(tasks, *keys))
     return ordinary.union(reduced(slices.where(sizes.is_crowded))) if sizes.crowded else ordinary
 
 

@@ -31,3 +31,5 @@ UNSPLIT_FILE_BYTES = Limit("spark.pulseloom.maxUnsplitFileBytes", 256 * 1024 * 1
 PAGE_ROWS = Limit("spark.pulseloom.timelinePageRows", 256)
 # The most links that one task holds in memory while it resolves connected components.
 LINKS_PER_TASK = Limit("spark.pulseloom.maxLinksPerTask", 1_000_000)
+# About how many samples one task unpacks, so that it can group and sort them in memory.
+SAMPLES_PER_TASK = Limit("spark.pulseloom.samplesPerTask", 500_000)

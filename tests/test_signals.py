@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from pulseloom import tuning
 from pulseloom.jobs.channel_files import split_by_channel
 from pulseloom.linking.matching import Matcher
 from pulseloom.plans import signals
@@ -22,6 +23,7 @@ from tests.support import (
     messages,
     plan_of,
     rows_of,
+    settings,
     write_tables,
 )
 
@@ -148,6 +150,13 @@ def test_samples_are_shuffled_once_and_packed(spark, ward, analysis):
     assert "posexplode" in above and "posexplode" not in below
 
 
+@pytest.mark.parametrize("analysis", [resample, cycle_rates])
+def test_more_samples_are_unpacked_by_more_tasks(spark, ward, analysis):
+    frames = timed(spark, ward, recording(breath(12), range(120)))
+    with settings(spark, {tuning.SAMPLES_PER_TASK.key: "1000"}):
+        assert analysis(frames).rdd.getNumPartitions() == 12
+
+
 def test_rates_are_plausible_or_absent(spark, any_tables):
     rows = rows_of(signals.cycle_rates(spark, any_tables.folder))
     assert len({row[:6] for row in rows}) == len(rows)
