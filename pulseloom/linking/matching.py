@@ -12,7 +12,7 @@ from datetime import timedelta
 from functools import cached_property
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions.instants import DAY, SECOND, floor_instant, micros, shift_instant
@@ -45,15 +45,18 @@ def with_lookback_window(frames: DataFrame, lookback: timedelta = DEFAULT_LOOKBA
 class _Demand(NamedTuple):
     """The beds and days that some probes ask about, and how the probes are spread over the beds."""
 
-    days: DataFrame
+    counts: DataFrame
     per_bed: GroupSizes
 
     @classmethod
     def of(cls, probes: DataFrame, at: str) -> _Demand:
         dated = probes.select("location_string", floor_instant(at, DAY).alias("day"))
-        days = materialize(dated.groupBy("location_string", "day").count())
-        per_bed = GroupSizes.of(days, ["location_string"], weight="count")
-        return cls(broadcast_if_small(days.drop("count"), per_bed.size_bytes), per_bed)
+        counts = materialize(dated.groupBy("location_string", "day").count())
+        return cls(counts, GroupSizes.of(counts, ["location_string"], weight="count"))
+
+    @property
+    def days(self) -> DataFrame:
+        return broadcast_if_small(self.counts.drop("count"), self.per_bed.size_bytes)
 
 
 class Matcher:
@@ -166,22 +169,37 @@ class Matcher:
         # Every listed bed opens with a period that has no visit, so the same lookup also tells a
         # bed without visits from a name that the hospital does not know.
         listed = self.hospital.locations.select("location_string").dropna()
-        changes = summarize(
-            self._with_period(self._candidates).unionByName(listed, allowMissingColumns=True),
-            ["location_string", "period"],
-            since="min(valid_from)",
-            visit=f"max(struct({', '.join(WINNER_COLUMNS)}, visible_from))",
-        ).selectExpr("location_string", "since", "visit.*")
+        visit = f"struct({', '.join(WINNER_COLUMNS)}, visible_from) AS visit"
+        starts = self._candidates.selectExpr("location_string", "valid_from AS since", visit)
+        periods = self._with_period(starts).unionByName(listed, allowMissingColumns=True)
+        changes = _merge_starts(periods, "period").select("location_string", "since", "visit.*")
         in_order = OrderedGroups.of(changes, ["location_string"], ["since"])
         return Timeline(in_order, self._demand.per_bed if self._demand else None)
 
-    def _with_period(self, visits: DataFrame) -> DataFrame:
-        """Add ``period``: each start has its own, but a day that no probe asks about has one."""
+    def _with_period(self, starts: DataFrame) -> DataFrame:
+        """Add ``period``: each start has its own, but a run of days without probes has only one.
+
+        So the timeline grows with the days asked about, and not with the length of the history.
+        """
         if self._demand is None:
-            return visits.selectExpr("*", "valid_from AS period")
-        asked = self._demand.days.selectExpr("*", "true AS is_asked")
+            return starts.selectExpr("*", "since AS period")
+        bed_day, mark = ["location_string", "day"], "true AS is_asked"
+        dated = (
+            starts.withColumn("day", floor_instant("since", DAY))
+            .join(self._demand.days.selectExpr("*", mark), bed_day, "left")
+            .selectExpr("*", "IF(is_asked, since, NULL) AS own_period")
+        )
+        # However busy a bed is, this window has at most one row for each day.
+        calendar = Window.partitionBy("location_string", "own_period").orderBy("day")
         return (
-            visits.withColumn("day", floor_instant("valid_from", DAY))
-            .join(asked, ["location_string", "day"], "left")
-            .selectExpr("*", "IF(is_asked, valid_from, day) AS period")
+            _merge_starts(dated, "day", "own_period")
+            .unionByName(self._demand.counts.selectExpr(*bed_day, mark), allowMissingColumns=True)
+            .withColumn("days_asked", F.count("is_asked").over(calendar))
+            .where("since IS NOT NULL")
+            .withColumn("period", F.struct("own_period", "days_asked"))
         )
+
+
+def _merge_starts(starts: DataFrame, *keys: str) -> DataFrame:
+    """The first start and the newest visit of each bed and ``keys``."""
+    return summarize(starts, ["location_string", *keys], since="min(since)", visit="max(visit)")

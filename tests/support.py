@@ -6,6 +6,7 @@ import hashlib
 import io
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -128,6 +129,12 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffles_of(column: str, result: DataFrame) -> int:
+    """How many shuffles in the plan of a result carry ``column``."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput .*", plan_of(result, "formatted"))
+    return sum(bool(re.search(rf"\b{column}#", carried)) for carried in inputs)
+
+
 def plain_records(table: pa.Table) -> list[dict]:
     columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     return pa.table(columns, names=table.column_names).to_pylist()
