@@ -24,6 +24,7 @@ from pulseloom.operators.sizes import size_in_bytes
 from pulseloom.options import ExportOptions
 from pulseloom.sources.hospital import Hospital
 from pulseloom.storage import materialize
+from pulseloom.tuning import BROADCAST_BYTES
 
 _BED = ["location_string"]
 _BED_BLOCK = [*_BED, *BLOCK]
@@ -58,7 +59,7 @@ class AsReceivedMatcher(Matcher):
         """Like :meth:`match`, but a frame that arrived before any of its visits was known waits.
 
         It gets the winner at the first instant when there is one. That instant is added as
-        ``known_at``, which is null for all other frames. ``parsed`` is read twice.
+        ``known_at``, which is null for all other frames. ``parsed`` is read several times.
         """
         matched = super().match(parsed).drop("previous_valid_from", "next_valid_from")
         # Nearly always the overall winner was known in time, and then it is the answer.
@@ -67,8 +68,7 @@ class AsReceivedMatcher(Matcher):
         size_bytes = size_in_bytes(questions)
         if not size_bytes:
             return matched.withColumn("known_at", F.lit(None).cast("timestamp"))
-        answers = self._answers(questions, size_bytes)
-        answered = lookup_join(matched, answers, _QUESTION, "left", row_id="message_id")
+        answered = _with_answers(matched, self._answers(questions, size_bytes), is_premature)
         revised = {c: F.expr(f"IF({is_premature}, visit.{c}, {c})") for c in WINNER_COLUMNS}
         revised["known_at"] = F.expr(f"IF({is_premature}, known_at, NULL)")
         return answered.withColumns(revised).drop("visit")
@@ -140,6 +140,20 @@ class AsReceivedMatcher(Matcher):
         return blocks.drop("start_tick", "end_tick")
 
 
+def _with_answers(frames: DataFrame, answers: DataFrame, is_asking: str) -> DataFrame:
+    """Join the answers to the frames. If that takes a shuffle, only those that ask go into it."""
+    answers = materialize(answers)
+    size_bytes = size_in_bytes(answers)
+
+    def answered(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, answers, _QUESTION, "left", "message_id", size_bytes)
+
+    if size_bytes <= BROADCAST_BYTES.of(frames.sparkSession):
+        return answered(frames)
+    others = frames.where(f"({is_asking}) IS NOT TRUE")
+    return others.unionByName(answered(frames.where(is_asking)), allowMissingColumns=True)
+
+
 def _claim(known_at: str, visit: str) -> str:
     """SQL for a struct that is least for the winner among the visits known soonest."""
     return f"""struct(

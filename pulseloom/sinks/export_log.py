@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.operators.columns import summarize
-from pulseloom.operators.joins import salted_join
+from pulseloom.operators.joins import lookup_join
 from pulseloom.operators.records import export_records
+from pulseloom.operators.sizes import size_in_bytes
 from pulseloom.sinks.named_files import FileAppender, NamedFiles
 from pulseloom.sinks.tables import BatchTable, Table, column_names
 from pulseloom.sources.messages import MESSAGE_COLUMNS
@@ -103,9 +104,10 @@ class ExportState:
             last_batch="max(rewritten_through)",
             last_revision="max(revision)",
         )
+        size_bytes = size_in_bytes(rewritten)
 
         def surviving(lines: DataFrame, is_newer: str) -> DataFrame:
-            joined = salted_join(lines, rewritten, ["file_name"], "left")
+            joined = lookup_join(lines, rewritten, ["file_name"], "left", most_bytes=size_bytes)
             return joined.where(f"coalesce({is_newer}, true)").selectExpr(*LINE_COLUMNS)
 
         revised = self.log.revised_lines.read(self.revision)
@@ -147,7 +149,7 @@ class ExportState:
         lines = changed.selectExpr(*LINE_COLUMNS)
         if rewrite:
             touched = touched_files(changes).select("file_name").distinct()
-            neighbours = salted_join(self.lines(), touched, ["file_name"], "left_semi")
+            neighbours = lookup_join(self.lines(), touched, ["file_name"], "left_semi")
             lines = lines.unionByName(neighbours.join(changed, "message_id", "left_anti"))
         through = F.lit(self.batch if rewrite else None).cast("long")
         self.log.revised_lines.batch(self.revision + 1).write(lines)

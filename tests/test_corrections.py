@@ -5,16 +5,30 @@ from datetime import date
 
 import pytest
 
+from pulseloom import tuning
 from pulseloom.jobs import corrections
 from pulseloom.jobs.bed_intervals import BedIntervals
+from pulseloom.linking.visibility import AsReceivedMatcher
+from pulseloom.operators.frames import parse_messages
 from pulseloom.options import ExportOptions
 from pulseloom.sinks.named_files import NamedFiles
 from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.messages import stream_messages
+from pulseloom.storage import materialize
 from pulseloom.streaming.export import LiveExport
 from tests.brute_force import exports, hospital, streams
 from tests.brute_force.model import pick
-from tests.support import assert_rows, land, rows_of
+from tests.support import (
+    assert_rows,
+    body,
+    instant,
+    land,
+    messages,
+    rows_of,
+    settings,
+    shuffles_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -50,6 +64,8 @@ def test_reattribution_between_batches_ends_in_the_backfill(spark, awkward, live
     expected = [pick(frame, "message_id file_name line") for frame in awkward.matched]
     assert_rows(export.lines().select("message_id", "file_name", "line"), expected)
     assert_rows(export.quarantine(), exports.frame_quarantine(awkward))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles_of("line", export.lines()) == 0
 
     affected = {name for change in streams.export_reattribution(awkward) for name in change[-2:]}
     rewritten = {name for (name,) in rows_of(log.revised_lines.read().select("file_name"))}
@@ -63,6 +79,20 @@ def test_reattribution_between_batches_ends_in_the_backfill(spark, awkward, live
     assert_rows(published, [file for file in files if file[0].startswith("2024-10-26")])
 
 
+def test_only_frames_that_precede_their_record_are_shuffled(spark, tmp_path, ward_tables):
+    ward_tables["hospital_visit"][1] += (instant("2024-01-03T00:00:00"),)
+    ward = Hospital.read(spark, write_tables(tmp_path, **ward_tables))
+    bodies = [body(bed, 1704196800 + n) for n in range(100) for bed in "AD"]
+    parsed = parse_messages(messages(spark, bodies).repartition(4))
+    frames = materialize(parsed.selectExpr("*", "spark_partition_id() AS origin"))
+    limits = {tuning.BROADCAST_BYTES.key: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        routed = AsReceivedMatcher(ward).match(frames)
+        rows = rows_of(routed.selectExpr("csn", "origin = spark_partition_id() AS stayed"))
+    assert [csn for csn, _ in rows] == ["001"] * 100 + ["006"] * 100
+    assert rows[100:] == [("006", True)] * 100
+
+
 def test_intervals_do_not_depend_on_order_or_repeats_of_increments(spark, awkward, tmp_path):
     tables = Hospital.read(spark, awkward.folder)
     intervals = BedIntervals(spark, str(tmp_path))
