@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.linking.matching import Matcher
-from pulseloom.operators.frames import LABELS, WRITTEN_NUMBERS, first_copies, parse_messages
+from pulseloom.operators.copies import without_copies
+from pulseloom.operators.frames import LABELS, WRITTEN_NUMBERS, parse_messages
+from pulseloom.operators.sizes import measured_side
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
 from pulseloom.sinks.export_log import IS_EXPORTED, ExportLog, log_entries
 from pulseloom.sinks.named_files import NamedFiles
@@ -102,9 +104,11 @@ class DeduplicatingExport(LiveExport):
     def _store(self, routed: DataFrame, number: int) -> None:
         with cached(log_entries(routed, self.options.time_zone)) as entries:
             exported = entries.where(IS_EXPORTED)
-            written = self._written(exported, number)
-            fresh = first_copies(exported).join(written, "body_digest", "left_anti")
-            self.log.append(number, entries.where(f"NOT {IS_EXPORTED}").unionByName(fresh))
+            firsts = without_copies(exported, ["body_digest"], ["message_id"])
+            written = measured_side(self._written(exported, number))
+            fresh = firsts.join(written, "body_digest", "left_anti")
+            kept = entries.where(f"NOT {IS_EXPORTED}").unionByName(fresh)
+            self.log.append(number, kept, rebalance=self.delivery is None)
 
     def _written(self, exported: DataFrame, number: int) -> DataFrame:
         """The digests among ``exported`` that earlier batches or corrections have written."""
