@@ -54,7 +54,8 @@ _MEMBER = "|".join(
 # The members may come in any order, and some may be absent.
 ORDINARY_BODY = rf'\A\{{(?:(?:{_MEMBER})(?:, ?(?=")|(?=\}})))++\}}\z'
 # What an ordinary body is rewritten to: its five scalars, tagged, and its list, one to a line.
-_CAPTURES = "\n".join(["|$1", "$2|", "|$3", "|$4", "$5|", "$6"])
+_SCALAR_CAPTURES = "\n".join(["|$1", "$2|", "|$3", "|$4", "$5|"])
+_CAPTURES = f"{_SCALAR_CAPTURES}\n$6"
 _NOT_CAPTURED = "|"
 
 
@@ -71,30 +72,57 @@ def with_body_values(messages: DataFrame) -> DataFrame:
     return messages.drop("_captures", "_counted", "_members")
 
 
+def with_scalar_values(messages: DataFrame) -> DataFrame:
+    """Add only the :data:`SCALAR_COLUMNS`, neither copying nor checking an ordinary body's list."""
+    for step in _scalar_steps():
+        messages = messages.withColumns(step)
+    return messages.drop("_captures", "_members")
+
+
+def _captures(template: str) -> Column:
+    body = F.col("body")
+    return F.split(F.nullif(F.regexp_replace(body, ORDINARY_BODY, template), body), "\n")
+
+
+def _scalars() -> dict[str, Column]:
+    captures, members = F.col("_captures"), F.col("_members")
+
+    def scalar(index: int, key: str) -> Column:
+        captured = F.when(captures[index] != _NOT_CAPTURED, captures[index])
+        return captured.otherwise(tagged.member(members, key))
+
+    return {name: scalar(index, key) for index, (key, name) in enumerate(SCALAR_COLUMNS.items())}
+
+
+@cache
+def _scalar_steps() -> tuple[dict[str, Column], ...]:
+    unusual = F.when(F.col("_captures").isNull(), F.col("body"))
+    return (
+        {"_captures": _captures(_SCALAR_CAPTURES)},
+        {"_members": tagged.read_object(unusual, [*SCALAR_COLUMNS, WRAPPER_KEY])},
+        _scalars(),
+    )
+
+
 @cache
 def _steps() -> tuple[dict[str, Column], ...]:
     # Built once per process, because that takes thousands of calls into the JVM.
     body, captures, counted, members = map(F.col, ("body", "_captures", "_counted", "_members"))
-    rewritten = F.nullif(F.regexp_replace(body, ORDINARY_BODY, _CAPTURES), body)
     last_capture = F.element_at(captures, -1)
     captured_list = F.when(last_capture != "", last_capture)
     keys = [*SCALAR_COLUMNS, WRAPPER_KEY]
     # A list that cannot be counted may only be beyond that parser's limits, so it is read in full.
     is_ordinary = counted.isNotNull() | last_capture.eqNullSafe("")
     first_look = (
-        {"_captures": F.split(rewritten, "\n")},
+        {"_captures": _captures(_CAPTURES)},
         {"_counted": F.json_array_length(captured_list)},
         {"_members": tagged.read_object(F.when(~is_ordinary, body), keys)},
     )
 
-    def scalar(index: int, key: str) -> Column:
-        captured = F.when(captures[index] != _NOT_CAPTURED, captures[index])
-        return captured.otherwise(tagged.member(members, key))
-
     wrapper = tagged.member(members, WRAPPER_KEY)
     samples = tagged.nested_member(wrapper, SAMPLES_KEY)
     values = {
-        **{name: scalar(index, key) for index, (key, name) in enumerate(SCALAR_COLUMNS.items())},
+        **_scalars(),
         "_wrapper": wrapper,
         "_samples": samples,
         "_list": F.coalesce(captured_list, tagged.number_list_of(samples)),

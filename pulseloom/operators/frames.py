@@ -60,7 +60,7 @@ def beds_and_times(messages: DataFrame) -> DataFrame:
 
     Nothing else is checked, which makes this cheaper than :func:`parse_messages`.
     """
-    values = bodies.with_body_values(messages)
+    values = bodies.with_scalar_values(messages)
     numbers, judged, _ = _decoding_steps()
     wanted = (judged[name].alias(name) for name in ("location_string", "observed_at"))
     return values.withColumns(numbers).select(*wanted)

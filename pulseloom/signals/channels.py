@@ -78,7 +78,7 @@ def _join_lanes(frames: DataFrame, outlines: DataFrame) -> DataFrame:
         mid_level="avg(level)",
         mid_spread="avg(spread)",
     ).where(f"overlap_count >= {MIN_OVERLAPS} AND overlap_share >= {MIN_OVERLAP_SHARE}")
-    chained = materialize(_chain(salted_join(borders, interleaved, RECORDING)))
+    chained = materialize(_chain(lookup_join(borders, interleaved, RECORDING)))
     oriented = salted_join(chained, _orient_runs(chained), [*RECORDING, "run"])
     second = oriented.where("side != first_side").selectExpr("body_digest", "2 AS lane")
     return lookup_join(frames, second, ["body_digest"], "left").fillna(1, "lane")
@@ -87,9 +87,11 @@ def _join_lanes(frames: DataFrame, outlines: DataFrame) -> DataFrame:
 def outline(matched: DataFrame, *kept: str) -> DataFrame:
     """Reduce each frame to its times, its level and spread, and how it enters and leaves."""
     end = F.when(is_timed(), sample_instant("sample_count"))
-    finite = matched.withColumns(
-        {"is_timed": is_timed(), "frame_end": end, "v": F.filter("samples", is_finite)}
-    )
+    # Filters over lists are interpreted and slow. A null item makes these searches null as well.
+    searches = (f"array_contains(samples, double('{odd}'))" for odd in ("nan", "inf", "-inf"))
+    if_clean = F.when(~F.expr(" OR ".join(searches)), F.col("samples"))
+    usable = if_clean.otherwise(F.filter("samples", is_finite))
+    finite = matched.withColumns({"is_timed": is_timed(), "frame_end": end, "v": usable})
     ranked = finite.selectExpr("*", "size(v) AS n", "sort_array(v) AS ranked")
     low, high = "get(ranked, int(n / 50))", "get(ranked, n - 1 - int(n / 50))"
     return ranked.selectExpr(

@@ -15,7 +15,7 @@ from pulseloom.operators.bodies import ORDINARY_BODY
 from pulseloom.operators.frames import beds_and_times, first_copies, parse_messages, valid_frames
 from pulseloom.operators.records import with_payload_text
 from tests.brute_force.model import decode, pick
-from tests.support import assert_rows, body, instant, messages, rows_of
+from tests.support import assert_rows, body, instant, messages, plan_of, rows_of
 
 FIELDS = """
     location_string source_system unit sampling_rate observed_at samples sample_count
@@ -208,3 +208,9 @@ def test_first_copies_keeps_the_lowest_id_of_identical_bodies(spark):
     bodies = [body(), body() + " ", body(), body(time=5), body()]
     kept = first_copies(valid_frames(messages(spark, bodies)))
     assert_rows(kept.select("message_id"), [(0,), (1,), (3,)])
+
+
+def test_beds_and_times_are_found_without_reading_the_samples(spark):
+    found = beds_and_times(messages(spark, [body()]).repartition(1))
+    assert "json_array_length" not in plan_of(found, "extended")
+    assert_rows(found, [("A", instant("2024-01-02T12:00:00.5"))])
