@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pulseloom.functions.csv_text import EXPORT_FIELDS, csv_field
 from pulseloom.operators.ordered import OrderedGroups
 from pulseloom.session import setting, shuffle_width
+from pulseloom.sinks import file_tasks
+from pulseloom.storage import qualified
 
 WHOLE_KEY = 64
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -56,17 +59,31 @@ class CsvDataset:
         keyed = records.select("export_day", key, "file_name", "message_id", "line")
         files = OrderedGroups.of(keyed, [*_FOLDERS, "file_name"], ["message_id"], stored=True)
         text = F.concat_ws(",", csv_field(F.col("file_name")), "line_no", "message_id", "line")
+        numbered = files.in_ranges().numbered("line_no")
+        in_order = numbered.sortWithinPartitions(*files.keys, *files.order)
+        # Even if no record is left to it, Spark's writer replaces the folder and marks success.
         (
-            files.in_ranges()
-            .numbered("line_no")
-            .sortWithinPartitions(*files.keys, *files.order)
-            .select(*_FOLDERS, text)
+            self._bypassing_hadoop(in_order.select(*_FOLDERS, text.alias("text")))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(*_FOLDERS)
             .text(self.path)
         )
 
+    def _bypassing_hadoop(self, texts: DataFrame) -> DataFrame:
+        """The texts left for Spark to write. In a mounted folder, computing them stores them all.
+
+        Hadoop would start a process there to set the permissions of every folder, part and
+        checksum, which takes far longer than writing a destination's lines.
+        """
+        path = qualified(self.spark, self.path)
+        if not file_tasks.is_mounted(path):
+            return texts
+        subfolder = F.concat_ws("/", *(F.expr(f"'{key}=' || string({key})") for key in _FOLDERS))
+        line = F.concat("text", F.lit(_DIALECT["lineSep"])).cast("binary")
+        placed = texts.select(subfolder.alias("subfolder"), line.alias("text"))
+        return placed.mapInArrow(partial(file_tasks.write_parts, folder_path=path), texts.schema)
+
     def read(self, day: date | None = None, file_name: str | None = None) -> DataFrame:
         """The records with their fields as text, reading only the folders that are asked for."""
         # By default Spark would start one task for each folder just to list it.

@@ -19,6 +19,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -173,6 +174,23 @@ def spool_lines(batches: Batches, spool_path: str, append_to: str | None) -> Bat
             yield pa.RecordBatch.from_pylist(pieces, PIECE)
 
 
+def write_parts(batches: Batches, folder_path: str) -> Batches:
+    """Write a task's sorted ``text`` values to one part in each ``subfolder``. Yields no rows."""
+
+    def runs() -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            texts = batch["text"].to_numpy(zero_copy_only=False)
+            subfolders = pc.run_end_encode(batch["subfolder"])
+            bounds = pairwise([0, *subfolders.run_ends.to_pylist()])
+            for subfolder, (start, end) in zip(subfolders.values.to_pylist(), bounds, strict=True):
+                yield subfolder, b"".join(texts[start:end])
+
+    part = f"part-{TaskContext.get().partitionId():05d}.txt"
+    for subfolder, blocks in groupby(runs(), itemgetter(0)):
+        Folder(f"{folder_path}/{subfolder}").publish(part, map(itemgetter(1), blocks))
+    yield from ()
+
+
 def join_pieces(batches: Batches, folder_path: str) -> Batches:
     """Build or extend each file from its pieces, which arrive sorted. Yields no rows."""
     folder = Folder(folder_path)

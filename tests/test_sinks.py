@@ -226,6 +226,14 @@ def test_a_large_destination_is_stored_as_consecutive_parts(spark, ward, tmp_pat
     assert numbers == [[str(n + 1), str(n)] for n in range(400)]
 
 
+def test_a_destination_costs_one_file_and_a_rerun_leaves_no_old_ones(spark, ward, tmp_path):
+    for bodies, destinations in [(BODIES, 3), (BODIES[:1], 1)]:
+        dataset = backfill.export_csv_dataset(messages(spark, bodies), ward, str(tmp_path))
+        assert len(list(tmp_path.glob("csv/*/*/*"))) == destinations
+        assert (tmp_path / "csv" / "_SUCCESS").exists()
+    assert_rows(dataset.read().select("message_id"), [(0,)])
+
+
 def test_typed_rows_lie_in_one_folder_per_day(spark, ward, tmp_path):
     matched = Matcher(ward).matched_frames(messages(spark, BODIES))
     for _ in range(2):
