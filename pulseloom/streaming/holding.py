@@ -16,7 +16,6 @@ from pulseloom.sinks.tables import BatchTable, StateTable, Table
 from pulseloom.sources.messages import MESSAGE_COLUMNS, feed_span
 from pulseloom.sources.namespaces import Namespace
 from pulseloom.sources.schemas import FRAME_MESSAGES
-from pulseloom.storage import cached
 from pulseloom.streaming.export import EXPORT_INPUT, LiveExport
 
 DEFAULT_PATIENCE = timedelta(hours=24)
@@ -99,11 +98,12 @@ class HoldingExport(LiveExport):
             waiting, frames = waiting.limit(0), frames.unionByName(again, allowMissingColumns=True)
         _, latest_arrival = feed_span(batch)
         is_held = F.expr(f"was_held OR known_at IS NOT NULL OR {IS_UNMATCHED}")
-        with cached(matcher.narrowed_to(frames).match_when_known(frames)) as routed:
-            pending = routed.where(is_held).select(*_PENDING_COLUMNS).union(waiting)
-            self._decide(pending, F.coalesce(latest_arrival, "received_at"), number)
-            released = self._release(number)
-            self._store(routed.where(~is_held).select(*released.columns).union(released), number)
+        # The batch is kept already, and looking its visits up twice costs less than a second copy.
+        routed = matcher.narrowed_to(frames).match_when_known(frames)
+        pending = routed.where(is_held).select(*_PENDING_COLUMNS).union(waiting)
+        self._decide(pending, F.coalesce(latest_arrival, "received_at"), number)
+        released = self._release(number)
+        self._store(routed.where(~is_held).select(*released.columns).union(released), number)
         self._last_matcher = matcher
 
     def _pending(self, before: int) -> DataFrame:

@@ -261,3 +261,14 @@ def test_a_replay_delivers_consecutive_runs_of_messages(spark, awkward, tmp_path
     assert len(batches) == len(awkward.messages)
     assert batches == sorted(batches)
     assert set(batches) == {0, 1, 2}
+
+
+def test_holding_keeps_one_copy_of_a_batch(spark, ward_folder, tmp_path, feed, monkeypatch):
+    frame_type, kept = type(spark.range(0)), []
+    persist = frame_type.persist
+    monkeypatch.setattr(frame_type, "persist", lambda rows: kept.append(rows) or persist(rows))
+    job = HoldingExport(spark, ward_folder, f"{tmp_path}/out")
+    feed(job, message_rows([body("A"), body("F")]))
+    assert len(kept) == 1
+    assert_rows(job.log.current().lines().select("message_id"), [(0,)])
+    assert_rows(job.waiting().select("message_id"), [(1,)])
