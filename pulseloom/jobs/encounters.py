@@ -6,11 +6,12 @@ both origins are put in order of time, across days and without copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.csv_text import EXPORT_FIELDS
 from pulseloom.linking.visibility import matcher_for
+from pulseloom.operators.copies import without_copies
 from pulseloom.operators.export_lines import parse_export_lines
 from pulseloom.operators.ordered import OrderedGroups
 from pulseloom.operators.records import with_line
@@ -52,11 +53,11 @@ def store_encounter_records(
     old, new = _as_frames(earlier, "export", "line_id"), _as_frames(routed, "message", "message_id")
     with staged(old.union(new)) as frames:
         set_aside.write(frames.where("reason IS NOT NULL"))
-        copies = Window.partitionBy("line_digest", "source_system").orderBy(*_PRECEDENCE)
-        ranked = frames.where("reason IS NULL").withColumn("copy", F.row_number().over(copies))
-        distinct = ranked.where("copy = 1").drop("copy", "line_digest", "reason")
-        in_order = OrderedGroups.of(distinct, _RECORD, ["observation_time", *_PRECEDENCE])
-    return records.write(in_order.numbered("frame_no"), rebalance=False), set_aside
+        usable = frames.where("reason IS NULL").drop("reason")
+        distinct = without_copies(usable, ["line_digest", "source_system"], _PRECEDENCE)
+        order = ["observation_time", *_PRECEDENCE]
+        in_order = OrderedGroups.of(distinct.drop("line_digest"), _RECORD, order, stored=True)
+        return records.write(in_order.numbered("frame_no"), rebalance=False), set_aside
 
 
 def _as_frames(judged: DataFrame, origin: str, id_column: str) -> DataFrame:
