@@ -19,9 +19,8 @@ def suggest_bed_names(frames: DataFrame, locations: DataFrame) -> DataFrame:
     """
     listed = locations.select("location_string").distinct()
     used = summarize(frames, ["location_string"], frames="count(*)").dropna()
-    unknown = materialize(
-        used.join(listed, "location_string", "left_anti").selectExpr("*", _PLAIN_FORM)
-    )
+    unlisted = used.join(listed.hint("merge"), "location_string", "left_anti")
+    unknown = materialize(unlisted.selectExpr("*", _PLAIN_FORM))
     spellings = summarize(
         listed.selectExpr("*", _PLAIN_FORM).where("plain != ''"),
         ["plain"],
@@ -54,9 +53,12 @@ def _within_one_edit(sought: DataFrame, spellings: DataFrame) -> DataFrame:
     """
     lengths = spellings.selectExpr("explode(sequence(length(plain) - 1, length(plain) + 1)) AS n")
     plausible = sought.selectExpr("*", "length(plain) AS n").join(lengths.distinct(), "n", "semi")
+    # Spark would judge the patterns by the compressed names, a thousandth of their size, and
+    # broadcast them.
+    patterns = spellings.selectExpr("plain AS spelling", "name", "names", blanked).hint("merge")
     return (
         plausible.selectExpr("plain", blanked)
-        .join(spellings.selectExpr("plain AS spelling", "name", "names", blanked), "pattern")
+        .join(patterns, "pattern")
         .select("plain", "spelling", "name", "names")
         .distinct()
         .selectExpr("*", "levenshtein(plain, spelling, 1) AS distance")
