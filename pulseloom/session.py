@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def build_session(
@@ -42,6 +44,13 @@ def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def small_splits(spark: SparkSession, most_bytes: int) -> AbstractContextManager[None]:
+    """Read files in splits of ``most_bytes`` for a block, unless the session's are smaller."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_SETTING).lower()).groups()
+    usual = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return setting(spark, _SPLIT_SETTING, min(usual, most_bytes))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism

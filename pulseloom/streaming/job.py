@@ -7,6 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pulseloom.session import small_splits
+from pulseloom.tuning import BACKLOG_SPLIT_BYTES
+
 
 class StreamJob(ABC):
     """A job that keeps its results and its progress together under ``output``.
@@ -28,8 +31,13 @@ class StreamJob(ABC):
         return self._writer(messages).trigger(processingTime=every).start()
 
     def catch_up(self, messages: DataFrame) -> None:
-        """Process whatever has arrived since the saved progress, then stop."""
-        self._writer(messages).trigger(availableNow=True).start().awaitTermination()
+        """Process whatever has arrived since the saved progress, then stop.
+
+        Decoded messages are up to ten times their stored size, and a task keeps and sorts all of
+        its own. So a backlog is read in small splits: a longer one takes more tasks, no larger.
+        """
+        with small_splits(messages.sparkSession, BACKLOG_SPLIT_BYTES.of(self.spark)):
+            self._writer(messages).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         return self.sink(messages).option("checkpointLocation", self.progress)

@@ -33,3 +33,5 @@ PAGE_ROWS = Limit("spark.pulseloom.timelinePageRows", 256)
 LINKS_PER_TASK = Limit("spark.pulseloom.maxLinksPerTask", 1_000_000)
 # About how many samples one task unpacks, so that it can group and sort them in memory.
 SAMPLES_PER_TASK = Limit("spark.pulseloom.samplesPerTask", 500_000)
+# The most bytes of stored messages that one task decodes while a stream catches up.
+BACKLOG_SPLIT_BYTES = Limit("spark.pulseloom.maxBacklogSplitBytes", 16 * 1024 * 1024)
