@@ -8,6 +8,7 @@ put together by copying byte ranges: by one task, or by many if it is large and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -19,10 +20,11 @@ from pulseloom import storage
 from pulseloom.functions.csv_text import LINE_END, RECORD_PATTERN
 from pulseloom.functions.file_names import stored_file_name
 from pulseloom.operators.columns import summarize
+from pulseloom.operators.sizes import size_in_bytes
 from pulseloom.session import shuffle_width
 from pulseloom.sinks import file_tasks
 from pulseloom.sinks.tables import BatchTable, Table
-from pulseloom.tuning import UNSPLIT_FILE_BYTES
+from pulseloom.tuning import LINE_BYTES_PER_TASK, UNSPLIT_FILE_BYTES
 
 _PIECE_SCHEMA = from_arrow_schema(file_tasks.PIECE)
 
@@ -85,13 +87,21 @@ class NamedFiles:
             "file_name", "lines_before + pos + 1 AS line_no", "col AS line"
         )
 
-    def spool(self, lines: DataFrame, order: str, spool: str, append: bool) -> DataFrame:
-        """The first step of a write. Computing the result stores the lines under ``spool``."""
+    def spool(
+        self, lines: DataFrame, order: str, spool: str, append: bool, stored: bool = False
+    ) -> DataFrame:
+        """The first step of a write. Computing the result stores the lines under ``spool``.
+
+        Lines that are ``stored``, and so cheap to read once more, are measured to size the tasks.
+        """
         task = partial(
             file_tasks.spool_lines, spool_path=spool, append_to=self.folder if append else None
         )
+        tasks = self._tasks_for(size_in_bytes(lines.select("line")) if stored else 0)
+        # Given no number, Spark merges small ranges, but it never splits large ones.
+        number = [tasks] if tasks > shuffle_width(self.spark) else []
         return (
-            lines.repartitionByRange("file_name", order)
+            lines.repartitionByRange(*number, "file_name", order)
             .sortWithinPartitions("file_name", order)
             .select(
                 "file_name",
@@ -136,6 +146,11 @@ class NamedFiles:
         self._run(file_tasks.place_pieces, old.union(new).repartition(width, "target", "position"))
         self._run(file_tasks.reveal_files, files)
 
+    def _tasks_for(self, size_bytes: int) -> int:
+        """Enough tasks to use the whole cluster, and to keep each one's bytes from growing."""
+        needed = math.ceil(size_bytes / LINE_BYTES_PER_TASK.of(self.spark))
+        return max(shuffle_width(self.spark), needed)
+
     def _run(self, task: Callable, rows: DataFrame) -> None:
         done = rows.mapInArrow(partial(task, folder_path=self.folder), "file_name string")
         done.write.format("noop").mode("append").save()
@@ -173,9 +188,9 @@ class FileAppender:
     def append(self, records: DataFrame, entry: int, since: int = -1) -> None:
         """Append the ``line`` of each record in ``message_id`` order, unless ``entry`` was made.
 
-        Entry numbers must rise. Files that get no line are not touched. ``records`` is read twice.
-        ``since`` saves listing the journal: it is an entry that all others before ``entry`` precede
-        or follow without a gap.
+        Entry numbers must rise. Files that get no line are not touched. ``records`` is read three
+        times. ``since`` saves listing the journal: it is an entry that all others before ``entry``
+        precede or follow without a gap.
         """
         is_made = self._pieces.batch(entry).is_complete()
         last = self._pieces.last_complete(entry if is_made else since)
@@ -183,7 +198,7 @@ class FileAppender:
             self._carry_out(last)
         if entry > last:
             with storage.passing_folder(self.files.spark, f"{self._journal}/spool") as spool:
-                pieces = self.files.spool(records, "message_id", spool, append=True)
+                pieces = self.files.spool(records, "message_id", spool, append=True, stored=True)
                 self._pieces.batch(entry).write(pieces, rebalance=False)
                 self._carry_out(entry)
 

@@ -35,3 +35,5 @@ LINKS_PER_TASK = Limit("spark.pulseloom.maxLinksPerTask", 1_000_000)
 SAMPLES_PER_TASK = Limit("spark.pulseloom.samplesPerTask", 500_000)
 # The most bytes of stored messages that one task decodes while a stream catches up.
 BACKLOG_SPLIT_BYTES = Limit("spark.pulseloom.maxBacklogSplitBytes", 16 * 1024 * 1024)
+# About how many bytes of lines one task sorts, copies into named files or reads back from them.
+LINE_BYTES_PER_TASK = Limit("spark.pulseloom.lineBytesPerTask", 64 * 1024 * 1024)
