@@ -77,7 +77,7 @@ class NamedFiles:
         ranges = _placed(pieces).select(
             "file_name", "stored_name", "position", "length", "lines_before"
         )
-        texts = ranges.repartition(shuffle_width(self.spark)).mapInArrow(
+        texts = ranges.repartition(self._tasks_for(total_bytes(pieces))).mapInArrow(
             partial(file_tasks.read_ranges, folder_path=self.folder),
             f"{ranges.schema.toDDL()}, text binary",
         )
@@ -156,6 +156,11 @@ class NamedFiles:
         done.write.format("noop").mode("append").save()
 
 
+def total_bytes(pieces: DataFrame) -> int:
+    """Read ``pieces`` now and add up the bytes of their lines."""
+    return pieces.selectExpr("nvl(sum(length), 0)").first()[0]
+
+
 def _placed(pieces: DataFrame) -> DataFrame:
     """Add the bytes (``position``) and lines before each piece, and its file's ``new_bytes``."""
     # A large file has one piece per ten thousand lines, so one task can add up their sizes.

@@ -59,3 +59,10 @@ def test_a_batch_is_sorted_in_small_shares(spark, tmp_path, tables, watch):
     outcomes = streams.stream_dimension_refresh(spark, write_tables(tmp_path, **tables)).collect()
     assert [row.status for row in outcomes] == ["ok"] * len(LINES)
     assert_small(shares())
+
+
+def test_lines_are_read_back_in_small_shares(spark, tmp_path, tables, watch):
+    shares = watch("read_ranges")
+    lines = streams.stream_enrich(spark, write_tables(tmp_path, **tables)).collect()
+    assert sorted((row.line_no, row.line) for row in lines) == [(1, line) for line in LINES]
+    assert_small(shares())
