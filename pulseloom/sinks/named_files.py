@@ -115,15 +115,16 @@ class NamedFiles:
     def assemble(self, pieces: DataFrame) -> None:
         """The second step of a write: put the files together from stored pieces."""
         storage.make_folder(self.spark, self.folder)
-        placed = _placed(pieces.repartition(shuffle_width(self.spark), "stored_name"))
+        tasks = self._tasks_for(total_bytes(pieces))
+        placed = _placed(pieces.repartition(tasks, "stored_name"))
         # Filling in a file side by side means copying what it holds, which pays if it doubles.
         is_large = F.expr(f"new_bytes > greatest(old_bytes, {UNSPLIT_FILE_BYTES.of(self.spark)})")
         if file_tasks.is_mounted(self.folder) and not placed.where(is_large).isEmpty():
-            self._assemble_side_by_side(placed.where(is_large))
+            self._assemble_side_by_side(placed.where(is_large), tasks)
             placed = placed.where(~is_large)
         self._run(file_tasks.join_pieces, placed.sortWithinPartitions("stored_name", "position"))
 
-    def _assemble_side_by_side(self, placed: DataFrame) -> None:
+    def _assemble_side_by_side(self, placed: DataFrame, tasks: int) -> None:
         """Let many tasks fill in a hidden version of each file, which then takes its place."""
         step = UNSPLIT_FILE_BYTES.of(self.spark)
         hidden = "concat('.unfinished-', sha2(concat(spool_folder, stored_name), 256)) AS target"
@@ -142,8 +143,7 @@ class NamedFiles:
             )
         )
         new = aimed.withColumn("position", F.expr("nvl(old_bytes, 0) + position"))
-        width = shuffle_width(self.spark)
-        self._run(file_tasks.place_pieces, old.union(new).repartition(width, "target", "position"))
+        self._run(file_tasks.place_pieces, old.union(new).repartition(tasks, "target", "position"))
         self._run(file_tasks.reveal_files, files)
 
     def _tasks_for(self, size_bytes: int) -> int:

@@ -66,3 +66,12 @@ def test_lines_are_read_back_in_small_shares(spark, tmp_path, tables, watch):
     lines = streams.stream_enrich(spark, write_tables(tmp_path, **tables)).collect()
     assert sorted((row.line_no, row.line) for row in lines) == [(1, line) for line in LINES]
     assert_small(shares())
+
+
+@pytest.mark.parametrize(("task", "unsplit_bytes"), [("join_pieces", 1000), ("place_pieces", 1)])
+def test_a_batch_is_copied_in_small_shares(spark, tmp_path, tables, watch, task, unsplit_bytes):
+    shares = watch(task)
+    with settings(spark, {tuning.UNSPLIT_FILE_BYTES.key: str(unsplit_bytes)}):
+        files = streams.stream_late_frames(spark, write_tables(tmp_path, **tables)).collect()
+    assert [row.frames for row in files] == [1] * len(LINES)
+    assert_small(shares())
