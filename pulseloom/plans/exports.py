@@ -51,7 +51,7 @@ def export_append_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     output = scratch_folder(spark, "append")
     files = NamedFiles(spark, f"{output}/files")
-    restored = files.write(inputs.table(PRIOR_EXPORTS), "line_id")
+    restored = files.write(inputs.table(PRIOR_EXPORTS), "line_id", stored=True)
     appender = backfill.append_to_named_files(inputs.messages, inputs.hospital, files, output)
     return appender.growth(restored)
 

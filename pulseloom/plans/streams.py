@@ -61,7 +61,8 @@ def stream_file_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every file's old and new lines, its size and its hash.
     """
     job = _new_export(spark, data_dir, as_received=True)
-    restored = job.delivery.files.write(Inputs(spark, data_dir).table(PRIOR_EXPORTS), "line_id")
+    earlier = Inputs(spark, data_dir).table(PRIOR_EXPORTS)
+    restored = job.delivery.files.write(earlier, "line_id", stored=True)
     replay(job, _messages(spark, data_dir))
     return job.delivery.growth(restored)
 

@@ -41,14 +41,16 @@ class NamedFiles:
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
 
-    def write(self, lines: DataFrame, order: str) -> DataFrame:
+    def write(self, lines: DataFrame, order: str, stored: bool = False) -> DataFrame:
         """Create or replace one file per ``file_name``, holding its ``line`` values.
 
         ``order`` names a whole-number column that is unique within a file. ``lines`` is read
-        twice. Returns the pieces written, which :meth:`measure` and :meth:`read_records` take.
+        twice, and once more to size the tasks if it is ``stored``. Returns the pieces written,
+        which :meth:`measure` and :meth:`read_records` take.
         """
         with storage.passing_folder(self.spark, storage.working_root(self.spark)) as spool:
-            pieces = storage.materialize(self.spool(lines, order, spool, append=False))
+            spooled = self.spool(lines, order, spool, append=False, stored=stored)
+            pieces = storage.materialize(spooled)
             self.assemble(pieces)
         return pieces
 
@@ -61,9 +63,12 @@ class NamedFiles:
             storage.make_folder(self.spark, destination)
             self._run(partial(file_tasks.move_files, destination=destination), names)
 
-    def measure(self, files: DataFrame) -> DataFrame:
-        """The stored ``line_count``, ``byte_count`` and ``content_sha256`` of each file named."""
-        names = files.select("file_name").distinct().repartition(shuffle_width(self.spark))
+    def measure(self, files: DataFrame, size_bytes: int = 0) -> DataFrame:
+        """The stored ``line_count``, ``byte_count`` and ``content_sha256`` of each file named.
+
+        ``size_bytes`` is about how much they hold together. It only sizes the tasks.
+        """
+        names = files.select("file_name").distinct().repartition(self._tasks_for(size_bytes))
         return names.withColumn("stored_name", stored_file_name(F.col("file_name"))).mapInArrow(
             partial(file_tasks.measure_files, folder_path=self.folder),
             from_arrow_schema(file_tasks.MEASUREMENT),
@@ -227,7 +232,8 @@ class FileAppender:
         old = summarize(old_pieces, ["file_name"], old_lines="sum(lines)")
         new = summarize(self.pieces(), ["file_name"], new_lines="sum(lines)")
         counts = old.join(new, "file_name", "full").fillna(0)
-        return counts.join(self.files.measure(counts).drop("line_count"), "file_name")
+        size_bytes = total_bytes(old_pieces) + total_bytes(self.pieces())
+        return counts.join(self.files.measure(counts, size_bytes).drop("line_count"), "file_name")
 
     def _carry_out(self, entry: int) -> None:
         spark, pieces = self.files.spark, self._pieces.batch(entry)

@@ -5,13 +5,14 @@ import uuid
 import pytest
 
 from pulseloom import tuning
-from pulseloom.plans import streams
+from pulseloom.plans import exports, streams
 from pulseloom.sinks import file_tasks
-from tests.support import body, message_rows, settings, write_tables
+from tests.support import body, message_rows, settings, sha256, write_tables
 
 # Made-up frames, one a day, so that each line has a file of its own and all are equally long.
 TIMES = [1704196800.5 + day * 86400 for day in range(128)]
 LINES = [f"001,M1,mV,300,{time},[1]" for time in TIMES]
+HASHES = [sha256(f"{line}\r\n".encode()) for line in LINES]
 LINES_PER_TASK = 4
 # Files are dealt to tasks by hash, which is not quite even.
 MOST_LINES = 3 * LINES_PER_TASK
@@ -75,3 +76,13 @@ def test_a_batch_is_copied_in_small_shares(spark, tmp_path, tables, watch, task,
         files = streams.stream_late_frames(spark, write_tables(tmp_path, **tables)).collect()
     assert [row.frames for row in files] == [1] * len(LINES)
     assert_small(shares())
+
+
+@pytest.mark.parametrize("query", [streams.stream_file_delivery, exports.export_append_existing])
+def test_a_continued_folder_is_handled_in_small_shares(spark, tmp_path, tables, watch, query):
+    earlier = [(number, f"{number}.csv", line) for number, line in enumerate(LINES)]
+    sorting, measuring = watch("spool_lines"), watch("measure_files")
+    files = query(spark, write_tables(tmp_path, prior_exports=earlier, **tables)).collect()
+    assert sorted(row.content_sha256 for row in files) == sorted(2 * HASHES)
+    assert_small(sorting(), copies=2)
+    assert_small(measuring(), copies=2)
