@@ -15,7 +15,7 @@ from pulseloom.linking.visibility import matcher_for
 from pulseloom.operators.records import export_records
 from pulseloom.options import DEFAULT_OPTIONS, ExportOptions
 from pulseloom.sinks.csv_dataset import WHOLE_KEY, CsvDataset
-from pulseloom.sinks.named_files import FileAppender, NamedFiles
+from pulseloom.sinks.named_files import FileAppender, NamedFiles, total_bytes
 from pulseloom.sinks.quarantine import message_quarantine
 from pulseloom.sinks.tables import BatchTable, StateTable, Table
 from pulseloom.sources.hospital import Hospital
@@ -56,11 +56,11 @@ def export_named_files(
         quarantine.write(rejected)
         names = records.select("file_name").distinct()
         listed = runs.batch(last_run + 1).write(names, rebalance=False).read()
-        files.write(records, "message_id")
+        pieces = files.write(records, "message_id", stored=True)
     if last_run >= 0:
         emptied = runs.read(last_run).join(listed, "file_name", "left_anti")
         files.withdraw(emptied, f"{output}/withdrawn/run={last_run + 1}")
-    return files.measure(listed)
+    return files.measure(listed, total_bytes(pieces))
 
 
 def append_to_named_files(

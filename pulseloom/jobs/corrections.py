@@ -25,7 +25,7 @@ from pulseloom.sinks.export_log import (
     log_entries,
     touched_files,
 )
-from pulseloom.sinks.named_files import NamedFiles
+from pulseloom.sinks.named_files import NamedFiles, total_bytes
 from pulseloom.sources.hospital import Hospital
 
 
@@ -92,7 +92,8 @@ def publish(log: ExportLog, files: NamedFiles, day: date | None = None) -> DataF
     lines = log.current().lines()
     if day is not None:
         lines = lines.where(F.col("export_day") == day)
-    return files.measure(files.write(lines, "message_id"))
+    pieces = files.write(lines, "message_id")
+    return files.measure(pieces, total_bytes(pieces))
 
 
 def _recovered(export: ExportState, matcher: Matcher, time_zone: str) -> DataFrame:

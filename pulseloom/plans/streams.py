@@ -13,6 +13,7 @@ from pulseloom.operators.records import with_line_numbers
 from pulseloom.options import ExportOptions
 from pulseloom.plans.inputs import Inputs
 from pulseloom.reports.exports import lateness
+from pulseloom.sinks.named_files import total_bytes
 from pulseloom.sources.hospital import Hospital
 from pulseloom.sources.schemas import FRAME_MESSAGES, PRIOR_EXPORTS
 from pulseloom.storage import scratch_folder
@@ -72,7 +73,8 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _new_export(spark, data_dir)
     replay_with_crash(job, _messages(spark, data_dir))
     export = job.log.current()
-    exported = job.delivery.files.measure(export.lines()).selectExpr(
+    size_bytes = total_bytes(job.delivery.pieces())
+    exported = job.delivery.files.measure(export.lines(), size_bytes).selectExpr(
         "file_name AS destination", "line_count AS records", "content_sha256"
     )
     rejected = export.quarantine().selectExpr("concat('quarantine/', status) AS destination")

@@ -86,3 +86,12 @@ def test_a_continued_folder_is_handled_in_small_shares(spark, tmp_path, tables,
     assert sorted(row.content_sha256 for row in files) == sorted(2 * HASHES)
     assert_small(sorting(), copies=2)
     assert_small(measuring(), copies=2)
+
+
+@pytest.mark.parametrize("query", [streams.stream_resume, exports.named_file_export])
+def test_new_files_are_hashed_in_small_shares(spark, tmp_path, tables, watch, query):
+    sorting, measuring = watch("spool_lines"), watch("measure_files")
+    files = query(spark, write_tables(tmp_path, **tables)).collect()
+    assert sorted(row.content_sha256 for row in files) == sorted(HASHES)
+    assert_small(sorting())
+    assert_small(measuring())
